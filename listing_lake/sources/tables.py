@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from listing_lake.sources.files import join
 
 # Bounds the work that a failed micro-batch has to repeat.
-BYTES_PER_BATCH = "256g"
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: str = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The table's files as a stream, oldest first."""
     return (
