@@ -52,9 +52,7 @@ EQUAL_FIELDS = {
 ARRAY_FIELDS = {
     "business": "listing.pricingInfos.businessType",
     "unit_types": "listing.unitTypes",
-    "unit_sub_types": (
-        f"IF(size(listing.unitSubTypes) = 0, array('{NO_SUBTYPE}'), listing.unitSubTypes)"
-    ),
+    "unit_sub_types": "listing.unitSubTypes",
     "usage_types": "listing.usageTypes",
 }
 
@@ -69,7 +67,8 @@ def meets(criteria: SearchCriteria) -> Column:
     for name, field in ARRAY_FIELDS.items():
         if accepted := getattr(criteria, name):
             values = [accepted] if isinstance(accepted, str) else list(accepted)
-            tests.append(F.arrays_overlap(F.expr(field), F.lit(values)))
+            holds_one = F.arrays_overlap(field, F.lit([v for v in values if v != NO_SUBTYPE]))
+            tests.append(holds_one | (F.size(field) == 0) if NO_SUBTYPE in values else holds_one)
     return all_of(tests)
 
 

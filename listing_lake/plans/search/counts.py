@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import each_and_total
 from listing_lake.functions.text import words
-from listing_lake.operators.criteria import ARRAY_FIELDS, EQUAL_FIELDS
+from listing_lake.operators.criteria import ARRAY_FIELDS, EQUAL_FIELDS, NO_SUBTYPE
 from listing_lake.operators.grouping import attach
 from listing_lake.operators.matching import count_found, with_wildcards
 from listing_lake.operators.snapshots import ads_per_snapshot
@@ -27,7 +27,9 @@ def match_counts(searches: DataFrame, records: DataFrame, page_size: int = 20) -
     asked = searches.withColumn("business", F.expr("IF(business != '', array(business), NULL)"))
     asked = asked.selectExpr("search_id", f"struct({SNAPSHOT}, {', '.join(criteria)}) AS query")
 
-    fields = [f"{field} AS {name}" for name, field in (EQUAL_FIELDS | ARRAY_FIELDS).items()]
+    sub_types = f"IF(size(listing.unitSubTypes) = 0, array('{NO_SUBTYPE}'), listing.unitSubTypes)"
+    sources = EQUAL_FIELDS | ARRAY_FIELDS | {"unit_sub_types": sub_types}
+    fields = [f"{source} AS {name}" for name, source in sources.items()]
     members = checkpoint(
         records.where("listing.id IS NOT NULL")
         .selectExpr(
