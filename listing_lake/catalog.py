@@ -28,4 +28,7 @@ QUERIES: dict[str, Query] = {
 def sql_of(query: Query) -> str | None:
     """The query's result in DuckDB's SQL, over views that are named like the tables."""
     file = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    if not file.is_file():
+        return None
+    views = resources.files("listing_lake.plans") / "shared_views.sql"
+    return f"WITH {views.read_text('utf-8')}SELECT * FROM (\n{file.read_text('utf-8')})"
