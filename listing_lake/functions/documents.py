@@ -2,51 +2,48 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from listing_lake.functions.columns import ColumnOrName, evaluated_once
+from listing_lake.functions.columns import ColumnOrName, as_column, evaluated_once
 
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
-_END_MARK = "end of document 5f0c1e7a"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Spark's parsers stop after the first value and would accept `{"a": 1}<html>`. So a text is parsed
+# as the first element of an array, and this mark must come out as the second.
+_MARK = "end_of_document_5f0c1e7a"
 
 
 def line_payload(line: ColumnOrName) -> Column:
     """A raw line without surrounding white space and the comma that older files end it with."""
-    trimmed = F.btrim(line, F.lit(_ASCII_WHITE_SPACE))
-    return F.when(trimmed.endswith(","), F.left(trimmed, F.length(trimmed) - 1)).otherwise(trimmed)
+    line = as_column(line)
+    # Trimming and counting characters both walk the whole line, so the usual case avoids them.
+    is_tidy = line.startswith("{") & (line.endswith("},") | line.endswith("}"))
+    trimmed = F.when(is_tidy, line).otherwise(F.btrim(line, F.lit(_ASCII_WHITE_SPACE)))
+    shortened = F.substr(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1)
+    return F.when(trimmed.endswith(","), shortened.cast("string")).otherwise(trimmed)
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document``: the text as a variant, or null unless it is exactly one JSON value.
+def with_document(rows: DataFrame, text: Column, layout: StructType) -> DataFrame:
+    """Add ``is_json``, whether the text is exactly one JSON value, and that value as ``document``.
 
-    Spark's parser stops after the first value and would accept ``{"a": 1}<html>``. So the text is
-    parsed as the first element of an array, and the mark after it must come out as the second.
+    The document has the declared layout and is null unless the value is an object. Inside it, a
+    value of the wrong type becomes null on its own. Most texts fit the layout and are read straight
+    into it. Only the others are parsed as variants, which is exact but takes three times as long.
     """
     # A repeated key is valid JSON and its last value counts. The parser has no option for that.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("marked", "$[1]", "string") == _END_MARK
-    document = F.when(is_whole, F.try_variant_get("marked", "$[0]", "variant"))
+    element = StructType([*layout, StructField(_MARK, StringType())]).simpleString()
+    marked = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    direct = F.from_json(marked, f"pair array<{element}>, _corrupt_record string", _STRICT_JSON)
+    fits = F.expr(f"_direct._corrupt_record IS NULL AND get(_direct.pair, 1).{_MARK} IS NOT NULL")
+    tolerant = F.try_variant_get(F.try_parse_json(marked), "$.pair", f"array<{element}>")
+    pair = F.when(fits, F.col("_direct.pair")).otherwise(tolerant)
+    is_json = F.get("_pair", 1)[_MARK].isNotNull()
     return (
-        rows.withColumn("marked", evaluated_once(marked))
-        .withColumn("document", evaluated_once(document))
-        .drop("marked")
+        rows.withColumn("_direct", evaluated_once(direct))
+        .withColumn("_pair", evaluated_once(pair))
+        .withColumn("is_json", is_json)
+        .withColumn("document", F.when(is_json, F.get("_pair", 0).dropFields(_MARK)))
+        .drop("_direct", "_pair")
     )
-
-
-def is_object(document: ColumnOrName, path: str = "$") -> Column:
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
-
-
-def array_length(document: ColumnOrName, path: str) -> Column:
-    """The length of the array at ``path``; null if something else or nothing is there."""
-    return F.array_size(F.try_variant_get(document, path, "array<struct<>>"))
-
-
-def as_struct(document: ColumnOrName, schema: StructType) -> Column:
-    """The document in the declared layout. A value of the wrong type becomes null on its own.
-
-    Integers are read by way of text, so ``2`` and ``"2"`` agree and ``2.5`` is not cut to 2.
-    """
-    as_text = schema.simpleString().replace(":bigint", ":string").replace("<bigint>", "<string>")
-    return F.try_variant_get(document, "$", as_text).try_cast(schema.simpleString())

@@ -1,43 +1,45 @@
 """Lines of the raw layer: what they hold and what is wrong with them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake import schemas
-from listing_lake.functions.documents import (
-    array_length,
-    as_struct,
-    is_object,
-    line_payload,
-    with_document,
-)
+from listing_lake.functions.columns import evaluated_once
+from listing_lake.functions.documents import line_payload, with_document
 
 # Faults of lines that are not a JSON object at all. The others are `no_listing` and `no_area`.
 UNREADABLE = ("blank", "malformed", "not_object")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add ``document``, ``n_areas`` and the ``reason`` why a line gives no row, null if it does."""
+    """Add ``n_areas`` and the ``reason`` why a line gives no row, null if it does."""
     payload = line_payload("line")
-    unparsed = F.when(payload == "", "blank").otherwise("malformed")
     reason = (
         F.when(F.col("n_areas") > 0, None)
-        .when(F.isnull("document"), unparsed)
-        .when(~is_object("document"), "not_object")
-        .when(~is_object("document", "$.listing"), "no_listing")
-        .otherwise("no_area")
+        .when(F.isnotnull("document.listing"), "no_area")
+        .when(F.isnotnull("document"), "no_listing")
+        .when(F.col("is_json"), "not_object")
+        .when(payload == "", "blank")
+        .otherwise("malformed")
     )
     return (
-        with_document(lines, payload)
-        .withColumn("n_areas", array_length("document", "$.listing.usableAreas"))
+        with_document(lines, payload, schemas.RECORD_AREAS)
+        .withColumn("n_areas", F.array_size("document.listing.usableAreas"))
         .withColumn("reason", reason)
+        .drop("is_json", "document")
     )
 
 
-def record_of(document: str = "document") -> Column:
-    """A parsed line in the layout of ``schemas.RECORD``, whichever way it spells the postcode."""
-    zipcode = F.coalesce(
-        F.try_variant_get(document, "$.listing.address.zipCode", "string"),
-        F.try_variant_get(document, "$.listing.address.zipcode", "string"),
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by the record's ``link`` and ``listing``, which are null if it has none.
+
+    Counts may be quoted and the postcode spelled either way.
+    """
+    typed = F.col("document").try_cast(schemas.RECORD)
+    postcode = F.coalesce("listing.address.zipCode", "listing.address.otherZipCode")
+    return (
+        with_document(lines, line_payload("line"), schemas.RECORD_AS_WRITTEN)
+        .withColumn("record", evaluated_once(typed))
+        .select(*(name for name in lines.columns if name != "line"), "record.*")
+        .withColumn("listing", F.col("listing").withField("address.zipCode", postcode))
     )
-    return as_struct(document, schemas.RECORD).withField("listing.address.zipCode", zipcode)

@@ -2,21 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from listing_lake.functions.documents import with_document
 from listing_lake.operators.grouping import latest
-from listing_lake.schemas import SNAPSHOT
+from listing_lake.schemas import SNAPSHOT, response_body
 
-_LISTINGS_PATH = "$.search.result.listings"
-_TOTAL_PATH = "$.search.totalCount"
 
-# How much of each element to keep. As a struct, an element that is not an object becomes null.
-WHOLE_RECORDS = "variant"
-IDS_ONLY = "struct<listing: struct<id: string>, link: struct<href: string>>"
-COUNT_ONLY = "struct<>"
-
-
-def parse_responses(responses: DataFrame, element: str = WHOLE_RECORDS) -> DataFrame:
+def parse_responses(responses: DataFrame, result: DataType) -> DataFrame:
     """Replace ``body`` by ``listings``, ``total_count`` and the ``reason`` it is unusable.
 
     A response is usable if its status is 200 and its body is JSON with an array of results; only
@@ -26,15 +19,15 @@ def parse_responses(responses: DataFrame, element: str = WHOLE_RECORDS) -> DataF
         CASE WHEN listings IS NOT NULL THEN NULL
              WHEN status IS NULL THEN 'timeout'
              WHEN status != 200 THEN 'bad_status'
-             WHEN document IS NULL THEN 'malformed'
+             WHEN NOT is_json THEN 'malformed'
              ELSE 'no_results' END
     """
-    total = F.try_variant_get("document", _TOTAL_PATH, "string").try_cast("bigint")
+    total = F.col("document.search.totalCount").try_cast("bigint")
     return (
-        with_document(responses, F.expr("IF(status = 200, body, NULL)"))
-        .withColumn("listings", F.try_variant_get("document", _LISTINGS_PATH, f"array<{element}>"))
+        with_document(responses, F.expr("IF(status = 200, body, NULL)"), response_body(result))
+        .withColumn("listings", F.col("document.search.result.listings"))
         .withColumns({"total_count": total, "reason": F.expr(reason)})
-        .drop("body", "document")
+        .drop("body", "is_json", "document")
     )
 
 

@@ -54,14 +54,9 @@ def curate(
     """
     processed = processed_layer(spark, source)
     dates = processed.dates() if dates is None else list(dates)
-    unready = [
-        str(day)
-        for day in dates
-        if processed.completed_at(day) is None or not processed.has_files(day)
-    ]
-    if unready:
-        raise SnapshotNotReady(f"no finished snapshot under {source} for {', '.join(unready)}")
-    publish_curated(processed.read(dates), destination, coast, dates)
+    if missing := [str(day) for day in dates if not processed.has_files(day)]:
+        raise SnapshotNotReady(f"no Parquet files under {source} for {', '.join(missing)}")
+    publish_curated(processed.read_finished(dates), destination, coast, dates)
 
 
 def with_beach_distances(listings: DataFrame, coast: Landmarks) -> DataFrame:

@@ -2,46 +2,47 @@
 
 from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake import schemas
-from listing_lake.functions.documents import is_object
-from listing_lake.operators.pages import (
-    IDS_ONLY,
-    latest_pages,
-    limit_pages,
-    parse_responses,
-    unnest_pages,
-)
+from listing_lake.operators.pages import latest_pages, limit_pages, parse_responses, unnest_pages
 from listing_lake.operators.snapshots import snapshot_dates
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.scratch import cached
+from listing_lake.sources.scratch import materialize
 
 
-def extract(responses: DataFrame, lake_root: str, dates: Iterable[date] | None = None) -> DataFrame:
+class Extraction(NamedTuple):
+    """Each landed ``record`` with its page and position, and the responses that were unusable."""
+
+    records: DataFrame
+    unusable: DataFrame
+
+
+def extract(responses: DataFrame, lake_root: str, dates: Iterable[date] | None = None) -> Extraction:
     """Replace the given raw snapshots, or all that ``responses`` mention.
 
+    A record keeps every key, known or not, and an ad that is on several pages lands each time.
     Responses that can't be used are listed, with the reason, in the lake's ``unusable_responses``
-    layer. That report is returned.
+    layer. Each body is parsed once.
     """
     lake = Lake(responses.sparkSession, lake_root)
     dates = snapshot_dates(responses) if dates is None else list(dates)
-    with cached(_parse(responses.where(F.col(SNAPSHOT).isin(dates)))) as parsed:
-        unusable = parsed.where("reason IS NOT NULL").select(schemas.UNUSABLE_RESPONSES.names)
-        lake.unusable.replace(unusable.distinct().hint("rebalance", SNAPSHOT), dates)
-        lake.raw.replace(_records(parsed).withColumnRenamed("record", "line"), dates)
-    return lake.unusable.read(dates)
-
-
-def page_records(responses: DataFrame) -> DataFrame:
-    """The lines that ``extract`` lands, each with the page and position it came from.
+    parsed = parse_responses(responses.where(F.col(SNAPSHOT).isin(dates)), schemas.WHOLE_RECORD)
+    parsed = materialize(parsed.withColumn("listings", F.transform("listings", _as_line)), "pages")
 
-    A ``record`` keeps every key, known or not. An ad that is on several pages appears each time.
-    """
-    return _records(_parse(responses))
+    unusable = parsed.where("reason IS NOT NULL").select(schemas.UNUSABLE_RESPONSES.names)
+    lake.unusable.replace(unusable.distinct().hint("rebalance", SNAPSHOT), dates)
+    records = (
+        unnest_pages(latest_pages(parsed))
+        .where("element IS NOT NULL")
+        .select("search_id", "page_offset", "position", SNAPSHOT, "element.*")
+    )
+    lake.raw.replace(records.withColumnRenamed("record", "line"), dates)
+    return Extraction(records, lake.unusable.read(dates))
 
 
 def leading_results(responses: DataFrame, max_offset: int = 100) -> DataFrame:
@@ -49,7 +50,7 @@ def leading_results(responses: DataFrame, max_offset: int = 100) -> DataFrame:
 
     The offset counts records and the last page stays whole, so full pages of 20 give 120 results.
     """
-    pages = latest_pages(parse_responses(limit_pages(responses, max_offset), IDS_ONLY))
+    pages = latest_pages(parse_responses(limit_pages(responses, max_offset), schemas.IDS_ONLY))
     return (
         unnest_pages(pages)
         .where("element IS NOT NULL")
@@ -64,18 +65,8 @@ def leading_results(responses: DataFrame, max_offset: int = 100) -> DataFrame:
     )
 
 
-def _parse(responses: DataFrame) -> DataFrame:
-    def as_line(element: Column) -> Column:
-        listing_id = F.try_variant_get(element, "$.listing.id", "string")
-        line = F.struct(listing_id.alias("listing_id"), F.to_json(element).alias("record"))
-        return F.when(is_object(element), line)
-
-    return parse_responses(responses).withColumn("listings", F.transform("listings", as_line))
-
-
-def _records(parsed: DataFrame) -> DataFrame:
-    return (
-        unnest_pages(latest_pages(parsed))
-        .where("element IS NOT NULL")
-        .select("search_id", "page_offset", "position", SNAPSHOT, "element.*")
-    )
+def _as_line(result: Column) -> Column:
+    is_object = F.try_variant_get(result, "$", "struct<>").isNotNull()
+    listing_id = F.try_variant_get(result, "$.listing.id", "string")
+    line = F.struct(listing_id.alias("listing_id"), F.to_json(result).alias("record"))
+    return F.when(is_object, line)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.amounts import postcode, written_decimal
 from listing_lake.functions.columns import flag
-from listing_lake.operators.lines import check_lines, record_of
+from listing_lake.operators.lines import check_lines, parse_lines
 from listing_lake.operators.reshape import flatten_listings
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.files import join
@@ -18,7 +18,6 @@ from listing_lake.sources.lake import (
     processed_layer,
     quarantine_layer,
 )
-from listing_lake.sources.scratch import cached
 
 _WRITTEN_NUMBERS = ("price", "monthlyCondoFee", "yearlyIptu", "area")
 
@@ -32,9 +31,9 @@ def process(
 ) -> DataFrame:
     """Rebuild the given processed snapshots, or all, from the raw layer at ``source``.
 
-    Each line is parsed once and its rows are written without a shuffle. A line that gives no row
-    goes to the ``quarantine`` layer with its reason, by default in ``destination/_quarantine``.
-    Those lines are returned.
+    The rows are written as they are parsed, without a shuffle or a cached copy. A lighter pass
+    before that puts the lines that give no row into the ``quarantine`` layer with their reason, by
+    default in ``destination/_quarantine``. Those lines are returned.
     """
     raw = RawLayer(spark, source)
     set_aside = quarantine_layer(spark, quarantine or join(destination, "_quarantine"))
@@ -42,17 +41,12 @@ def process(
     if missing := [str(day) for day in dates if not raw.has_files(day)]:
         raise SnapshotNotReady(f"no raw files under {source} for {', '.join(missing)}")
 
-    lines = raw.read(dates).withColumn("file_name", F.regexp_extract(F.input_file_name(), "[^/]*$", 0))
-    outcome = check_lines(lines).select(
-        SNAPSHOT,
-        F.when(F.isnull("reason"), record_of()).alias("record"),
-        F.expr("IF(reason IS NULL, NULL, struct(file_name, line, reason)) AS fault"),
-    )
-    with cached(outcome) as parsed:
-        faults = parsed.where("fault IS NOT NULL").select(SNAPSHOT, "fault.*")
-        set_aside.replace(faults.hint("rebalance", SNAPSHOT), dates)
-        rows = flatten_listings(parsed.select(SNAPSHOT, "record.*"), [SNAPSHOT])
-        processed_layer(spark, destination).replace(rows, dates)
+    lines = raw.read(dates)
+    file_name = F.substring_index(F.input_file_name(), "/", -1)
+    faults = check_lines(lines.withColumn("file_name", file_name))
+    set_aside.replace(faults.where("reason IS NOT NULL").hint("rebalance", SNAPSHOT), dates)
+    rows = flatten_listings(parse_lines(lines), [SNAPSHOT])
+    processed_layer(spark, destination).replace(rows, dates)
     return set_aside.read(dates)
 
 

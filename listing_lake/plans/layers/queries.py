@@ -74,8 +74,7 @@ def offset_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw layer; one row per landed line, with the page it came from."""
     responses = read_table(spark, data_dir, "search_pages")
-    extract.extract(responses, scratch_folder(spark, "lake"))
-    return extract.page_records(responses)
+    return extract.extract(responses, scratch_folder(spark, "lake")).records
 
 
 def processed_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.operators.grouping import attach
-from listing_lake.operators.pages import IDS_ONLY, latest_pages, parse_responses, unnest_pages
+from listing_lake.operators.pages import latest_pages, parse_responses, unnest_pages
+from listing_lake.schemas import IDS_ONLY
 from listing_lake.sources.scratch import materialize
 
 _KEY = ["search_id"]

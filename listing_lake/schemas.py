@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 SNAPSHOT = "extracted_date"
@@ -19,7 +20,6 @@ SNAPSHOT = "extracted_date"
 _TEXT = StringType()
 _TEXTS = ArrayType(_TEXT)
 _COUNT = LongType()
-_COUNTS = ArrayType(_COUNT)
 
 
 def _struct(**fields: DataType) -> StructType:
@@ -30,30 +30,39 @@ def _dated(*fields: StructField) -> StructType:
     return StructType([*fields, StructField(SNAPSHOT, DateType())])
 
 
-# The part of a raw record that the processed layer is made from.
-RECORD = _struct(
-    link=_struct(href=_TEXT),
-    listing=_struct(
+def _record(count: DataType, second_postcode: str) -> StructType:
+    address = _struct(
+        street=_TEXT,
+        streetNumber=_TEXT,
+        neighborhood=_TEXT,
+        city=_TEXT,
+        state=_TEXT,
+        zipCode=_TEXT,
+        **{second_postcode: _TEXT},
+        point=_struct(lat=DoubleType(), lon=DoubleType()),
+    )
+    listing = _struct(
         title=_TEXT,
         description=_TEXT,
-        address=_struct(
-            street=_TEXT,
-            streetNumber=_TEXT,
-            neighborhood=_TEXT,
-            city=_TEXT,
-            state=_TEXT,
-            zipCode=_TEXT,
-            point=_struct(lat=DoubleType(), lon=DoubleType()),
-        ),
+        address=address,
         pricingInfos=ArrayType(_struct(price=_TEXT, monthlyCondoFee=_TEXT, yearlyIptu=_TEXT)),
         usableAreas=_TEXTS,
-        bedrooms=_COUNTS,
-        bathrooms=_COUNTS,
-        suites=_COUNTS,
-        parkingSpaces=_COUNTS,
+        bedrooms=ArrayType(count),
+        bathrooms=ArrayType(count),
+        suites=ArrayType(count),
+        parkingSpaces=ArrayType(count),
         amenities=_TEXTS,
-    ),
-)
+    )
+    return _struct(link=_struct(href=_TEXT), listing=listing)
+
+
+# The part of a raw record that the processed layer is made from. Counts are read as text, so that
+# 2 and "2" agree. The postcode's two spellings get names that Spark's columns can tell apart.
+RECORD_AS_WRITTEN = _record(_TEXT, "zipcode")
+RECORD = _record(_COUNT, "otherZipCode")
+
+# Enough of a raw record to tell how many processed rows it gives.
+RECORD_AREAS = _struct(listing=_struct(usableAreas=_TEXTS))
 
 # One row per listing and usable area.
 LISTING = _struct(
@@ -79,6 +88,18 @@ LISTING = _struct(
     amenities=_TEXTS,
 )
 
+
+def response_body(result: DataType) -> StructType:
+    """The body of a search response, with its results read as the given type."""
+    results = _struct(listings=ArrayType(result))
+    return _struct(search=_struct(result=results, totalCount=_TEXT))
+
+
+# How much of a result to read. As a struct, a result that is not an object becomes null.
+WHOLE_RECORD = VariantType()
+IDS_ONLY = _struct(listing=_struct(id=_TEXT), link=_struct(href=_TEXT))
+COUNT_ONLY = _struct()
+
 RAW = _dated(StructField("line", _TEXT))
 
 PROCESSED = _dated(*LISTING)

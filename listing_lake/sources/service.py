@@ -22,8 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from listing_lake import schemas
 from listing_lake.operators.grouping import top_rows
-from listing_lake.operators.pages import COUNT_ONLY, parse_responses
-from listing_lake.schemas import SNAPSHOT
+from listing_lake.operators.pages import parse_responses
+from listing_lake.schemas import COUNT_ONLY, SNAPSHOT
 
 Search = Mapping[str, Any]
 

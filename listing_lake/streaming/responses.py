@@ -6,8 +6,8 @@ Bodies are parsed and dropped before anything is shuffled or kept as state.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.operators.pages import COUNT_ONLY, IDS_ONLY, parse_responses, unnest_pages
-from listing_lake.schemas import SNAPSHOT
+from listing_lake.operators.pages import parse_responses, unnest_pages
+from listing_lake.schemas import COUNT_ONLY, IDS_ONLY, SNAPSHOT
 from listing_lake.sources.files import join
 from listing_lake.sources.stored_table import StoredTable
 from listing_lake.streaming.runner import drain_aggregate, drain_reduced
