@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import evaluated_once
 from listing_lake.functions.geo import cartesian, chord_m, haversine_m, z_order
 from listing_lake.operators.grouping import spread_by
 from listing_lake.operators.numbering import numbered
@@ -118,8 +119,9 @@ class PointTree:
 
     def _start(self, probes: DataFrame, by: Sequence[str], radius: str | None) -> DataFrame:
         bound = chord_m(F.expr(radius)) + _SLACK_M if radius else F.lit(float("inf"))
-        columns = {**cartesian(), "_bound": bound, "_box": F.expr("0L")}
-        return spread_by(probes, *by).withColumns(columns)
+        placed = spread_by(probes, *by).withColumns({**cartesian(), "_bound": bound})
+        # As a plain constant the key would be folded away, and the first join lose its hash table.
+        return placed.withColumn("_box", evaluated_once(F.expr("0L")))
 
     def _open_boxes(self, frontier: DataFrame, level: int) -> DataFrame:
         span = self._fan_out**level
