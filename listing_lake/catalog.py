@@ -28,7 +28,10 @@ QUERIES: dict[str, Query] = {
 def sql_of(query: Query) -> str | None:
     """The query's result in DuckDB's SQL, over views that are named like the tables."""
     file = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
-    if not file.is_file():
-        return None
+    return with_shared_views(file.read_text("utf-8")) if file.is_file() else None
+
+
+def with_shared_views(sql: str) -> str:
+    """One self-contained statement, from a query that refers to the views of ``shared_views.sql``."""
     views = resources.files("listing_lake.plans") / "shared_views.sql"
-    return f"WITH {views.read_text('utf-8')}SELECT * FROM (\n{file.read_text('utf-8')})"
+    return f"WITH {views.read_text('utf-8')}SELECT * FROM (\n{sql})"

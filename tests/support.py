@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from listing_lake import schemas
+from listing_lake.catalog import with_shared_views
 from listing_lake.operators.nearest import Landmarks
 
 JAN, FEB, MAR, APR = (date(2023, month, 1) for month in range(1, 5))
@@ -47,6 +48,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def run_views(data_dir: str, sql: str) -> pa.Table:
+    return run_sql(data_dir, with_shared_views(sql))
+
+
 def haversine(a: Sequence[float], b: Sequence[float]) -> float:
     (phi_a, lam_a), (phi_b, lam_b) = map(math.radians, a), map(math.radians, b)
     term = math.sin((phi_b - phi_a) / 2) ** 2
