@@ -1,110 +1,116 @@
-"""Exact ranks and quantiles of groups of any size.
+"""Exact ranks and quantiles of finite values, in groups of any size.
 
-Spark's ``percentile`` and ``rank`` gather a whole group in one task. Here equal values are counted
-first, and the distinct values fall into narrow buckets of fixed bounds. A window over a group
-sees one row per bucket; a window over values sees one bucket. For quantiles, only the buckets
-that hold a wanted rank are ever sorted.
+Spark's ``percentile`` and ``rank`` gather a whole group in one task. Here values are first counted
+in buckets of fixed bounds, and a window over a group sees only one row per bucket.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import ColumnOrName, as_column
+from listing_lake.operators.grouping import attach
+from listing_lake.sources.scratch import checkpoint, hint_for_size
 
-Bucketing = Callable[[str], Column]
+# Buckets start 3% wide, and each further pass cuts them a thousand times finer.
+_BITS_PER_PASS = (5, 15, 25, 35, 45)
 
 
-def relative_buckets(value: str) -> Column:
-    """Buckets 0.2% wide, for values that span orders of magnitude. The offset keeps signs apart."""
-    magnitude = f"floor(ln(abs(double({value}))) * 512) + 1000000"
+def bucket_of(value: str, bits: int) -> Column:
+    """A number that rises with the value, in steps of a 2**bits-th of it. Never null."""
+    magnitude = f"floor(ln(abs(double({value}))) * {2**bits}D) + {1024 << bits}L"
     return F.expr(f"coalesce(int(sign({value})) * ({magnitude}), 0)")
 
 
-def linear_buckets(width: float) -> Bucketing:
-    """Buckets of one width, for values that crowd into a small part of a bounded range."""
-    return lambda value: F.expr(f"coalesce(floor({value} / {width}D), 0)")
-
-
-def ranks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    *,
-    weight: str | None = None,
-    buckets: Bucketing = relative_buckets,
-) -> DataFrame:
-    """One row per key and distinct non-null value, with ``n_below``, ``n_equal`` and ``n``.
-
-    These count the group's smaller values, the value's copies and the whole group. A row with a
-    ``weight`` stands for that many.
-    """
-    counts = _value_counts(rows, keys, value, weight, buckets)
-    placed = _place_values(counts, bucket_offsets(counts))
-    return placed.select("_group.*", F.col("_value").alias(value), "n_below", "n_equal", "n")
-
-
 def quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     wanted: Mapping[str, float],
     *,
-    weight: str | None = None,
     interpolate: bool = True,
-    buckets: Bucketing = relative_buckets,
+    max_sorted: int = 1_000_000,
 ) -> DataFrame:
     """One row per key that has non-null values: their number ``n`` and a column per quantile.
 
     Quantile p lies at index p * (n - 1) of the sorted values, between two of them if need be.
     Without ``interpolate`` it is value number ceil(p * n).
+
+    A first pass over ``rows`` finds the buckets that hold a wanted index, and only the values in
+    those are ever shuffled. While one of them has more than ``max_sorted``, another pass narrows
+    them. So ``rows`` is read at least twice: store it first if it is costly to compute.
     """
     indices = {
         name: f"({p}D * (n - 1))" if interpolate else f"greatest(ceil({p}D * n) - 1, 0)"
         for name, p in wanted.items()
     }
-    counts = _value_counts(rows, keys, value, weight, buckets)
     holds_an_index = " OR ".join(
         f"(ceil({index}) >= _before AND floor({index}) < _before + _size)"
         for index in indices.values()
     )
-    placed = _place_values(counts, bucket_offsets(counts).where(holds_an_index))
+    values = rows.where(f"{value} IS NOT NULL").selectExpr(
+        *keys, f"{value} AS _value", "0L AS _before", "bigint(NULL) AS n"
+    )
+    for bits in _BITS_PER_PASS:
+        values = values.withColumn("_bucket", bucket_of("_value", bits))
+        buckets = checkpoint(_histogram(values, keys).where(holds_an_index))
+        count, largest = buckets.selectExpr("count(1)", "max(IF(_varies, _size, 0))").first()
+        buckets = hint_for_size(buckets.drop("_varies", "_size"), count)
+        values = attach(values.drop("_before", "n"), buckets, [*keys, "_bucket"])
+        if not count or largest <= max_sorted:
+            break
 
     def quantile(index: str) -> str:
-        low = f"max(IF(n_below <= floor({index}), _value, NULL))"
-        high = f"max(IF(n_below <= ceil({index}), _value, NULL))"
+        low = f"max(IF(_before <= floor({index}), _bucket, NULL))"
+        high = f"max(IF(_before <= ceil({index}), _bucket, NULL))"
         share = f"({index} - floor({index}))"
         return f"IF({low} = {high}, double({low}), {low} * (1 - {share}) + {high} * {share})"
 
+    placed = _histogram(values.withColumn("_bucket", F.col("_value")), keys)
     results = [F.expr(f"{quantile(index)} AS {name}") for name, index in indices.items()]
-    return placed.groupBy("_group", "n").agg(*results).select("_group.*", "n", *wanted)
+    return placed.groupBy(*keys, "n").agg(*results)
 
 
-def median(
-    rows: DataFrame, keys: Sequence[str], value: str, *, weight: str | None = None
-) -> DataFrame:
+def median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key that has non-null values, with ``n`` and ``median``."""
-    return quantiles(rows, keys, value, {"median": 0.5}, weight=weight)
+    return quantiles(rows, keys, value, {"median": 0.5})
 
 
-def medians(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, ColumnOrName],
-    *,
-    buckets: Bucketing = relative_buckets,
-) -> DataFrame:
-    """The medians of several measures in one pass, and ``n``, the most values that any had."""
+def medians(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, ColumnOrName]) -> DataFrame:
+    """The medians of several measures at once, and ``n``, the most values that any had."""
     values = F.array(*(as_column(measure).cast("double") for measure in measures.values()))
     stacked = rows.select(*keys, F.posexplode(values).alias("_measure", "_number"))
-    middles = quantiles(stacked, [*keys, "_measure"], "_number", {"median": 0.5}, buckets=buckets)
-    return middles.groupBy(*keys).agg(
-        F.max("n").alias("n"),
-        *(
-            F.expr(f"max(IF(_measure = {index}, median, NULL)) AS {name}")
-            for index, name in enumerate(measures)
-        ),
+    return (
+        median(stacked, [*keys, "_measure"], "_number")
+        .groupBy(*keys)
+        .agg(
+            F.max("n").alias("n"),
+            *(
+                F.expr(f"max(IF(_measure = {index}, median, NULL)) AS {name}")
+                for index, name in enumerate(measures)
+            ),
+        )
+    )
+
+
+def ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+    """One row per key and distinct non-null value, with ``n_below``, ``n_equal`` and ``n``.
+
+    These count the group's smaller values, the value's copies and the whole group. A row with a
+    ``weight`` stands for that many. Values are sorted bucket by bucket.
+    """
+    # Struct equality matches null fields, and a bucket is never null. The join on the two
+    # therefore adds no filter to either branch, and both share this one scan and shuffle.
+    counts = (
+        rows.where(f"{value} IS NOT NULL")
+        .groupBy(*keys, value)
+        .agg(F.expr(f"sum({weight}) AS n_equal"))
+        .withColumns({"_group": F.struct(*keys), "_bucket": bucket_of(value, 12)})
+    )
+    within_bucket = f"sum(n_equal) OVER (PARTITION BY _group, _bucket ORDER BY {value})"
+    return counts.join(bucket_offsets(counts), ["_group", "_bucket"]).selectExpr(
+        *keys, value, f"_before + {within_bucket} - n_equal AS n_below", "n_equal", "n"
     )
 
 
@@ -121,26 +127,22 @@ def bucket_offsets(counts: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None, buckets: Bucketing
-) -> DataFrame:
-    # Struct equality matches null fields, and a bucket is never null. The join on the two
-    # therefore adds no filter to either branch, and both share this one scan and shuffle.
+def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``_bucket`` with its ``_size``, the group's values ``_before`` it and their number ``n``.
+
+    ``values`` carry ``_before`` and ``n`` of the wider bucket that an earlier pass put them in.
+    """
+    wider = f"PARTITION BY {', '.join(keys)}, _before"
     return (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(F.expr(f"sum({weight or 1}) AS n_equal"))
-        .select(
-            F.struct(*keys).alias("_group"),
-            buckets(value).alias("_bucket"),
-            F.col(value).alias("_value"),
-            "n_equal",
+        values.groupBy(*keys, "_before", "n", "_bucket")
+        .agg(F.expr("count(1) AS _size"), F.expr("min(_value) < max(_value) AS _varies"))
+        .repartition(*keys)
+        .selectExpr(
+            *keys,
+            "_bucket",
+            "_size",
+            "_varies",
+            f"_before + sum(_size) OVER ({wider} ORDER BY _bucket) - _size AS _before",
+            f"coalesce(n, sum(_size) OVER ({wider})) AS n",
         )
     )
-
-
-def _place_values(counts: DataFrame, offsets: DataFrame) -> DataFrame:
-    within_bucket = Window.partitionBy("_group", "_bucket").orderBy("_value")
-    return counts.join(offsets, ["_group", "_bucket"]).withColumn(
-        "n_below", F.sum("n_equal").over(within_bucket) + F.expr("_before - n_equal")
-    )

@@ -13,7 +13,7 @@ from listing_lake.operators.quantiles import median, quantiles, ranks
 from listing_lake.operators.regression import least_squares
 from listing_lake.operators.snapshots import current_ads, plausibly_priced, priced
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.scratch import checkpoint
+from listing_lake.sources.scratch import checkpoint, materialize
 
 # Flats are compared only with others that agree in all of these.
 STRATUM = (SNAPSHOT, "city", "neighborhood", "bedrooms")
@@ -30,8 +30,9 @@ def in_strata(listings: DataFrame) -> DataFrame:
 
 def ocean_view_premium(listings: DataFrame) -> DataFrame:
     """Per city, the factor by which a sea view raises the median rate within a stratum."""
+    rates = with_curated_flags(in_strata(listings)).select(*STRATUM, "oceanView", "rate")
     strata = (
-        median(with_curated_flags(in_strata(listings)), [*STRATUM, "oceanView"], "rate")
+        median(materialize(rates), [*STRATUM, "oceanView"], "rate")
         .groupBy(*STRATUM)
         .agg(
             F.expr("sum(n * oceanView) AS n_view"),

@@ -9,7 +9,7 @@ from listing_lake.operators.grouping import attach, top_rows
 from listing_lake.operators.quantiles import median, medians, quantiles
 from listing_lake.operators.snapshots import ads_per_snapshot, current_ads, newest_snapshot, priced
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.scratch import broadcast_if_small
+from listing_lake.sources.scratch import broadcast_if_small, checkpoint
 
 PLACE = ("city", "neighborhood")
 _DATED_PLACE = (SNAPSHOT, *PLACE)
@@ -33,18 +33,25 @@ def price_stats(listings: DataFrame) -> DataFrame:
 def market_rollup(listings: DataFrame) -> DataFrame:
     """Supply and prices per snapshot: overall, and by state, city and neighborhood.
 
-    ``depth`` tells how many of the three names apply. Rows are reduced before they are copied to
-    the four depths.
+    ``depth`` tells how many of the three names apply.
     """
     levels = ("state", "city", "neighborhood")
+    depths = range(len(levels) + 1)
     keys = [SNAPSHOT, "depth", *levels]
 
     def at_every_depth(rows: DataFrame) -> DataFrame:
         names = {name: F.expr(f"IF(depth > {i}, {name}, NULL)") for i, name in enumerate(levels)}
-        depth = F.expr(f"explode(sequence(0, {len(levels)}))")
-        return rows.withColumn("depth", depth).withColumns(names)
+        return rows.withColumn("depth", F.explode(F.lit(list(depths)))).withColumns(names)
 
-    ads = (
+    # An ad may be in several places. Within each depth's groups, only its first place counts it.
+    def is_first_at(depth: int) -> str:
+        group = ", ".join([SNAPSHOT, "href", *levels[:depth]])
+        first = f"row_number() OVER (PARTITION BY {group} ORDER BY {', '.join(levels)}) = 1"
+        return f"href IS NOT NULL AND {first} AS first_{depth}"
+
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_priced", "total")]
+    ads_by_depth = ", ".join(f"count_if(first_{depth})" for depth in depths)
+    places = (
         listings.withColumn("price", F.when(is_amount("area"), amount("price")))
         .groupBy(SNAPSHOT, *levels, "href")
         .agg(
@@ -52,19 +59,21 @@ def market_rollup(listings: DataFrame) -> DataFrame:
             F.expr("count(price) AS n_priced"),
             F.expr("sum(CAST(price AS DECIMAL(18, 0))) AS total"),
         )
+        .selectExpr("*", *map(is_first_at, depths))
+        .groupBy(SNAPSHOT, *levels)
+        .agg(*sums, F.expr(f"array({ads_by_depth}) AS n_ads"))
     )
     totals = (
-        at_every_depth(ads)
+        at_every_depth(places)
         .groupBy(*keys)
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count(DISTINCT href) AS n_ads"),
+            F.expr("sum(n_ads[depth]) AS n_ads"),
             F.expr("sum(n_priced) AS n_priced"),
             F.expr("CAST(coalesce(sum(total), 0) AS DECIMAL(38, 0)) AS total_price"),
         )
     )
-    rates = priced(listings).groupBy(SNAPSHOT, *levels, "rate").agg(F.count("*").alias("copies"))
-    middles = quantiles(at_every_depth(rates), keys, "rate", {"median_rate": 0.5}, weight="copies")
+    middles = quantiles(at_every_depth(priced(listings)), keys, "rate", {"median_rate": 0.5})
     return attach(totals, middles.drop("n"), keys, "left")
 
 
@@ -89,6 +98,7 @@ def top_bargains(records: DataFrame, n: int = 5, min_ratio: float = 0.5) -> Data
     newest = records.where(F.col(SNAPSHOT) == F.lit(newest_snapshot(records)))
     offer = (sale_price().alias("price"), first_area().alias("area"))
     ads = ads_per_snapshot(newest, *_RECORD_PLACE, *offer).selectExpr("*", "price / area AS rate")
+    ads = checkpoint(ads)
     compared = attach(ads, median(ads, PLACE, "rate"), PLACE)
     plausible = compared.where(f"rate >= {min_ratio}D * median")
     return top_rows(plausible, PLACE, ["rate", "listing_id"], n, "bargain_rank").selectExpr(
@@ -117,7 +127,7 @@ def ownership_cost(listings: DataFrame) -> DataFrame:
 def rental_yield(records: DataFrame) -> DataFrame:
     """The gross yield per neighborhood, from current ads that are both for sale and for rent."""
     prices = (sale_price().alias("sale"), monthly_rent().alias("rent"))
-    ads = current_ads(records, *_RECORD_PLACE, *prices).where("sale > 0 AND rent > 0")
+    ads = checkpoint(current_ads(records, *_RECORD_PLACE, *prices).where("sale > 0 AND rent > 0"))
     measures = {
         "median_sale": "sale",
         "median_rent": "rent",

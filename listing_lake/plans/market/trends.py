@@ -26,17 +26,13 @@ def monthly_trend(listings: DataFrame, rolling_months: int = 3) -> DataFrame:
     ``filled_rate`` carries the last known rate over a gap. ``rolling_rate`` is the median of all
     rows of the last ``rolling_months`` months, not a mean of their medians.
     """
-    rates = (
-        priced(listings)
-        .groupBy(*PLACE, F.trunc(SNAPSHOT, "month").alias("month_start"), "rate")
-        .agg(F.count("*").alias("copies"))
-    )
+    rates = priced(listings).withColumn("month_start", F.trunc(SNAPSHOT, "month"))
     targets = ["0, false", *(f"{months}, true" for months in range(rolling_months))]
     shared = rates.selectExpr(
         "*", f"stack({len(targets)}, {', '.join(targets)}) AS (ahead, is_rolling)"
     ).withColumn("month_start", F.expr("add_months(month_start, ahead)"))
     months = (
-        median(shared, [*PLACE, "month_start", "is_rolling"], "rate", weight="copies")
+        median(shared, [*PLACE, "month_start", "is_rolling"], "rate")
         .groupBy(*PLACE, "month_start")
         .agg(
             F.expr("max(IF(is_rolling, NULL, n)) AS n_rows"),

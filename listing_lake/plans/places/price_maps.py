@@ -12,7 +12,7 @@ from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.quantiles import median
 from listing_lake.operators.snapshots import priced
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.scratch import checkpoint
+from listing_lake.sources.scratch import checkpoint, materialize
 
 BAND_STARTS_M = (0, 100, 250, 500, 1_000, 2_000, 5_000)
 UNKNOWN_BAND = -1
@@ -22,18 +22,13 @@ _CELL = ("cell_y", "cell_x")
 
 def price_grid(listings: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Per snapshot and cell, the median rate of the cell and of the 3 by 3 block around it."""
-    rates = (
-        priced(listings.where(is_valid_point()))
-        .withColumns(grid_cell(cells_per_degree))
-        .groupBy(SNAPSHOT, *_CELL, "rate")
-        .agg(F.count("*").alias("copies"))
-    )
+    rates = priced(listings.where(is_valid_point())).withColumns(grid_cell(cells_per_degree))
     targets = ["0, 0, false", *(f"{dy}, {dx}, true" for dy in (-1, 0, 1) for dx in (-1, 0, 1))]
     shared = rates.selectExpr(
         "*", f"stack({len(targets)}, {', '.join(targets)}) AS (dy, dx, is_block)"
     ).withColumns({"cell_y": F.expr("cell_y + dy"), "cell_x": F.expr("cell_x + dx")})
     return (
-        median(shared, [SNAPSHOT, *_CELL, "is_block"], "rate", weight="copies")
+        median(shared, [SNAPSHOT, *_CELL, "is_block"], "rate")
         .groupBy(SNAPSHOT, *_CELL)
         .agg(
             F.expr("max(IF(is_block, NULL, n)) AS n_rows"),
@@ -53,12 +48,13 @@ def beach_distance_bands(
     Rows without a valid location form the band -1, so that they never pass for beachfront.
     """
     reached = " ".join(f"WHEN metres >= {m} THEN {m}" for m in sorted(starts_m, reverse=True))
-    banded = (
+    rates = materialize(
         coast.with_nearest(priced(listings).select(SNAPSHOT, "city", "lat", "lon", "rate"))
         .withColumn("metres", F.when(is_valid_point(), F.round("distance_m", 2)))
-        # Each row counts for its band and, under a null band, for its whole city.
-        .withColumn("band_from", F.expr(f"explode(array(CASE {reached} ELSE {UNKNOWN_BAND} END, NULL))"))
+        .selectExpr(SNAPSHOT, "city", "rate", f"CASE {reached} ELSE {UNKNOWN_BAND} END AS band")
     )
+    # Each row counts for its band and, under a null band, for its whole city.
+    banded = rates.withColumn("band_from", F.expr("explode(array(band, NULL))"))
     of_city = f"max(IF(band_from IS NULL, median, NULL)) OVER (PARTITION BY {SNAPSHOT}, city)"
     return (
         median(banded, [SNAPSHOT, "city", "band_from"], "rate")

@@ -8,12 +8,11 @@ from listing_lake.functions.columns import holds
 from listing_lake.functions.geo import haversine_m, is_valid_point
 from listing_lake.functions.text import fold
 from listing_lake.operators.grouping import attach
-from listing_lake.operators.quantiles import linear_buckets, medians
+from listing_lake.operators.quantiles import medians
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.scratch import broadcast_if_small, checkpoint
 
 _DIGEST_BYTES = 32
-_METRE_IN_DEGREES = 1e-5
 
 
 def snapshot_completeness(listings: DataFrame) -> DataFrame:
@@ -77,12 +76,8 @@ def neighborhood_spellings(listings: DataFrame) -> DataFrame:
 def geocode_outliers(listings: DataFrame, max_distance_m: float = 10_000) -> DataFrame:
     """Coordinates far from the median point of their city, and whether they are only swapped."""
     located = listings.where(is_valid_point() & F.isnotnull("city"))
-    centres = medians(
-        located.select("city", "lat", "lon").distinct(),
-        ["city"],
-        {"centre_lat": "lat", "centre_lon": "lon"},
-        buckets=linear_buckets(10 * _METRE_IN_DEGREES),
-    )
+    points = checkpoint(located.select("city", "lat", "lon").distinct())
+    centres = medians(points, ["city"], {"centre_lat": "lat", "centre_lon": "lon"})
     exchanged = haversine_m("lon", "lat", "centre_lat", "centre_lon")
     measures = {
         "distance_m": haversine_m("lat", "lon", "centre_lat", "centre_lon"),

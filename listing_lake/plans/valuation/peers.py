@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.operators.grouping import attach, spread_by
-from listing_lake.operators.quantiles import bucket_offsets, relative_buckets
+from listing_lake.operators.quantiles import bucket_of, bucket_offsets
 from listing_lake.plans.market.features import STRATUM, in_strata
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.scratch import checkpoint
@@ -64,7 +64,7 @@ def _offers_in_slabs(rows: DataFrame, slab_size: int) -> DataFrame:
     offers = (
         rows.groupBy(*STRATUM, "area", "rate")
         .agg(F.count("*").alias("copies"))
-        .withColumns({"_group": F.struct(*STRATUM), "_bucket": relative_buckets("rate")})
+        .withColumns({"_group": F.struct(*STRATUM), "_bucket": bucket_of("rate", 9)})
         .drop(*STRATUM)
     )
     slabs = bucket_offsets(offers.withColumn("n_equal", F.lit(1))).selectExpr(

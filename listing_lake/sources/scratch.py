@@ -51,7 +51,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     Adaptive execution would find that out too, but only after shuffling the large side.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+    return hint_for_size(rows, rows.count(), max_rows)
+
+
+def hint_for_size(rows: DataFrame, count: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Have a table of at most ``count`` rows broadcast if that is few, and else shuffled."""
+    return F.broadcast(rows) if count <= max_rows else rows.hint("merge")
 
 
 @contextmanager

@@ -51,14 +51,17 @@ def grouped_rows(spark, groups):
     return table(spark, "key string, x double", rows).repartition(5)
 
 
-@pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
-def test_quantiles_are_exact(groups, grouped_rows, interpolate, method):
+@pytest.mark.parametrize(
+    ("options", "method"),
+    [({}, "linear"), ({"max_sorted": 3}, "linear"), ({"interpolate": False}, "inverted_cdf")],
+)
+def test_quantiles_are_exact(groups, grouped_rows, options, method):
     wanted = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.75, "most": 1.0}
     expected = [
         (key, len(xs), *np.quantile(xs, list(wanted.values()), method=method).tolist())
         for key, xs in groups.items()
     ]
-    assert_same_rows(quantiles(grouped_rows, ["key"], "x", wanted, interpolate=interpolate), expected)
+    assert_same_rows(quantiles(grouped_rows, ["key"], "x", wanted, **options), expected)
 
 
 def test_ranks_count_smaller_and_equal_values(groups, grouped_rows):
