@@ -51,8 +51,9 @@ def _stars(members: DataFrame, edges_per_chunk: int) -> DataFrame:
     edges = attach(members, hubs, ["link"]).where("parent < node").select("node", "parent")
     flatten = partial(_flatten_chunks, edges_per_chunk=edges_per_chunk)
     while True:
-        flattened = edges.distinct().mapInArrow(flatten, edges.schema).distinct()
-        edges = materialize(flattened, "edges")
+        # Sorted, so that a task which is run again cuts the same chunks and gives the same edges.
+        held = edges.distinct().sortWithinPartitions("parent", "node")
+        edges = materialize(held.mapInArrow(flatten, edges.schema).distinct(), "edges")
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -17,7 +17,7 @@ from listing_lake.functions.columns import evaluated_once
 from listing_lake.functions.geo import cartesian, chord_m, haversine_m, z_order
 from listing_lake.operators.grouping import spread_by
 from listing_lake.operators.numbering import numbered
-from listing_lake.sources.scratch import BROADCAST_ROWS
+from listing_lake.sources.scratch import BROADCAST_ROWS, hint_for_size
 
 # Boxes are kept this much beyond a bound, so that distances which round alike can still tie.
 _SLACK_M = 0.02
@@ -82,7 +82,7 @@ class PointTree:
         an expression for how far to look. If the caller is going to reject some points, then
         ``certain`` must be false on the probe rows that can meet them.
         """
-        probe = f"PARTITION BY {', '.join(by)}"
+        probe = f"PARTITION BY _hash, {', '.join(by)}"
         frontier = self._start(probes, by, radius)
         for level in range(self._depth - 1, 0, -1):
             boxes = self._open_boxes(frontier, level)
@@ -119,7 +119,9 @@ class PointTree:
 
     def _start(self, probes: DataFrame, by: Sequence[str], radius: str | None) -> DataFrame:
         bound = chord_m(F.expr(radius)) + _SLACK_M if radius else F.lit(float("inf"))
-        placed = spread_by(probes, *by).withColumns({**cartesian(), "_bound": bound})
+        # Windows normalize floating-point keys and would shuffle again, so a hash stands in.
+        spread = spread_by(probes.withColumn("_hash", F.xxhash64(*by)), "_hash")
+        placed = spread.withColumns({**cartesian(), "_bound": bound})
         # As a plain constant the key would be folded away, and the first join lose its hash table.
         return placed.withColumn("_box", evaluated_once(F.expr("0L")))
 
@@ -156,8 +158,8 @@ class PointTree:
         )
 
     def _join(self, frontier: DataFrame, contents: DataFrame, most_rows: int) -> DataFrame:
-        hint = "broadcast" if most_rows <= self._broadcast_rows else "merge"
-        return frontier.join(contents.hint(hint), [*self._keys, "_box"])
+        contents = hint_for_size(contents, most_rows, self._broadcast_rows)
+        return frontier.join(contents, [*self._keys, "_box"])
 
 
 def nearest_points(
