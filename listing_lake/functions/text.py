@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from listing_lake.functions.columns import ColumnOrName, any_of, as_column
 
 _WORD_CHARACTERS = r"\p{L}\p{Nd}"
+# Any run of white space but a single plain one, which would be replaced by itself.
+_UNTIDY_SPACE = r"\p{IsWhite_Space}(?:\p{IsWhite_Space}+|(?<! ))"
 
 
 def _without_case_and_accents(text: ColumnOrName) -> Column:
@@ -26,7 +28,7 @@ def fold(text: ColumnOrName) -> Column:
 
     Catalyst pushes no filter through this expression, so filter first.
     """
-    return F.trim(F.regexp_replace(_without_case_and_accents(text), r"\p{IsWhite_Space}+", " "))
+    return F.trim(F.regexp_replace(_without_case_and_accents(text), _UNTIDY_SPACE, " "))
 
 
 def fold_phrase(phrase: str) -> str:

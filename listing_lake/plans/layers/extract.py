@@ -12,7 +12,6 @@ from listing_lake.operators.pages import latest_pages, limit_pages, parse_respon
 from listing_lake.operators.snapshots import snapshot_dates
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.scratch import materialize
 
 
 class Extraction(NamedTuple):
@@ -26,23 +25,23 @@ def extract(responses: DataFrame, lake_root: str, dates: Iterable[date] | None =
     """Replace the given raw snapshots, or all that ``responses`` mention.
 
     A record keeps every key, known or not, and an ad that is on several pages lands each time.
-    Responses that can't be used are listed, with the reason, in the lake's ``unusable_responses``
-    layer. Each body is parsed once.
+    Each body is parsed once, into the lake's ``pages`` layer. That tells which page a line came
+    from, and why a response could not be used.
     """
     lake = Lake(responses.sparkSession, lake_root)
     dates = snapshot_dates(responses) if dates is None else list(dates)
-    parsed = parse_responses(responses.where(F.col(SNAPSHOT).isin(dates)), schemas.WHOLE_RECORD)
-    parsed = materialize(parsed.withColumn("listings", F.transform("listings", _as_line)), "pages")
+    parsed = parse_responses(responses, schemas.WHOLE_RECORD)
+    lake.pages.replace(parsed.withColumn("listings", F.transform("listings", _as_line)), dates)
 
-    unusable = parsed.where("reason IS NOT NULL").select(schemas.UNUSABLE_RESPONSES.names)
-    lake.unusable.replace(unusable.distinct().hint("rebalance", SNAPSHOT), dates)
+    pages = lake.pages.read(dates)
     records = (
-        unnest_pages(latest_pages(parsed))
+        unnest_pages(latest_pages(pages))
         .where("element IS NOT NULL")
         .select("search_id", "page_offset", "position", SNAPSHOT, "element.*")
     )
     lake.raw.replace(records.withColumnRenamed("record", "line"), dates)
-    return Extraction(records, lake.unusable.read(dates))
+    unusable = pages.where("reason IS NOT NULL").drop("total_count", "listings").distinct()
+    return Extraction(records, unusable)
 
 
 def leading_results(responses: DataFrame, max_offset: int = 100) -> DataFrame:

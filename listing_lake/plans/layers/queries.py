@@ -15,7 +15,7 @@ from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources import service
 from listing_lake.sources.lake import Lake, Layer
 from listing_lake.sources.scratch import scratch_folder
-from listing_lake.sources.tables import read_table
+from listing_lake.sources.tables import read_table, read_texts
 
 AMENITY_CODES = {
     "elevator": flags.ELEVATOR,
@@ -73,7 +73,7 @@ def offset_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw layer; one row per landed line, with the page it came from."""
-    responses = read_table(spark, data_dir, "search_pages")
+    responses = read_texts(spark, data_dir, "search_pages")
     return extract.extract(responses, scratch_folder(spark, "lake")).records
 
 
@@ -98,7 +98,7 @@ def pages_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every snapshot from its responses to the curated layer, and read that back."""
     coast = Landmarks(read_table(spark, data_dir, "beach_points"))
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    monthly.run_snapshots(read_table(spark, data_dir, "search_pages"), lake.root, coast)
+    monthly.run_snapshots(read_texts(spark, data_dir, "search_pages"), lake.root, coast)
     return lake.curated.read()
 
 
@@ -156,7 +156,7 @@ def amenity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five keyword flags that ignore case and accents, beside the literal sea-view flag."""
-    rows = flags.with_curated_flags(read_table(spark, data_dir, "flat_listings"))
+    rows = flags.with_curated_flags(read_texts(spark, data_dir, "flat_listings"))
     rows = rows.select("href", SNAPSHOT, "oceanView", "description")
     return flags.with_keyword_flags(rows, KEYWORDS).drop("description")
 

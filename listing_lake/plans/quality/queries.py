@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listing_lake.plans.quality import crawls, profiles, raw_lines, records, storage
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.scratch import scratch_folder
-from listing_lake.sources.tables import read_table
+from listing_lake.sources.tables import read_table, read_texts
 
 SCHEDULE = storage.monthly_schedule(date(2023, 1, 1), date(2023, 12, 1))
 
@@ -21,12 +21,12 @@ def corrupt_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each raw file."""
-    return raw_lines.layer_reconciliation(read_table(spark, data_dir, "raw_lines"))
+    return raw_lines.layer_reconciliation(read_texts(spark, data_dir, "raw_lines"))
 
 
 def raw_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and types in each raw snapshot, with new and mixed ones marked."""
-    return raw_lines.schema_drift(read_table(spark, data_dir, "raw_lines"))
+    return raw_lines.schema_drift(read_texts(spark, data_dir, "raw_lines"))
 
 
 def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from listing_lake.functions.columns import all_of, holds
 from listing_lake.functions.geo import is_valid_point
 from listing_lake.functions.records import SALE, first_of, pricing_field, pricing_index
 from listing_lake.schemas import SNAPSHOT
+from listing_lake.sources.files import join
 
 MAX_ROOMS = 20
 _ROOM_COUNTS = ("bedrooms", "bathrooms", "suites", "parkingSpaces")
@@ -39,15 +40,16 @@ def with_broken_rules(records: DataFrame) -> DataFrame:
 def validate(records: DataFrame, destination: str) -> tuple[DataFrame, DataFrame]:
     """Split the records into a clean and a quarantined table, and read both back.
 
-    They are the folders ``verdict=clean`` and ``verdict=quarantine`` of a single write, so every
-    record lands in exactly one of them, whatever happens to the job.
+    They are the folders ``records/verdict=clean`` and ``records/verdict=quarantine`` of a single
+    write, so every record lands in exactly one of them, whatever happens to the job.
     """
+    path = join(destination, "records")
     judged = with_broken_rules(records).withColumn(
         "verdict", F.expr("IF(size(rules) = 0, 'clean', 'quarantine')")
     )
     writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict").parquet(destination)
-    stored = records.sparkSession.read.schema(judged.schema).parquet(destination)
+    writer.partitionBy("verdict").parquet(path)
+    stored = records.sparkSession.read.schema(judged.schema).parquet(path)
     return (
         stored.where("verdict = 'clean'").drop("verdict", "rules"),
         stored.where("verdict = 'quarantine'").drop("verdict"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.plans.search import counts, radius
-from listing_lake.sources.tables import read_table
+from listing_lake.sources.tables import read_table, read_texts
 
 
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads that each free-text search finds, whatever the case, accents and word order."""
     return counts.text_match_counts(
-        read_table(spark, data_dir, "searches"), read_table(spark, data_dir, "raw_listings")
+        read_table(spark, data_dir, "searches"), read_texts(spark, data_dir, "raw_listings")
     )
 
 

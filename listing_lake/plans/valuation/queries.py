@@ -6,7 +6,7 @@ from listing_lake.operators.nearest import Landmarks
 from listing_lake.plans.valuation import classifiers, comparables, estimates, peers
 from listing_lake.plans.valuation.rate_model import RateModel
 from listing_lake.sources.scratch import scratch_folder
-from listing_lake.sources.tables import read_table
+from listing_lake.sources.tables import read_table, read_texts
 
 
 def peer_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def neighborhood_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def sea_view_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each description is to mean a sea view."""
     return classifiers.score_sea_views(
-        read_table(spark, data_dir, "flat_listings"), read_table(spark, data_dir, "raw_listings")
+        read_table(spark, data_dir, "flat_listings"), read_texts(spark, data_dir, "raw_listings")
     )
 
 

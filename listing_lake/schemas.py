@@ -124,13 +124,16 @@ RESPONSES = _dated(
     )
 )
 
-UNUSABLE_RESPONSES = _dated(
+# Each response after parsing: its results as JSON lines, or else the `reason` it is unusable.
+PAGES = _dated(
     *_struct(
         response_id=LongType(),
         search_id=LongType(),
         page_offset=LongType(),
         status=IntegerType(),
         reason=_TEXT,
+        total_count=LongType(),
+        listings=ArrayType(_struct(listing_id=_TEXT, record=_TEXT)),
     )
 )
 

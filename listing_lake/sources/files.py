@@ -1,18 +1,30 @@
 """File names and markers, through the session's Hadoop file systems. No data passes here."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_CONCURRENT_CALLS = 16
+
+T = TypeVar("T")
+
 
 def join(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
+def for_each(action: Callable[[T], object], items: Iterable[T]) -> None:
+    """Act on several files or folders at a time, since each action mostly waits for the store."""
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as threads:
+        list(threads.map(action, items))
+
+
 class Files:
     """The file system that holds ``root``."""
 

@@ -1,7 +1,10 @@
 """The lake: layers that hold one folder per snapshot, ``<layer>/extracted_date=YYYY-MM-DD``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from fnmatch import fnmatch
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from listing_lake import schemas
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.files import SUCCESS_MARKER, Files, join
+from listing_lake.sources.files import SUCCESS_MARKER, Files, for_each, join
 from listing_lake.sources.tables import empty_table
 
 
@@ -88,12 +91,12 @@ class Layer:
         if self.partition_by:
             # Gathers each small folder into one file and splits each large one over many tasks.
             rows = rows.hint("rebalance", SNAPSHOT, *self.partition_by)
-        if len(dates) == 1:
-            self._overwrite_one(rows, dates[0])
-        elif dates:
-            self._overwrite_many(rows, dates)
-        for day in dates:
-            self._complete(day)
+        with _small_partitions(self.spark):
+            if len(dates) == 1:
+                self._overwrite_one(rows, dates[0])
+            elif dates:
+                self._overwrite_many(rows, dates)
+        self._complete(dates)
 
     def _overwrite_one(self, rows: DataFrame, day: date) -> None:
         writer = self._writer(rows.drop(SNAPSHOT), self.partition_by)
@@ -105,13 +108,11 @@ class Layer:
         A dynamic overwrite only replaces folders that get new rows, so the snapshots are emptied
         first. Otherwise a neighborhood that vanished on a rerun would live on.
         """
-        nothing = empty_table(self.spark, self.schema)
-        for day in set(dates).intersection(self.dates()):
-            self._overwrite_one(nothing, day)
+        clear = partial(self._overwrite_one, empty_table(self.spark, self.schema))
+        for_each(clear, set(dates).intersection(self.dates()))
         writer = self._writer(rows, (SNAPSHOT, *self.partition_by))
         writer.option("partitionOverwriteMode", "dynamic").save(self.root)
-        for day in set(dates).difference(self.dates()):
-            self._overwrite_one(nothing, day)
+        for_each(clear, set(dates).difference(self.dates()))
 
     def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
         return (
@@ -121,8 +122,8 @@ class Layer:
             .partitionBy(*partition_by)
         )
 
-    def _complete(self, day: date) -> None:
-        self._files.touch(join(self.folder(day), SUCCESS_MARKER))
+    def _complete(self, dates: Sequence[date]) -> None:
+        for_each(self._files.touch, (join(self.folder(day), SUCCESS_MARKER) for day in dates))
 
 
 class RawLayer(Layer):
@@ -142,8 +143,7 @@ class RawLayer(Layer):
         with self._files.own_folder(self.root) as folder:
             incoming = RawLayer(self.spark, folder)
             self._writer(lines.select(self.schema.names), [SNAPSHOT]).save(incoming.root)
-            for day in incoming.dates():
-                self._publish(incoming.folder(day), self.folder(day))
+            self._publish(incoming, incoming.dates())
 
     def stream_files(self) -> DataFrame:
         """A stream with one row per file as it lands: its ``path`` and snapshot. None is opened."""
@@ -157,16 +157,20 @@ class RawLayer(Layer):
             .select("path", SNAPSHOT)
         )
 
-    def _complete(self, day: date) -> None:
-        self._publish(self.folder(day), self.folder(day))
-        super()._complete(day)
+    def _complete(self, dates: Sequence[date]) -> None:
+        self._publish(self, dates)
+        super()._complete(dates)
 
-    def _publish(self, source: str, target: str) -> None:
+    def _publish(self, source: "RawLayer", dates: Sequence[date]) -> None:
         """Give new files their final name, since Spark's text writer has a fixed ending."""
-        for name in self._files.names(source):
-            if name.startswith("part-") and name.endswith(".txt"):
-                final_name = name.removesuffix(".txt") + self.file_ending
-                self._files.rename(join(source, name), join(target, final_name))
+
+        def rename(file: tuple[date, str]) -> None:
+            day, name = file
+            final_name = name.removesuffix(".txt") + self.file_ending
+            self._files.rename(join(source.folder(day), name), join(self.folder(day), final_name))
+
+        files = [(day, name) for day in dates for name in self._files.names(source.folder(day))]
+        for_each(rename, (file for file in files if fnmatch(file[1], "part-*.txt")))
 
 
 def processed_layer(spark: SparkSession, root: str) -> Layer:
@@ -188,13 +192,25 @@ class Lake:
         self.spark = spark
         self.root = str(root)
         self.responses = Layer(spark, join(root, "responses"), schemas.RESPONSES)
-        self.unusable = Layer(spark, join(root, "unusable_responses"), schemas.UNUSABLE_RESPONSES)
+        self.pages = Layer(spark, join(root, "pages"), schemas.PAGES)
         self.raw = RawLayer(spark, join(root, "raw"))
         self.quarantine = quarantine_layer(spark, join(root, "quarantine"))
         self.processed = processed_layer(spark, join(root, "processed"))
         self.curated = curated_layer(spark, join(root, "curated"))
 
 
+@contextmanager
+def _small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep adaptive execution from handing a small table's many folders to a single writer."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "16k")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _date_of_folder(name: str) -> date | None:
     try:
         day = date.fromisoformat(name.removeprefix(f"{SNAPSHOT}="))
