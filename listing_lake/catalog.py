@@ -32,6 +32,6 @@ def sql_of(query: Query) -> str | None:
 
 
 def with_shared_views(sql: str) -> str:
-    """One self-contained statement, from a query that refers to the views of ``shared_views.sql``."""
+    """One self-contained statement, from a query that refers to ``shared_views.sql``."""
     views = resources.files("listing_lake.plans") / "shared_views.sql"
     return f"WITH {views.read_text('utf-8')}SELECT * FROM (\n{sql})"

@@ -29,7 +29,9 @@ def top_rows(
     return numbered.where(F.col(rank) <= n)
 
 
-def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``figures``, one row per key, to ``rows``. Null is a key like any other.
 
     The keys are packed into a new struct column. Besides matching nulls, that puts a shuffle

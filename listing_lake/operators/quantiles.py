@@ -77,7 +77,9 @@ def median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return quantiles(rows, keys, value, {"median": 0.5})
 
 
-def medians(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, ColumnOrName]) -> DataFrame:
+def medians(
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, ColumnOrName]
+) -> DataFrame:
     """The medians of several measures at once, and ``n``, the most values that any had."""
     values = F.array(*(as_column(measure).cast("double") for measure in measures.values()))
     stacked = rows.select(*keys, F.posexplode(values).alias("_measure", "_number"))
@@ -128,7 +130,7 @@ def bucket_offsets(counts: DataFrame) -> DataFrame:
 
 
 def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``_bucket`` with its ``_size``, the group's values ``_before`` it and their number ``n``.
+    """Each ``_bucket`` with its ``_size``, the values ``_before`` it and the group's total ``n``.
 
     ``values`` carry ``_before`` and ``n`` of the wider bucket that an earlier pass put them in.
     """

@@ -76,5 +76,5 @@ def join_within(
 
 
 def _inner_chord(radius_m: float) -> float:
-    """A chord whose arc is surely within the radius: an arc exceeds its chord by at most r³/24R²."""
+    """A chord whose arc is surely within the radius. An arc is longer by at most r³/24R²."""
     return max(radius_m - radius_m**3 / 9e14 - _SLACK_M, 0.0)

@@ -21,7 +21,9 @@ class Extraction(NamedTuple):
     unusable: DataFrame
 
 
-def extract(responses: DataFrame, lake_root: str, dates: Iterable[date] | None = None) -> Extraction:
+def extract(
+    responses: DataFrame, lake_root: str, dates: Iterable[date] | None = None
+) -> Extraction:
     """Replace the given raw snapshots, or all that ``responses`` mention.
 
     A record keeps every key, known or not, and an ad that is on several pages lands each time.

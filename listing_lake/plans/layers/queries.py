@@ -103,7 +103,7 @@ def pages_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the processed rows, rerun the newest snapshot of the records, and size the folders."""
+    """Publish the processed rows, rerun the records' newest snapshot, and size the folders."""
     listings = read_table(spark, data_dir, "flat_listings")
     records = read_table(spark, data_dir, "raw_listings")
     layer = Layer(spark, scratch_folder(spark, "layer"), schemas.PROCESSED, ["neighborhood"])

@@ -49,7 +49,8 @@ def path_audit(lists: DataFrame, max_step_m: float = 1_000) -> DataFrame:
     """
 
     def numbered(point: Column, position: Column) -> Column:
-        return F.struct(point.lats.alias("lat"), point.lons.alias("lon"), position.alias("position"))
+        lat, lon = point.lats.alias("lat"), point.lons.alias("lon")
+        return F.struct(lat, lon, position.alias("position"))
 
     def step(start: Column, end: Column) -> Column:
         return haversine_m(start.lat, start.lon, end.lat, end.lon)

@@ -65,11 +65,15 @@ def shoreline(coast: DataFrame, max_gap_m: float = 500, spacing_m: float = 3.8)
         .withColumn("pieces", pieces)
         .withColumn("step", F.expr("explode(sequence(0, pieces - 1))"))
         .selectExpr("point_id", *(f"{value} AS {axis}" for axis, value in along.items()))
-        .selectExpr("point_id", "degrees(atan2(z, hypot(x, y))) AS lat", "degrees(atan2(y, x)) AS lon")
+        .selectExpr(
+            "point_id", "degrees(atan2(z, hypot(x, y))) AS lat", "degrees(atan2(y, x)) AS lon"
+        )
     )
 
 
-def shoreline_distance(listings: DataFrame, coast: DataFrame, tolerance_m: float = 1.9) -> DataFrame:
+def shoreline_distance(
+    listings: DataFrame, coast: DataFrame, tolerance_m: float = 1.9
+) -> DataFrame:
     """Each location's distance to the line through the coast points.
 
     It is never too short, and too long by at most ``tolerance_m``.

@@ -29,12 +29,13 @@ def crawl_coverage(searches: DataFrame, responses: DataFrame) -> DataFrame:
         F.expr("max(total_count) AS total_count"),
     )
     place = "try_add(page_offset, position)"
+    is_announced = f"{place} >= 0 AND {place} < total_count"
     contents = (
         unnest_pages(attach(pages.drop("total_count"), totals, _KEY))
         .groupBy(*_KEY)
         .agg(
             F.expr("count(DISTINCT element.listing.id) AS n_ids"),
-            F.expr(f"count(DISTINCT IF({place} >= 0 AND {place} < total_count, {place}, NULL)) AS n"),
+            F.expr(f"count(DISTINCT IF({is_announced}, {place}, NULL)) AS n"),
         )
     )
     coverage = searches.select(*_KEY)

@@ -43,7 +43,7 @@ def snapshot_completeness(listings: DataFrame) -> DataFrame:
 
 
 def _as_text(field: StructField) -> str:
-    """An expression that is null for null, empty for an empty value, and else tells values apart."""
+    """SQL that is null for null, empty for an empty value, and else tells values apart."""
     name = f"`{field.name}`"
     if isinstance(field.dataType, ArrayType):
         return f"IF(size({name}) = 0, '', to_json({name}))"

@@ -74,7 +74,8 @@ def curated_file_audit(
         _key_parts(objects)
         .where(
             """size(parts) = 5 AND get(parts, 1) = 'curated'
-            AND startswith(get(parts, 3), 'neighborhood=') AND endswith(get(parts, 4), '.parquet')"""
+            AND startswith(get(parts, 3), 'neighborhood=')
+            AND endswith(get(parts, 4), '.parquet')"""
         )
         .withColumns({SNAPSHOT: _folder_date(), "neighborhood": name})
         .where(f"{SNAPSHOT} IS NOT NULL")
@@ -113,7 +114,11 @@ def _per_scheduled_snapshot(
     found = (
         _key_parts(objects)
         .withColumns(
-            {SNAPSHOT: F.when(is_counted, day), "layer": F.get("parts", 1), "name": F.get("parts", 3)}
+            {
+                SNAPSHOT: F.when(is_counted, day),
+                "layer": F.get("parts", 1),
+                "name": F.get("parts", 3),
+            }
         )
         .groupBy("root", SNAPSHOT)
         .agg(*map(F.expr, aggregates))

@@ -180,7 +180,8 @@ def _fit_within_places(rows: DataFrame, places: DataFrame) -> tuple[dict[str, fl
 
 def _shrunken_levels(places: DataFrame, model: Coefficients) -> DataFrame:
     """``doubt`` is the share of a level that rests on its parent and not on its own rows."""
-    own = places.selectExpr(*_PLACE, "n", f"y - {model.base!r}D - ({model.effect(FEATURES)}) AS own")
+    unexplained = f"y - {model.base!r}D - ({model.effect(FEATURES)})"
+    own = places.selectExpr(*_PLACE, "n", f"{unexplained} AS own")
     cities = own.groupBy("city").agg(F.expr(f"sum(n * own) / (sum(n) + {_PRIOR_ROWS}) AS level"))
     neighborhoods = attach(own, cities, ["city"]).selectExpr(
         *_PLACE,

@@ -78,7 +78,7 @@ class Layer:
         """Like ``read``, but an error unless the last write of each snapshot has finished."""
         dates = self.dates() if dates is None else list(dates)
         if unready := [str(day) for day in dates if self.completed_at(day) is None]:
-            raise SnapshotNotReady(f"no finished snapshot under {self.root} for {', '.join(unready)}")
+            raise SnapshotNotReady(f"missing or unfinished in {self.root}: {', '.join(unready)}")
         return self.read(dates)
 
     def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:

@@ -71,7 +71,9 @@ class Paging:
             raise ValueError("max_offset must be at least 0 and max_tries at least 1")
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout_s: float) -> tuple[int | None, str | None]:
+def http_get(
+    url: str, headers: Mapping[str, str], timeout_s: float
+) -> tuple[int | None, str | None]:
     """Status and body, or two Nones if the connection fails or times out."""
     try:
         try:
@@ -120,7 +122,8 @@ class HttpTransport:
             records = _nested_names([path.split(".") for path in self.fields])
             query["includeFields"] = f"search(result(listings({records})),totalCount)"
         query |= {"size": self.page_size, "from": offset}
-        return self.endpoint + ("&" if "?" in self.endpoint else "?") + urllib.parse.urlencode(query)
+        separator = "&" if "?" in self.endpoint else "?"
+        return self.endpoint + separator + urllib.parse.urlencode(query)
 
 
 def replay_transport(search: Search, offset: int, earlier_tries: int) -> Reply | None:

@@ -30,6 +30,7 @@ TEXTS = [
     "Mármore2 <b>reformada</b> frente pro mar",
     "",
 ]
+FREE_TEXTS = [" MAR  vista", "mármore", "mar mar", "marina zero", "piso reformado", "?!", ""]
 # On the coast, across the 180th meridian, at a pole, and not on the globe at all.
 CENTRES = [(-23.97, -46.33), (10.0, 179.9995), (89.999, 0.0)]
 BAD_POINTS = [
@@ -143,7 +144,8 @@ def _record(dice: _Dice) -> dict:
         dice.maybe({"businessType": dice.pick(["SALE", "RENTAL", "sale"]), **_charges(dice)})
         for _ in range(dice.choice([0, 1, 1, 2, 2, 3]))
     ]
-    address = {**_address(dice), "country": dice.pick(["Brasil"]), "zipCode": dice.pick(["01234567"])}
+    address = _address(dice)
+    address |= {"country": dice.pick(["Brasil"]), "zipCode": dice.pick(["01234567"])}
     counts = ("bedrooms", "bathrooms", "suites", "parkingSpaces")
     listing = {
         "id": ad,
@@ -151,7 +153,9 @@ def _record(dice: _Dice) -> dict:
         "description": dice.pick(TEXTS),
         "address": dice.maybe({**address, "point": dice.maybe({"lat": lat, "lon": lon})}),
         "pricingInfos": dice.maybe(pricing),
-        "usableAreas": dice.maybe([dice.number(40, 100, 5) for _ in range(dice.pick([1, 0, 2], 0))]),
+        "usableAreas": dice.maybe(
+            [dice.number(40, 100, 5) for _ in range(dice.pick([1, 0, 2], 0))]
+        ),
         **{name: dice.some([2, 1, 0, -1, 21]) for name in counts},
         "amenities": dice.some(AMENITIES, 4),
         "unitTypes": dice.some(["APARTMENT", "HOME"]),
@@ -168,7 +172,10 @@ def _record(dice: _Dice) -> dict:
         "licenseNumber": dice.pick(["", "X-1", "X-2"], 0.4),
         "phones": dice.maybe({"primary": phone(), "mobile": phone()}),
     }
-    photo = {"type": dice.pick(["IMAGE", "PLACEHOLDER"]), "url": dice.maybe(f"p{dice.randrange(150)}")}
+    photo = {
+        "type": dice.pick(["IMAGE", "PLACEHOLDER"]),
+        "url": dice.maybe(f"p{dice.randrange(150)}"),
+    }
     return {
         "link": dice.maybe({"href": dice.maybe(f"/ad/{ad}")}),
         "listing": dice.maybe(listing),
@@ -200,12 +207,13 @@ def _raw_line(dice: _Dice, line_id: int) -> dict:
         line[:-1] + ', "new": [[1.5, {"deep": true}], []]}',
         line[: len(line) // 2],
     ]
+    is_bad = line_id in range(0, 9 * len(BAD_LINES), 9)
     return {
         "line_id": line_id,
         "extracted_date": day,
         "file_name": dice.pick(["a.json", "b c.json"], 0),
         "landed_at": dice.moment(day, 72_000),
-        "line": BAD_LINES[line_id // 9] if line_id in range(0, 9 * len(BAD_LINES), 9) else dice.pick(variants, 0),
+        "line": BAD_LINES[line_id // 9] if is_bad else dice.pick(variants, 0),
     }
 
 
@@ -230,7 +238,7 @@ def _search(dice: _Dice, search_id: int) -> dict:
         "point_lat": lat,
         "point_lon": lon,
         "radius_m": dice.pick([400.0, 0.001, 152.24, 5e3, 3e7, 0.0, -1.0, math.inf, math.nan]),
-        "q": dice.pick([" MAR  vista", "mármore", "mar mar", "marina zero", "piso reformado", "?!", ""]),
+        "q": dice.pick(FREE_TEXTS),
     }
 
 
@@ -243,7 +251,8 @@ def _search_pages(dice: _Dice) -> list[dict]:
             elements = [dice.choice(["7", "null", "[]", "{}"]) for _ in range(size)]
             elements[:3] = [_record_text(dice) for _ in elements[:3]]
             total = dice.pick(["57", "200", "0", "-3", "null"], 0)
-            body = f'{{"search": {{"result": {{"listings": [{", ".join(elements)}]}}, "totalCount": {total}}}}}'
+            result = f'{{"listings": [{", ".join(elements)}]}}'
+            body = f'{{"search": {{"result": {result}, "totalCount": {total}}}}}'
             status = dice.pick([200] * 9 + [429, 500, 503, 599, 403])
             if dice.random() < 0.06:
                 body = dice.choice([*BAD_BODIES, body[:-2], body + "}"])
@@ -266,7 +275,8 @@ def _search_pages(dice: _Dice) -> list[dict]:
 
 def _beach_points() -> list[dict]:
     points = [(-23.9712 - 0.00011 * step**2, -46.336 + 0.00173 * step) for step in range(9)]
-    points += [points[-1], (-23.97, -46.33), (10.001, 179.9991), (10.0012, -179.9983), (-48.0, -92.7)]
+    points += [points[-1], (-23.97, -46.33)]
+    points += [(10.001, 179.9991), (10.0012, -179.9983), (-48.0, -92.7)]
     return [
         {"point_id": 10 * index - 20, "lat": lat, "lon": lon}
         for index, (lat, lon) in enumerate(points)
@@ -287,10 +297,11 @@ def _landmark_list(dice: _Dice, list_id: int) -> dict:
 
 
 def _lake_objects(dice: _Dice) -> list[dict]:
-    days = ["2023-01-01", "2023-02-01", "2023-12-01", "2023-02-30", "2023-1-1", "2023-01-15", "2024-01-01"]
+    days = ["2023-01-01", "2023-02-01", "2023-12-01"]
+    days += ["2023-02-30", "2023-1-1", "2023-01-15", "2024-01-01"]
     folders = ["", "_temporary/0/", "neighborhood=/", "neighborhood=__HIVE_DEFAULT_PARTITION__/"]
-    folders += [f"neighborhood={name}/" for name in ("007", "A%2fB", "A%2FB", "a+b%zz%25%2", "S%E3o")]
-    names = ["part-1.parquet", "part-2.parquet", "p.PARQUET", ".p.parquet.crc", "a.json", "_SUCCESS"]
+    folders += map("neighborhood={}/".format, ("007", "A%2fB", "A%2FB", "a+b%zz%25%2", "S%E3o"))
+    names = ["1.parquet", "2.parquet", "p.PARQUET", ".p.parquet.crc", "a.json", "_SUCCESS"]
     keys = {"no-root", "lonely/readme.txt", "/processed/extracted_date=2023-01-01/a.parquet"}
     for _ in range(1_500):
         layer = dice.choice(["raw", "processed", "curated", "Curated"])
@@ -298,6 +309,10 @@ def _lake_objects(dice: _Dice) -> list[dict]:
         keys.add(f"{folder}/{dice.pick(folders, 0)}{dice.choice(names)}")
     sizes = [0, 16 * 2**20 - 1, 16 * 2**20, 128 * 2**20, 128 * 2**20 + 1]
     return [
-        {"object_key": key, "size_bytes": dice.choice(sizes), "modified_at": dice.moment(DATES[0], 8)}
+        {
+            "object_key": key,
+            "size_bytes": dice.choice(sizes),
+            "modified_at": dice.moment(DATES[0], 8),
+        }
         for key in sorted(keys)
     ]

@@ -67,22 +67,29 @@ def test_distinct_ads_are_within_five_percent(spark, data_dir):
                 AND b.extracted_date <= a.extracted_date) AS to_date
         FROM flat a WHERE href IS NOT NULL GROUP BY city, extracted_date
     """
-    exact = {tuple(r.values())[:3]: tuple(r.values())[3:] for r in run_views(data_dir, sql).to_pylist()}
-    found = {row[:3]: row[3:] for row in QUERIES["approx_distinct_listings"](spark, data_dir).collect()}
+    groups = run_views(data_dir, sql).to_pylist()
+    exact = {tuple(group.values())[:3]: tuple(group.values())[3:] for group in groups}
+    estimated = QUERIES["approx_distinct_listings"](spark, data_dir)
+    found = {row[:3]: row[3:] for row in estimated.collect()}
     assert found == {key: pytest.approx(counts, rel=0.05, abs=2) for key, counts in exact.items()}
 
 
 def test_stored_sketches_merge_without_their_rows(spark, tmp_path):
     summaries = sketches.DistinctAds(spark, str(tmp_path))
     for day, first in ((FEB, 100_000), (JAN, 0), (JAN, 0)):
-        ads = spark.range(first, first + 200_000).selectExpr("string(id) AS href", "'Santos' AS city")
+        ids = spark.range(first, first + 200_000)
+        ads = ids.selectExpr("string(id) AS href", "'Santos' AS city")
         summaries.add(ads.withColumn("extracted_date", F.lit(day)))
-    assert values(summaries.estimates(), "ads_to_date") == pytest.approx([200_000, 300_000], rel=0.03)
+    to_date = values(summaries.estimates(), "ads_to_date")
+    assert to_date == pytest.approx([200_000, 300_000], rel=0.03)
 
 
 def test_percentiles_are_within_one_point_of_rank(spark, data_dir):
     sql = "SELECT city, bedrooms, list(rate) AS rates FROM priced GROUP BY ALL"
-    groups = {(r["city"], r["bedrooms"]): np.array(r["rates"]) for r in run_views(data_dir, sql).to_pylist()}
+    groups = {
+        (group["city"], group["bedrooms"]): np.array(group["rates"])
+        for group in run_views(data_dir, sql).to_pylist()
+    }
     found = QUERIES["approx_price_quantiles"](spark, data_dir).collect()
     assert {row[:3] for row in found} == {(*g, p) for g in groups for p in (5, 25, 50, 75, 95)}
     for city, bedrooms, percentile, n, rate in found:
@@ -116,5 +123,6 @@ def test_reported_advertisers_have_the_share_they_seem_to_have(spark, data_dir):
     both = exact.merge(found, how="outer", on=["extracted_date", "account_id"])
     reported = both[both.est_records.notna()]
     assert both[both.n >= 0.01 * both.n_all].est_records.notna().all()
-    assert (reported.n >= 0.005 * reported.n_all).all() and (reported.n_records == reported.n_all).all()
+    assert (reported.n >= 0.005 * reported.n_all).all()
+    assert (reported.n_records == reported.n_all).all()
     assert ((reported.est_records - reported.n).abs() <= 0.0025 * reported.n_all).all()

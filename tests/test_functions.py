@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from listing_lake.functions import amounts, geo, text
 from listing_lake.functions.documents import line_payload, with_document
-from listing_lake.operators.flags import with_curated_flags, with_keyword_flags
+from listing_lake.operators.flags import SEA_VIEW_PHRASES, with_curated_flags, with_keyword_flags
 from tests.support import listings, table
 
 
@@ -30,7 +30,7 @@ def test_written_decimals_follow_brazilian_notation(spark):
         " R$ 1.450.000,09 ": Decimal("1450000.09"),
         "0": Decimal(0),
         "0" * 40 + "7": Decimal(7),
-        **dict.fromkeys([None, "", "R$", "1,234", "1.2345", "1234.567", "-5", "1e3", "1" + "0" * 12]),
+        **dict.fromkeys([None, "", "R$", "1,234", "1.2345", "1234.567", "-5", "1e3", str(10**12)]),
     }
     assert apply(spark, amounts.written_decimal, expected) == expected
 
@@ -52,7 +52,7 @@ def test_words_are_runs_of_letters_and_digits(spark):
 
 
 def test_folder_names_are_unescaped_once(spark):
-    expected = {"A%2fB": "A/B", "%252F": "%2F", "a+b%zz%2": "a+b%zz%2", "S%E3o": "São", "007": "007"}
+    expected = {"A%2fB": "A/B", "%252F": "%2F", "a+b%zz%2": "a+b%zz%2", "S%E3o": "São", "07": "07"}
     assert apply(spark, text.unescape_folder_name, expected) == expected
 
 
@@ -71,7 +71,7 @@ def test_sea_view_is_literal_and_keywords_are_not(spark):
         None: (0, 0),
     }
     rows = with_curated_flags(listings(spark, *({"description": words} for words in expected)))
-    phrases = ["Frente para o mar", "frente pro mar", "vista para o mar", "vista pro mar", "vista ao mar"]
+    phrases = [phrase.title() for phrase in SEA_VIEW_PHRASES]
     rows = with_keyword_flags(rows, {"view": phrases}).collect()
     assert {row.description: (row.oceanView, row.view) for row in rows} == expected
 
@@ -95,7 +95,7 @@ def test_haversine(spark, points, metres):
 def test_valid_and_finite_points(spark):
     lats = [90.0, 90.1, math.inf, math.nan, None]
     rows = table(spark, "lat double, lon double", [(lat, -180.0) for lat in lats])
-    found = [tuple(row) for row in rows.select(geo.is_valid_point(), geo.is_finite_point()).collect()]
+    found = rows.select(geo.is_valid_point(), geo.is_finite_point()).collect()
     assert found == [(True, True), (False, True), *[(False, False)] * 3]
 
 

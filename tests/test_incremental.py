@@ -44,7 +44,9 @@ def test_merges_may_come_late_twice_or_empty(spark, awkward_dir, tmp_path, name,
         ("stream_search_alerts", "raw_listings"),
     ],
 )
-def test_streams_survive_stops_and_late_rows(spark, awkward_dir, tmp_path, monkeypatch, name, source):
+def test_streams_survive_stops_and_late_rows(
+    spark, awkward_dir, tmp_path, monkeypatch, name, source
+):
     root, landing = str(tmp_path / "state"), tmp_path / f"{source}.parquet"
     landing.mkdir()
     searches = read_table(spark, awkward_dir, "searches")

@@ -58,7 +58,8 @@ def test_reading_one_date_opens_no_other(layer):
 
 
 def test_a_failed_write_is_not_taken_for_a_finished_one(spark, layer):
-    failing = listings(spark, {"href": "x"}).withColumn("title", F.raise_error("href").cast("string"))
+    error = F.raise_error("href").cast("string")
+    failing = listings(spark, {"href": "x"}).withColumn("title", error)
     with pytest.raises(PySparkException):
         layer.replace(failing, [JAN, FEB])
     with pytest.raises(SnapshotNotReady, match="2023-01-01"):

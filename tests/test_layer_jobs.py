@@ -26,7 +26,8 @@ from tests.support import FEB, JAN, MAR, assert_same_rows, coast, listings, tabl
 
 def record(href, neighborhood="Orla", **fields):
     address = {"neighborhood": neighborhood, "point": {"lat": 0, "lon": 1}}
-    return {"link": {"href": href}, "listing": {"address": address, "usableAreas": ["50"], **fields}}
+    listing = {"address": address, "usableAreas": ["50"], **fields}
+    return {"link": {"href": href}, "listing": listing}
 
 
 def responses(spark, *pages):
@@ -60,7 +61,8 @@ def test_landed_lines_are_the_records_of_the_last_usable_responses(spark, data_d
         except (ValueError, LookupError, TypeError):
             results = None
         if response["status"] == 200 and isinstance(results, list):
-            pages[response["search_id"], response["page_offset"]] = response["extracted_date"], results
+            page = response["search_id"], response["page_offset"]
+            pages[page] = response["extracted_date"], results
         else:
             unusable.add(response["response_id"])
     expected = {
@@ -80,7 +82,8 @@ def test_landed_lines_are_the_records_of_the_last_usable_responses(spark, data_d
         for file in tmp_path.glob("raw/*/*.json")
         for line in file.read_text("utf-8").split("\n")[:-1]
     ]
-    assert sorted(in_files) == sorted((f"extracted_date={r.extracted_date}", r.record) for r in rows)
+    returned = [(f"extracted_date={row.extracted_date}", row.record) for row in rows]
+    assert sorted(in_files) == sorted(returned)
     assert values(landed.unusable, "response_id") == sorted(unusable)
 
 
@@ -121,7 +124,7 @@ def test_a_stage_refuses_a_snapshot_that_is_not_there(spark, tmp_path):
 
 def test_the_distance_is_to_the_nearest_point_and_zero_if_unknown(spark):
     places = {"on": (0.0, 1.0), "off": (0.0, 2.0), "null": (None, 1.0), "nan": (0.0, math.nan)}
-    rows = listings(spark, *({"href": k, "lat": lat, "lon": lon} for k, (lat, lon) in places.items()))
+    rows = listings(spark, *({"href": k, "lat": y, "lon": x} for k, (y, x) in places.items()))
     shore = coast(spark, (0, 0), (0, 1))
     degree, two_degrees = np.float32([111125.11, 222250.23])
     assert values(with_features(rows, shore), "dist_from_beach") == [0, 0, 0, degree]
@@ -141,7 +144,8 @@ def test_an_empty_coast_is_refused(spark):
 
 def test_a_stopped_run_resumes_and_a_rerun_replaces_only_its_dates(spark, tmp_path, monkeypatch):
     lake, shore = Lake(spark, tmp_path.as_uri()), coast(spark, (0, 0))
-    first = responses(spark, (JAN, [record("a"), record("b", "Vila")]), (FEB, [record("c")]), (MAR, []))
+    january = [record("a"), record("b", "Vila")]
+    first = responses(spark, (JAN, january), (FEB, [record("c")]), (MAR, []))
 
     def stop(*_):
         raise InterruptedError
@@ -208,7 +212,8 @@ def test_selected_fields_keep_their_nesting_values_and_nulls(spark, awkward_dir)
     assert selected == [cut(full) for full in records.toArrow().to_pylist()]
     requested = QUERIES["select_fields"](spark, awkward_dir)
     assert "sourceSystem" not in requested.schema["listing"].dataType.names
-    assert values(requested, "record_id", "listing.title") == values(records, "record_id", "listing.title")
+    kept = ("record_id", "listing.title")
+    assert values(requested, *kept) == values(records, *kept)
 
 
 def test_every_record_is_either_clean_or_quarantined(spark, sample_dir, tmp_path):
@@ -225,7 +230,8 @@ def test_rejected_landmarks_are_reported_with_the_reason(spark):
         (3, "PARK", [], []),
         (4, None, [1.0, None, math.nan, 91.0], [1.0] * 4),
     ]
-    lists = table(spark, "list_id bigint, kind string, lats array<double>, lons array<double>", rows)
+    layout = "list_id bigint, kind string, lats array<double>, lons array<double>"
+    lists = table(spark, layout, rows)
     assert values(landmark_faults(lists)) == [
         (1, None, "missing_list"),
         (2, None, "unequal_lengths"),

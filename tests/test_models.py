@@ -43,7 +43,8 @@ def area_under_curve(score: pd.Series, label: pd.Series) -> float:
 def test_predicted_prices_beat_the_median_rate(spark, sample_dir):
     rows = with_true_prices(result(spark, sample_dir, "price_prediction"), sample_dir)
     naive = rows.area * frame(sample_dir, TRAINING_RATES).rate.median()
-    assert typical_error(rows.predicted_price, rows.sale_price) < 0.7 * typical_error(naive, rows.sale_price)
+    error = typical_error(rows.predicted_price, rows.sale_price)
+    assert error < 0.7 * typical_error(naive, rows.sale_price)
 
 
 def test_price_ranges_are_honest_and_narrow(spark, sample_dir):
@@ -57,7 +58,8 @@ def test_price_parts_add_up_on_every_awkward_record(spark, awkward_dir):
     found = result(spark, awkward_dir, "price_attribution")
     assert sorted(found.record_id) == sorted(frame(awkward_dir, SCORED).record_id)
     assert found.predicted_price.between(0, np.inf, inclusive="neither").all()
-    assert np.allclose(found.base_price + found.filter(like="_part").sum(axis=1), found.predicted_price)
+    parts = found.filter(like="_part").sum(axis=1)
+    assert np.allclose(found.base_price + parts, found.predicted_price)
 
 
 def test_a_saved_model_knows_what_place_and_elevator_are_worth(spark, sample_dir, tmp_path):
@@ -90,21 +92,25 @@ def test_a_saved_model_knows_what_place_and_elevator_are_worth(spark, sample_dir
 def test_models_without_history_still_answer(spark, awkward_dir):
     nothing, records = listings(spark), read_table(spark, awkward_dir, "raw_listings")
     shore = Landmarks(read_table(spark, awkward_dir, "beach_points"))
-    valued = estimates.value_records(estimates.fit_prices(nothing, shore), records, shore).toPandas()
+    model = estimates.fit_prices(nothing, shore)
+    valued = estimates.value_records(model, records, shore).toPandas()
     assert ((0 < valued.low) & (valued.low <= valued.high) & (valued.high < np.inf)).all()
     assert set(values(classifiers.score_sea_views(nothing, records), "score")) == {0.5}
     assert set(values(classifiers.impute_neighborhoods(nothing, records), "predicted")) == {None}
-    assert classifiers.delisting_risk(nothing).count() == classifiers.market_segments(nothing).count() == 0
+    assert classifiers.delisting_risk(nothing).isEmpty()
+    assert classifiers.market_segments(nothing).isEmpty()
 
 
 def test_estimated_fees_beat_the_median_rate(spark, sample_dir):
     rows = result(spark, sample_dir, "condo_fee_imputation").merge(frame(sample_dir, SCORED))
     sql = """
-        SELECT median(rate) FROM (SELECT try_cast(monthlyCondoFee AS BIGINT) / area_n AS rate FROM flat)
+        SELECT median(rate)
+        FROM (SELECT try_cast(monthlyCondoFee AS BIGINT) / area_n AS rate FROM flat)
         WHERE rate BETWEEN 1 AND 100
     """
     naive = rows.area * frame(sample_dir, sql).iloc[0, 0]
-    assert typical_error(rows.predicted_fee, rows.known_fee) < 0.85 * typical_error(naive, rows.known_fee)
+    error = typical_error(rows.predicted_fee, rows.known_fee)
+    assert error < 0.85 * typical_error(naive, rows.known_fee)
 
 
 def test_every_awkward_record_gets_a_fee(spark, awkward_dir):
@@ -122,7 +128,7 @@ def test_inferred_neighborhoods_are_mostly_the_given_ones(spark, sample_dir):
 def test_every_located_awkward_record_gets_a_known_neighborhood(spark, awkward_dir):
     found = result(spark, awkward_dir, "neighborhood_imputation")
     located = frame(awkward_dir, "SELECT record_id, lat, lon FROM records WHERE is_located")
-    known = frame(awkward_dir, "SELECT neighborhood FROM flat WHERE is_located AND neighborhood != ''")
+    known = frame(awkward_dir, "FROM flat WHERE is_located AND neighborhood != ''")
     assert sorted(found.record_id) == sorted(located.record_id)
     assert found.predicted.isin(known.neighborhood).all()
     assert (found.merge(located).groupby(["lat", "lon"]).predicted.nunique() == 1).all()
@@ -138,7 +144,8 @@ def test_sea_view_scores_depend_on_the_words_alone(spark, awkward_dir):
     records = read_table(spark, awkward_dir, "raw_listings")
     shouted = F.col("listing").withField("description", F.upper("listing.description"))
     both = records.union(records.withColumn("listing", shouted))
-    found = classifiers.score_sea_views(read_table(spark, awkward_dir, "flat_listings"), both).toPandas()
+    history = read_table(spark, awkward_dir, "flat_listings")
+    found = classifiers.score_sea_views(history, both).toPandas()
     sql = "SELECT record_id, listing.description FROM records WHERE listing.description != ''"
     described = frame(awkward_dir, sql)
     assert len(found) == 2 * len(described) and found.score.between(0, 1).all()
@@ -154,7 +161,8 @@ def test_delisting_risk_does_not_look_at_the_last_snapshot(spark, awkward_dir):
     rows = read_table(spark, awkward_dir, "flat_listings")
     found = classifiers.delisting_risk(rows)
     sql = """
-        SELECT href, (count(*) FILTER (snapshot < 5))::INT AS n_seen, (max(snapshot) = 4)::INT AS gone
+        SELECT href, (count(*) FILTER (snapshot < 5))::INT AS n_seen,
+            (max(snapshot) = 4)::INT AS gone
         FROM presence GROUP BY href HAVING bool_or(snapshot = 4)
     """
     assert_same_rows(found.drop("risk"), run_views(awkward_dir, sql))
@@ -165,7 +173,7 @@ def test_delisting_risk_does_not_look_at_the_last_snapshot(spark, awkward_dir):
 
 def test_segments_are_tight_and_ordered_by_price(spark, data_dir):
     found = result(spark, data_dir, "market_segments")
-    sql = "SELECT href FROM priced WHERE rate BETWEEN 1000 AND 100000 AND area_n BETWEEN 10 AND 1000"
+    sql = "FROM priced WHERE rate BETWEEN 1000 AND 100000 AND area_n BETWEEN 10 AND 1000"
     assert len(found) == len(frame(data_dir, sql))
     points = np.log(pd.DataFrame({"size": found.area, "rate": found.price / found.area}))
     points = (points - points.mean()) / points.std(ddof=0)

@@ -27,7 +27,8 @@ def scattered(count: int, seed: int) -> list[tuple[float, float]]:
     dice = random.Random(seed)
 
     def point() -> tuple[float, float]:
-        lat, lon, spread = dice.choice([(-24, -46, 0.01), (5, 180, 0.01), (89.99, 0, 0.01), (0, 0, 90)])
+        regions = [(-24, -46, 0.01), (5, 180, 0.01), (89.99, 0, 0.01), (0, 0, 90)]
+        lat, lon, spread = dice.choice(regions)
         lon += dice.uniform(-1, 1) * (180 if lat > 89 else spread)
         return lat + dice.uniform(-spread, spread), (lon + 180) % 360 - 180
 
@@ -109,7 +110,8 @@ def test_counts_within_a_radius_need_not_open_every_box(spark):
     spots = scattered(600, seed=3)
     circles = [(*place, r) for place in scattered(20, seed=4) for r in (300.0, 5e3, 8e6, 3e7)]
     tree = PointTree(table(spark, PLACES, spots).withColumn("w", F.lit(2)), weight="w", fan_out=6)
-    found = tree.count_within(table(spark, f"{PLACES}, r double", circles), ["lat", "lon", "r"], "r")
+    probes = table(spark, f"{PLACES}, r double", circles)
+    found = tree.count_within(probes, probes.columns, "r")
     counts = [sum(round(haversine(c[:2], spot), 2) <= c[2] for spot in spots) for c in circles]
     assert_same_rows(found, [(*circle, 2 * n) for circle, n in zip(circles, counts) if n])
 
