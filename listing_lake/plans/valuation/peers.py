@@ -64,7 +64,7 @@ def _offers_in_slabs(rows: DataFrame, slab_size: int) -> DataFrame:
     offers = (
         rows.groupBy(*STRATUM, "area", "rate")
         .agg(F.count("*").alias("copies"))
-        .withColumns({"_group": F.struct(*STRATUM), "_bucket": bucket_of("rate", 9)})
+        .withColumns({"_group": F.struct(*STRATUM), "_bucket": bucket_of("rate", 12)})
         .drop(*STRATUM)
     )
     slabs = bucket_offsets(offers.withColumn("n_equal", F.lit(1))).selectExpr(

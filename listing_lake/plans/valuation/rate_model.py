@@ -2,13 +2,14 @@
 
 The log rate is a level for the neighborhood plus a weighted sum of features. The weights come from
 differences within neighborhoods, so that a good address is not mistaken for a good view. A
-neighborhood with few rows leans on its city, and a city with few on the whole market.
+neighborhood with few buildings leans on its city, and a city with few on the whole market. How
+far they lean is learned too: prices differ much from place to place, and fees hardly at all.
 """
 
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from statistics import NormalDist
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import flag
 from listing_lake.functions.geo import is_valid_point
 from listing_lake.functions.text import fold
 from listing_lake.operators.flags import with_amenity_flags, with_curated_flags, with_literal_flags
@@ -23,7 +25,7 @@ from listing_lake.operators.grouping import attach
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.files import join
-from listing_lake.sources.scratch import broadcast_if_small, checkpoint
+from listing_lake.sources.scratch import broadcast_if_small, checkpoint, materialize
 
 _COUNTS = ("bedrooms", "bathrooms", "suites", "parkingSpace")
 _AMENITIES = {
@@ -33,6 +35,8 @@ _AMENITIES = {
     "concierge": "CONCIERGE_24H",
     "furnished": "FURNISHED",
 }
+# Further things that a building's residents share and pay for. Only their number is a feature.
+_FACILITIES = ("PARTY_HALL", "BARBECUE_GRILL", "PLAYGROUND", "GARDEN", "BICYCLE_RACK", "SAUNA")
 _CONDITIONS = {"renovated": ("reformad",), "needs_work": ("precisando de reparos",)}
 
 # The features, under the aspect of a flat that each describes.
@@ -42,41 +46,45 @@ ASPECTS = {
     "elevator": ("elevator",),
     "sea_view": ("oceanView", "sea_view_tag"),
     "beach": ("ln_distance", "distance_unknown"),
-    "extras": ("pool", "gym", "concierge", "furnished", *_CONDITIONS),
+    "extras": ("pool", "gym", "concierge", "facilities", "furnished", "no_amenities", *_CONDITIONS),
     "date": ("years",),
 }
 FEATURES = tuple(name for names in ASPECTS.values() for name in names)
 
 _PLACE = ("city", "neighborhood")
 _FITTED = ("y", *FEATURES)
-# A place's own rows count as much as its parent once there are this many.
-_PRIOR_ROWS = 5
 # Beyond this a location is taken for a geocoding error.
 _MAX_DISTANCE_M = 20_000
+# The 90th percentile of a normal distribution, in standard deviations.
+_NINETIETH = NormalDist().inv_cdf(0.9)
+_LEAST_VARIANCE = 1e-6
 
 
 def model_features(listings: DataFrame, coast: Landmarks | None, *keep: str) -> DataFrame:
-    """``keep``, the folded place, ``area`` and ``FEATURES`` of rows whose area is a number.
+    """``keep``, the place, ``building``, ``area`` and ``FEATURES`` of rows whose area is a number.
 
     Training and scoring both go through here. No feature is ever null: an unknown value is 0, with
     a flag beside it. Prices and fees are not looked at.
     """
     rows = with_amenity_flags(with_curated_flags(listings), _AMENITIES)
-    flags = ("elevator", "oceanView", *_AMENITIES, *_CONDITIONS)
-    rows = with_literal_flags(rows, _CONDITIONS).select(
-        *keep, *_PLACE, "area", "lat", "lon", SNAPSHOT, *_COUNTS, *flags
-    )
+    derived = {
+        "building": F.xxhash64("street", "streetNumber"),
+        "facilities": sum(flag(F.array_contains("amenities", code)) for code in _FACILITIES),
+        "no_amenities": 1 - flag(F.array_size("amenities") > 0),
+    }
+    ready = ("elevator", "oceanView", *_AMENITIES, *_CONDITIONS, *derived)
+    rows = with_literal_flags(rows, _CONDITIONS).withColumns(derived)
+    rows = rows.select(*keep, *_PLACE, "area", "lat", "lon", SNAPSHOT, *_COUNTS, *ready)
     rows = coast.with_nearest(rows) if coast else rows.selectExpr("*", "double(NULL) AS distance_m")
     is_located = is_valid_point() & (F.col("distance_m") <= _MAX_DISTANCE_M)
-    rows = rows.withColumns({"located": is_located, **{name: fold(name) for name in _PLACE}})
-    return rows.selectExpr(
+    return rows.withColumn("located", is_located).selectExpr(
         *keep,
-        *(f"coalesce({name}, '') AS {name}" for name in _PLACE),
+        *_PLACE,
         "area",
         "ln(least(greatest(area, 10), 1000)) AS ln_area",
         *(f"IF({name} BETWEEN 0 AND 10, {name}, 0) AS {name}" for name in _COUNTS),
         *(f"IF({name} BETWEEN 0 AND 10, 0, 1) AS {name}_unknown" for name in _COUNTS),
-        *flags,
+        *ready,
         "IF(located, ln(100 + distance_m), 0) AS ln_distance",
         "IF(located, 0, 1) AS distance_unknown",
         f"unix_date({SNAPSHOT}) / 365.25D AS years",
@@ -90,9 +98,14 @@ class Coefficients:
     base: float
     weights: Mapping[str, float]
     centres: Mapping[str, float]
-    place_variance: float
     errors: Sequence[float]
     rate_range: Sequence[float]
+    place_variance: float = _LEAST_VARIANCE
+
+    @property
+    def error_variance(self) -> float:
+        low, high = self.errors
+        return max(((high - low) / (2 * _NINETIETH)) ** 2, _LEAST_VARIANCE)
 
     def effect(self, names: Sequence[str]) -> str:
         """SQL for how far these features move the log rate from that of an average flat."""
@@ -112,23 +125,21 @@ class RateModel:
 
         Without any row, the model predicts the geometric middle of that range.
         """
-        rows = checkpoint(rows.selectExpr(*_PLACE, "ln(rate) AS y", *FEATURES))
-        means = [F.expr(f"avg({name}) AS {name}") for name in _FITTED]
-        places = checkpoint(rows.groupBy(*_PLACE).agg(F.expr("count(1) AS n"), *means))
-        overall = places.selectExpr(
-            "sum(n * y * y) / sum(n) - pow(sum(n * y) / sum(n), 2) AS place_variance",
-            *(f"sum(n * {name}) / sum(n) AS {name}" for name in _FITTED),
-        ).first()
-        if overall.y is None:
-            weights = centres = dict.fromkeys(FEATURES, 0.0)
-            low, high = map(math.log, rate_range)
-            base, variance, errors = (low + high) / 2, 0.0, ((low - high) / 2, (high - low) / 2)
-        else:
-            weights, errors = _fit_within_places(rows, places)
-            centres = {name: overall[name] for name in FEATURES}
-            base, variance = overall.y, max(overall.place_variance, 0.0)
-        coefficients = Coefficients(base, weights, centres, variance, errors, rate_range)
-        return cls(coefficients, _shrunken_levels(places, coefficients))
+        rows = materialize(rows.selectExpr(*_PLACE, "building", "ln(rate) AS y", *FEATURES))
+        spellings = checkpoint(
+            rows.groupBy(*_PLACE).agg(
+                F.count("*").alias("n"),
+                F.expr("greatest(approx_count_distinct(building, 0.1), 1) AS buildings"),
+                *(F.expr(f"avg({name}) AS {name}") for name in _FITTED),
+            )
+        )
+        model = _fit_within_places(rows, spellings, rate_range)
+        places = _unexplained_by_place(spellings, model)
+        # What the places differ by, less what chance alone would make them differ by.
+        beyond_chance = f"avg(own * own - {model.error_variance!r}D / buildings)"
+        variance = places.selectExpr(f"greatest({beyond_chance}, {_LEAST_VARIANCE}D)").first()[0]
+        model = replace(model, place_variance=variance)
+        return cls(model, _shrunken_levels(places, model.error_variance / variance))
 
     def save(self, path: str) -> None:
         self._levels.write.mode("overwrite").parquet(join(path, "levels"))
@@ -154,10 +165,11 @@ class RateModel:
         effects["location_effect"] = F.expr("coalesce(level, city_level, 0)")
         lowest, highest = model.rate_range
         rate = f"least(greatest(exp({model.base!r}D + {' + '.join(effects)}), {lowest}), {highest})"
-        doubt = f"{NormalDist().inv_cdf(0.9) ** 2 * model.place_variance!r}D * coalesce(doubt, 1)"
+        doubt = f"{_NINETIETH**2 * model.place_variance!r}D * coalesce(doubt, 1)"
         under, over = (f"exp(sqrt({error**2!r}D + {doubt}))" for error in model.errors)
+        placed = attach(_with_folded_place(rows), levels, _PLACE, "left")
         return (
-            attach(attach(rows, levels, _PLACE, "left"), cities, ["city"], "left")
+            attach(placed, cities, ["city"], "left")
             .withColumns(effects)
             .withColumn("predicted", F.expr(f"area * {rate}"))
             .selectExpr("*", f"predicted / {under} AS low", f"predicted * {over} AS high")
@@ -165,8 +177,20 @@ class RateModel:
         )
 
 
-def _fit_within_places(rows: DataFrame, places: DataFrame) -> tuple[dict[str, float], list[float]]:
-    means = places.selectExpr(*_PLACE, *(f"{name} AS mean_{name}" for name in _FITTED))
+def _fit_within_places(
+    rows: DataFrame, spellings: DataFrame, rate_range: tuple[float, float]
+) -> Coefficients:
+    overall = spellings.selectExpr(
+        f"sqrt(1 + (count(1) + {len(FEATURES)}) / sum(buildings)) AS optimism",
+        *(f"sum(n * {name}) / sum(n) AS {name}" for name in _FITTED),
+    ).first()
+    if overall.y is None:
+        zeros = dict.fromkeys(FEATURES, 0.0)
+        low, high = map(math.log, rate_range)
+        half = (high - low) / 2
+        return Coefficients(low + half, zeros, zeros, (-half, half), rate_range)
+
+    means = spellings.selectExpr(*_PLACE, *(f"{name} AS mean_{name}" for name in _FITTED))
     within = attach(rows, broadcast_if_small(means, 100_000), _PLACE).selectExpr(
         *(f"{name} - mean_{name} AS {name}" for name in _FITTED)
     )
@@ -175,17 +199,37 @@ def _fit_within_places(rows: DataFrame, places: DataFrame) -> tuple[dict[str, fl
     weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
     error = "y - " + " - ".join(f"({weight!r}D * {name})" for name, weight in weights.items())
     errors = within.selectExpr(f"percentile_approx({error}, array(0.1, 0.9), 1000)").first()[0]
-    return weights, errors
+    # Errors on new ads are larger than these, the more so the fewer buildings each parameter has.
+    errors = [error * overall.optimism for error in errors]
+    centres = {name: overall[name] for name in FEATURES}
+    return Coefficients(overall.y, weights, centres, errors, rate_range)
 
 
-def _shrunken_levels(places: DataFrame, model: Coefficients) -> DataFrame:
-    """``doubt`` is the share of a level that rests on its parent and not on its own rows."""
+def _with_folded_place(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.coalesce(fold(name), F.lit("")) for name in _PLACE})
+
+
+def _unexplained_by_place(spellings: DataFrame, model: Coefficients) -> DataFrame:
+    """Per place, however it is spelled: its ``buildings``, and its ``own`` mean error."""
     unexplained = f"y - {model.base!r}D - ({model.effect(FEATURES)})"
-    own = places.selectExpr(*_PLACE, "n", f"{unexplained} AS own")
-    cities = own.groupBy("city").agg(F.expr(f"sum(n * own) / (sum(n) + {_PRIOR_ROWS}) AS level"))
-    neighborhoods = attach(own, cities, ["city"]).selectExpr(
-        *_PLACE,
-        f"(n * own + {_PRIOR_ROWS} * level) / (n + {_PRIOR_ROWS}) AS level",
-        f"{_PRIOR_ROWS} / (n + {_PRIOR_ROWS}) AS doubt",
+    return checkpoint(
+        _with_folded_place(spellings)
+        .groupBy(*_PLACE)
+        .agg(
+            F.expr("max(buildings) AS buildings"),
+            F.expr(f"sum(n * ({unexplained})) / sum(n) AS own"),
+        )
+    )
+
+
+def _shrunken_levels(places: DataFrame, prior: float) -> DataFrame:
+    """A place counts as much as its parent once it has ``prior`` buildings.
+
+    ``doubt`` is the share of a level that rests on the parent.
+    """
+    trust = f"buildings / (buildings + {prior!r}D)"
+    cities = places.groupBy("city").agg(F.expr(f"sum({trust} * own) / (sum({trust}) + 1) AS level"))
+    neighborhoods = attach(places, cities, ["city"]).selectExpr(
+        *_PLACE, f"level + {trust} * (own - level) AS level", f"1 - {trust} AS doubt"
     )
     return neighborhoods.unionByName(cities, allowMissingColumns=True)
