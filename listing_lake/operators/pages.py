@@ -10,10 +10,10 @@ from listing_lake.schemas import SNAPSHOT, response_body
 
 
 def parse_responses(responses: DataFrame, result: DataType) -> DataFrame:
-    """Replace ``body`` by ``listings``, ``total_count`` and the ``reason`` it is unusable.
+    """Add ``listings``, ``total_count`` and the ``reason`` it is unusable.
 
     A response is usable if its status is 200 and its body is JSON with an array of results; only
-    then is ``listings`` not null. The rest of the body, such as nearby offers, is discarded.
+    then is ``listings`` not null. The rest of the body, such as nearby offers, is skipped.
     """
     reason = """
         CASE WHEN listings IS NOT NULL THEN NULL
@@ -27,7 +27,7 @@ def parse_responses(responses: DataFrame, result: DataType) -> DataFrame:
         with_document(responses, F.expr("IF(status = 200, body, NULL)"), response_body(result))
         .withColumn("listings", F.col("document.search.result.listings"))
         .withColumns({"total_count": total, "reason": F.expr(reason)})
-        .drop("body", "is_json", "document")
+        .drop("is_json", "document")
     )
 
 

@@ -27,13 +27,15 @@ def extract(
     """Replace the given raw snapshots, or all that ``responses`` mention.
 
     A record keeps every key, known or not, and an ad that is on several pages lands each time.
-    Each body is parsed once, into the lake's ``pages`` layer. That tells which page a line came
-    from, and why a response could not be used.
+    The bodies are first unpacked into the lake's ``pages`` layer, which tells what page a line came
+    from and why a response could not be used.
     """
     lake = Lake(responses.sparkSession, lake_root)
     dates = snapshot_dates(responses) if dates is None else list(dates)
-    parsed = parse_responses(responses, schemas.WHOLE_RECORD)
-    lake.pages.replace(parsed.withColumn("listings", F.transform("listings", _as_line)), dates)
+    identified = parse_responses(responses, schemas.IDS_ONLY).withColumnRenamed("listings", "ids")
+    parsed = parse_responses(identified, schemas.WHOLE_RECORD)
+    lines = F.zip_with("ids", "listings", _as_line)
+    lake.pages.replace(parsed.withColumn("listings", lines), dates)
 
     pages = lake.pages.read(dates)
     records = (
@@ -66,8 +68,10 @@ def leading_results(responses: DataFrame, max_offset: int = 100) -> DataFrame:
     )
 
 
-def _as_line(result: Column) -> Column:
-    is_object = F.try_variant_get(result, "$", "struct<>").isNotNull()
-    listing_id = F.try_variant_get(result, "$.listing.id", "string")
-    line = F.struct(listing_id.alias("listing_id"), F.to_json(result).alias("record"))
-    return F.when(is_object, line)
+def _as_line(ids: Column, text: Column) -> Column:
+    """A result as one line of JSON, or null if it is not an object."""
+    # The quick way of copying a record escapes characters beyond U+FFFF, such as emoji.
+    unescaped = F.coalesce(F.to_json(F.try_parse_json(text)), text)
+    record = F.when(text.contains("\\uD"), unescaped).otherwise(text)
+    line = F.struct(ids.listing.id.alias("listing_id"), record.alias("record"))
+    return F.when(ids.isNotNull(), line)

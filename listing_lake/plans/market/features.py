@@ -13,7 +13,7 @@ from listing_lake.operators.quantiles import median, quantiles, ranks
 from listing_lake.operators.regression import least_squares
 from listing_lake.operators.snapshots import current_ads, plausibly_priced, priced
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.scratch import checkpoint, materialize
+from listing_lake.sources.scratch import broadcast_if_small, checkpoint, materialize
 
 # Flats are compared only with others that agree in all of these.
 STRATUM = (SNAPSHOT, "city", "neighborhood", "bedrooms")
@@ -102,7 +102,7 @@ def feature_correlations(listings: DataFrame, min_pairs: int = 3) -> DataFrame:
         centred = ranks(pairs, group, axis, weight="copies").selectExpr(
             *group, axis, f"n_below + (n_equal - n) / 2 AS rank_{axis}"
         )
-        ranked = attach(ranked, centred, [*group, axis], "left")
+        ranked = attach(ranked, broadcast_if_small(centred), [*group, axis], "left")
     spread = "sqrt(sum(copies * rank_x * rank_x) * sum(copies * rank_y * rank_y))"
     correlation = f"try_divide(sum(copies * rank_x * rank_y), {spread})"
     return ranked.groupBy(*group).agg(

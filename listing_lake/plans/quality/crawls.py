@@ -16,7 +16,7 @@ def crawl_coverage(searches: DataFrame, responses: DataFrame) -> DataFrame:
 
     Covered positions are counted as distinct values, so no task has to sort a search's pages.
     """
-    parsed = materialize(parse_responses(responses, IDS_ONLY), "responses")
+    parsed = materialize(parse_responses(responses, IDS_ONLY).drop("body"), "responses")
     pages = latest_pages(parsed)
     unusable = (
         parsed.where("reason IS NOT NULL")

@@ -12,7 +12,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 SNAPSHOT = "extracted_date"
@@ -96,7 +95,7 @@ def response_body(result: DataType) -> StructType:
 
 
 # How much of a result to read. As a struct, a result that is not an object becomes null.
-WHOLE_RECORD = VariantType()
+WHOLE_RECORD = _TEXT
 IDS_ONLY = _struct(listing=_struct(id=_TEXT), link=_struct(href=_TEXT))
 COUNT_ONLY = _struct()
 

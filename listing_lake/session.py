@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A snapshot's few dozen neighborhood folders are listed faster without a job of their own.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams remember every response they have seen, which outgrows the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

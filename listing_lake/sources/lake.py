@@ -1,6 +1,6 @@
 """The lake: layers that hold one folder per snapshot, ``<layer>/extracted_date=YYYY-MM-DD``."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from fnmatch import fnmatch
@@ -15,6 +15,11 @@ from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.files import SUCCESS_MARKER, Files, for_each, join
 from listing_lake.sources.tables import empty_table
 
+# Otherwise adaptive execution hands all the folders of a small table to a single task.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# Otherwise the folders inside the snapshots are listed by one job per snapshot, in turn.
+_ONE_LISTING_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
+
 
 class SnapshotNotReady(RuntimeError):
     """A job's input is missing or still being written."""
@@ -66,13 +71,11 @@ class Layer:
         wanted = present if dates is None else present.intersection(dates)
         if not wanted:
             return empty_table(self.spark, self.schema)
-        return (
-            self.spark.read.format(self.file_format)
-            .schema(self.schema)
-            .options(basePath=self.root, pathGlobFilter=f"*{self.file_ending}")
-            .load([self.folder(day) for day in sorted(wanted)])
-            .select(self.schema.names)
-        )
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        reader = reader.options(basePath=self.root, pathGlobFilter=f"*{self.file_ending}")
+        with _settings(self.spark, _ONE_LISTING_JOB if self.partition_by else {}):
+            rows = reader.load([self.folder(day) for day in sorted(wanted)])
+        return rows.select(self.schema.names)
 
     def read_finished(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Like ``read``, but an error unless the last write of each snapshot has finished."""
@@ -91,7 +94,7 @@ class Layer:
         if self.partition_by:
             # Gathers each small folder into one file and splits each large one over many tasks.
             rows = rows.hint("rebalance", SNAPSHOT, *self.partition_by)
-        with _small_partitions(self.spark):
+        with _settings(self.spark, _MANY_WRITERS):
             if len(dates) == 1:
                 self._overwrite_one(rows, dates[0])
             elif dates:
@@ -200,15 +203,15 @@ class Lake:
 
 
 @contextmanager
-def _small_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep adaptive execution from handing a small table's many folders to a single writer."""
-    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "16k")
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _date_of_folder(name: str) -> date | None:

@@ -151,8 +151,8 @@ def recorded_tries(log: DataFrame, paging: Paging, keep_bodies: bool = False) ->
         ),
     )
     tries = (
-        parse_responses(responses.withColumn("text", F.col("body")), COUNT_ONLY)
-        .withColumns({"n_records": F.array_size("listings"), "body": F.col("text")})
+        parse_responses(responses, COUNT_ONLY)
+        .withColumn("n_records", F.array_size("listings"))
         .select("search_id", "page_offset", "response_id", *answer)
         .distinct()
     )

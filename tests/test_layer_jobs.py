@@ -87,6 +87,15 @@ def test_landed_lines_are_the_records_of_the_last_usable_responses(spark, data_d
     assert values(landed.unusable, "response_id") == sorted(unusable)
 
 
+def test_only_objects_land_and_their_text_is_not_escaped(spark, tmp_path):
+    kept = {"listing": {"id": 7}, "text": "é 🌊 \U00020000 \\uD83C\n", "n": [10**25, 1.5, None]}
+    clean, mixed = [kept], ['{"looks": "like an object"}', 7, None, [kept], kept]
+    landed = extract(responses(spark, (JAN, clean), (JAN, mixed)), str(tmp_path)).records
+    assert values(landed, "search_id", "position", "listing_id") == [(0, 0, "7"), (1, 4, "7")]
+    for line in values(landed, "record"):
+        assert json.loads(line) == kept and "é 🌊 \U00020000" in line
+
+
 def test_processing_keeps_what_it_can_and_sets_the_rest_aside(spark, tmp_path):
     pricing = [{"businessType": "RENTAL", "price": 2000}, {"price": "9", "monthlyCondoFee": "5"}]
     good = [
