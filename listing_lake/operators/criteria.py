@@ -1,6 +1,6 @@
 """What a search asks for, and the records that meet it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -75,3 +75,29 @@ def meets(criteria: SearchCriteria) -> Column:
 def filter_listings(records: DataFrame, criteria: SearchCriteria = DEFAULT_SEARCH) -> DataFrame:
     """The records that meet the criteria. The equalities reach the Parquet scan."""
     return records.where(meets(criteria))
+
+
+def search_query(*leading: str) -> Column:
+    """A stored search as the struct ``query``, in which an unused criterion is null."""
+    sources = {name: f"nullif({name}, '')" for name in EQUAL_FIELDS}
+    sources |= {name: f"IF(size({name}) > 0, {name}, NULL)" for name in ARRAY_FIELDS}
+    sources["business"] = "IF(business != '', array(business), NULL)"
+    return _struct(leading, sources).alias("query")
+
+
+def record_profile(*leading: str) -> Column:
+    """What a stored search can see of a nested record, as the struct ``profile``."""
+    sub_types = f"IF(size(listing.unitSubTypes) = 0, array('{NO_SUBTYPE}'), listing.unitSubTypes)"
+    sources = EQUAL_FIELDS | ARRAY_FIELDS | {"unit_sub_types": sub_types}
+    return _struct(leading, sources).alias("profile")
+
+
+def criteria_met() -> dict[str, Column]:
+    """For each criterion, whether ``profile`` meets it or ``query`` does not use it."""
+    tests = {name: f"query.{name} = profile.{name}" for name in EQUAL_FIELDS}
+    tests |= {name: f"arrays_overlap(query.{name}, profile.{name})" for name in ARRAY_FIELDS}
+    return {name: F.expr(f"query.{name} IS NULL OR {test}") for name, test in tests.items()}
+
+
+def _struct(columns: Sequence[str], sources: Mapping[str, str]) -> Column:
+    return F.struct(*columns, *(F.expr(f"{source} AS {name}") for name, source in sources.items()))

@@ -1,11 +1,13 @@
-"""How completely the searches were fetched."""
+"""Whether the searches were fetched completely, and brought what they asked for."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import holds
+from listing_lake.operators.criteria import criteria_met, record_profile, search_query
 from listing_lake.operators.grouping import attach
 from listing_lake.operators.pages import latest_pages, parse_responses, unnest_pages
-from listing_lake.schemas import IDS_ONLY
+from listing_lake.schemas import IDS_ONLY, SEARCHABLE
 from listing_lake.sources.scratch import materialize
 
 _KEY = ["search_id"]
@@ -48,3 +50,29 @@ def crawl_coverage(searches: DataFrame, responses: DataFrame) -> DataFrame:
         "total_count",
         "IF(total_count < 0, 0, total_count) - coalesce(n, 0) AS n_missing",
     )
+
+
+def search_result_audit(searches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per search and criterion in use: its results, and how many of them miss the criterion.
+
+    The service does the filtering, so nothing else would notice if it began to ignore a parameter
+    and the lake filled up with houses, rentals or other cities.
+    """
+    profiles = (
+        unnest_pages(latest_pages(parse_responses(responses, SEARCHABLE)))
+        .where("element IS NOT NULL")
+        .select(*_KEY, "element.listing")
+        .groupBy(*_KEY, record_profile())
+        .agg(F.count("*").alias("n"))
+    )
+    verdicts = [
+        F.when(F.isnotnull(f"query.{name}"), F.struct(F.lit(name), holds(is_met)))
+        for name, is_met in criteria_met().items()
+    ]
+    return (
+        attach(profiles, searches.select(*_KEY, search_query()), _KEY)
+        .select(*_KEY, "n", F.inline(F.array(*verdicts)).alias("criterion", "is_met"))
+        .where("criterion IS NOT NULL")
+        .groupBy(*_KEY, "criterion")
+        .agg(F.expr("sum(n) AS n_results"), F.expr("sum(IF(is_met, 0, n)) AS n_missed"))
+    )

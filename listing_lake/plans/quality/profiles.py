@@ -95,3 +95,17 @@ def geocode_outliers(listings: DataFrame, max_distance_m: float = 10_000) -> Dat
             F.max("swapped").alias("swapped"),
         )
     )
+
+
+def placeholder_coordinates(listings: DataFrame, min_addresses: int = 5) -> DataFrame:
+    """Points that many different addresses share, such as a geocoder's fallback for a city.
+
+    They look valid, but their distance from the beach says nothing about the flat.
+    """
+    address = "IF(street != '' AND streetNumber != '', struct(street, streetNumber), NULL)"
+    return (
+        listings.where(is_valid_point())
+        .groupBy("lat", "lon")
+        .agg(F.expr("count(1) AS n_rows"), F.expr(f"count(DISTINCT {address}) AS n_addresses"))
+        .where(F.col("n_addresses") >= min_addresses)
+    )

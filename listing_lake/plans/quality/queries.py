@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.plans.quality import crawls, profiles, raw_lines, records, storage
+from listing_lake.plans.quality import crawls, profiles, raw_lines, records, repairs, storage
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.scratch import scratch_folder
 from listing_lake.sources.tables import read_table, read_texts
@@ -56,6 +56,23 @@ def geocode_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.geocode_outliers(read_table(spark, data_dir, "flat_listings"))
 
 
+def placeholder_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points that five or more addresses share, and that therefore locate none of them."""
+    return profiles.placeholder_coordinates(read_table(spark, data_dir, "flat_listings"))
+
+
+def repaired_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed rows with one spelling per neighborhood and only trustworthy coordinates."""
+    return repairs.repair_places(read_table(spark, data_dir, "flat_listings"))
+
+
+def search_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many results of each search miss each of its criteria."""
+    return crawls.search_result_audit(
+        read_table(spark, data_dir, "searches"), read_table(spark, data_dir, "search_pages")
+    )
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, repeats and unusable responses of each search."""
     return crawls.crawl_coverage(

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.functions.columns import each_and_total
+from listing_lake.functions.columns import all_of, each_and_total
 from listing_lake.functions.text import words
-from listing_lake.operators.criteria import ARRAY_FIELDS, EQUAL_FIELDS, NO_SUBTYPE
+from listing_lake.operators.criteria import criteria_met, record_profile, search_query
 from listing_lake.operators.grouping import attach
 from listing_lake.operators.matching import count_found, with_wildcards
 from listing_lake.operators.snapshots import ads_per_snapshot
@@ -20,32 +20,17 @@ def match_counts(searches: DataFrame, records: DataFrame, page_size: int = 20) -
 
     The point, radius and free text of a search are not looked at here.
     """
-    criteria = [
-        *(f"nullif({name}, '') AS {name}" for name in EQUAL_FIELDS),
-        *(f"IF(size({name}) > 0, {name}, NULL) AS {name}" for name in ARRAY_FIELDS),
-    ]
-    asked = searches.withColumn("business", F.expr("IF(business != '', array(business), NULL)"))
-    asked = asked.selectExpr("search_id", f"struct({SNAPSHOT}, {', '.join(criteria)}) AS query")
-
-    sub_types = f"IF(size(listing.unitSubTypes) = 0, array('{NO_SUBTYPE}'), listing.unitSubTypes)"
-    sources = EQUAL_FIELDS | ARRAY_FIELDS | {"unit_sub_types": sub_types}
-    fields = [f"{source} AS {name}" for name, source in sources.items()]
+    asked = searches.select("search_id", search_query(SNAPSHOT))
+    counted = "stack(2, 'n_ads', listing.id, 'n_advertisers', account.id) AS (measure, member)"
     members = checkpoint(
         records.where("listing.id IS NOT NULL")
-        .selectExpr(
-            f"struct({SNAPSHOT}, {', '.join(fields)}) AS profile",
-            "stack(2, 'n_ads', listing.id, 'n_advertisers', account.id) AS (measure, member)",
-        )
+        .select(record_profile(SNAPSHOT), F.expr(counted))
         .where("member IS NOT NULL")
         .distinct()
     )
     place = [SNAPSHOT, "city", "neighborhood"]
     profiles = with_wildcards(_profiles(members, place), "city", "neighborhood")
-    tests = [
-        *(f"(query.{n} IS NULL OR query.{n} = profile.{n})" for n in EQUAL_FIELDS),
-        *(f"(query.{n} IS NULL OR arrays_overlap(query.{n}, profile.{n}))" for n in ARRAY_FIELDS),
-    ]
-    matches = _pair(profiles, asked, place).where(" AND ".join(tests))
+    matches = _pair(profiles, asked, place).where(all_of(criteria_met().values()))
     found = count_found(matches, members, ["n_ads", "n_advertisers"])
     return attach(asked, found, ["query"], "left").selectExpr(
         "search_id",

@@ -98,6 +98,16 @@ def response_body(result: DataType) -> StructType:
 WHOLE_RECORD = _TEXT
 IDS_ONLY = _struct(listing=_struct(id=_TEXT), link=_struct(href=_TEXT))
 COUNT_ONLY = _struct()
+SEARCHABLE = _struct(
+    listing=_struct(
+        address=_struct(city=_TEXT, state=_TEXT, country=_TEXT, neighborhood=_TEXT),
+        listingType=_TEXT,
+        pricingInfos=ArrayType(_struct(businessType=_TEXT)),
+        unitTypes=_TEXTS,
+        unitSubTypes=_TEXTS,
+        usageTypes=_TEXTS,
+    )
+)
 
 RAW = _dated(StructField("line", _TEXT))
 
