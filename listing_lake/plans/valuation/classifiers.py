@@ -133,7 +133,9 @@ def market_segments(listings: DataFrame, k: int = 6, seed: int = 7) -> DataFrame
         return rows.withColumn("segment", F.lit(1))
     point = [f"{axis} / {max(v, 1e-12) ** 0.5!r}D" for axis, v in zip(axes, variances)]
     vectors = offers.withColumn("features", array_to_vector(F.array(*map(F.expr, point))))
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=40, tol=5e-3).fit(vectors)
+    # The default seeding favors far-off points, and would spend a segment on a few typos.
+    learner = KMeans(k=k, initMode="random", seed=seed, weightCol="weight", maxIter=60, tol=5e-3)
+    model = learner.fit(vectors)
     cluster = _nearest_centre(point, [centre.tolist() for centre in model.clusterCenters()])
     mean_prices = dict(offers.groupBy(cluster).agg(F.expr(mean("price"))).collect())
     ranking = sorted(mean_prices, key=mean_prices.get)
