@@ -46,7 +46,7 @@ def fetch(
     """
     layer = Lake(searches.sparkSession, lake_root).responses
     dates = snapshot_dates(searches) if dates is None else list(dates)
-    due = [day for day in dates if again or layer.completed_at(day) is None]
+    due = [day for day in dates if again or not layer.is_finished(day)]
     spread = searches.where(F.col(SNAPSHOT).isin(due)).repartition(connections, "search_id")
     layer.replace(crawl(spread, transport, paging).where("response_id IS NOT NULL"), due)
     return layer.read(dates)

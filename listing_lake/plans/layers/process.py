@@ -12,12 +12,7 @@ from listing_lake.operators.lines import check_lines, parse_lines
 from listing_lake.operators.reshape import flatten_listings
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.files import join
-from listing_lake.sources.lake import (
-    RawLayer,
-    SnapshotNotReady,
-    processed_layer,
-    quarantine_layer,
-)
+from listing_lake.sources.lake import RawLayer, processed_layer, quarantine_layer
 
 _WRITTEN_NUMBERS = ("price", "monthlyCondoFee", "yearlyIptu", "area")
 
@@ -37,11 +32,8 @@ def process(
     """
     raw = RawLayer(spark, source)
     set_aside = quarantine_layer(spark, quarantine or join(destination, "_quarantine"))
-    dates = list(filter(raw.has_files, raw.dates()) if dates is None else dates)
-    if missing := [str(day) for day in dates if not raw.has_files(day)]:
-        raise SnapshotNotReady(f"no raw files under {source} for {', '.join(missing)}")
-
-    lines = raw.read(dates)
+    dates = raw.dates() if dates is None else list(dates)
+    lines = raw.read_finished(dates)
     file_name = F.substring_index(F.input_file_name(), "/", -1)
     faults = check_lines(lines.withColumn("file_name", file_name))
     set_aside.replace(faults.where("reason IS NOT NULL").hint("rebalance", SNAPSHOT), dates)

@@ -20,6 +20,9 @@ _MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"
 # Otherwise the folders inside the snapshots are listed by one job per snapshot, in turn.
 _ONE_LISTING_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
 
+# What Spark's text writer calls its files.
+_UNPUBLISHED = "part-*.txt"
+
 
 class SnapshotNotReady(RuntimeError):
     """A job's input is missing or still being written."""
@@ -65,6 +68,9 @@ class Layer:
         """Whether a data file lies directly in the snapshot's folder."""
         return self._files.holds_file(self.folder(day), self.file_ending)
 
+    def is_finished(self, day: date) -> bool:
+        return self.completed_at(day) is not None
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The given snapshots, or all. The folders of other snapshots are not even listed."""
         present = set(self.dates())
@@ -80,7 +86,7 @@ class Layer:
     def read_finished(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Like ``read``, but an error unless the last write of each snapshot has finished."""
         dates = self.dates() if dates is None else list(dates)
-        if unready := [str(day) for day in dates if self.completed_at(day) is None]:
+        if unready := [str(day) for day in dates if not self.is_finished(day)]:
             raise SnapshotNotReady(f"missing or unfinished in {self.root}: {', '.join(unready)}")
         return self.read(dates)
 
@@ -138,6 +144,11 @@ class RawLayer(Layer):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, schemas.RAW)
 
+    def is_finished(self, day: date) -> bool:
+        """Files that others land come without a marker, so any will do unless a write is open."""
+        names = self._files.names(self.folder(day))
+        return self.has_files(day) and not any(fnmatch(name, _UNPUBLISHED) for name in names)
+
     def append(self, lines: DataFrame) -> None:
         """Land more files beside those already there, as a late delivery does.
 
@@ -173,7 +184,7 @@ class RawLayer(Layer):
             self._files.rename(join(source.folder(day), name), join(self.folder(day), final_name))
 
         files = [(day, name) for day in dates for name in self._files.names(source.folder(day))]
-        for_each(rename, (file for file in files if fnmatch(file[1], "part-*.txt")))
+        for_each(rename, (file for file in files if fnmatch(file[1], _UNPUBLISHED)))
 
 
 def processed_layer(spark: SparkSession, root: str) -> Layer:

@@ -131,6 +131,13 @@ def test_a_stage_refuses_a_snapshot_that_is_not_there(spark, tmp_path):
     assert lake.curated.dates() == []
 
 
+def test_a_half_written_raw_snapshot_is_not_processed(spark, tmp_path):
+    for name in ("part-0.json", "part-1.txt"):
+        write_raw(tmp_path / "raw", JAN, name, json.dumps(record(name)))
+    with pytest.raises(SnapshotNotReady, match="2023-01-01"):
+        process(spark, str(tmp_path / "raw"), str(tmp_path / "processed"))
+
+
 def test_the_distance_is_to_the_nearest_point_and_zero_if_unknown(spark):
     places = {"on": (0.0, 1.0), "off": (0.0, 2.0), "null": (None, 1.0), "nan": (0.0, math.nan)}
     rows = listings(spark, *({"href": k, "lat": y, "lon": x} for k, (y, x) in places.items()))
