@@ -23,39 +23,6 @@ class Forest:
     right: np.ndarray
     positive_share: np.ndarray
 
-    @classmethod
-    def train(cls, examples: DataFrame, n_trees: int, max_depth: int, seed: int) -> "Forest":
-        """``examples`` has an array ``features`` and a boolean ``label``.
-
-        At most ``n_trees * 2 ** (max_depth + 1)`` nodes are collected.
-        """
-        learner = RandomForestClassifier(
-            numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed
-        )
-        vectors = examples.select(
-            array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double")
-        )
-        saved = scratch_folder(examples.sparkSession, "forest")
-        learner.fit(vectors).save(saved)
-        nodes = (
-            examples.sparkSession.read.parquet(join(saved, "data"))
-            .select("treeID", "nodeData.*")
-            .selectExpr(
-                "treeID AS tree",
-                "id",
-                "greatest(split.featureIndex, 0) AS feature",
-                "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-                "IF(leftChild < 0, id, leftChild) AS left",
-                "IF(rightChild < 0, id, rightChild) AS right",
-                "1 - impurityStats[0] / aggregate(impurityStats, 0D, (a, b) -> a + b) AS share",
-            )
-            .toArrow()
-            .sort_by([("tree", "ascending"), ("id", "ascending")])
-        )
-        tree, number, feature, threshold, left, right, share = (c.to_numpy() for c in nodes.columns)
-        roots = np.flatnonzero(number == 0)
-        return cls(roots, feature, threshold, roots[tree] + left, roots[tree] + right, share)
-
     def probability(self, features: np.ndarray) -> np.ndarray:
         """For each row of features, the mean over the trees of its leaf's share of positives."""
         rows = np.arange(len(features))[:, None]
@@ -64,3 +31,36 @@ class Forest:
             goes_left = features[rows, self.feature[nodes]] <= self.threshold[nodes]
             nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
         return self.positive_share[nodes].mean(axis=1)
+
+
+def train_forest(examples: DataFrame, n_trees: int, max_depth: int, seed: int) -> Forest:
+    """``examples`` has an array ``features`` and a boolean ``label``.
+
+    At most ``n_trees * 2 ** (max_depth + 1)`` nodes are collected.
+    """
+    learner = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed
+    )
+    vectors = examples.select(
+        array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double")
+    )
+    saved = scratch_folder(examples.sparkSession, "forest")
+    learner.fit(vectors).save(saved)
+    nodes = (
+        examples.sparkSession.read.parquet(join(saved, "data"))
+        .select("treeID", "nodeData.*")
+        .selectExpr(
+            "treeID AS tree",
+            "id",
+            "greatest(split.featureIndex, 0) AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+            "IF(leftChild < 0, id, leftChild) AS left",
+            "IF(rightChild < 0, id, rightChild) AS right",
+            "1 - impurityStats[0] / aggregate(impurityStats, 0D, (a, b) -> a + b) AS share",
+        )
+        .toArrow()
+        .sort_by([("tree", "ascending"), ("id", "ascending")])
+    )
+    tree, number, feature, threshold, left, right, share = (c.to_numpy() for c in nodes.columns)
+    roots = np.flatnonzero(number == 0)
+    return Forest(roots, feature, threshold, roots[tree] + left, roots[tree] + right, share)

@@ -12,7 +12,7 @@ from listing_lake.llm.passages import remove_repeated_passages
 from listing_lake.llm.pieces import PieceTokenizer, vocabulary_words
 from listing_lake.llm.quality import select_like_labelled
 from listing_lake.llm.secret_examples import synthetic_findings
-from listing_lake.llm.secrets import SecretScanner
+from listing_lake.llm.secrets import SecretScanner, train_scanner
 from listing_lake.llm.warc import PUSHDOWN_SETTING
 from listing_lake.sources.scratch import materialize, scratch_folder
 from listing_lake.sources.tables import read_table
@@ -24,7 +24,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 def default_scanner(spark: SparkSession) -> SecretScanner:
     """A secret scanner trained on synthetic findings, with the tokenizer's words as dictionary."""
     dictionary = vocabulary_words()
-    return SecretScanner.train(synthetic_findings(spark, dictionary), dictionary)
+    return train_scanner(synthetic_findings(spark, dictionary), dictionary)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

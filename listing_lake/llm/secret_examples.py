@@ -35,7 +35,7 @@ _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "README.md", "examples/
 def synthetic_findings(
     spark: SparkSession, dictionary: Sequence[str], count: int = 4_000, seed: int = 0
 ) -> DataFrame:
-    """``count`` findings for ``SecretScanner.train``, about half of them secrets."""
+    """``count`` findings for ``train_scanner``, about half of them secrets."""
     maker = _Maker(random.Random(seed), dictionary)
     return spark.createDataFrame(pa.Table.from_pylist([maker.finding() for _ in range(count)]))
 

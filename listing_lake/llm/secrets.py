@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import evaluated_once
 from listing_lake.llm.batches import text_or_empty, text_ranges, unused_name
-from listing_lake.llm.forest import Forest
+from listing_lake.llm.forest import Forest, train_forest
 from listing_lake.sources.scratch import materialize
 
 # The forest learns from at most this many labelled findings.
@@ -134,45 +134,11 @@ class FindingFeatures:
 
 @dataclass(frozen=True)
 class SecretScanner:
+    """A trained forest with the features it expects. ``train_scanner`` makes one."""
+
     features: FindingFeatures
     forest: Forest
 
-    @classmethod
-    def train(
-        cls,
-        findings: DataFrame,
-        dictionary: Iterable[str],
-        n_trees: int = 30,
-        max_depth: int = 10,
-        max_findings: int = MAX_FINDINGS,
-        seed: int = 0,
-    ) -> "SecretScanner":
-        """Learn from reviewed candidates.
-
-        ``findings`` has the texts ``candidate``, ``before``, ``after`` and ``path``, with null as
-        empty, and the boolean ``is_secret``. Rows without a label are ignored. Unless both labels
-        occur, this raises a ``ValueError``.
-        """
-        features = FindingFeatures(dictionary)
-
-        def described(parts: pa.Array) -> pa.Array:
-            numbers = [list(map(float, features(*finding))) for finding in parts.to_pylist()]
-            return pa.array(numbers, pa.list_(pa.float64()))
-
-        parts = F.array(*map(text_or_empty, ("candidate", "before", "after", "path")))
-        sample = (
-            findings.select(parts.alias("parts"), F.col("is_secret").alias("label"))
-            .dropna()
-            .orderBy(F.xxhash64("parts"), "label")
-            .limit(max_findings)
-            .repartition(findings.sparkSession.sparkContext.defaultParallelism)
-        )
-        described_parts = F.arrow_udf(described, "array<double>")("parts").alias("features")
-        examples = materialize(sample.select(described_parts, "label"), "findings")
-        if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
-            raise ValueError("the findings must include both secrets and false alarms")
-        return cls(features, Forest.train(examples, n_trees, max_depth, seed))
-
     def redact(
         self,
         docs: DataFrame,
@@ -229,6 +195,41 @@ class SecretScanner:
         )
 
 
+def train_scanner(
+    findings: DataFrame,
+    dictionary: Iterable[str],
+    n_trees: int = 30,
+    max_depth: int = 10,
+    max_findings: int = MAX_FINDINGS,
+    seed: int = 0,
+) -> SecretScanner:
+    """Learn from reviewed candidates.
+
+    ``findings`` has the texts ``candidate``, ``before``, ``after`` and ``path``, with null as
+    empty, and the boolean ``is_secret``. Rows without a label are ignored. Unless both labels
+    occur, this raises a ``ValueError``.
+    """
+    features = FindingFeatures(dictionary)
+
+    def described(parts: pa.Array) -> pa.Array:
+        numbers = [list(map(float, features(*finding))) for finding in parts.to_pylist()]
+        return pa.array(numbers, pa.list_(pa.float64()))
+
+    parts = F.array(*map(text_or_empty, ("candidate", "before", "after", "path")))
+    sample = (
+        findings.select(parts.alias("parts"), F.col("is_secret").alias("label"))
+        .dropna()
+        .orderBy(F.xxhash64("parts"), "label")
+        .limit(max_findings)
+        .repartition(findings.sparkSession.sparkContext.defaultParallelism)
+    )
+    described_parts = F.arrow_udf(described, "array<double>")("parts").alias("features")
+    examples = materialize(sample.select(described_parts, "label"), "findings")
+    if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
+        raise ValueError("the findings must include both secrets and false alarms")
+    return SecretScanner(features, train_forest(examples, n_trees, max_depth, seed))
+
+
 def _kind(character: str) -> str:
     if character.isalpha():
         return "upper" if character.isupper() else "lower"
