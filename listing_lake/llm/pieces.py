@@ -11,9 +11,10 @@ batch are merged, and then compared with the sentencepiece library's ids. Nothin
 import os
 import re
 import struct
+from bisect import bisect_left
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -143,14 +144,17 @@ class PieceCodec:
         ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._unknown)
         bounds = offsets_of(_lengths(lists)).tolist()
         data, ends = flat_bytes(self._surfaces.take(ids))
+        controls = np.flatnonzero(self._kinds[ids] == _CONTROL).tolist()
         texts = []
-        for first, stop in zip(bounds, bounds[1:]):
-            surface = data[ends[first] : ends[stop]].tobytes()
+        for first, stop in pairwise(bounds):
             while first < stop and self._kinds[ids[first]] == _CONTROL:
                 first += 1
-            if first < stop and self._kinds[ids[first]] == _NORMAL:
-                surface = surface.removeprefix(b" ")
-            texts.append(_valid_text(surface))
+            # The bytes on the two sides of a control id never make one character.
+            inner = controls[bisect_left(controls, first) : bisect_left(controls, stop)]
+            runs = (data[ends[at] : ends[to]] for at, to in pairwise([first, *inner, stop]))
+            text = "".join(_valid_text(run.tobytes()) for run in runs)
+            begins_with_piece = first < stop and self._kinds[ids[first]] == _NORMAL
+            texts.append(text.removeprefix(" ") if begins_with_piece else text)
         if self._library is not None and texts:
             if self._library.decode(ids[: bounds[1]].tolist()) != texts[0]:
                 raise ValueError("a decoded text differs from the sentencepiece library's")
