@@ -16,13 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listing_lake.functions.columns import ColumnOrName, as_column
+from listing_lake.functions.columns import ColumnOrName
 from listing_lake.llm.batches import as_bytes, text_function
 
+# The block size aims at half this to this many pieces.
 SIGNATURE_LENGTH = 64
 SMALLEST_BLOCK = 3
 WINDOW = 7
 
+# A text may have more pieces than aimed at. With this margin its end is rarely one long piece.
+_LONGEST = 2 * SIGNATURE_LENGTH
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
 
@@ -42,8 +45,6 @@ def likeness(one: ColumnOrName, other: ColumnOrName, common_run: int = 4) -> Col
     provided they share ``common_run`` characters in a row, which unrelated texts hardly do.
     Block sizes over a factor of two apart and malformed fingerprints give 0, and null gives null.
     """
-    one, other = as_column(one), as_column(other)
-    (size, fine, coarse), (other_size, other_fine, other_coarse) = _parts(one), _parts(other)
 
     def score(left: Column, right: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(left) - common_run + 1)
@@ -51,13 +52,19 @@ def likeness(one: ColumnOrName, other: ColumnOrName, common_run: int = 4) -> Col
         edits = F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right))
         return F.when(F.length(left) >= common_run, F.when(related, 1 - edits))
 
-    best = (
-        F.when(one == other, 1.0)
-        .when(size == other_size, F.greatest(score(fine, other_fine), score(coarse, other_coarse)))
-        .when(size * 2 == other_size, score(coarse, other_fine))
-        .when(size == other_size * 2, score(fine, other_coarse))
-    )
-    return F.when(one.isNotNull() & other.isNotNull(), F.coalesce(best, F.lit(0.0)))
+    def compare(ours: Column, theirs: Column) -> Column:
+        (size, fine, coarse), (their_size, their_fine, their_coarse) = _parts(ours), _parts(theirs)
+        at_equal_sizes = F.greatest(score(fine, their_fine), score(coarse, their_coarse))
+        best = (
+            F.when(ours == theirs, 1.0)
+            .when(size == their_size, at_equal_sizes)
+            .when(size * 2 == their_size, score(coarse, their_fine))
+            .when(size == their_size * 2, score(fine, their_coarse))
+        )
+        return F.when(ours.isNotNull() & theirs.isNotNull(), F.coalesce(best, F.lit(0.0)))
+
+    # Passed as arguments, each fingerprint is computed once, and may come straight from a UDF.
+    return F.zip_with(F.array(one), F.array(other), compare)[0]
 
 
 def _parts(value: Column) -> tuple[Column, Column, Column]:
@@ -75,7 +82,7 @@ def _fingerprint(data: bytes) -> str:
     values = after[ends]
 
     def cuts(level: int) -> list[int]:
-        return (ends[values & np.uint32(2**level - 1) == 0][:SIGNATURE_LENGTH] + 1).tolist()
+        return (ends[values & np.uint32(2**level - 1) == 0][:_LONGEST] + 1).tolist()
 
     level = 0
     while (SMALLEST_BLOCK << level) * SIGNATURE_LENGTH < len(data):
@@ -83,8 +90,8 @@ def _fingerprint(data: bytes) -> str:
     while len(fine := cuts(level)) < SIGNATURE_LENGTH // 2 and level:
         level -= 1
     signatures = (
-        _signature(data, fine, SIGNATURE_LENGTH),
-        _signature(data, cuts(level + 1), SIGNATURE_LENGTH // 2),
+        _signature(data, fine, _LONGEST),
+        _signature(data, cuts(level + 1), _LONGEST // 2),
     )
     return f"{SMALLEST_BLOCK << level}:{signatures[0]}:{signatures[1]}"
 
