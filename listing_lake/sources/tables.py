@@ -8,6 +8,9 @@ from listing_lake.sources.files import join
 # Bounds the work that a failed micro-batch has to repeat.
 BYTES_PER_BATCH = 256 * 2**30
 
+# By default a stream silently skips a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(data_dir, f"{name}.parquet"))
@@ -26,10 +29,10 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The table's files as a stream, oldest first."""
+    """The table's files as a stream, oldest first. A file counts however late it lands."""
     return (
         spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", bytes_per_batch)
+        .options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
         # Written as a glob because a plain path would have to be a folder.
         .parquet(join(data_dir, f"{{{name}.parquet}}"))
     )
