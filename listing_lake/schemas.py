@@ -1,7 +1,12 @@
 """Declared layouts of the lake's layers. Nothing is inferred when a layer is read."""
 
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -12,6 +17,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 SNAPSHOT = "extracted_date"
@@ -113,10 +119,14 @@ RAW = _dated(StructField("line", _TEXT))
 
 PROCESSED = _dated(*LISTING)
 
-CURATED = _dated(
-    *LISTING,
-    *_struct(elevator=IntegerType(), oceanView=IntegerType(), dist_from_beach=FloatType()),
-)
+
+def curated(flags: Iterable[str]) -> StructType:
+    """The processed columns, the given flags and the distance to the beach."""
+    added = _struct(**dict.fromkeys(flags, IntegerType()), dist_from_beach=FloatType())
+    return _dated(*LISTING, *added)
+
+
+CURATED = curated(["elevator", "oceanView"])
 
 # Every try at every page of a search, numbered by `response_id`. Status and body are null after a
 # timeout, `n_records` unless the response is usable, and `outcome` on all tries but the last.
@@ -134,17 +144,70 @@ RESPONSES = _dated(
 )
 
 # Each response after parsing: its results as JSON lines, or else the `reason` it is unusable.
+# `row_id` tells the copies of a response apart.
 PAGES = _dated(
     *_struct(
+        row_id=LongType(),
         response_id=LongType(),
         search_id=LongType(),
         page_offset=LongType(),
         status=IntegerType(),
         reason=_TEXT,
         total_count=LongType(),
-        listings=ArrayType(_struct(listing_id=_TEXT, record=_TEXT)),
+        listings=_TEXTS,
     )
 )
 
 # Raw lines that give no processed row.
 QUARANTINE = _dated(*_struct(file_name=_TEXT, line=_TEXT, reason=_TEXT))
+
+_NAME = "[A-Za-z][A-Za-z0-9_]*"
+_EXTRA_TYPES = {"string": _TEXT, "bigint": _COUNT, "double": DoubleType(), "boolean": BooleanType()}
+
+
+@dataclass(frozen=True)
+class ExtraField:
+    """A further column of the processed layer, read from a dotted ``path`` in the raw record."""
+
+    name: str
+    path: str
+    type: str
+
+    def __post_init__(self) -> None:
+        if self.type not in _EXTRA_TYPES:
+            raise ValueError(f"the type of {self.name} must be one of {', '.join(_EXTRA_TYPES)}")
+        if not re.fullmatch(rf"{_NAME}(\.{_NAME})*", self.path):
+            raise ValueError(f"{self.path!r} is not a dotted path of plain keys")
+
+
+def check_new_columns(names: Iterable[str], taken: Iterable[str]) -> None:
+    """Refuse names that are not plain, or that clash, in any case, with a column or each other."""
+    seen = {name.lower() for name in taken}
+    for name in names:
+        if not re.fullmatch(_NAME, name) or name.lower() in seen:
+            raise ValueError(f"{name!r} is not a plain name, or clashes with another column")
+        seen.add(name.lower())
+
+
+def processed(extra_fields: Sequence[ExtraField] = ()) -> StructType:
+    """``PROCESSED`` with the extra fields' columns."""
+    check_new_columns((field.name for field in extra_fields), PROCESSED.names)
+    added = (StructField(field.name, _EXTRA_TYPES[field.type]) for field in extra_fields)
+    return _dated(*LISTING, *added)
+
+
+def with_extra_fields(layout: StructType, extra_fields: Sequence[ExtraField]) -> StructType:
+    """The layout of a raw record, with a variant at the path of each extra field."""
+
+    def extended(fields: StructType, keys: list[str], path: str) -> StructType:
+        key, *rest = keys
+        known = {field.name.lower(): field for field in fields}
+        old = known.get(key.lower(), StructField(key, StructType() if rest else VariantType()))
+        if old.name != key or not isinstance(old.dataType, StructType if rest else VariantType):
+            raise ValueError(f"{path} overlaps a field that is declared otherwise")
+        new = StructField(key, extended(old.dataType, rest, path)) if rest else old
+        return StructType(list((known | {key.lower(): new}).values()))
+
+    for field in extra_fields:
+        layout = extended(layout, field.path.split("."), field.path)
+    return layout

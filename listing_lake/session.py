@@ -10,6 +10,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise all the folders of a small layer are written by a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A repeated key is valid JSON and its last value counts. Without this setting, a raw line that
+    # has one may be taken for malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Lets the reader of web archives skip the records that a query filters out.
+    "spark.sql.python.filterPushdown.enabled": "true",
     # Streams remember every response they have seen, which outgrows the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

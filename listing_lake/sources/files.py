@@ -1,5 +1,6 @@
 """File names and markers, through the session's Hadoop file systems. No data passes here."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,11 @@ def join(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
+def literal(path: str) -> str:
+    """The path as a glob pattern that matches nothing else."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def for_each(action: Callable[[T], object], items: Iterable[T]) -> None:
     """Act on several files or folders at a time, since each action mostly waits for the store."""
     with ThreadPoolExecutor(_CONCURRENT_CALLS) as threads:
@@ -30,6 +36,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
+        self._streams = context._jvm.org.apache.commons.io.IOUtils
         self._path = context._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(str(root)).getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -48,6 +55,16 @@ class Files:
             status.getPath().getName().endswith(ending) for status in self._list(folder)
         )
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern matches."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
+    def partition_column(self, folder: str) -> str | None:
+        """The column that the folders directly inside this one are named after, if any."""
+        found = self._system.globStatus(self._path(join(literal(folder), "*=*")))
+        return found[0].getPath().getName().partition("=")[0] if found else None
+
     def modified_at(self, path: str) -> int | None:
         """Milliseconds since the epoch, or None if nothing is there."""
         if not self.exists(path):
@@ -62,15 +79,33 @@ class Files:
     def touch(self, path: str) -> None:
         self._system.create(self._path(path), True).close()
 
+    def write_note(self, path: str, text: str) -> None:
+        """Write a small file, which appears whole or not at all."""
+        stream = self._system.create(self._path(f"{path}.unfinished"), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(f"{path}.unfinished", path)
+
+    def read_note(self, path: str) -> str | None:
+        if not self.exists(path):
+            return None
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(self._streams.toByteArray(stream)).decode()
+        finally:
+            stream.close()
+
     def rename(self, source: str, target: str) -> None:
         self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
     @contextmanager
-    def own_folder(self, parent: str) -> Iterator[str]:
-        """A new folder that Spark's readers skip, which exists for the length of the block."""
-        folder = join(parent, f"_incoming-{uuid.uuid4().hex}")
+    def own_folder(self, parent: str, label: str = "_incoming") -> Iterator[str]:
+        """A new folder for the length of the block. Readers of ``parent`` skip it by default."""
+        folder = join(parent, f"{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path(folder))
         try:
             yield folder

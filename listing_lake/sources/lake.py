@@ -1,27 +1,23 @@
 """The lake: layers that hold one folder per snapshot, ``<layer>/extracted_date=YYYY-MM-DD``."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from fnmatch import fnmatch
-from functools import partial
+from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listing_lake import schemas
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.files import SUCCESS_MARKER, Files, for_each, join
-from listing_lake.sources.tables import empty_table
+from listing_lake.sources.files import SUCCESS_MARKER, Files, for_each, join, literal
+from listing_lake.sources.swaps import FolderSwaps
+from listing_lake.sources.tables import ANY_FILE_AGE, empty_table
 
-# Otherwise adaptive execution hands all the folders of a small table to a single task.
-_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-# Otherwise the folders inside the snapshots are listed by one job per snapshot, in turn.
-_ONE_LISTING_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
-
-# What Spark's text writer calls its files.
-_UNPUBLISHED = "part-*.txt"
+# Holds a folder for every delivery that was appended, with the files that have yet to be moved.
+_DELIVERIES = "_deliveries"
 
 
 class SnapshotNotReady(RuntimeError):
@@ -34,6 +30,9 @@ class Layer:
     A snapshot is complete once its folder holds a ``_SUCCESS`` marker. ``partition_by`` names
     further folder levels inside each snapshot; null and empty values share one folder there and
     both read back as null.
+
+    New snapshots are written out of sight and then swapped in, so a failed write leaves every date
+    readable, with its old rows or its new ones. There may be one writer at a time.
     """
 
     file_format = "parquet"
@@ -47,14 +46,15 @@ class Layer:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self._files = Files(spark, self.root)
+        self._swaps = FolderSwaps(self._files, self.root)
 
     def folder(self, day: date) -> str:
-        return join(self.root, f"{SNAPSHOT}={day.isoformat()}")
+        return join(self.root, _folder_name(day))
 
     def dates(self) -> list[date]:
         """The snapshots that have a folder, complete or not."""
-        days = (_date_of_folder(name) for name in self._files.names(self.root))
-        return sorted(day for day in days if day)
+        names = [*self._files.names(self.root), *self._swaps.displaced()]
+        return sorted({day for day in map(_date_of_folder, names) if day})
 
     def completed_at(self, day: date) -> int | None:
         """When the snapshot's last write finished, in epoch milliseconds; None if none did."""
@@ -72,16 +72,27 @@ class Layer:
         return self.completed_at(day) is not None
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The given snapshots, or all. The folders of other snapshots are not even listed."""
-        present = set(self.dates())
-        wanted = present if dates is None else present.intersection(dates)
-        if not wanted:
-            return empty_table(self.spark, self.schema)
+        """The given snapshots, or all. The folders of other snapshots are not even listed.
+
+        A snapshot that lacks a column of the schema has nulls there.
+        """
+        wanted = set(self.dates() if dates is None else dates)
+        places = [(self.root, name) for name in self._files.names(self.root)]
+        places += [(self._swaps.holding, name) for name in self._swaps.displaced()]
+        # One scan can't mix folder levels, which differ while a layer is being repartitioned.
+        scans = defaultdict(list)
+        for base, name in sorted(places):
+            if _date_of_folder(name.split("/")[0]) in wanted:
+                folder = join(base, name)
+                inner = self._files.partition_column(folder) if self.partition_by else None
+                scans[base, inner].append(literal(folder) + (f"/{inner}=*" if inner else ""))
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        reader = reader.options(basePath=self.root, pathGlobFilter=f"*{self.file_ending}")
-        with _settings(self.spark, _ONE_LISTING_JOB if self.partition_by else {}):
-            rows = reader.load([self.folder(day) for day in sorted(wanted)])
-        return rows.select(self.schema.names)
+        reader = reader.option("pathGlobFilter", f"*{self.file_ending}")
+        parts = [
+            reader.option("basePath", base).load(paths).select(self.schema.names)
+            for (base, _), paths in scans.items()
+        ]
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.schema)
 
     def read_finished(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Like ``read``, but an error unless the last write of each snapshot has finished."""
@@ -95,44 +106,79 @@ class Layer:
 
         A snapshot without rows becomes empty. Rows of other dates are ignored.
         """
-        dates = sorted(set(dates))
-        rows = rows.select(self.schema.names).where(F.col(SNAPSHOT).isin(dates))
-        if self.partition_by:
-            # Gathers each small folder into one file and splits each large one over many tasks.
-            rows = rows.hint("rebalance", SNAPSHOT, *self.partition_by)
-        with _settings(self.spark, _MANY_WRITERS):
-            if len(dates) == 1:
-                self._overwrite_one(rows, dates[0])
-            elif dates:
-                self._overwrite_many(rows, dates)
-        self._complete(dates)
-
-    def _overwrite_one(self, rows: DataFrame, day: date) -> None:
-        writer = self._writer(rows.drop(SNAPSHOT), self.partition_by)
-        writer.option("partitionOverwriteMode", "static").save(self.folder(day))
-
-    def _overwrite_many(self, rows: DataFrame, dates: Sequence[date]) -> None:
-        """One pass over the rows for any number of snapshots.
-
-        A dynamic overwrite only replaces folders that get new rows, so the snapshots are emptied
-        first. Otherwise a neighborhood that vanished on a rerun would live on.
+        if dates := sorted(set(dates)):
+            with self._files.own_folder(self.root) as staging:
+                self._save(self._of_dates(rows.select(self.schema.names), dates), staging)
+                self._swap_in(staging, dates)
+
+    def replace_setting_aside(
+        self,
+        rows: DataFrame,
+        dates: Iterable[date],
+        rejected: Column,
+        handle: Callable[[DataFrame], None],
+    ) -> None:
+        """Like ``replace``, but the same pass puts the ``rejected`` rows apart, for ``handle``."""
+        if dates := sorted(set(dates)):
+            marked = rows.select(*self.schema.names, rejected.alias("rejected"))
+            with self._files.own_folder(self.root) as staging:
+                self._save(self._of_dates(marked, dates), staging, "rejected")
+                aside = join(staging, "rejected=true")
+                handle(Layer(self.spark, aside, self.schema, self.partition_by).read())
+                self._swap_in(join(staging, "rejected=false"), dates)
+
+    def append(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Land more files beside those already there, in a layer without further folder levels.
+
+        Each file appears whole or not at all, and a delivery lands once however often it is tried.
+        Without a name it is known by a checksum of its rows, which takes another pass over them.
         """
-        clear = partial(self._overwrite_one, empty_table(self.spark, self.schema))
-        for_each(clear, set(dates).intersection(self.dates()))
-        writer = self._writer(rows, (SNAPSHOT, *self.partition_by))
-        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
-        for_each(clear, set(dates).difference(self.dates()))
+        rows = rows.select(self.schema.names)
+        if delivery is None:
+            checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+            delivery = "rows-{}-{}".format(*rows.agg(F.count("*"), checksum).first())
+        accepted = join(self.root, _DELIVERIES, quote(delivery, safe=""))
+        if not self._files.exists(accepted):
+            with self._files.own_folder(self.root) as staging:
+                self._save(rows, staging)
+                self._files.rename(staging, accepted)
+        self.finish_deliveries()
+
+    def finish_deliveries(self) -> None:
+        """Move the files of accepted deliveries into place, also those that a stop left behind."""
+        self._swaps.settle()
+        waiting = join(literal(self.root), _DELIVERIES, "*", "*", f"[!._]*{self.file_ending}")
+
+        def move(path: str) -> None:
+            self._files.rename(path, join(self.root, *path.split("/")[-2:]))
+
+        for_each(move, self._files.matching(waiting))
+
+    def mark_finished(self, dates: Iterable[date]) -> None:
+        """Declare snapshots complete that were filled by ``append``."""
+        for_each(self._files.touch, (join(self.folder(day), SUCCESS_MARKER) for day in dates))
 
-    def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-        return (
-            rows.write.format(self.file_format)
-            .mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .partitionBy(*partition_by)
-        )
+    def _of_dates(self, rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+        rows = rows.where(F.col(SNAPSHOT).isin(dates))
+        # Gathers each small folder into one file and splits each large one over many tasks.
+        return rows.hint("rebalance", SNAPSHOT, *self.partition_by) if self.partition_by else rows
 
-    def _complete(self, dates: Sequence[date]) -> None:
-        for_each(self._files.touch, (join(self.folder(day), SUCCESS_MARKER) for day in dates))
+    def _save(self, rows: DataFrame, staging: str, *outer_levels: str) -> None:
+        self._writer(rows).partitionBy(*outer_levels, SNAPSHOT, *self.partition_by).save(staging)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).mode("append")
+
+    def _swap_in(self, staging: str, dates: Sequence[date]) -> None:
+        staged = {name: join(staging, name) for name in map(_folder_name, dates)}
+
+        def complete(folder: str) -> None:
+            if not self._files.exists(folder) and not self.partition_by:
+                self._writer(empty_table(self.spark, self.schema).drop(SNAPSHOT)).save(folder)
+            self._files.touch(join(folder, SUCCESS_MARKER))
+
+        for_each(complete, staged.values())
+        self._swaps.swap(staged)
 
 
 class RawLayer(Layer):
@@ -145,19 +191,8 @@ class RawLayer(Layer):
         super().__init__(spark, root, schemas.RAW)
 
     def is_finished(self, day: date) -> bool:
-        """Files that others land come without a marker, so any will do unless a write is open."""
-        names = self._files.names(self.folder(day))
-        return self.has_files(day) and not any(fnmatch(name, _UNPUBLISHED) for name in names)
-
-    def append(self, lines: DataFrame) -> None:
-        """Land more files beside those already there, as a late delivery does.
-
-        They are written out of sight, so each appears whole or not at all.
-        """
-        with self._files.own_folder(self.root) as folder:
-            incoming = RawLayer(self.spark, folder)
-            self._writer(lines.select(self.schema.names), [SNAPSHOT]).save(incoming.root)
-            self._publish(incoming, incoming.dates())
+        """Files that others land come without a marker, so any will do."""
+        return self.has_files(day)
 
     def stream_files(self) -> DataFrame:
         """A stream with one row per file as it lands: its ``path`` and snapshot. None is opened."""
@@ -165,30 +200,27 @@ class RawLayer(Layer):
         return (
             self.spark.readStream.format("binaryFile")
             .schema(f"{layout}, {SNAPSHOT} date")
-            # By default a file is ignored if it is a week older than the newest one.
-            .options(basePath=self.root, pathGlobFilter=f"*{self.file_ending}", maxFileAge="36500d")
+            .options(basePath=self.root, pathGlobFilter="*.json", maxFileAge=ANY_FILE_AGE)
             .load(join(self.root, f"{SNAPSHOT}=*"))
             .select("path", SNAPSHOT)
         )
 
-    def _complete(self, dates: Sequence[date]) -> None:
-        self._publish(self, dates)
-        super()._complete(dates)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Of Spark's writers only that for CSV lets the tasks choose their files' ending.
 
-    def _publish(self, source: "RawLayer", dates: Sequence[date]) -> None:
-        """Give new files their final name, since Spark's text writer has a fixed ending."""
-
-        def rename(file: tuple[date, str]) -> None:
-            day, name = file
-            final_name = name.removesuffix(".txt") + self.file_ending
-            self._files.rename(join(source.folder(day), name), join(self.folder(day), final_name))
-
-        files = [(day, name) for day in dates for name in self._files.names(source.folder(day))]
-        for_each(rename, (file for file in files if fnmatch(file[1], _UNPUBLISHED)))
+        Its special characters are all set to CR, which no line contains, so lines pass unchanged.
+        An empty line, which it would leave out, is written as a space.
+        """
+        special = dict.fromkeys(("sep", "quote", "escape", "comment"), "\r")
+        untouched = ("escapeQuotes", "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")
+        options = {**special, **dict.fromkeys(untouched, False), "emptyValue": " "}
+        return rows.write.format("csv").mode("append").options(**options, extension="json")
 
 
-def processed_layer(spark: SparkSession, root: str) -> Layer:
-    return Layer(spark, root, schemas.PROCESSED)
+def processed_layer(
+    spark: SparkSession, root: str, extra_fields: Sequence[schemas.ExtraField] = ()
+) -> Layer:
+    return Layer(spark, root, schemas.processed(extra_fields))
 
 
 def curated_layer(spark: SparkSession, root: str) -> Layer:
@@ -213,16 +245,8 @@ class Lake:
         self.curated = curated_layer(spark, join(root, "curated"))
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def _folder_name(day: date) -> str:
+    return f"{SNAPSHOT}={day.isoformat()}"
 
 
 def _date_of_folder(name: str) -> date | None:
@@ -230,4 +254,4 @@ def _date_of_folder(name: str) -> date | None:
         day = date.fromisoformat(name.removeprefix(f"{SNAPSHOT}="))
     except ValueError:
         return None
-    return day if name == f"{SNAPSHOT}={day.isoformat()}" else None
+    return day if name == _folder_name(day) else None

@@ -7,15 +7,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.sources.files import join
+from listing_lake.sources.files import Files, join
 
 # Narrow rows only: a million of them make a hash table of about a hundred megabytes.
 BROADCAST_ROWS = 1_000_000
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,7 +32,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return join(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return join(_scope.get() or _shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders and tables that this thread makes in it.
+
+    Write or collect the results inside the block, since they may still read from those tables.
+    """
+    shared = _shared_folder(spark)
+    with Files(spark, shared).own_folder(shared, "run") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from listing_lake import schemas
+from listing_lake.sources.files import Files
 from listing_lake.sources.lake import Layer, RawLayer, SnapshotNotReady
-from listing_lake.sources.scratch import broadcast_if_small, scratch_folder
+from listing_lake.sources.scratch import broadcast_if_small, materialize, scratch_folder, scratch_scope
 from listing_lake.sources.stored_table import StoredTable
-from tests.support import FEB, JAN, MAR, listings, table, values
+from tests.support import APR, FEB, JAN, MAR, listings, table, values
 
 PAIRS = "key string, n bigint"
 
@@ -57,14 +58,34 @@ def test_reading_one_date_opens_no_other(layer):
     }
 
 
-def test_a_failed_write_is_not_taken_for_a_finished_one(spark, layer):
+@pytest.mark.parametrize("dates", [[JAN], [JAN, FEB]])
+def test_a_failed_write_leaves_the_old_rows(spark, layer, dates):
     error = F.raise_error("href").cast("string")
     failing = listings(spark, {"href": "x"}).withColumn("title", error)
     with pytest.raises(PySparkException):
-        layer.replace(failing, [JAN, FEB])
-    with pytest.raises(SnapshotNotReady, match="2023-01-01"):
-        layer.read_finished([JAN, MAR])
-    assert layer.read_finished([MAR]).count() == 2
+        layer.replace(failing, [*dates, APR])
+    assert values(layer.read_finished(), "href") == ["old"] * 6
+    with pytest.raises(SnapshotNotReady, match="2023-04-01"):
+        layer.read_finished([APR])
+
+
+def test_a_stop_in_the_middle_of_a_swap_leaves_every_date_readable(spark, layer, monkeypatch):
+    by_city = Layer(spark, layer.root, schemas.PROCESSED, ["city"])
+    new = listings(spark, *({"extracted_date": d, "href": "new", "city": "A"} for d in (JAN, FEB)))
+
+    def rename(files, source, target, rename=Files.rename):
+        if target == layer.folder(FEB):
+            raise InterruptedError
+        rename(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "rename", rename)
+        by_city.replace(new, [JAN, FEB])
+    assert not Path(layer.folder(FEB)).exists()
+    expected = [(JAN, "new"), *[(FEB, "old")] * 2, *[(MAR, "old")] * 2]
+    assert values(by_city.read(), "extracted_date", "href") == expected
+    by_city.replace(new, [JAN])
+    assert values(by_city.read_finished(), "extracted_date", "href") == expected
 
 
 def test_a_missing_layer_reads_as_empty(spark, tmp_path):
@@ -74,13 +95,34 @@ def test_a_missing_layer_reads_as_empty(spark, tmp_path):
     assert missing.read().columns == schemas.CURATED.names
 
 
-def test_late_raw_files_land_beside_earlier_ones(spark, tmp_path):
+def test_raw_lines_are_written_as_they_are(spark, tmp_path):
+    lines = ["", " ", '"quoted", \\ ', "#x", "\0\x01\t", ",", '{"a": "é😀"},']
+    raw = RawLayer(spark, str(tmp_path))
+    raw.replace(table(spark, schemas.RAW, [(line, JAN) for line in lines]), [JAN, FEB])
+    assert values(raw.read_finished([JAN, FEB]), "line") == sorted(line or " " for line in lines)
+    assert {path.suffix for path in tmp_path.glob("*/part-*")} == {".json"}
+
+
+@pytest.mark.parametrize("delivery", [None, "2023/late"])
+def test_a_late_delivery_lands_once_however_often_it_is_tried(
+    spark, tmp_path, monkeypatch, delivery
+):
     raw = RawLayer(spark, tmp_path.as_uri())
     raw.replace(table(spark, schemas.RAW, [("é", JAN)]), [JAN])
-    raw.append(table(spark, schemas.RAW, [("late", JAN), ("next", FEB)]))
-    assert values(raw.read()) == [("late", JAN), ("next", FEB), ("é", JAN)]
-    assert {path.suffix for path in tmp_path.glob("*/part-*")} == {".json"}
-    assert not list(tmp_path.glob("_*"))
+    late = table(spark, schemas.RAW, [("late", JAN), ("late", JAN), ("next", FEB)])
+
+    def rename(files, source, target, rename=Files.rename):
+        if target.startswith(raw.folder(FEB)):
+            raise InterruptedError
+        rename(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "rename", rename)
+        raw.append(late, delivery)
+    for parts in (1, 3):
+        raw.append(late.repartition(parts), delivery)
+    assert values(raw.read()) == [("late", JAN), ("late", JAN), ("next", FEB), ("é", JAN)]
+    assert not list(tmp_path.glob("_incoming*"))
 
 
 def test_upserts_win_over_stored_rows_across_compactions(spark, tmp_path):
@@ -90,6 +132,11 @@ def test_upserts_win_over_stored_rows_across_compactions(spark, tmp_path):
         stored.upsert(table(spark, PAIRS, [(key, n) for key in keys]))
     assert values(stored.read()) == [(None, 2), ("a", 3), ("b", 1), ("c", 2)]
     assert values(stored.read(before=2)) == [(None, 0), ("a", 0), ("b", 1)]
+    assert [Path(folder).name for folder in stored.superseded()] == [
+        f"changes-0000000{version}" for version in (2, 1, 0)
+    ]
+    reopened = StoredTable(spark, str(tmp_path), PAIRS, ["key"], buckets=101)
+    assert values(reopened.read(keys_of=table(spark, "key string", [("b",)]))) == [("b", 1)]
 
 
 def test_a_repeated_version_is_ignored_and_a_failed_one_is_invisible(spark, tmp_path):
@@ -109,6 +156,15 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert path != scratch_folder(spark, "x")
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (own, *_) = materialize(spark.range(3)).inputFiles()
+        assert Files(spark, own).exists(own)
+    assert not Files(spark, own).exists(own)
+    assert earlier.count() == 3
+
+
 @pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_only_a_counted_small_side_is_broadcast(spark, capsys, max_rows, join):
     spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id").explain()
