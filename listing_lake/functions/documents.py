@@ -13,6 +13,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # as the first element of an array, and this mark must come out as the second.
 _MARK = "end_of_document_5f0c1e7a"
 
+_NODE = "struct<path:string, value:variant, fields:map<string, variant>, elements:array<variant>>"
+
 
 def line_payload(line: ColumnOrName) -> Column:
     """A raw line without surrounding white space and the comma that older files end it with."""
@@ -30,11 +32,10 @@ def with_document(rows: DataFrame, text: Column, layout: StructType) -> DataFram
     The document has the declared layout and is null unless the value is an object. Inside it, a
     value of the wrong type becomes null on its own. Most texts fit the layout and are read straight
     into it. Only the others are parsed as variants, which is exact but takes three times as long.
+    That parser accepts repeated keys only with the setting that ``session.py`` gives.
     """
-    # A repeated key is valid JSON and its last value counts. The parser has no option for that.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     element = StructType([*layout, StructField(_MARK, StringType())]).simpleString()
-    marked = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    marked = _marked(text)
     direct = F.from_json(marked, f"pair array<{element}>, _corrupt_record string", _STRICT_JSON)
     fits = F.expr(f"_direct._corrupt_record IS NULL AND get(_direct.pair, 1).{_MARK} IS NOT NULL")
     tolerant = F.try_variant_get(F.try_parse_json(marked), "$.pair", f"array<{element}>")
@@ -47,3 +48,87 @@ def with_document(rows: DataFrame, text: Column, layout: StructType) -> DataFram
         .withColumn("document", F.when(is_json, F.get("_pair", 0).dropFields(_MARK)))
         .drop("_direct", "_pair")
     )
+
+
+def as_variant(text: Column) -> Column:
+    """The text's value of any layout, or null unless the text is exactly one JSON value."""
+    pair = F.try_variant_get(F.try_parse_json(_marked(text)), "$.pair", "array<variant>")
+
+    def first_if_marked(values: Column) -> Column:
+        mark = F.try_variant_get(F.get(values, 1), f"$.{_MARK}", "string")
+        return F.when(mark.isNotNull(), F.get(values, 0))
+
+    return F.transform(F.array(pair), first_if_marked)[0]
+
+
+def typed_paths(text: Column) -> Column:
+    """The distinct ``path`` and ``json_type`` of all values in a JSON object; none for other text.
+
+    A path joins keys with ``.`` and adds ``[]`` for a step into an array. The values are opened a
+    level at a time, for as many steps as the text has opening brackets, so no depth is too great.
+    """
+
+    def node(path: Column, value: Column) -> Column:
+        """A value with what is inside it, if it is an object or an array."""
+        return F.struct(
+            path.alias("path"),
+            value.alias("value"),
+            F.try_variant_get(value, "$", "map<string, variant>").alias("fields"),
+            F.try_variant_get(value, "$", "array<variant>").alias("elements"),
+        )
+
+    def children(parent: Column) -> Column:
+        def field(entry: Column) -> Column:
+            return node(F.concat_ws(".", parent.path, entry.key), entry.value)
+
+        def element(value: Column) -> Column:
+            return node(F.concat(parent.path, F.lit("[]")), value)
+
+        fields = F.transform(F.map_entries(parent.fields), field)
+        return F.coalesce(fields, F.transform(parent.elements, element), F.array())
+
+    def described(found: Column) -> Column:
+        scalar = F.schema_of_variant(found.value)
+        json_type = (
+            F.when(found.fields.isNotNull(), "object")
+            .when(found.elements.isNotNull(), "array")
+            .when(found.value.isNull() | F.is_variant_null(found.value), "null")
+            .when(scalar == "STRING", "string")
+            .when(scalar == "BOOLEAN", "boolean")
+            .otherwise("number")
+        )
+        return F.struct(found.path.alias("path"), json_type.alias("json_type"))
+
+    def descend(levels: Column, _: Column) -> Column:
+        deepest = F.element_at(levels, -1)
+        deeper = F.array_append(levels, F.flatten(F.transform(deepest, children)))
+        return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
+
+    def walk(root: Column) -> Column:
+        record = node(F.lit(None).cast("string"), root)
+        top = F.array(F.flatten(F.transform(F.array(record), children)))
+        steps = F.regexp_extract_all(text, F.lit(r"[{\[]"), 0)
+        levels = F.aggregate(steps, top.cast(f"array<array<{_NODE}>>"), descend)
+        return F.array_distinct(F.transform(F.flatten(levels), described))
+
+    return F.when(text.startswith("{"), F.transform(F.array(as_variant(text)), walk)[0])
+
+
+def typed_value(value: Column, kind: str) -> Column:
+    """A variant as ``string``, ``bigint``, ``double`` or ``boolean``; null if it is another type.
+
+    An integer may be bare or quoted, and is its digits as a string.
+    """
+    found, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    is_integer = found.rlike(r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$") & text.rlike(r"\A-?[0-9]+\z")
+    fits = {
+        "string": (found == "STRING") | is_integer,
+        "bigint": is_integer,
+        "double": found.rlike("^(DOUBLE|DECIMAL)") | is_integer,
+        "boolean": found == "BOOLEAN",
+    }
+    return F.when(fits[kind], text.try_cast(kind))
+
+
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))

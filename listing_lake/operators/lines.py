@@ -1,11 +1,14 @@
 """Lines of the raw layer: what they hold and what is wrong with them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listing_lake import schemas
 from listing_lake.functions.columns import evaluated_once
-from listing_lake.functions.documents import line_payload, with_document
+from listing_lake.functions.documents import line_payload, typed_value, with_document
 
 # Faults of lines that are not a JSON object at all. The others are `no_listing` and `no_area`.
 UNREADABLE = ("blank", "malformed", "not_object")
@@ -13,6 +16,34 @@ UNREADABLE = ("blank", "malformed", "not_object")
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``n_areas`` and the ``reason`` why a line gives no row, null if it does."""
+    return _with_checked_document(lines, schemas.RECORD_AREAS).drop("document")
+
+
+def parse_lines(lines: DataFrame, extra_fields: Sequence[schemas.ExtraField] = ()) -> DataFrame:
+    """Add the record's ``link`` and ``listing``, null if it has none, and ``reason``, in one parse.
+
+    Counts may be quoted and the postcode spelled either way. The values of any extra fields are in
+    the struct ``extras``, with null for one that is missing or has another type.
+    """
+    as_written, typed = (
+        schemas.with_extra_fields(layout, extra_fields)
+        for layout in (schemas.RECORD_AS_WRITTEN, schemas.RECORD)
+    )
+    extras = [
+        typed_value(F.col(f"record.{field.path}"), field.type).alias(field.name)
+        for field in extra_fields
+    ]
+    postcode = F.coalesce("listing.address.zipCode", "listing.address.otherZipCode")
+    return (
+        _with_checked_document(lines, as_written)
+        .withColumn("record", evaluated_once(F.col("document").try_cast(typed)))
+        .withColumn("extras", F.struct(*extras))
+        .select(*lines.columns, "reason", "record.link", "record.listing", "extras")
+        .withColumn("listing", F.col("listing").withField("address.zipCode", postcode))
+    )
+
+
+def _with_checked_document(lines: DataFrame, layout: StructType) -> DataFrame:
     payload = line_payload("line")
     reason = (
         F.when(F.col("n_areas") > 0, None)
@@ -23,23 +54,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     return (
-        with_document(lines, payload, schemas.RECORD_AREAS)
+        with_document(lines, payload, layout)
         .withColumn("n_areas", F.array_size("document.listing.usableAreas"))
         .withColumn("reason", reason)
-        .drop("is_json", "document")
-    )
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by the record's ``link`` and ``listing``, which are null if it has none.
-
-    Counts may be quoted and the postcode spelled either way.
-    """
-    typed = F.col("document").try_cast(schemas.RECORD)
-    postcode = F.coalesce("listing.address.zipCode", "listing.address.otherZipCode")
-    return (
-        with_document(lines, line_payload("line"), schemas.RECORD_AS_WRITTEN)
-        .withColumn("record", evaluated_once(typed))
-        .select(*(name for name in lines.columns if name != "line"), "record.*")
-        .withColumn("listing", F.col("listing").withField("address.zipCode", postcode))
+        .drop("is_json")
     )

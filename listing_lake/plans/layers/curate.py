@@ -1,44 +1,83 @@
 """Curation job: add the elevator, sea-view and beach-distance features to processed rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
 
+from listing_lake import schemas
 from listing_lake.functions.columns import empty_to_null
 from listing_lake.functions.geo import haversine_m, is_finite_point, stored_distance
+from listing_lake.operators import flags
 from listing_lake.operators.flags import with_curated_flags
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.reshape import flatten_listings
 from listing_lake.operators.snapshots import snapshot_dates
-from listing_lake.sources.lake import SnapshotNotReady, curated_layer, processed_layer
+from listing_lake.sources.lake import Layer, SnapshotNotReady, processed_layer
 
+_RESERVED = (*schemas.PROCESSED.names, "dist_from_beach", "point_id", "distance_m")
 
-def with_features(
-    listings: DataFrame, coast: Landmarks, unknown_distance: float | None = 0.0
-) -> DataFrame:
-    """Add ``elevator``, ``oceanView`` and ``dist_from_beach``, the metres to the nearest point.
 
-    A row without usable coordinates gets ``unknown_distance``. The curated layer has always used 0
-    there, which looks like a beachfront; pass None for null.
+@dataclass(frozen=True)
+class Curation:
+    """What the curated layer holds, and how it is laid out. Bad settings raise a ``ValueError``.
+
+    The flags map column names to an amenity code, and to phrases that are matched as written.
+    ``partition_by`` is a column of text or integers. A row without usable coordinates gets
+    ``unknown_distance``: by tradition 0, which looks like a beachfront, or None for null.
     """
-    distance = F.coalesce(stored_distance("distance_m"), F.lit(unknown_distance).cast("float"))
+
+    amenity_flags: Mapping[str, str] = field(default_factory=lambda: {"elevator": flags.ELEVATOR})
+    phrase_flags: Mapping[str, Sequence[str]] = field(
+        default_factory=lambda: {"oceanView": flags.OCEAN_VIEW_PHRASES}
+    )
+    partition_by: str = "neighborhood"
+    unknown_distance: float | None = 0.0
+
+    def __post_init__(self) -> None:
+        schemas.check_new_columns([*self.amenity_flags, *self.phrase_flags], _RESERVED)
+        types = {column.name: column.dataType for column in self.schema}
+        if not isinstance(types.get(self.partition_by), StringType | IntegralType):
+            raise ValueError(f"{self.partition_by!r} is no curated column of text or integers")
+
+    @property
+    def schema(self) -> StructType:
+        return schemas.curated([*self.amenity_flags, *self.phrase_flags])
+
+    def layer(self, spark: SparkSession, root: str) -> Layer:
+        return Layer(spark, root, self.schema, [self.partition_by])
+
+
+def with_features(
+    listings: DataFrame, coast: Landmarks, settings: Curation = Curation()
+) -> DataFrame:
+    """Add the flags and ``dist_from_beach``, the metres to the nearest point of the coast."""
+    unknown = F.lit(settings.unknown_distance).cast("float")
+    flagged = flags.with_amenity_flags(listings, settings.amenity_flags)
     return (
-        coast.with_nearest(with_curated_flags(listings))
-        .withColumn("dist_from_beach", distance)
+        coast.with_nearest(flags.with_literal_flags(flagged, settings.phrase_flags))
+        .withColumn("dist_from_beach", F.coalesce(stored_distance("distance_m"), unknown))
         .drop("point_id", "distance_m")
     )
 
 
 def publish_curated(
-    listings: DataFrame, destination: str, coast: Landmarks, dates: Iterable[date] | None = None
+    listings: DataFrame,
+    destination: str,
+    coast: Landmarks,
+    dates: Iterable[date] | None = None,
+    settings: Curation = Curation(),
 ) -> None:
     """Replace the given curated snapshots, or all that ``listings`` mention."""
     dates = snapshot_dates(listings) if dates is None else dates
-    # Null and empty names share a folder, so they should reach the same task.
-    rows = with_features(listings, coast).withColumn("neighborhood", empty_to_null("neighborhood"))
-    curated_layer(listings.sparkSession, destination).replace(rows, dates)
+    rows, column = with_features(listings, coast, settings), settings.partition_by
+    if settings.schema[column].dataType == StringType():
+        # Null and empty names share a folder, so they should reach the same task.
+        rows = rows.withColumn(column, empty_to_null(column))
+    settings.layer(listings.sparkSession, destination).replace(rows, dates)
 
 
 def curate(
@@ -47,6 +86,7 @@ def curate(
     destination: str,
     coast: Landmarks,
     dates: Iterable[date] | None = None,
+    settings: Curation = Curation(),
 ) -> None:
     """Rebuild the given curated snapshots, or all, from the processed layer at ``source``.
 
@@ -56,7 +96,7 @@ def curate(
     dates = processed.dates() if dates is None else list(dates)
     if missing := [str(day) for day in dates if not processed.has_files(day)]:
         raise SnapshotNotReady(f"no Parquet files under {source} for {', '.join(missing)}")
-    publish_curated(processed.read_finished(dates), destination, coast, dates)
+    publish_curated(processed.read_finished(dates), destination, coast, dates, settings)
 
 
 def with_beach_distances(listings: DataFrame, coast: Landmarks) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake import schemas
+from listing_lake.functions.documents import with_document
 from listing_lake.operators.pages import latest_pages, limit_pages, parse_responses, unnest_pages
 from listing_lake.operators.snapshots import snapshot_dates
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.lake import Lake
+from listing_lake.sources.scratch import broadcast_if_small
 
 
 class Extraction(NamedTuple):
@@ -27,25 +29,30 @@ def extract(
     """Replace the given raw snapshots, or all that ``responses`` mention.
 
     A record keeps every key, known or not, and an ad that is on several pages lands each time.
-    The bodies are first unpacked into the lake's ``pages`` layer, which tells what page a line came
-    from and why a response could not be used.
+    Each body is parsed once, into the lake's ``pages`` layer, which tells what page a line came
+    from and why a response could not be used. The responses that count are then picked by their
+    ids, so no record is shuffled unless the outdated ones are too many to broadcast.
     """
     lake = Lake(responses.sparkSession, lake_root)
     dates = snapshot_dates(responses) if dates is None else list(dates)
-    identified = parse_responses(responses, schemas.IDS_ONLY).withColumnRenamed("listings", "ids")
-    parsed = parse_responses(identified, schemas.WHOLE_RECORD)
-    lines = F.zip_with("ids", "listings", _as_line)
-    lake.pages.replace(parsed.withColumn("listings", lines), dates)
+    parsed = parse_responses(responses, schemas.WHOLE_RECORD).withColumns(
+        {"listings": _as_lines(), "row_id": F.monotonically_increasing_id()}
+    )
+    lake.pages.replace(parsed, dates)
 
     pages = lake.pages.read(dates)
+    usable = pages.where("reason IS NULL")
     records = (
-        unnest_pages(latest_pages(pages))
+        unnest_pages(usable.join(broadcast_if_small(_outdated(usable)), "row_id", "left_anti"))
         .where("element IS NOT NULL")
-        .select("search_id", "page_offset", "position", SNAPSHOT, "element.*")
+        .selectExpr("search_id", "page_offset", "position", SNAPSHOT, "element AS record")
     )
     lake.raw.replace(records.withColumnRenamed("record", "line"), dates)
-    unusable = pages.where("reason IS NOT NULL").drop("total_count", "listings").distinct()
-    return Extraction(records, unusable)
+    identified = with_document(records, F.col("record"), schemas.IDS_ONLY).selectExpr(
+        *records.columns[:-1], "document.listing.id AS listing_id", "record"
+    )
+    unusable = pages.where("reason IS NOT NULL").drop("row_id", "total_count", "listings")
+    return Extraction(identified, unusable.distinct())
 
 
 def leading_results(responses: DataFrame, max_offset: int = 100) -> DataFrame:
@@ -68,10 +75,27 @@ def leading_results(responses: DataFrame, max_offset: int = 100) -> DataFrame:
     )
 
 
-def _as_line(ids: Column, text: Column) -> Column:
-    """A result as one line of JSON, or null if it is not an object."""
-    # The quick way of copying a record escapes characters beyond U+FFFF, such as emoji.
-    unescaped = F.coalesce(F.to_json(F.try_parse_json(text)), text)
-    record = F.when(text.contains("\\uD"), unescaped).otherwise(text)
-    line = F.struct(ids.listing.id.alias("listing_id"), record.alias("record"))
-    return F.when(ids.isNotNull(), line)
+def _outdated(usable: DataFrame) -> DataFrame:
+    """The ``row_id`` of all but the last response to each search and offset."""
+    page = ["search_id", "page_offset"]
+    last = usable.groupBy(*page).agg(F.expr("max(struct(response_id, row_id)).row_id AS row_id"))
+    return usable.select("row_id").join(last, "row_id", "left_anti")
+
+
+def _as_lines() -> Column:
+    """The results of a parsed response as lines of JSON, with null for each that is no object."""
+
+    def line(text: Column) -> Column:
+        # The quick way of copying a record escapes characters beyond U+FFFF, such as emoji.
+        unescaped = F.coalesce(F.to_json(F.try_parse_json(text)), text)
+        record = F.when(text.contains("\\uD"), unescaped).otherwise(text)
+        return F.when(text.startswith("{"), record)
+
+    # A string that begins with a brace reads just like an object. Such a body gets a second look.
+    body, lines = F.col("body"), F.transform("listings", line)
+    objects = F.try_variant_get(
+        F.try_parse_json(body), "$.search.result.listings", "array<struct<listing: variant>>"
+    )
+    doubtful = body.contains('"{') | body.contains('"\\u007')
+    sifted = F.zip_with(lines, objects, lambda text, found: F.when(found.isNotNull(), text))
+    return F.coalesce(F.when(doubtful, sifted), lines)

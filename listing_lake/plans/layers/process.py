@@ -1,21 +1,26 @@
 """Transformation job: from raw JSON lines to the flat processed layer."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.amounts import postcode, written_decimal
-from listing_lake.functions.columns import flag
-from listing_lake.operators.lines import check_lines, parse_lines
+from listing_lake.functions.columns import any_of, flag
+from listing_lake.operators.lines import parse_lines
 from listing_lake.operators.reshape import flatten_listings
-from listing_lake.schemas import SNAPSHOT
+from listing_lake.operators.snapshots import snapshot_dates
+from listing_lake.schemas import PROCESSED, SNAPSHOT, ExtraField, check_new_columns
 from listing_lake.sources.files import join
 from listing_lake.sources.lake import RawLayer, processed_layer, quarantine_layer
 
 _WRITTEN_NUMBERS = ("price", "monthlyCondoFee", "yearlyIptu", "area")
 
+# Good and faulty lines leave in one write, which has one schema. On its way to the quarantine, a
+# faulty line therefore travels in these text columns of an otherwise unused row.
+_CARRIERS = {"file_name": "href", "reason": "title", "line": "description"}
+
 
 def process(
     spark: SparkSession,
@@ -23,25 +28,64 @@ def process(
     destination: str,
     dates: Iterable[date] | None = None,
     quarantine: str | None = None,
+    extra_fields: Sequence[ExtraField] = (),
 ) -> DataFrame:
     """Rebuild the given processed snapshots, or all, from the raw layer at ``source``.
 
-    The rows are written as they are parsed, without a shuffle or a cached copy. A lighter pass
-    before that puts the lines that give no row into the ``quarantine`` layer with their reason, by
-    default in ``destination/_quarantine``. Those lines are returned.
+    Each line is read and parsed once, and its rows are written without a shuffle. Lines that give
+    no row go into the ``quarantine`` layer with their reason, by default in
+    ``destination/_quarantine``, and are returned. ``extra_fields`` become further columns.
     """
-    raw = RawLayer(spark, source)
+    raw, processed = RawLayer(spark, source), processed_layer(spark, destination, extra_fields)
     set_aside = quarantine_layer(spark, quarantine or join(destination, "_quarantine"))
     dates = raw.dates() if dates is None else list(dates)
-    lines = raw.read_finished(dates)
     file_name = F.substring_index(F.input_file_name(), "/", -1)
-    faults = check_lines(lines.withColumn("file_name", file_name))
-    set_aside.replace(faults.where("reason IS NOT NULL").hint("rebalance", SNAPSHOT), dates)
-    rows = flatten_listings(parse_lines(lines), [SNAPSHOT])
-    processed_layer(spark, destination).replace(rows, dates)
+    records = parse_lines(raw.read_finished(dates).withColumn("file_name", file_name), extra_fields)
+    fault = F.when(F.isnotnull("reason"), F.struct(*_CARRIERS)).alias("fault")
+    rows = flatten_listings(records, [SNAPSHOT, "extras", fault], keep_without_area=True)
+    is_fault = F.isnotnull("fault")
+    columns = {
+        column: F.when(is_fault, F.col("fault")[name]).otherwise(F.col(column))
+        for name, column in _CARRIERS.items()
+    }
+    rows = rows.withColumns(columns).select(
+        *(F.col(f"extras.{field.name}") for field in extra_fields),
+        *PROCESSED.names,
+        is_fault.alias("_is_fault"),
+    )
+
+    def keep_faults(faults: DataFrame) -> None:
+        named = (F.col(column).alias(name) for name, column in _CARRIERS.items())
+        set_aside.replace(faults.select(SNAPSHOT, *named).hint("rebalance", SNAPSHOT), dates)
+
+    processed.replace_setting_aside(rows, dates, F.col("_is_fault"), keep_faults)
     return set_aside.read(dates)
 
 
+def backfill(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    extra_fields: Sequence[ExtraField],
+    dates: Iterable[date] | None = None,
+    quarantine: str | None = None,
+) -> list[date]:
+    """Rebuild those of the given snapshots, or of all, in which a row has an extra value.
+
+    Returns their dates. The files of the others stay as they are, and read back with nulls.
+    Give all extra fields of the layer, not only the newest, since a snapshot is rebuilt whole.
+    """
+    check_new_columns((field.name for field in extra_fields), PROCESSED.names)
+    # Only lines that spell out one of the keys, or could hide it in an escape, need parsing.
+    hints = [*(f'"{field.path.rpartition(".")[2]}"' for field in extra_fields), "\\u00"]
+    lines = RawLayer(spark, source).read_finished(dates)
+    records = parse_lines(lines.where(any_of(map(F.col("line").contains, hints))), extra_fields)
+    has_extra = any_of(F.isnotnull(f"extras.{field.name}") for field in extra_fields)
+    due = snapshot_dates(records.where(F.isnull("reason") & has_extra))
+    process(spark, source, destination, due, quarantine, extra_fields)
+    return due
+
+
 def with_typed_values(listings: DataFrame) -> DataFrame:
     """Turn the amounts and the area into decimals and the postcode into its eight digits.
 

@@ -7,13 +7,12 @@ from listing_lake import schemas
 from listing_lake.functions.columns import distinct_elements
 from listing_lake.operators import flags, reshape
 from listing_lake.operators.criteria import DEFAULT_SEARCH, filter_listings
-from listing_lake.operators.grouping import attach
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.snapshots import newest_snapshot, snapshot_dates
 from listing_lake.plans.layers import curate, extract, fetch, monthly, process
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources import service
-from listing_lake.sources.lake import Lake, Layer
+from listing_lake.sources.lake import Lake, Layer, processed_layer
 from listing_lake.sources.scratch import scratch_folder
 from listing_lake.sources.tables import read_table, read_texts
 
@@ -34,29 +33,17 @@ KEYWORDS = {
     "marble": ("mármore",),
 }
 
+ENERGY_FIELDS = (
+    schemas.ExtraField("energy_label", "listing.energyRating.label", "string"),
+    schemas.ExtraField("energy_audited", "listing.energyRating.audited", "boolean"),
+)
 
-def live_api_extract(
-    spark: SparkSession, data_dir: str, transport: service.Transport | None = None
-) -> DataFrame:
-    """Fetch every search and land its responses; one row per landed try, without the body.
-
-    Pass an ``HttpTransport`` to ask a live endpoint. Without one this is a dry run, in which the
-    folder's response log answers in place of the service.
-    """
-    searches = read_table(spark, data_dir, "searches")
-    dates = snapshot_dates(searches)
-    if transport is None:
-        log = read_table(spark, data_dir, "search_pages")
-        recorded = service.recorded_tries(log, service.Paging(), keep_bodies=True)
-        searches, transport = attach(searches, recorded, ["search_id"]), service.replay_transport
-    landed = fetch.fetch(
-        searches,
-        scratch_folder(spark, "lake"),
-        transport,
-        dates,
-        connections=spark.sparkContext.defaultParallelism,
-    )
-    return landed.drop("body", "fetched_at")
+CURATION_BY_CITY = curate.Curation(
+    amenity_flags={"elevator": flags.ELEVATOR, "pool": "POOL"},
+    phrase_flags={"oceanView": flags.SEA_VIEW_PHRASES, "financing": ["Aceita financiamento."]},
+    partition_by="city",
+    unknown_distance=None,
+)
 
 
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +73,17 @@ def processed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.processed.read()
 
 
+def processed_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the raw lines, backfill the energy rating where it occurs, and read all back."""
+    lines = read_table(spark, data_dir, "raw_lines")
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    lake.raw.replace(lines, snapshot_dates(lines))
+    process.process(spark, lake.raw.root, lake.processed.root)
+    rebuilt = process.backfill(spark, lake.raw.root, lake.processed.root, ENERGY_FIELDS)
+    rows = processed_layer(spark, lake.processed.root, ENERGY_FIELDS).read()
+    return rows.withColumn("backfilled", F.col(SNAPSHOT).isin(rebuilt))
+
+
 def curated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the processed rows, and read the curated layer back."""
     coast = Landmarks(read_table(spark, data_dir, "beach_points"))
@@ -94,6 +92,16 @@ def curated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.curated.read()
 
 
+def curated_reconfiguration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the curated layer as usual, move it to other flags and folders, and read it back."""
+    coast = Landmarks(read_table(spark, data_dir, "beach_points"))
+    listings, root = read_table(spark, data_dir, "flat_listings"), scratch_folder(spark, "curated")
+    dates = snapshot_dates(listings)
+    for settings in (curate.Curation(), CURATION_BY_CITY):
+        curate.publish_curated(listings, root, coast, dates, settings)
+    return CURATION_BY_CITY.layer(spark, root).read()
+
+
 def pages_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every snapshot from its responses to the curated layer, and read that back."""
     coast = Landmarks(read_table(spark, data_dir, "beach_points"))

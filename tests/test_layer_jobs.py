@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from listing_lake import schemas
 from listing_lake.catalog import QUERIES
@@ -14,7 +15,7 @@ from listing_lake.cli import main
 from listing_lake.operators.criteria import NO_SUBTYPE, SearchCriteria, filter_listings
 from listing_lake.operators.reshape import select_fields
 from listing_lake.plans.layers import monthly
-from listing_lake.plans.layers.curate import curate, with_beach_distances, with_features
+from listing_lake.plans.layers.curate import Curation, curate, with_beach_distances, with_features
 from listing_lake.plans.layers.extract import extract
 from listing_lake.plans.layers.process import process
 from listing_lake.plans.places.landmarks import landmark_faults
@@ -131,11 +132,15 @@ def test_a_stage_refuses_a_snapshot_that_is_not_there(spark, tmp_path):
     assert lake.curated.dates() == []
 
 
-def test_a_half_written_raw_snapshot_is_not_processed(spark, tmp_path):
-    for name in ("part-0.json", "part-1.txt"):
-        write_raw(tmp_path / "raw", JAN, name, json.dumps(record(name)))
+def test_a_raw_snapshot_whose_write_failed_is_not_processed(spark, tmp_path):
+    raw = Lake(spark, str(tmp_path)).raw
+    lines = spark.range(0, 2, 1, 2).selectExpr(
+        "IF(id = 0, '{}', string(raise_error('stop'))) AS line", f"DATE '{JAN}' AS extracted_date"
+    )
+    with pytest.raises(PySparkException):
+        raw.replace(lines, [JAN])
     with pytest.raises(SnapshotNotReady, match="2023-01-01"):
-        process(spark, str(tmp_path / "raw"), str(tmp_path / "processed"))
+        process(spark, raw.root, str(tmp_path / "processed"), [JAN])
 
 
 def test_the_distance_is_to_the_nearest_point_and_zero_if_unknown(spark):
@@ -144,7 +149,8 @@ def test_the_distance_is_to_the_nearest_point_and_zero_if_unknown(spark):
     shore = coast(spark, (0, 0), (0, 1))
     degree, two_degrees = np.float32([111125.11, 222250.23])
     assert values(with_features(rows, shore), "dist_from_beach") == [0, 0, 0, degree]
-    assert values(with_features(rows, shore, None), "dist_from_beach") == [None, None, 0, degree]
+    unknown_as_null = with_features(rows, shore, Curation(unknown_distance=None))
+    assert values(unknown_as_null, "dist_from_beach") == [None, None, 0, degree]
     assert values(with_beach_distances(rows, shore), "href", "point_id", "first_point_m") == [
         ("nan", None, 0),
         ("null", None, 0),

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from listing_lake.catalog import QUERIES
 from listing_lake.operators.grouping import attach, top_rows
-from listing_lake.operators.lines import parse_lines
 from listing_lake.operators.nearest import Landmarks
-from listing_lake.operators.reshape import flatten_listings
 from listing_lake.plans.layers.curate import with_features
+from listing_lake.plans.layers.extract import extract
+from listing_lake.plans.layers.process import process
+from listing_lake.sources.lake import Lake, Layer
 from listing_lake.sources.tables import read_table
 
 
@@ -23,10 +24,31 @@ def plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def test_lines_are_parsed_once_in_the_jvm_without_a_shuffle(spark, sample_dir):
-    found = plan(flatten_listings(parse_lines(read_table(spark, sample_dir, "raw_lines"))))
-    assert found.count("from_json(") == 1
-    assert "Exchange" not in found and "Python" not in found
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every write to a layer."""
+    plans, save = [], Layer._save
+
+    def recording(layer, rows, *arguments):
+        plans.append(plan(rows))
+        save(layer, rows, *arguments)
+
+    monkeypatch.setattr(Layer, "_save", recording)
+    return plans
+
+
+def test_each_stage_parses_once_and_shuffles_no_record(spark, sample_dir, tmp_path, written_plans):
+    lake = Lake(spark, str(tmp_path))
+    extract(read_table(spark, sample_dir, "search_pages"), lake.root)
+    process(spark, lake.raw.root, lake.processed.root)
+    pages, raw, processed, quarantine = written_plans
+    assert [found.count("from_json(") for found in written_plans] == [1, 0, 1, 0]
+    assert not re.search(r"\bExchange|Python", pages + raw + processed)
+    assert "Scan text" not in quarantine
+
+
+def test_the_schema_is_inferred_in_the_jvm(spark, sample_dir):
+    assert not re.search("Python|Arrow", plan(QUERIES["raw_schema_inference"](spark, sample_dir)))
 
 
 def test_features_need_no_shuffle_and_one_search(spark, sample_dir):
