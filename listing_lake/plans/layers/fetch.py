@@ -1,5 +1,6 @@
 """Fetch job: ask the search service, and keep every response in the lake."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from listing_lake.operators.snapshots import snapshot_dates
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.service import Paging, Transport, crawl
+from listing_lake.sources.scratch import materialize, scratch_folder
+from listing_lake.sources.service import Paging, Transport, crawl, crawl_progress
 
 # The fields of a record that the lake asks the service for.
 _LISTING_FIELDS = """
@@ -37,16 +39,34 @@ def fetch(
     paging: Paging = Paging(),
     connections: int = 4,
     again: bool = False,
+    searches_per_task: int = 250,
 ) -> DataFrame:
     """Run the searches of the given snapshots, or of all, and return the landed responses.
 
     The service is slow and its answers change, so they are written once and every later stage
-    reads the copy. A snapshot that has been fetched is skipped unless ``again`` is set. At most
-    ``connections`` requests are under way at a time.
+    reads the copy. Every search gets an ``outcome``. A rerun walks only the searches that are new,
+    got no answer or ended on a failure that may pass, and adds their tries to the earlier ones.
+
+    At most ``connections`` requests are under way at a time. Responses land in batches, so a lost
+    task repeats about ``searches_per_task`` searches, and a stopped run keeps the batches it ended.
+    With ``again`` all searches are walked, and the old responses go once all new ones have landed.
     """
-    layer = Lake(searches.sparkSession, lake_root).responses
+    spark = searches.sparkSession
+    layer = Lake(spark, lake_root).responses
     dates = snapshot_dates(searches) if dates is None else list(dates)
-    due = [day for day in dates if again or not layer.is_finished(day)]
-    spread = searches.where(F.col(SNAPSHOT).isin(due)).repartition(connections, "search_id")
-    layer.replace(crawl(spread, transport, paging).where("response_id IS NOT NULL"), due)
+    wanted = searches.where(F.col(SNAPSHOT).isin(dates))
+    target = Lake(spark, scratch_folder(spark, "refetch")).responses if again else layer
+    target.finish_deliveries()
+    known = wanted.join(crawl_progress(target.read(dates)), ["search_id", SNAPSHOT], "left")
+    due = materialize(known.where("settled IS NOT TRUE"), "searches")
+    touched = set(snapshot_dates(due))
+    n_batches = -(-due.count() // (connections * searches_per_task))
+    for batch in range(n_batches):
+        part = due.where(F.pmod(F.xxhash64("search_id"), F.lit(n_batches)) == batch)
+        tries = crawl(part.repartition(connections, "search_id"), transport, paging)
+        target.append(tries, f"fetch-{uuid.uuid4().hex}")
+    if again:
+        layer.replace(target.read(), dates)
+    else:
+        layer.mark_finished(day for day in dates if day in touched or not layer.is_finished(day))
     return layer.read(dates)

@@ -16,7 +16,7 @@ from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -165,8 +165,9 @@ def crawl(searches: DataFrame, transport: Transport, paging: Paging = Paging())
     """Walk every search from offset 0, giving one row per try in the layout of the response log.
 
     Each partition of ``searches`` is one connection. A search that gets no answer at all has a
-    single row without a ``response_id``. Every action on the result asks the transport again, so
-    land it before using it twice.
+    single row without a ``response_id``. Tries are numbered on from a search's ``last_response``,
+    if there is such a column. Every action on the result asks the transport again, so land it
+    before using it twice.
     """
     layout = to_arrow_schema(schemas.RESPONSES)
 
@@ -177,7 +178,7 @@ def crawl(searches: DataFrame, transport: Transport, paging: Paging = Paging())
                 (search,) = batch.slice(index, 1).to_pylist()
                 tries, outcome = walk(search, transport, paging)
                 origin = {"search_id": search["search_id"], SNAPSHOT: search.get(SNAPSHOT)}
-                rows += [origin | tried for tried in tries or [{}]]
+                rows += [origin | tried for tried in tries or [{"fetched_at": _now()}]]
                 rows[-1]["outcome"] = outcome
                 if len(rows) >= _TRIES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, layout)
@@ -199,7 +200,8 @@ def walk(search: Search, transport: Transport, paging: Paging) -> tuple[list[dic
         reply = transport(search, offset, earlier_tries)
         if reply is None:
             return tries, "missing"
-        when = {"response_id": len(tries) + 1, "fetched_at": datetime.now(UTC)}
+        number = (search.get("last_response") or 0) + len(tries) + 1
+        when = {"response_id": number, "fetched_at": _now()}
         tries.append({"page_offset": offset, **when, **reply._asdict()})
         if reply.n_records == 0:
             return tries, "complete"
@@ -213,15 +215,38 @@ def walk(search: Search, transport: Transport, paging: Paging) -> tuple[list[dic
 
 
 def crawl_outcomes(tries: DataFrame) -> DataFrame:
-    """One row per search: how its walk ended, and the pages, records and tries it took."""
+    """One row per search: how its last walk ended, and the pages, records and tries of all."""
     return tries.groupBy("search_id").agg(
-        F.max("outcome").alias("outcome"),
+        _last_ending()["outcome"].alias("outcome"),
         F.count("n_records").alias("n_pages"),
         F.expr("coalesce(sum(n_records), 0) AS n_records"),
         F.count("response_id").alias("n_tries"),
     )
 
 
+def crawl_progress(tries: DataFrame) -> DataFrame:
+    """One row per search and snapshot: its ``last_response``, and whether it is ``settled``.
+
+    It is not if its last walk got no answer, or ended on a timeout, throttling or a server error.
+    """
+    passing = "last.status IS NULL OR last.status = 429 OR last.status BETWEEN 500 AND 599"
+    ended = f"last.outcome IN ('complete', 'limit') OR last.outcome = 'failed' AND NOT ({passing})"
+    return (
+        tries.groupBy("search_id", SNAPSHOT)
+        .agg(F.max("response_id").alias("last_response"), _last_ending().alias("last"))
+        .selectExpr("search_id", SNAPSHOT, "last_response", f"({ended}) IS TRUE AS settled")
+    )
+
+
+def _last_ending() -> Column:
+    ending = F.struct("fetched_at", "response_id", "outcome", "status")
+    return F.max(F.when(F.isnotnull("outcome"), ending))
+
+
+def _now() -> datetime:
+    return datetime.now(UTC)
+
+
 def _worth_retrying(status: int | None) -> bool:
     return status is None or status == 429 or 500 <= status <= 599
 

@@ -4,12 +4,12 @@ import json
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark.errors import PySparkException
 
-from listing_lake.catalog import QUERIES
 from listing_lake.plans.layers.fetch import fetch
 from listing_lake.sources import service
 from listing_lake.sources.service import HttpTransport, Paging, Reply, crawl_outcomes, walk
-from tests.support import FEB, JAN, assert_same_rows, table, values
+from tests.support import FEB, JAN, table, values
 
 
 def scripted(*replies):
@@ -98,8 +98,27 @@ def test_responses_land_once_and_a_failed_search_stops_no_other(spark, tmp_path)
     assert values(crawl_outcomes(refetched)) == [(3, "complete", 1, 0, 1)]
 
 
-def test_a_dry_run_lands_the_tries_that_the_replay_counts(spark, awkward_dir):
-    landed = crawl_outcomes(QUERIES["live_api_extract"](spark, awkward_dir))
-    searches = spark.read.parquet(f"{awkward_dir}/searches.parquet")
-    replayed = QUERIES["paged_source"](spark, awkward_dir).join(searches, "search_id", "left_semi")
-    assert_same_rows(landed, replayed.where("n_tries > 0"))
+def test_a_rerun_after_an_outage_fetches_exactly_the_searches_it_hit(spark, tmp_path):
+    def endpoint(statuses):
+        def get(url, headers, timeout_s):
+            (city,) = parse_qs(urlsplit(url).query)["addressCity"]
+            return statuses[city], json.dumps({"search": {"result": {"listings": []}}})
+
+        return HttpTransport("https://listings.example", pause_s=0, get=get)
+
+    def run(transport):
+        landed = fetch(searches, str(tmp_path), transport, connections=1, searches_per_task=2)
+        return values(crawl_outcomes(landed), "search_id", "outcome", "n_tries")
+
+    cities = {"Fine": 200, "Down": 503, "Slow": None, "Blocked": 403}
+    rows = [(number, JAN, city) for number, city in enumerate(cities)]
+    searches = table(spark, "search_id bigint, extracted_date date, city string", rows)
+    assert run(lambda *_: None) == [(number, "missing", 0) for number in range(4)]
+    during = [(0, "complete", 1), (1, "failed", 4), (2, "failed", 4), (3, "failed", 1)]
+    assert run(endpoint(cities)) == during
+    after = [(0, "complete", 1), (1, "complete", 5), (2, "complete", 5), (3, "failed", 1)]
+    # These endpoints fail on any search that they don't expect.
+    assert run(endpoint({"Down": 200, "Slow": 200})) == run(endpoint({})) == after
+    with pytest.raises(PySparkException):
+        fetch(searches, str(tmp_path), endpoint({}), again=True)
+    assert run(endpoint({})) == after
