@@ -4,6 +4,8 @@ Each merge only takes maxima, minima and unions. So the result does not depend o
 split into deliveries or on their order, and merging a delivery again changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from listing_lake.operators.sightings import SIGHTINGS, merge_sightings, price_s
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.files import join
 from listing_lake.sources.scratch import checkpoint
-from listing_lake.sources.stored_table import StoredTable
+from listing_lake.sources.stored_table import BUCKETS, StoredTable
 
 
 class CurrentListings:
@@ -20,20 +22,21 @@ class CurrentListings:
 
     _STATE = ("record_id", "href", "neighborhood", "sale_price")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         schema = """
             listing_id string, record_id bigint, href string, neighborhood string,
-            sale_price bigint, last_date date, dates array<date>, active boolean
+            sale_price bigint, last_date date, dates array<date>
         """
-        self._table = StoredTable(spark, root, schema, ["listing_id"])
+        self._table = StoredTable(spark, root, schema, ["listing_id"], buckets=buckets)
 
     def merge(self, records: DataFrame) -> None:
-        """Write a new full version, since a new snapshot can turn any stored ad inactive.
+        """Upsert the ads of the delivery, and no others.
 
-        Records without an id share one hidden row: they too can announce a newer snapshot.
+        A hidden row without an id also sees every record, and so holds the newest snapshot's date.
+        Moving that date is all it takes to turn the absent ads inactive.
         """
         arrived = records.select(
-            F.expr("listing.id AS listing_id"),
+            F.expr("explode(array_distinct(array(listing.id, NULL))) AS listing_id"),
             "record_id",
             "link.href",
             "listing.address.neighborhood",
@@ -41,20 +44,11 @@ class CurrentListings:
             F.col(SNAPSHOT).alias("last_date"),
             F.array(SNAPSHOT).alias("dates"),
         )
-        both = self._table.read().drop("active").unionByName(arrived)
-        newest = both.agg(F.max("last_date")).scalar()
-        merged = (
-            both.withColumn("day", F.explode("dates"))
-            .groupBy("listing_id")
-            .agg(
-                F.max(F.struct("last_date", *self._STATE)).alias("state"),
-                F.sort_array(F.collect_set("day")).alias("dates"),
-            )
-            .select("listing_id", "state.*", "dates")
-        )
-        self._table.replace(merged.withColumn("active", F.col("last_date") == newest))
+        self._table.merge(checkpoint(self._per_ad(arrived)), self._per_ad)
 
     def read(self) -> DataFrame:
+        hidden = self._table.spark.sql("SELECT CAST(NULL AS string) AS listing_id")
+        newest = self._table.read(keys_of=hidden).agg(F.max("last_date")).scalar()
         return (
             self._table.read()
             .where("listing_id IS NOT NULL")
@@ -64,21 +58,32 @@ class CurrentListings:
                 "array_min(dates) AS first_date",
                 "last_date",
                 "size(dates) AS n_snapshots",
-                "active",
             )
+            .withColumn("active", F.col("last_date") == newest)
+        )
+
+    def _per_ad(self, states: DataFrame) -> DataFrame:
+        return (
+            states.withColumn("day", F.explode("dates"))
+            .groupBy("listing_id")
+            .agg(
+                F.max(F.struct("last_date", *self._STATE)).alias("state"),
+                F.sort_array(F.collect_set("day")).alias("dates"),
+            )
+            .select("listing_id", "state.*", "dates")
         )
 
 
 class PriceHistory:
     """The periods in which each ad had one sale price. A late snapshot may split or join them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         schema = f"""
             listing_id string, {SIGHTINGS},
             periods array<struct<version: int, sale_price: bigint, valid_from: date, valid_to: date,
                                  last_seen: date, n_snapshots: int>>
         """
-        self._table = StoredTable(spark, root, schema, ["listing_id"])
+        self._table = StoredTable(spark, root, schema, ["listing_id"], buckets=buckets)
 
     def merge(self, records: DataFrame) -> None:
         """Work out anew the periods of the ads in the delivery, and of no others."""
@@ -96,7 +101,7 @@ class PriceHistory:
                 'last_seen', sightings[{end} - 1].{SNAPSHOT},
                 'n_snapshots', {end} - start))
         """
-        arrived = price_sightings(records)
+        arrived = checkpoint(price_sightings(records))
         ads = merge_sightings(self._table.read(keys_of=arrived), arrived)
         self._table.upsert(
             ads.withColumn("starts", F.expr(starts)).withColumn("periods", F.expr(periods))
@@ -111,22 +116,24 @@ class AdvertiserDirectory:
 
     Distinct counts can't be updated from earlier counts, and one advertiser may own a large part
     of all ads. So each of its ads, cities, names and licenses is a row of a second table, with the
-    span in which it was seen, and the directory is summed up from there.
+    span in which it was seen. The accounts of a delivery are summed up from there and upserted.
+    Each stores its number of ads on its own last date, which counts while that date is the newest.
     """
 
     _FACT = ("account_id", "kind", "value")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         facts = """
             account_id string, kind string, value string, first_date date,
             last struct<day: date, record_id: bigint>
         """
         directory = """
             account_id string, name string, license_number string, n_names bigint, first_date date,
-            last_date date, n_ads bigint, n_active bigint, n_cities bigint
+            last_date date, n_ads bigint, n_latest bigint, n_cities bigint
         """
-        self._facts = StoredTable(spark, join(root, "facts"), facts, self._FACT)
-        self._directory = StoredTable(spark, join(root, "directory"), directory, ["account_id"])
+        table = partial(StoredTable, spark, bucket_by=["account_id"], buckets=buckets)
+        self._facts = table(join(root, "facts"), facts, self._FACT)
+        self._directory = table(join(root, "directory"), directory, ["account_id"])
 
     def merge(self, records: DataFrame) -> None:
         """A missing value is a fact of its own, so it never erases a known one."""
@@ -143,11 +150,20 @@ class AdvertiserDirectory:
             f"{SNAPSHOT} AS first_date",
             f"named_struct('day', {SNAPSHOT}, 'record_id', record_id) AS last",
         )
-        self._facts.merge(checkpoint(self._spans(seen)), self._spans)
-        self._directory.replace(self._summarize(self._facts.read()))
+        arrived = checkpoint(self._spans(seen))
+        self._facts.merge(arrived, self._spans)
+        touched = self._facts.read(keys_of=arrived.select("account_id"))
+        self._directory.upsert(self._summarize(touched))
 
     def read(self) -> DataFrame:
-        return self._directory.read()
+        """Records without an account have a hidden row, since they too can bring a newer date."""
+        accounts = self._directory.read()
+        is_current = F.col("last_date") == accounts.agg(F.max("last_date")).scalar()
+        return (
+            accounts.where("account_id IS NOT NULL")
+            .withColumn("n_latest", F.when(is_current, F.col("n_latest")).otherwise(0))
+            .withColumnRenamed("n_latest", "n_active")
+        )
 
     def _spans(self, facts: DataFrame) -> DataFrame:
         return facts.groupBy(*self._FACT).agg(
@@ -159,19 +175,22 @@ class AdvertiserDirectory:
         def known(kind: str) -> str:
             return f"kind = '{kind}' AND value IS NOT NULL"
 
-        newest = facts.agg(F.max("last.day")).scalar()
-        return (
-            facts.where("account_id IS NOT NULL")
-            .withColumn("is_current", F.col("last.day") == newest)
-            .groupBy("account_id")
-            .agg(
-                F.expr(f"max_by(value, IF({known('name')}, last, NULL)) AS name"),
-                F.expr(f"max_by(value, IF({known('license')}, last, NULL)) AS license_number"),
-                F.expr(f"count_if({known('name')}) AS n_names"),
-                F.expr("min(first_date) AS first_date"),
-                F.expr("max(last.day) AS last_date"),
-                F.expr(f"count_if({known('ad')}) AS n_ads"),
-                F.expr(f"count_if({known('ad')} AND is_current) AS n_active"),
-                F.expr(f"count_if({known('city')}) AS n_cities"),
-            )
+        def latest(kind: str) -> str:
+            return f"max(IF({known(kind)}, struct(last, value), NULL))"
+
+        per_day = facts.groupBy("account_id", F.expr("last.day AS day")).agg(
+            F.expr(f"{latest('name')} AS name"),
+            F.expr(f"{latest('license')} AS license"),
+            F.expr("min(first_date) AS first_date"),
+            *(F.expr(f"count_if({known(kind)}) AS n_{kind}") for kind in ("name", "ad", "city")),
+        )
+        return per_day.groupBy("account_id").agg(
+            F.expr("max(name).value AS name"),
+            F.expr("max(license).value AS license_number"),
+            F.expr("sum(n_name) AS n_names"),
+            F.expr("min(first_date) AS first_date"),
+            F.expr("max(day) AS last_date"),
+            F.expr("sum(n_ad) AS n_ads"),
+            F.expr("max_by(n_ad, day) AS n_latest"),
+            F.expr("sum(n_city) AS n_cities"),
         )

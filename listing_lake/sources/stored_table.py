@@ -4,16 +4,20 @@ import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.operators.grouping import latest, with_key_in
 from listing_lake.sources.files import SUCCESS_MARKER, Files, join
 from listing_lake.sources.tables import empty_table
 
+BUCKETS = 8
+
 _FULL = "full"
 _CHANGES = "changes"
 _FOLDER = re.compile(rf"({_FULL}|{_CHANGES})-([0-9]+)")
+_BUCKET = "bucket"
+_BUCKET_COUNT = "_buckets"
 
 
 class StoredTable:
@@ -23,6 +27,10 @@ class StoredTable:
     small write. Nothing is changed in place: a write that stops midway leaves the previous table
     readable, and writing a finished version again does nothing. That makes a replayed micro-batch
     harmless. There may be one writer at a time.
+
+    Inside a version, rows lie in a folder per hash bucket of ``bucket_by``, by default the keys.
+    A merge opens only the buckets of its own keys. Choose ``buckets`` when the table is first
+    written, such that one is a small delivery's fair share to read; the table then keeps it.
     """
 
     def __init__(
@@ -32,6 +40,9 @@ class StoredTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = 16,
+        *,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int = BUCKETS,
     ):
         self.spark = spark
         self.root = str(root)
@@ -39,13 +50,18 @@ class StoredTable:
         self.keys = list(keys)
         self.compact_after = compact_after
         self._files = Files(spark, self.root)
+        self._bucket_by = list(bucket_by or keys)
+        self._buckets = int(self._files.read_note(join(self.root, _BUCKET_COUNT)) or buckets)
 
     def read(self, *, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was before a version; optionally only some of its keys."""
+        """The table as it is, or as it was before a version; optionally only some of its keys.
+
+        ``keys_of`` has the columns of ``bucket_by``, and may have the other keys.
+        """
         versions = self._live_versions(before)
         if not versions:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, {_BUCKET} int")
         rows = reduce(
             DataFrame.union,
             (
@@ -54,7 +70,9 @@ class StoredTable:
             ),
         )
         if keys_of is not None:
-            rows = with_key_in(rows, keys_of, self.keys)
+            touched = [row[0] for row in keys_of.select(self._bucket()).distinct().collect()]
+            given = [key for key in self.keys if key in keys_of.columns]
+            rows = with_key_in(rows.where(F.col(_BUCKET).isin(touched)), keys_of, given)
         if len(versions) > 1:
             rows = latest(rows, self.keys, ["_version"])
         return rows.select(self._columns())
@@ -62,6 +80,16 @@ class StoredTable:
     def next_version(self) -> int:
         return max((number + 1 for number, _ in self._live_versions()), default=0)
 
+    def superseded(self) -> list[str]:
+        """Folders that can be removed: neither the table nor a repeated last merge needs them."""
+        live = self._live_versions()
+        needed = {*live, *self._live_versions(before=live[-1][0])} if live else set()
+        return [
+            self._folder(kind, number)
+            for number, kind in self._versions()
+            if live and number <= live[-1][0] and (number, kind) not in needed
+        ]
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, _FULL, version)
@@ -93,16 +121,18 @@ class StoredTable:
 
     def _save(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = self._folder(kind, version)
-        rows.select(self._columns()).write.mode("overwrite").parquet(folder)
+        if not self._files.exists(join(self.root, _BUCKET_COUNT)):
+            self._files.write_note(join(self.root, _BUCKET_COUNT), str(self._buckets))
+        placed = rows.select(*self._columns(), self._bucket()).hint("rebalance", _BUCKET)
+        writer = placed.write.option("partitionOverwriteMode", "static").partitionBy(_BUCKET)
+        writer.mode("overwrite").parquet(folder)
         if not self._files.exists(join(folder, SUCCESS_MARKER)):
             self._files.touch(join(folder, SUCCESS_MARKER))
 
     def _live_versions(self, before: int | None = None) -> list[tuple[int, str]]:
         """The newest finished full version and the finished changes after it, oldest first."""
-        matches = filter(None, map(_FOLDER.fullmatch, self._files.names(self.root)))
         live = []
-        # Sorted downwards, a compacted version comes just before the changes it stands for.
-        for number, kind in sorted(((int(m[2]), m[1]) for m in matches), reverse=True):
+        for number, kind in self._versions():
             if before is not None and number >= before:
                 continue
             if self._files.exists(join(self._folder(kind, number), SUCCESS_MARKER)):
@@ -111,6 +141,17 @@ class StoredTable:
                     break
         return live[::-1]
 
+    def _versions(self) -> list[tuple[int, str]]:
+        """Newest first, so a compacted version comes just before the changes it stands for."""
+        matches = filter(None, map(_FOLDER.fullmatch, self._files.names(self.root)))
+        return sorted(((int(match[2]), match[1]) for match in matches), reverse=True)
+
+    def _bucket(self) -> Column:
+        """Keys are hashed in their declared types, so that an integer's width does not matter."""
+        layout = empty_table(self.spark, self.schema).schema
+        hashed = F.xxhash64(*(F.col(key).cast(layout[key].dataType) for key in self._bucket_by))
+        return F.pmod(hashed, F.lit(self._buckets)).cast("int").alias(_BUCKET)
+
     def _folder(self, kind: str, version: int) -> str:
         return join(self.root, f"{kind}-{version:08d}")
 

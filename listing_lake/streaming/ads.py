@@ -17,6 +17,9 @@ from listing_lake.sources.stored_table import StoredTable
 from listing_lake.streaming.runner import drain_reduced
 
 _CRITERIA = ("city", "neighborhood", "business")
+_FIRST_RECORD = (
+    f"{SNAPSHOT} date, record_id bigint, city string, neighborhood string, businesses array<string>"
+)
 
 
 def follow_price_changes(records: DataFrame, root: str) -> DataFrame:
@@ -58,15 +61,13 @@ def follow_search_alerts(records: DataFrame, searches: DataFrame, root: str) ->
     """Keep, per search and later snapshot, the number of new ads that match; return the table.
 
     An ad is judged by its first record. When an older one lands, the snapshot that loses the ad
-    and the one that gains it are both counted again.
+    and the one that gains it are both counted again, from a copy of the first records by date.
     """
     spark = records.sparkSession
-    schema = f"""
-        listing_id string,
-        first struct<{SNAPSHOT}: date, record_id: bigint, city: string, neighborhood: string,
-                     businesses: array<string>>
-    """
+    schema = f"listing_id string, first struct<{_FIRST_RECORD}>"
     firsts = StoredTable(spark, join(root, "first_records"), schema, ["listing_id"])
+    by_date = f"{_FIRST_RECORD}, listing_id string"
+    new_ads = Layer(spark, join(root, "new_ads"), StructType.fromDDL(by_date))
     layout = f"search_id bigint, {SNAPSHOT} date, n_new bigint, first_listing_id string"
     alerts = Layer(spark, join(root, "table"), StructType.fromDDL(layout))
 
@@ -80,8 +81,9 @@ def follow_search_alerts(records: DataFrame, searches: DataFrame, root: str) ->
             moved = F.explode(F.array_compact(F.array(f"first.{SNAPSHOT}", f"known.{SNAPSHOT}")))
             dates = snapshot_dates(changed.select(moved.alias(SNAPSHOT)))
             firsts.upsert(changed, batch_id)
-        new_ads = firsts.read().select("listing_id", "first.*").where(F.col(SNAPSHOT).isin(dates))
-        alerts.replace(_alert_counts(new_ads, searches), dates)
+            staying = new_ads.read(dates).join(changed, "listing_id", "left_anti")
+            new_ads.replace(staying.unionByName(changed.select("first.*", "listing_id")), dates)
+        alerts.replace(_alert_counts(new_ads.read(dates), searches), dates)
 
     sightings = records.where("listing.id IS NOT NULL").selectExpr(
         "listing.id AS listing_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from listing_lake.operators.pages import parse_responses, unnest_pages
 from listing_lake.schemas import COUNT_ONLY, IDS_ONLY, SNAPSHOT
 from listing_lake.sources.files import join
+from listing_lake.sources.scratch import checkpoint
 from listing_lake.sources.stored_table import StoredTable
 from listing_lake.streaming.runner import drain_aggregate, drain_reduced
 
@@ -37,35 +38,49 @@ _SESSION = {
 
 
 def follow_first_sightings(responses: DataFrame, root: str) -> DataFrame:
-    """Keep each ad's first sighting per snapshot, and its numbers of sightings and searches."""
-    keys = [SNAPSHOT, "listing_id"]
-    schema = f"""
-        {SNAPSHOT} date, listing_id string, response_id bigint, fetched_at timestamp, position int,
-        href string, n_sightings bigint, n_searches bigint
+    """Keep each ad's first sighting per snapshot, and its numbers of sightings and searches.
+
+    Spark's state holds just the ids of the responses. Which searches have found an ad is kept in
+    a table of its own, of which a batch opens only its own buckets.
     """
-    table = StoredTable(responses.sparkSession, join(root, "table"), schema, keys)
-    # A stream can't count distinct values. So a sighting is sent twice: once as itself, and once
-    # without its place in the response, of which only the first per ad and search gets through.
-    seen = "struct(fetched_at, response_id, position, element.link.href)"
-    ads = (
-        unnest_pages(parse_responses(responses, IDS_ONLY))
-        .where("element.listing.id IS NOT NULL")
-        .selectExpr(
-            SNAPSHOT,
-            "element.listing.id AS listing_id",
-            "search_id",
-            f"explode(array({seen}, NULL)) AS seen",
-        )
-        .dropDuplicates()
-        .groupBy(*keys)
-        .agg(
-            F.expr("min(seen) AS first"),
-            F.expr("count(seen) AS n_sightings"),
-            F.expr("count_if(seen IS NULL) AS n_searches"),
+    spark, keys = responses.sparkSession, [SNAPSHOT, "listing_id"]
+    ad = f"{SNAPSHOT} date, listing_id string"
+    first = "struct<fetched_at: timestamp, response_id: bigint, position: int, href: string>"
+    schema = f"{ad}, first {first}, n_sightings bigint, n_searches bigint"
+    table = StoredTable(spark, join(root, "table"), schema, keys)
+    finding = [*keys, "search_id"]
+    finders = StoredTable(spark, join(root, "finders"), f"{ad}, search_id bigint", finding)
+    figures = [F.min("first").alias("first"), F.sum("n_sightings").alias("n_sightings")]
+
+    def per_search(batch: DataFrame) -> DataFrame:
+        return (
+            unnest_pages(batch)
+            .where("element.listing.id IS NOT NULL")
+            .selectExpr(
+                SNAPSHOT,
+                "element.listing.id AS listing_id",
+                "search_id",
+                "struct(fetched_at, response_id, position, element.link.href) AS first",
+                "1L AS n_sightings",
+            )
+            .groupBy(*finding)
+            .agg(*figures)
         )
-    )
-    drain_aggregate(ads.select("*", "first.*"), root, table)
-    return table.read()
+
+    def per_ad(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*figures, F.sum("n_searches").alias("n_searches"))
+
+    def update(found: DataFrame, batch_id: int) -> None:
+        known = finders.read(before=batch_id, keys_of=found).withColumn("n_searches", F.lit(0))
+        counted = checkpoint(found.join(known, finding, "left").fillna(1, ["n_searches"]))
+        finders.upsert(counted.where("n_searches = 1"), batch_id)
+        table.merge(per_ad(counted), per_ad, batch_id)
+
+    pages = parse_responses(responses, IDS_ONLY).where("listings IS NOT NULL")
+    pages = pages.select(*_RESPONSE, SNAPSHOT, "fetched_at", "listings").dropDuplicates(_RESPONSE)
+    drain_reduced(pages, root, per_search, update)
+    details = (f"first.{name}" for name in ("response_id", "fetched_at", "position", "href"))
+    return table.read().select(*keys, *details, "n_sightings", "n_searches")
 
 
 def follow_fetch_health(

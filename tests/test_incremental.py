@@ -1,6 +1,8 @@
 """Stored tables and streams end in the same rows, however the input arrives and the job stops."""
 
 import json
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -33,6 +35,31 @@ def test_merges_may_come_late_twice_or_empty(spark, awkward_dir, tmp_path, name,
     assert_same_rows(kind(spark, str(tmp_path)).read(), run_sql(awkward_dir, sql_of(QUERIES[name])))
 
 
+@pytest.mark.parametrize(
+    "kind", [stored.CurrentListings, stored.PriceHistory, stored.AdvertiserDirectory]
+)
+def test_a_small_delivery_reads_and_writes_only_its_own_buckets(spark, sample_dir, tmp_path, kind):
+    records = read_table(spark, sample_dir, "raw_listings")
+    table = kind(spark, str(tmp_path), buckets=16)
+    table.merge(records)
+    before = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    expected = table.read().toArrow()
+    delivery = records.where("listing.id IS NOT NULL AND account.id IS NOT NULL")
+    delivery = delivery.where(f"record_id = {min(values(delivery, 'record_id'))}")
+    table.merge(delivery)
+    touched = {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - set(before)}
+    assert 1 <= len(touched) <= 2
+
+    # The other buckets are garbled on purpose, so that reading any of them would fail.
+    for file in before:
+        if file.parent.name not in touched:
+            file.write_bytes(b"garbled")
+    table.merge(delivery)
+    for file, content in before.items():
+        file.write_bytes(content)
+    assert_same_rows(table.read(), expected)
+
+
 @pytest.mark.parametrize(
     ("name", "source"),
     [
@@ -61,8 +88,10 @@ def test_streams_survive_stops_and_late_rows(
     }[name]
     rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
 
-    def land(part: int) -> None:
-        pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"{part}.parquet")
+    def land(part: int, days_old: int = 0) -> None:
+        file = landing / f"{part}.parquet"
+        pq.write_table(rows.take(list(range(part, len(rows), 3))), file)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
 
     def run():
         return follow(stream_table(spark, str(tmp_path), source, bytes_per_batch=1))
@@ -77,7 +106,7 @@ def test_streams_survive_stops_and_late_rows(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(StoredTable, "upsert", upsert_and_stop)
         run()
-    land(2)
+    land(2, days_old=50)
     assert_same_rows(run(), run_sql(awkward_dir, sql_of(QUERIES[name])))
 
 
