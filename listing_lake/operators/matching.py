@@ -9,8 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.operators.grouping import attach
+from listing_lake.operators.grouping import attach, spread_by
 from listing_lake.schemas import SNAPSHOT
+from listing_lake.sources.scratch import checkpoint
+
+PAIRS_PER_SLICE = 1_000_000
 
 
 def with_wildcards(rows: DataFrame, *columns: str) -> DataFrame:
@@ -23,27 +26,56 @@ def with_wildcards(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def join_in_slices(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_slice: int = PAIRS_PER_SLICE
+) -> DataFrame:
+    """An inner join whose result may be far larger than its input.
+
+    Adaptive execution looks at input bytes and would not split such a key. Here each key's pairs
+    are counted first, its left rows dealt into slices, and its right rows copied to every slice.
+    """
+    ours, theirs = (rows.groupBy(key).count() for rows in (left, right))
+    sizes = ours.toDF(key, "a").join(theirs.toDF(key, "b"), key)
+    needed = f"least(a, ceil(double(a) * b / {pairs_per_slice})) AS _slices"
+    slices = checkpoint(sizes.selectExpr(key, needed))
+    dealt = attach(left, slices, [key]).withColumn(
+        "_slice", F.pmod(F.xxhash64(*left.columns), "_slices")
+    )
+    copied = attach(right, slices, [key]).withColumn(
+        "_slice", F.expr("explode(sequence(0L, _slices - 1))")
+    )
+    dealt, copied = (spread_by(rows.drop("_slices"), key, "_slice") for rows in (dealt, copied))
+    return dealt.join(copied, [key, "_slice"]).drop("_slice")
+
+
+def cohorts(members: DataFrame) -> DataFrame:
+    """Rows of ``profile``, ``measure``, ``cohort`` and its size ``n``.
+
+    Members with the same set of profiles are found by the same queries, so they are one cohort.
+    A set is known by a 128-bit checksum, which is summed up without gathering its profiles.
+    """
+    identity = [SNAPSHOT, "measure", "member"]
+    members = members.withColumn(SNAPSHOT, F.col(f"profile.{SNAPSHOT}"))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), F.to_json("profile"))) for half in range(2))
+    speakers = (
+        members.groupBy(*identity)
+        .agg(F.array(*halves).alias("cohort"))
+        .groupBy(SNAPSHOT, "measure", "cohort")
+        .agg(F.min("member").alias("member"), F.count("*").alias("n"))
+    )
+    return attach(members, speakers, identity).select("profile", "measure", "cohort", "n")
+
+
 def count_found(matches: DataFrame, members: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per ``query`` that finds something, with a count of distinct members per measure.
 
     ``matches`` pairs each ``query`` with the values of ``profile`` that it accepts, all from one
     snapshot. ``members`` holds the distinct rows of ``profile``, ``measure`` and ``member``.
-    A member with one profile can't be counted twice, so those are added up before the join. Only
-    members with several profiles are followed one by one.
     """
-    identity = [SNAPSHOT, "measure", "member"]
-    members = members.withColumn(SNAPSHOT, F.col(f"profile.{SNAPSHOT}"))
-    several = members.groupBy(*identity).count().where("count > 1")
-    groups = (
-        attach(members, several, identity, "left")
-        .groupBy("profile", "measure", F.expr("IF(count > 1, member, NULL) AS followed"))
-        .agg(F.count("*").alias("n"))
-    )
-    found = "IF(followed IS NULL, n, 1)"
     return (
-        groups.join(matches, "profile")
-        .groupBy("query", "measure", "followed")
-        .agg(F.sum("n").alias("n"))
+        join_in_slices(checkpoint(matches), checkpoint(cohorts(members)), "profile")
+        .select("query", "measure", "cohort", "n")
+        .distinct()
         .groupBy("query")
-        .agg(*(F.expr(f"sum(IF(measure = '{m}', {found}, 0)) AS {m}") for m in measures))
+        .agg(*(F.expr(f"sum(IF(measure = '{m}', n, 0)) AS {m}") for m in measures))
     )

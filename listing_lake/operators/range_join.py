@@ -1,36 +1,45 @@
-"""Points within a fixed distance of each location, for callers that must look at each of them."""
+"""Counting the points within a fixed distance of each location, without listing the pairs.
 
+Space is cut into cubes, which works at the poles and across the 180th meridian. A location lies in
+one cube, and a point is copied to the eight or fewer that it can reach. Inside a cube the locations
+are packed into a tree of boxes. A point that reaches all of a box is counted there once, and only
+the boxes on its circle's rim are opened, so its work grows with the square root of what it reaches.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.functions.geo import cartesian, haversine_m
+from listing_lake.functions.geo import EARTH_RADIUS_M, cartesian, z_order
 from listing_lake.operators.grouping import attach, spread_by
 
-# The result is partitioned by these columns. An aggregate that includes them shuffles no pair.
-BLOCK = ("cell", "location_slice", "point_slice")
+_BLOCK = ("cell", "location_slice", "point_slice")
+_COUNTS = "lat double, lon double, n_points bigint, n_groups bigint, kinds array<string>"
 
-_SLACK_M = 0.02
 _AXIS_BITS = 21
 # With cubes no smaller than this, an axis through the Earth fits into `_AXIS_BITS`.
 _MIN_SIDE_M = 8.0
+_FAN_OUT = 4
+_POINTS_AT_A_TIME = 512
 
 
-def join_within(
-    locations: DataFrame,
-    points: DataFrame,
-    radius_m: float,
-    keep_together: str,
-    block_rows: int = 2048,
+def count_within(
+    locations: DataFrame, points: DataFrame, radius_m: float, block_rows: int = 50_000
 ) -> DataFrame:
-    """Each location with the points at most ``radius_m`` away, to the centimetre.
+    """Per location ``n_points``, ``n_groups`` and ``n_kinds`` within the radius, to the centimetre.
 
-    Both sides have valid ``lat`` and ``lon``; those of the points become ``point_lat`` and
-    ``point_lon``. Space is cut into cubes, which works at the poles and across the 180th meridian.
-    A location lies in one cube, and a point is copied to the eight or fewer that it can reach.
-    A crowded cube is cut into blocks of about ``block_rows`` rows a side. For a given location,
-    the points that share a value of ``keep_together`` all fall into one block.
+    Both sides have valid ``lat`` and ``lon``, and the locations are distinct. A point has a
+    ``weight``, a non-null ``group`` and a text ``kind``; null is no kind. A crowded cube is cut
+    into blocks of about ``block_rows`` rows a side, in which the points of a group stay together.
     """
-    reach = radius_m + _SLACK_M
+    # The straight line to the least distance that would be rounded to more than the radius.
+    beyond_m = (math.floor(radius_m * 100 + 1e-6) + 0.5) / 100
+    reach = 2 * EARTH_RADIUS_M * math.sin(min(beyond_m / (2 * EARTH_RADIUS_M), math.pi / 2))
     side = max(2 * reach, _MIN_SIDE_M)
 
     def cube(metres: str) -> str:
@@ -39,42 +48,123 @@ def join_within(
     def packed(x: str, y: str, z: str) -> str:
         return f"({x} * {2**_AXIS_BITS}L + {y}) * {2**_AXIS_BITS}L + {z}"
 
-    left = locations.withColumns(cartesian()).withColumn("cell", F.expr(packed(*map(cube, "xyz"))))
-    right = points.withColumns({f"point_{axis}": value for axis, value in cartesian().items()})
+    left = locations.select("lat", "lon").withColumns({**cartesian(), "curve": z_order()})
+    left = left.withColumn("cell", F.expr(packed(*map(cube, "xyz"))))
+    right = points.withColumns(cartesian())
     for axis in "xyz":
-        low, high = cube(f"point_{axis} - {reach}D"), cube(f"point_{axis} + {reach}D")
+        low, high = cube(f"{axis} - {reach}D"), cube(f"{axis} + {reach}D")
         right = right.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
-    right = (
-        right.withColumn("cell", F.expr(packed("cube_x", "cube_y", "cube_z")))
-        .withColumnsRenamed({"lat": "point_lat", "lon": "point_lon"})
-        .drop("cube_x", "cube_y", "cube_z")
+    right = right.selectExpr(
+        *"xyz", "weight", "group", "kind", f"{packed('cube_x', 'cube_y', 'cube_z')} AS cell"
     )
 
     def slices(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.expr(f"ceil(count(1) / {block_rows}) AS {name}"))
 
-    layout = slices(left, "location_slices").join(slices(right, "point_slices"), "cell")
-
     def in_blocks(rows: DataFrame, own: str, by: str, other: str) -> DataFrame:
+        layout = slices(left, "location_slices").join(slices(right, "point_slices"), "cell")
         blocks = attach(rows, layout, ["cell"]).selectExpr(
             *rows.columns,
             f"pmod(xxhash64({by}), {own}s) AS {own}",
             f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
-        return spread_by(blocks, *BLOCK)
+        return spread_by(blocks, *_BLOCK)
 
-    straight_line = " + ".join(f"({a} - point_{a}) * ({a} - point_{a})" for a in "xyz")
-    distance = F.round(haversine_m("lat", "lon", "point_lat", "point_lon"), 2)
-    # Only pairs on the very rim need the trigonometry; a chord is never longer than its arc.
-    safely_inside = F.expr(f"{straight_line} <= {_inner_chord(radius_m) ** 2}D")
-    return (
+    def count_block(places: pa.Table, nearby: pa.Table) -> pa.Table:
+        return _count_block(places, nearby, reach)
+
+    per_block = (
         in_blocks(left, "location_slice", "lat, lon", "point_slice")
-        .join(in_blocks(right, "point_slice", keep_together, "location_slice"), list(BLOCK))
-        .where(F.expr(f"{straight_line} <= {reach**2}D") & (safely_inside | (distance <= radius_m)))
-        .drop(*"xyz", "point_x", "point_y", "point_z")
+        .groupBy(*_BLOCK)
+        .cogroup(in_blocks(right, "point_slice", "group", "location_slice").groupBy(*_BLOCK))
+        .applyInArrow(count_block, _COUNTS)
     )
+    return (
+        per_block.unionByName(locations.select("lat", "lon"), allowMissingColumns=True)
+        .groupBy("lat", "lon")
+        .agg(
+            F.expr("coalesce(sum(n_points), 0) AS n_points"),
+            F.expr("coalesce(sum(n_groups), 0) AS n_groups"),
+            F.expr("size(array_distinct(flatten(collect_set(kinds)))) AS n_kinds"),
+        )
+    )
+
 
+class BoxTree:
+    """Places in a spatial order. Box ``b`` of level ``l`` holds those from ``b * 4**l`` on.
+
+    ``n_tests`` counts how often a point has been held against a box.
+    """
 
-def _inner_chord(radius_m: float) -> float:
-    """A chord whose arc is surely within the radius. An arc is longer by at most r³/24R²."""
-    return max(radius_m - radius_m**3 / 9e14 - _SLACK_M, 0.0)
+    def __init__(self, places: np.ndarray):
+        self.levels = [(places, places)]
+        low = high = places
+        while len(low) > 1:
+            starts = np.arange(0, len(low), _FAN_OUT)
+            low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
+            self.levels.append((low, high))
+        self.n_tests = 0
+
+    def covers(
+        self, points: np.ndarray, reach: float
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """From the top level down, the largest boxes that lie wholly within reach of each point."""
+        point, box = np.arange(len(points)), np.zeros(len(points), np.int64)
+        for level, (low, high) in reversed(list(enumerate(self.levels))):
+            point, box = point[box < len(low)], box[box < len(low)]
+            self.n_tests += len(box)
+            below, above = low[box] - points[point], points[point] - high[box]
+            farthest = np.minimum(below, above)
+            nearest = np.maximum(np.maximum(below, above), 0)
+            inside = np.einsum("ij,ij->i", farthest, farthest) < reach**2
+            yield level, point[inside], box[inside]
+            rim = ~inside & (np.einsum("ij,ij->i", nearest, nearest) < reach**2)
+            point = np.repeat(point[rim], _FAN_OUT)
+            box = (box[rim, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
+
+
+def _count_block(places: pa.Table, points: pa.Table, reach: float) -> pa.Table:
+    """What covers a box holds for a run of places, so it is noted at the run's two ends."""
+    places, points = places.sort_by("curve"), points.sort_by("group")
+    size = len(places)
+    tree = BoxTree(_coordinates(places))
+    kinds = pc.dictionary_encode(points["kind"].combine_chunks())
+    kind = kinds.indices.fill_null(len(kinds.dictionary)).to_numpy()
+    group = pc.dictionary_encode(points["group"].combine_chunks()).indices.to_numpy()
+    weight, coordinates = points["weight"].to_numpy(), _coordinates(points)
+    by_kind = np.zeros((size + 1, len(kinds.dictionary) + 1), np.int64)
+    groups = np.zeros(size + 1, np.int64)
+    firsts = np.unique(np.searchsorted(group, group[::_POINTS_AT_A_TIME])).tolist()
+    for first, stop in zip(firsts, [*firsts[1:], len(points)]):
+        runs = [
+            (first + point, box * _FAN_OUT**level, np.minimum((box + 1) * _FAN_OUT**level, size))
+            for level, point, box in tree.covers(coordinates[first:stop], reach)
+        ]
+        point, start, end = map(np.concatenate, zip(*runs))
+        np.add.at(by_kind, (start, kind[point]), weight[point])
+        np.subtract.at(by_kind, (end, kind[point]), weight[point])
+        start, end = _merged_runs(group[point], start, end, size + 1)
+        groups += np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1)
+    by_kind = np.cumsum(by_kind, axis=0)[:-1]
+    place, found = np.nonzero(by_kind[:, :-1])
+    offsets = np.searchsorted(place, np.arange(size + 1)).astype(np.int32)
+    counts = {
+        "n_points": by_kind.sum(axis=1),
+        "n_groups": np.cumsum(groups)[:-1],
+        "kinds": pa.ListArray.from_arrays(offsets, kinds.dictionary.take(found)),
+    }
+    return pa.table({"lat": places["lat"], "lon": places["lon"], **counts})
+
+
+def _merged_runs(
+    group: np.ndarray, start: np.ndarray, end: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's runs without overlap. The groups are laid side by side, ``width`` apart."""
+    starts, ends = (np.sort(group.astype(np.int64) * width + bound) for bound in (start, end))
+    opens, closes = np.ones((2, len(starts)), bool)
+    opens[1:] = closes[:-1] = starts[1:] > ends[:-1]
+    return starts[opens] % width, ends[closes] % width
+
+
+def _coordinates(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[axis].to_numpy() for axis in "xyz"])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from listing_lake.functions.geo import cartesian, haversine_m, is_valid_point
 from listing_lake.operators.numbering import numbered
 from listing_lake.operators.point_tree import nearest_points
-from listing_lake.operators.range_join import BLOCK, join_within
+from listing_lake.operators.range_join import count_within
+from listing_lake.sources.scratch import checkpoint
 
 _LOCATION = ["lat", "lon"]
 
@@ -28,23 +29,11 @@ def nearest_landmark(listings: DataFrame, points: DataFrame) -> DataFrame:
 
 def landmarks_nearby(listings: DataFrame, points: DataFrame, radius_m: float = 300) -> DataFrame:
     """For each location, how many points, landmarks and kinds are within the radius."""
-    places = locations(listings).select(*_LOCATION)
-    spots = points.groupBy("list_id", "kind", *_LOCATION).agg(F.count("*").alias("copies"))
-    per_list = (
-        join_within(places, spots, radius_m, keep_together="list_id")
-        .groupBy(*BLOCK, *_LOCATION, "kind", "list_id")
-        .agg(F.sum("copies").alias("n_points"))
-        .selectExpr(*_LOCATION, "kind", "n_points", "1 AS n_lists")
-    )
-    nothing_nearby = places.selectExpr(*_LOCATION, "NULL AS kind", "0 AS n_points", "0 AS n_lists")
-    sums = [F.sum(name).alias(name) for name in ("n_points", "n_lists")]
-    return (
-        per_list.union(nothing_nearby)
-        .groupBy(*_LOCATION, "kind")
-        .agg(*sums)
-        .groupBy(*_LOCATION)
-        .agg(*sums, F.count("kind").cast("int").alias("n_kinds"))
+    spots = points.groupBy(F.col("list_id").alias("group"), "kind", *_LOCATION).agg(
+        F.count("*").alias("weight")
     )
+    counts = count_within(checkpoint(locations(listings)), checkpoint(spots), radius_m)
+    return counts.withColumnRenamed("n_groups", "n_lists")
 
 
 def shoreline(coast: DataFrame, max_gap_m: float = 500, spacing_m: float = 3.8) -> DataFrame:

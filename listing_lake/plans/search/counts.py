@@ -9,7 +9,7 @@ from listing_lake.functions.columns import all_of, each_and_total
 from listing_lake.functions.text import words
 from listing_lake.operators.criteria import criteria_met, record_profile, search_query
 from listing_lake.operators.grouping import attach
-from listing_lake.operators.matching import count_found, with_wildcards
+from listing_lake.operators.matching import count_found, join_in_slices, with_wildcards
 from listing_lake.operators.snapshots import ads_per_snapshot
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.scratch import broadcast_if_small, checkpoint
@@ -29,8 +29,9 @@ def match_counts(searches: DataFrame, records: DataFrame, page_size: int = 20) -
         .distinct()
     )
     place = [SNAPSHOT, "city", "neighborhood"]
-    profiles = with_wildcards(_profiles(members, place), "city", "neighborhood")
-    matches = _pair(profiles, asked, place).where(all_of(criteria_met().values()))
+    profiles = with_wildcards(_with_keys(members, "profile", place), "city", "neighborhood")
+    pairs = _pair(profiles, _with_keys(asked, "query", place), place)
+    matches = pairs.where(all_of(criteria_met().values()))
     found = count_found(matches, members, ["n_ads", "n_advertisers"])
     return attach(asked, found, ["query"], "left").selectExpr(
         "search_id",
@@ -44,24 +45,21 @@ def text_match_counts(searches: DataFrame, records: DataFrame) -> DataFrame:
     """Per free-text search, the ads of its snapshot and city that have all its words.
 
     ``n_title_ads`` counts those that have them all in the title. A record is first cut down to the
-    words that anybody searched for, and a search is joined on its longest word, which is likely to
-    be its rarest.
+    words that anybody searched for, and a search is joined on the one of its words that the fewest
+    profiles of its snapshot have.
     """
-    longest = "array_max(transform(terms, term -> struct(length(term) AS n, term AS term))).term"
     asked = checkpoint(
         searches.where("q != ''")
         .withColumn("terms", F.array_sort(words("q")))
         .where("size(terms) > 0")
-        .selectExpr(
-            "search_id",
-            f"struct({SNAPSHOT}, nullif(city, '') AS city, terms, {longest} AS word) AS query",
-        )
+        .selectExpr("search_id", f"struct({SNAPSHOT}, nullif(city, '') AS city, terms) AS query")
     )
     vocabulary = asked.select(f"query.{SNAPSHOT}", F.explode("query.terms").alias("word"))
     members = checkpoint(_searched_words(records, vocabulary.distinct()))
-    profiles = with_wildcards(_profiles(members, [SNAPSHOT, "city"]), "city")
+    profiles = _with_keys(members, "profile", [SNAPSHOT, "city"])
     profiles = profiles.withColumn("word", F.explode("profile.terms"))
-    matches = _pair(profiles, asked, [SNAPSHOT, "city", "word"]).where(
+    queries = _with_rarest_word(_with_keys(asked, "query", [SNAPSHOT, "city"]), profiles)
+    matches = _pair(with_wildcards(profiles, "city"), queries, [SNAPSHOT, "city", "word"]).where(
         "size(array_except(query.terms, profile.terms)) = 0"
     )
     found = count_found(matches, members, ["n_ads", "n_title_ads"])
@@ -116,15 +114,23 @@ def _searched_words(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return members.select("profile").distinct().select("*", *(f"profile.{key}" for key in keys))
+def _with_keys(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """The distinct values of a struct column, each with some of its fields beside it."""
+    return rows.select(column).distinct().select("*", *(f"{column}.{key}" for key in keys))
 
 
-def _pair(profiles: DataFrame, asked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each profile with the distinct queries that agree with it in the keys, nulls included."""
-    queries = asked.select("query").distinct()
+def _with_rarest_word(queries: DataFrame, profiles: DataFrame) -> DataFrame:
+    frequencies = profiles.groupBy(SNAPSHOT, "word").count()
+    terms = queries.withColumn("word", F.explode("query.terms"))
     return (
-        profiles.select("profile", F.struct(*keys).alias("key"))
-        .join(queries.withColumn("key", F.struct(*(f"query.{key}" for key in keys))), "key")
-        .drop("key")
+        attach(terms, frequencies, [SNAPSHOT, "word"], "left")
+        .groupBy(*queries.columns)
+        .agg(F.expr("min(struct(coalesce(count, 0), word)).word AS word"))
     )
+
+
+def _pair(profiles: DataFrame, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each profile with the queries that agree with it in the keys, nulls included."""
+    key = F.struct(*keys).alias("key")
+    sides = (checkpoint(profiles.select("profile", key)), checkpoint(queries.select("query", key)))
+    return join_in_slices(*sides, "key").drop("key")

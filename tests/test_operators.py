@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from listing_lake.catalog import QUERIES, sql_of
 from listing_lake.operators.components import with_component
 from listing_lake.operators.grouping import attach
+from listing_lake.operators.matching import cohorts, count_found, join_in_slices
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.numbering import numbered
 from listing_lake.operators.point_tree import PointTree, nearest_points
 from listing_lake.operators.quantiles import quantiles, ranks
-from listing_lake.operators.range_join import join_within
+from listing_lake.operators.range_join import BoxTree, count_within
 from listing_lake.plans.valuation.peers import peer_valuation
 from listing_lake.sources.tables import read_table
 from tests.support import assert_same_rows, haversine, run_sql, table, values
@@ -117,16 +119,45 @@ def test_counts_within_a_radius_need_not_open_every_box(spark):
 
 
 @pytest.mark.parametrize("radius_m", [400, 2e6])
-def test_range_join_finds_each_pair_once_in_crowded_cells(spark, radius_m):
+def test_range_counts_equal_brute_force_in_crowded_cells(spark, radius_m):
     spots, places = scattered(300, seed=5), scattered(150, seed=6)
-    points = table(spark, POINTS, [(number, *spot) for number, spot in enumerate(spots)])
-    found = join_within(table(spark, PLACES, places), points, radius_m, "point_id", block_rows=8)
-    assert values(found, "lat", "lon", "point_id") == sorted(
-        (*place, number)
-        for place in places
-        for number, spot in enumerate(spots)
-        if round(haversine(place, spot), 2) <= radius_m
-    )
+    spots += [(0.0, 179.999), (0.001, -179.999)]
+    places = sorted({*places, (0.0, 180.0), (0.0, -179.9975)})
+    rows = [(*spot, 1 + n % 2, n % 40, [None, *"abc"][n % 4]) for n, spot in enumerate(spots)]
+    points = table(spark, f"{PLACES}, weight bigint, group int, kind string", rows)
+    expected = []
+    for place in places:
+        near = [row for row in rows if round(haversine(place, row[:2]), 2) <= radius_m]
+        weights, groups, kinds = ([row[column] for row in near] for column in (2, 3, 4))
+        expected.append((*place, sum(weights), len(set(groups)), len(set(kinds) - {None})))
+    for block_rows in (40, 1_000):
+        found = count_within(table(spark, PLACES, places), points, radius_m, block_rows)
+        assert_same_rows(found, expected)
+
+
+def test_ten_times_the_density_is_far_from_a_hundred_times_the_work():
+    def tests_made(count: int) -> int:
+        places, points = np.random.default_rng(count).integers(0, 1_024, (2, count, 2))
+        curve = sum((places >> bit & 1) @ [1, 2] << 2 * bit for bit in range(10))
+        tree = BoxTree(places[np.argsort(curve)].astype(float))
+        list(tree.covers(points.astype(float), 300))
+        return tree.n_tests
+
+    assert tests_made(5_000) < 40 * tests_made(500)
+
+
+def test_one_advertiser_and_many_wildcard_searches_make_a_small_even_join(spark):
+    profile = "named_struct('extracted_date', DATE '2023-01-01', 'kind', id % 4) AS profile"
+    members = spark.range(4_000).selectExpr(profile, "'n' AS measure", "string(id div 4) AS member")
+    members = members.union(spark.range(2).selectExpr(profile, "'n'", "'dominant'"))
+    matches = spark.range(2_000).selectExpr("id div 4 AS query", profile)
+    assert values(cohorts(members), "n") == [1, 1, *[1_000] * 4]
+    assert set(values(count_found(matches, members, ["n"]), "n")) == {1_001}
+
+    left, right = (spark.range(300).selectExpr(f"id AS {name}", "'any' AS key") for name in "ab")
+    joined = join_in_slices(left, right, "key", pairs_per_slice=2_000)
+    per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert joined.distinct().count() == sum(per_task) == 90_000 and max(per_task) < 90_000 / 2
 
 
 @pytest.mark.parametrize("edges_per_chunk", [5, 1_000_000])
