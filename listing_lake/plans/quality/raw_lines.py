@@ -1,15 +1,9 @@
 """What the raw files contain, and where each of their lines ends up."""
 
-import json
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.functions.documents import line_payload
+from listing_lake.functions.documents import line_payload, typed_paths
 from listing_lake.operators.grouping import attach
 from listing_lake.operators.lines import UNREADABLE, check_lines
 from listing_lake.operators.snapshots import snapshot_dates
@@ -17,14 +11,6 @@ from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.lake import Layer
 
 _FILE = (SNAPSHOT, "file_name")
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -67,18 +53,12 @@ def layer_reconciliation(lines: DataFrame) -> DataFrame:
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """Every path and JSON type in each snapshot's records, and whether it is new or mixed.
-
-    SQL has no walk over documents of unknown depth, so tasks do that in Python and pass on only
-    their tallies.
-    """
-    tallies = lines.select(SNAPSHOT, line_payload("line").alias("payload")).mapInArrow(
-        _tally_paths, f"{SNAPSHOT} date, path string, json_type string, n_lines bigint"
-    )
+    """Every path and JSON type in each snapshot's records, and whether it is new or mixed."""
+    found = lines.select(SNAPSHOT, F.inline(typed_paths(line_payload("line"))))
     n_types = f"count_if(json_type != 'null') OVER (PARTITION BY path, {SNAPSHOT})"
     return (
-        tallies.groupBy(SNAPSHOT, "path", "json_type")
-        .agg(F.sum("n_lines").alias("n_lines"))
+        found.groupBy(SNAPSHOT, "path", "json_type")
+        .agg(F.count("*").alias("n_lines"))
         .repartition("path")
         .selectExpr(
             "*",
@@ -86,38 +66,3 @@ def schema_drift(lines: DataFrame) -> DataFrame:
             f"{n_types} > 1 AS is_mixed",
         )
     )
-
-
-def _tally_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject)
-    for batch in batches:
-        tallies: dict[Any, Counter] = {}
-        for day, payload in zip(batch[SNAPSHOT].to_pylist(), batch["payload"].to_pylist()):
-            try:
-                record = decoder.decode(payload)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(record, dict):
-                tallies.setdefault(day, Counter()).update(_typed_paths(record))
-        rows = [
-            (day, path.encode(errors="replace").decode(), _JSON_TYPES[kind], n_lines)
-            for day, tally in tallies.items()
-            for (path, kind), n_lines in tally.items()
-        ]
-        if rows:
-            columns = [pa.array(column) for column in zip(*rows)]
-            yield pa.record_batch(columns, [SNAPSHOT, "path", "json_type", "n_lines"])
-
-
-def _typed_paths(record: dict) -> set[tuple[str, type]]:
-    values = list(record.items())
-    for path, value in values:
-        if isinstance(value, dict):
-            values += [(f"{path}.{key}", inner) for key, inner in value.items()]
-        elif isinstance(value, list):
-            values += [(f"{path}[]", inner) for inner in value]
-    return {(path, type(value)) for path, value in values}
-
-
-def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
