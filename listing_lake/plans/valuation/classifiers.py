@@ -51,13 +51,18 @@ def impute_neighborhoods(listings: DataFrame, records: DataFrame, min_votes: int
         "listing.address.point.lat",
         "listing.address.point.lon",
     ).where(is_valid_point())
+    # The cell of the whole globe would give every location the same key, so it is looked up once.
+    cells = _in_cells(located.select("lat", "lon").distinct()).where("scale > 0")
+    anywhere = winners.where("scale = 0").agg(F.max("predicted")).scalar()
     predictions = (
-        attach(_in_cells(located.select("lat", "lon").distinct()), winners, ["scale", "cell"])
+        attach(cells, winners, ["scale", "cell"])
         .groupBy("lat", "lon")
         .agg(F.expr("max_by(predicted, scale) AS predicted"))
     )
-    return attach(located, predictions, ["lat", "lon"], "left").selectExpr(
-        "record_id", "given", "predicted", "coalesce(given, predicted) AS filled"
+    return (
+        attach(located, predictions, ["lat", "lon"], "left")
+        .withColumn("predicted", F.coalesce("predicted", anywhere))
+        .selectExpr("record_id", "given", "predicted", "coalesce(given, predicted) AS filled")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.operators.nearest import Landmarks
-from listing_lake.plans.valuation import classifiers, comparables, estimates, peers
+from listing_lake.plans.valuation import backtest, classifiers, comparables, estimates, peers
 from listing_lake.plans.valuation.rate_model import RateModel
 from listing_lake.sources.scratch import scratch_folder
 from listing_lake.sources.tables import read_table, read_texts
@@ -44,6 +44,19 @@ def price_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.price_attribution(model, read_table(spark, data_dir, "raw_listings"), coast)
 
 
+def valuation_backtest(
+    spark: SparkSession, data_dir: str, report_path: str | None = None
+) -> DataFrame:
+    """Each ad valued at its first appearance from earlier snapshots alone, beside a baseline.
+
+    Error and bias per snapshot and city are written to ``report_path``, or to a scratch folder.
+    """
+    coast = Landmarks(read_table(spark, data_dir, "beach_points"))
+    valued = backtest.backtest(read_table(spark, data_dir, "flat_listings"), coast)
+    backtest.error_report(valued).write.parquet(report_path or scratch_folder(spark, "backtest"))
+    return valued.drop("city")
+
+
 def condo_fee_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly condo fee of each record, estimated where it is missing."""
     return estimates.impute_condo_fees(

@@ -159,23 +159,30 @@ class RateModel:
         that of the training errors, widened for places that the model has seen little of.
         """
         model = self.coefficients
-        levels = broadcast_if_small(self._levels)
-        cities = levels.where("neighborhood IS NULL").selectExpr("city", "level AS city_level")
         effects = {f"{name}_effect": F.expr(model.effect(part)) for name, part in ASPECTS.items()}
         effects["location_effect"] = F.expr("coalesce(level, city_level, 0)")
         lowest, highest = model.rate_range
         rate = f"least(greatest(exp({model.base!r}D + {' + '.join(effects)}), {lowest}), {highest})"
         doubt = f"{_NINETIETH**2 * model.place_variance!r}D * coalesce(doubt, 1)"
         under, over = (f"exp(sqrt({error**2!r}D + {doubt}))" for error in model.errors)
-        placed = attach(_with_folded_place(rows), levels, _PLACE, "left")
         return (
-            attach(placed, cities, ["city"], "left")
+            attach(rows, broadcast_if_small(self._levels_as_spelled(rows)), _PLACE)
             .withColumns(effects)
             .withColumn("predicted", F.expr(f"area * {rate}"))
             .selectExpr("*", f"predicted / {under} AS low", f"predicted * {over} AS high")
             .drop("level", "city_level", "doubt")
         )
 
+    def _levels_as_spelled(self, rows: DataFrame) -> DataFrame:
+        """The levels under each spelling of a place in ``rows``. Each is folded only once."""
+        spellings = rows.select(*_PLACE).distinct().withColumn("spelled", F.struct(*_PLACE))
+        own_levels = self._levels.where("neighborhood IS NULL")
+        cities = own_levels.selectExpr("city", "level AS city_level")
+        placed = attach(_with_folded_place(spellings), self._levels, _PLACE, "left")
+        return attach(placed, cities, ["city"], "left").select(
+            "spelled.*", "level", "city_level", "doubt"
+        )
+
 
 def _fit_within_places(
     rows: DataFrame, spellings: DataFrame, rate_range: tuple[float, float]
