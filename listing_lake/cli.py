@@ -14,13 +14,17 @@ from pyspark.sql import SparkSession
 
 from listing_lake.catalog import QUERIES
 from listing_lake.operators.nearest import Landmarks
-from listing_lake.plans.layers.curate import curate
+from listing_lake.plans.layers.compact import TARGET_BYTES, compact
+from listing_lake.plans.layers.curate import Curation, curate
 from listing_lake.plans.layers.extract import extract
 from listing_lake.plans.layers.fetch import REQUESTED_FIELDS, fetch
 from listing_lake.plans.layers.monthly import run_snapshots
-from listing_lake.plans.layers.process import process
+from listing_lake.plans.layers.process import backfill, process
+from listing_lake.plans.valuation.backtest import backtest, error_report
+from listing_lake.schemas import SNAPSHOT, ExtraField, check_new_columns
 from listing_lake.session import build_session
-from listing_lake.sources.lake import Lake
+from listing_lake.sources.lake import Lake, processed_layer
+from listing_lake.sources.scratch import scratch_scope
 from listing_lake.sources.service import HttpTransport, Paging, crawl_outcomes
 from listing_lake.streaming.layers import follow_raw_layer
 
@@ -35,11 +39,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = parser.parse_args(argv)
     if options.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("listing_lake").setLevel(logging.INFO)
-    options.run(spark or build_session(), options)
+    spark = spark or build_session()
+    with scratch_scope(spark):
+        options.run(spark, options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,13 +86,45 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _process(spark: SparkSession, options: argparse.Namespace) -> None:
     """Flatten raw JSON lines into the processed layer."""
-    faults = process(spark, options.source, options.destination, options.dates, options.quarantine)
+    paths = (options.source, options.destination)
+    faults = process(spark, *paths, options.dates, options.quarantine, options.extra)
     faults.groupBy("reason").count().show()
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the processed snapshots whose raw lines have values for the extra fields."""
+    paths = (options.source, options.destination)
+    print("Rebuilt:", *backfill(spark, *paths, options.extra, options.dates, options.quarantine))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files in each folder of a Parquet layer."""
+    folders = compact(spark, options.layer, options.dates, options.target_bytes)
+    folders.groupBy("rewritten").sum("files_before", "files_after").show()
+
+
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Value each ad of a processed layer from earlier snapshots, and report error and bias."""
+    listings = processed_layer(spark, options.source).read_finished(options.dates)
+    valued = backtest(listings, _coast(spark, options))
+    error_report(valued).write.partitionBy(SNAPSHOT).parquet(options.report)
+
+
 def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add the features to processed rows and publish them by neighborhood."""
-    curate(spark, options.source, options.destination, _coast(spark, options), options.dates)
+    """Add the features to processed rows and publish them, by default by neighborhood."""
+    phrases: dict[str, list[str]] = {}
+    for name, phrase in options.phrase:
+        phrases.setdefault(name, []).append(phrase)
+    check_new_columns((name for name, _ in options.amenity), ())
+    usual = Curation()
+    settings = Curation(
+        dict(options.amenity) or usual.amenity_flags,
+        phrases or usual.phrase_flags,
+        options.partition_by,
+        options.unknown_distance,
+    )
+    paths = (options.source, options.destination)
+    curate(spark, *paths, _coast(spark, options), options.dates, settings)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,6 +151,15 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _extra_field(text: str) -> ExtraField:
+    name, declared = _name_and_value(text)
+    return ExtraField(name, *declared.split(":", 1))
+
+
+def _metres_or_null(text: str) -> float | None:
+    return None if text == "null" else float(text)
+
+
 def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     parser = argparse.ArgumentParser("listing-lake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -137,10 +184,9 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     query.add_argument("--rows", type=int, default=50, help="how many rows to print")
 
     fetching = add("fetch", _fetch, "searches", "lake", "endpoint")
+    repeated = {"action": "append", "default": [], "type": _name_and_value}
     for option in ("--header", "--parameter"):
-        fetching.add_argument(
-            option, action="append", default=[], type=_name_and_value, metavar="NAME=VALUE"
-        )
+        fetching.add_argument(option, **repeated, metavar="NAME=VALUE")
     fetching.add_argument("--pause", type=float, default=2.0, help="seconds before each request")
     fetching.add_argument("--connections", type=int, default=4)
     fetching.add_argument("--max-offset", type=int, default=Paging.max_offset)
@@ -148,9 +194,23 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     fetching.add_argument("--again", action="store_true", help="replace responses already landed")
 
     add("extract", _extract, "responses", "lake")
-    processing = add("process", _process, "source", "destination")
-    processing.add_argument("--quarantine", help="default: DESTINATION/_quarantine")
-    add("curate", _curate, "source", "destination", coast=True)
+    for name, run in (("process", _process), ("backfill", _backfill)):
+        processing = add(name, run, "source", "destination")
+        processing.add_argument("--quarantine", help="default: DESTINATION/_quarantine")
+        extra = repeated | {"type": _extra_field, "required": run is _backfill}
+        processing.add_argument("--extra", **extra, metavar="NAME=PATH:TYPE")
+
+    curating = add("curate", _curate, "source", "destination", coast=True)
+    curating.add_argument("--amenity", **repeated, metavar="NAME=CODE", help="default: elevator")
+    curating.add_argument("--phrase", **repeated, metavar="NAME=PHRASE", help="default: oceanView")
+    curating.add_argument("--partition-by", default=Curation.partition_by)
+    curating.add_argument(
+        "--unknown-distance", type=_metres_or_null, default=0.0, help="metres or null; default: 0"
+    )
+
+    compacting = add("compact", _compact, "layer")
+    compacting.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+    add("backtest", _backtest, "source", "report", coast=True)
     running = add("run", _run, "lake", coast=True)
     running.add_argument("--responses", help="default: those that `fetch` landed in the lake")
     running.add_argument("--resume", action="store_true", help="skip stages that are up to date")
