@@ -64,21 +64,16 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     refers to, and that page's id in ``refers_to``; all three are null if the response is missing.
     """
     page_id = F.col("warc_page_id").try_cast("long").alias("page_id")
-    responses = materialize(
-        read_warc(spark, path, ["warc_type", "warc_record_id", "warc_page_id", "payload"])
-        .where("warc_type = 'response'")
-        .select(
-            "warc_record_id",
-            page_id,
-            F.octet_length("payload").cast("long").alias("payload_bytes"),
-            F.sha2("payload", 256).alias("payload_digest"),
-        ),
-        "responses",
+    named = ["warc_type", "warc_page_id", "warc_record_id", "warc_refers_to"]
+    responses = read_warc(spark, path, [*named, "payload"], "warc_type = 'response'").select(
+        "warc_record_id",
+        page_id,
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
     )
-    revisits = (
-        read_warc(spark, path, ["warc_type", "warc_refers_to", "warc_page_id"])
-        .where("warc_type = 'revisit'")
-        .select(page_id, F.col("warc_refers_to").alias("warc_record_id"))
+    responses = materialize(responses, "responses")
+    revisits = read_warc(spark, path, named, "warc_type = 'revisit'").select(
+        page_id, F.col("warc_refers_to").alias("warc_record_id")
     )
     originals = responses.distinct().withColumnRenamed("page_id", "refers_to")
     resolved = attach(revisits, originals, ["warc_record_id"], "left")

@@ -18,7 +18,8 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,20 +66,27 @@ _TESTS: dict[type, Callable[[object, object], bool]] = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = COLUMNS, **options: object
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = COLUMNS,
+    where: Column | str | None = None,
+    **options: object,
 ) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
-    Predicates are pushed down if the session has ``PUSHDOWN_SETTING`` on. Spark 4.1 then keeps the
-    predicates of a query with the DataFrame, so call this once for each differently filtered use.
-
-    Whole files are packed into partitions of about the option ``partition_bytes``. A field that a
-    record lacks is null. An empty folder gives no rows, and a damaged file fails its task.
+    What ``where`` asks of the header fields is pushed down, if the session has ``PUSHDOWN_SETTING``
+    on. Whole files are packed into partitions of about the option ``partition_bytes``. A field that
+    a record lacks is null. An empty folder gives no rows, and a damaged file fails its task.
     """
     spark.dataSource.register(WarcSource)
-    options.setdefault("pushdown", spark.conf.get(PUSHDOWN_SETTING))
+    options["pushdown"] = where is not None and spark.conf.get(PUSHDOWN_SETTING)
     options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
-    return spark.read.format("warc").schema(_layout(columns)).options(**options).load(path)
+    records = spark.read.format("warc").schema(_layout(columns)).options(**options).load(path)
+    if where is None:
+        return records
+    # Spark 4.1 keeps one set of pushed predicates per loaded source, and would apply those of one
+    # query to the next. No later predicate gets past a condition that counts as nondeterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: object) -> None:

@@ -44,7 +44,8 @@ def read(data: bytes, wanted=lambda number: True) -> list[tuple]:
 @pytest.mark.parametrize("parity", [0, 1])
 def test_blocks_are_read_or_skipped_in_any_packing(packing, parity):
     found = read(PACKINGS[packing], lambda number: number % 2 == parity)
-    assert found == [(f"u{n}", block if n % 2 == parity else None) for n, block in enumerate(BLOCKS)]
+    blocks = [block if number % 2 == parity else None for number, block in enumerate(BLOCKS)]
+    assert found == [(f"u{number}", block) for number, block in enumerate(blocks)]
 
 
 def test_written_members_are_ordinary_gzip():
@@ -89,7 +90,7 @@ def test_predicates_on_headers_are_taken_and_spare_the_payloads(tmp_path, monkey
     ]
     assert list(reader.pushFilters([*predicates, on_payload])) == [on_payload]
     decoded = []
-    monkeypatch.setattr(warc, "split_block", lambda _, block: decoded.append(block) or (None, block))
+    monkeypatch.setattr(warc, "split_block", lambda _, data: decoded.append(data) or (None, data))
     (batch,) = reader.read(*reader.partitions())
     assert batch["payload"].to_pylist() == decoded == [BLOCKS[1], BLOCKS[4]]
 
@@ -120,12 +121,14 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     ]
     assert_same_rows(archived_pages(spark, folder), expected)
 
-    revisits = read_warc(spark, folder).where("warc_type = 'revisit' AND warc_target_uri != 'u'")
-    assert values(revisits, "warc_target_uri", "payload") == [("http://a/%0D%0AWARC-Type: x", b"")]
-    assert ") Filter " not in plan_of(revisits)
-    unfiltered = read_warc(spark, folder, ["warc_type"], pushdown=False)
-    revisits = unfiltered.where("warc_type = 'revisit'")
-    assert len(revisits.collect()) == 2 and ") Filter " in plan_of(revisits)
+    revisits = read_warc(spark, folder, where="warc_type = 'revisit'")
+    assert "(warc_type" not in plan_of(revisits)
+    odd_target = values(revisits.where("warc_target_uri != 'u'"), "warc_target_uri", "payload")
+    assert odd_target == [("http://a/%0D%0AWARC-Type: x", b"")]
+    assert revisits.count() == 2
+    everything = read_warc(spark, folder, ["warc_type"])
+    assert everything.where("warc_type = 'revisit'").count() == 2
+    assert everything.count() == len(pages)
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
