@@ -120,6 +120,19 @@ class JaccardJoin:
         """Every link between two representatives: ``one`` < ``other``, and their ``jaccard``."""
         return self._verified(self._candidates(self._prefixes().withColumn("label", F.col("id"))))
 
+    def link_counts(self) -> DataFrame:
+        """Per document ``n_links``: the others that it is linked with directly, copies included.
+
+        Unlike ``classes``, this has to verify every pair within a group of near copies.
+        """
+        members = self.membership()
+        copies = members.groupBy("representative").count()
+        ends = self.pairs().selectExpr("stack(2, one, other, other, one) AS (end, representative)")
+        partners = attach(ends, copies, ["representative"]).select("end", "count")
+        totals = copies.union(partners).groupBy("representative").agg(F.sum("count").alias("n"))
+        n_links = (F.col("n") - 1).alias("n_links")
+        return attach(members, totals, ["representative"]).select(self._id_column, n_links)
+
     def classes(self) -> DataFrame:
         """``membership`` with ``component_id``, the smallest id that links lead to."""
         prefixes = self._prefixes()

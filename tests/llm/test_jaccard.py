@@ -1,6 +1,7 @@
 """The n-gram Jaccard join, against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -54,6 +55,8 @@ def test_classes_and_pairs_equal_brute_force(spark, n, threshold):
     assert_same_rows(found, [(number, len(sets[number]), classes[number]) for number in sets])
     chosen = set(values(join.membership(), "representative"))
     assert_same_rows(join.pairs(), [(*pair, links[pair]) for pair in links if set(pair) <= chosen])
+    n_links = Counter(number for pair in links for number in pair)
+    assert values(join.link_counts()) == sorted((number, n_links[number]) for number in sets)
 
 
 def test_a_pair_right_on_the_threshold_is_linked(spark):
