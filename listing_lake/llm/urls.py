@@ -54,7 +54,8 @@ def canonical_url(url: ColumnOrName) -> Column:
     fragment, tracking parameters, ``index.html``, and doubled or final slashes. The host is put
     in lower case and the parameters in order.
     """
-    rest = F.regexp_replace(url, r"(?s)^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?|#.*|\s++$", "")
+    trimmed = F.btrim(url, F.lit(" \t\r\n"))
+    rest = F.regexp_replace(trimmed, r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//|#.*", "")
     authority = _lower(F.regexp_extract(rest, r"^[^/?]*", 0))
     host = F.regexp_replace(authority, r"^(?:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?$", "")
     path = F.regexp_replace(F.regexp_extract(rest, r"^[^/?]*([^?]*)", 1), "//+", "/")

@@ -38,7 +38,8 @@ ODD_TEXTS = [
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.text() | st.text(" ▁atehn\né", max_size=60), max_size=5))
 def test_any_text_gets_the_librarys_ids(texts):
-    assert CODEC.encode(pa.array(texts, pa.string())).to_pylist() == list(map(LIBRARY.encode, texts))
+    encoded = CODEC.encode(pa.array(texts, pa.string()))
+    assert encoded.to_pylist() == list(map(LIBRARY.encode, texts))
 
 
 @settings(deadline=None, max_examples=150)
@@ -55,7 +56,8 @@ def test_a_control_id_ends_a_run_of_bytes():
 
 def test_digests_of_odd_and_repeated_texts(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3])]
-    documents(spark, rows).withColumn("ids", F.lit(1)).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, rows).withColumn("ids", F.lit(1))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     def digests(ids: list[int]) -> tuple:
         texts = (",".join(map(str, ids)), LIBRARY.decode(ids))
