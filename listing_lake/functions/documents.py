@@ -65,7 +65,8 @@ def typed_paths(text: Column) -> Column:
     """The distinct ``path`` and ``json_type`` of all values in a JSON object; none for other text.
 
     A path joins keys with ``.`` and adds ``[]`` for a step into an array. The values are opened a
-    level at a time, for as many steps as the text has opening brackets, so no depth is too great.
+    level at a time until none is left. Spark's parsers take text that is nested about a thousand
+    levels deep for malformed, here as in every other job.
     """
 
     def node(path: Column, value: Column) -> Column:

@@ -10,7 +10,7 @@ nor a probe an ocean away makes a large group.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import evaluated_once
@@ -179,14 +179,13 @@ def nearest_points(
     tree = PointTree(spots, keys, **tree_options)
     probes = locations
     if per:
-        probes = probes.withColumn(per, F.explode(_all_values(tree.groups(), per)))
+        groups, count = numbered(tree.groups(), keys, "_group")
+        each_group = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        probes = probes.withColumn("_group", each_group)
+        probes = probes.join(hint_for_size(groups, count), "_group").drop("_group")
     return (
         tree.candidates(probes, ["lat", "lon", *keys])
         .groupBy(*probes.columns)
         .agg(F.min(F.struct("distance_m", "_identity")).alias("_best"))
         .select(*probes.columns, "_best._identity.*", "_best.distance_m")
     )
-
-
-def _all_values(groups: DataFrame, column: str) -> Column:
-    return groups.agg(F.collect_list(column)).scalar()

@@ -7,7 +7,7 @@ from listing_lake.functions.geo import is_valid_point
 from listing_lake.operators.grouping import attach, top_rows
 from listing_lake.operators.point_tree import PointTree
 from listing_lake.operators.snapshots import current_ads
-from listing_lake.sources.scratch import checkpoint
+from listing_lake.sources.scratch import BROADCAST_ROWS, checkpoint
 
 _CIRCLE = ["lat", "lon", "radius_m"]
 _SPOT = ["lat", "lon"]
@@ -31,7 +31,9 @@ def radius_search(searches: DataFrame, records: DataFrame, page_size: int = 20)
         .groupBy(*_SPOT)
         .agg(F.collect_list("listing_id").alias("listing_ids"))
     )
-    tree = PointTree(attach(ads.groupBy(*_SPOT).count(), leading, _SPOT), weight="count")
+    spots = attach(ads.groupBy(*_SPOT).count(), leading, _SPOT)
+    # A spot carries up to a page of ids, so fewer of them may be broadcast.
+    tree = PointTree(spots, weight="count", broadcast_rows=BROADCAST_ROWS // page_size)
 
     nearest = (
         tree.candidates(circles, _CIRCLE, k=page_size, radius="radius_m")

@@ -16,6 +16,7 @@ from listing_lake.sources.files import Files, join
 
 # Narrow rows only: a million of them make a hash table of about a hundred megabytes.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 100 * 2**20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,13 +64,17 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a lookup table, and broadcast it only if it turns out small.
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Compute and measure a lookup table, and broadcast it only if its rows are few and short.
 
     Adaptive execution would find that out too, but only after shuffling the large side.
     """
     rows = checkpoint(rows)
-    return hint_for_size(rows, rows.count(), max_rows)
+    as_text = F.struct("*").cast("string")
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(as_text))).first()
+    return hint_for_size(rows, count, max_rows) if (size or 0) <= max_bytes else rows.hint("merge")
 
 
 def hint_for_size(rows: DataFrame, count: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
