@@ -16,8 +16,8 @@ from listing_lake.sources.files import SUCCESS_MARKER, Files, for_each, join, li
 from listing_lake.sources.swaps import FolderSwaps
 from listing_lake.sources.tables import ANY_FILE_AGE, empty_table
 
-# Holds a folder for every delivery that was appended, with the files that have yet to be moved.
-_DELIVERIES = "_deliveries"
+# A delivery waits in the first folder until its files are moved, and leaves a receipt in the other.
+_ACCEPTED, _DELIVERED = "_accepted", "_delivered"
 
 
 class SnapshotNotReady(RuntimeError):
@@ -137,22 +137,25 @@ class Layer:
         if delivery is None:
             checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
             delivery = "rows-{}-{}".format(*rows.agg(F.count("*"), checksum).first())
-        accepted = join(self.root, _DELIVERIES, quote(delivery, safe=""))
-        if not self._files.exists(accepted):
+        name = quote(delivery, safe="")
+        self.finish_deliveries()
+        if not self._files.exists(join(self.root, _DELIVERED, name)):
             with self._files.own_folder(self.root) as staging:
                 self._save(rows, staging)
-                self._files.rename(staging, accepted)
-        self.finish_deliveries()
+                self._files.rename(staging, join(self.root, _ACCEPTED, name))
+            self.finish_deliveries()
 
     def finish_deliveries(self) -> None:
         """Move the files of accepted deliveries into place, also those that a stop left behind."""
         self._swaps.settle()
-        waiting = join(literal(self.root), _DELIVERIES, "*", "*", f"[!._]*{self.file_ending}")
 
         def move(path: str) -> None:
             self._files.rename(path, join(self.root, *path.split("/")[-2:]))
 
-        for_each(move, self._files.matching(waiting))
+        for name in self._files.names(join(self.root, _ACCEPTED)):
+            waiting = join(self.root, _ACCEPTED, name)
+            for_each(move, self._files.matching(f"{literal(waiting)}/*/*{self.file_ending}"))
+            self._files.rename(waiting, join(self.root, _DELIVERED, name))
 
     def mark_finished(self, dates: Iterable[date]) -> None:
         """Declare snapshots complete that were filled by ``append``."""

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from listing_lake import schemas
 from listing_lake.sources.files import Files
 from listing_lake.sources.lake import Layer, RawLayer, SnapshotNotReady
-from listing_lake.sources.scratch import broadcast_if_small, materialize, scratch_folder, scratch_scope
+from listing_lake.sources.scratch import (
+    broadcast_if_small,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from listing_lake.sources.stored_table import StoredTable
 from tests.support import APR, FEB, JAN, MAR, listings, table, values
 
@@ -165,7 +170,10 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert earlier.count() == 3
 
 
-@pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_only_a_counted_small_side_is_broadcast(spark, capsys, max_rows, join):
-    spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id").explain()
+@pytest.mark.parametrize(
+    ("limits", "join"),
+    [((10, 99), "BroadcastHashJoin"), ((9, 99), "SortMergeJoin"), ((10, 9), "SortMergeJoin")],
+)
+def test_only_a_measured_small_side_is_broadcast(spark, capsys, limits, join):
+    spark.range(100).join(broadcast_if_small(spark.range(10), *limits), "id").explain()
     assert join in capsys.readouterr().out

@@ -164,3 +164,16 @@ def test_merged_files_that_lack_rows_never_replace_the_old(spark, fragmented, mo
     with pytest.raises(RuntimeError, match="differ"):
         compact(spark, fragmented.root)
     assert data_files(fragmented.root) == before
+
+
+def test_layers_work_on_a_file_system_that_only_hadoop_can_open(spark, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.store.link./lake", tmp_path.as_uri())
+    lake = Lake(spark, "viewfs://store/lake/santos")
+    land(lake, (JAN, "replaced", {}))
+    land(lake, (JAN, "first", {}))
+    late = json.dumps({"link": {"href": "late"}, "listing": {"usableAreas": [1]}})
+    lake.raw.append(table(spark, schemas.RAW, [(late, JAN)]))
+    process(spark, lake.raw.root, lake.processed.root)
+    assert values(compact(spark, lake.processed.root), "files_before", "files_after") == [(2, 1)]
+    assert values(lake.processed.read_finished(), "href") == ["first", "late"]

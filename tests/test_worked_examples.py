@@ -102,7 +102,8 @@ def test_a_building_is_brought_up_to_date_by_exactly_ten_rounds(run):
 
 def test_tied_values_share_their_rank(run):
     columns = ("price", "area", "bedrooms", "suites", "bathrooms")
-    rows = [("1", "9", 1, 0, -1), ("2", "10", 1, 0, None), ("10", "8", 2, 0, 1), ("x", "1", 9, 9, 9)]
+    rows = [("1", "9", 1, 0, -1), ("2", "10", 1, 0, None), ("10", "8", 2, 0, 1)]
+    rows.append(("x", "1", 9, 9, 9))
     found = run("feature_correlations", flat_listings=[dict(zip(columns, row)) for row in rows])
     expected = [("area", 3, -0.5), ("bedrooms", 3, math.sqrt(3) / 2), ("suites", 3, None)]
     expected += [("bathrooms", 1, None)]
@@ -123,7 +124,8 @@ def test_coverage_counts_overlaps_once_and_only_the_last_usable_page(run):
         response(2, 6, 0, []),
         response(9, 7, 0, ads("of an unknown search")),
     ]
-    found = run("crawl_coverage", searches=[{"search_id": n} for n in (1, 2, 3)], search_pages=pages)
+    searches = [{"search_id": number} for number in (1, 2, 3)]
+    found = run("crawl_coverage", searches=searches, search_pages=pages)
     # Of the positions 0 to 7, the pages cover 0 to 3 and 7.
     assert values(found) == [
         (1, 1, 3, 7, 5, 8, 3),
@@ -134,8 +136,8 @@ def test_coverage_counts_overlaps_once_and_only_the_last_usable_page(run):
 
 def test_text_search_wants_whole_words_within_one_record(run):
     def ad(name, title, description=None, city="A", day=JAN) -> dict:
-        listing = {"id": name, "title": title, "description": description, "address": {"city": city}}
-        return {"listing": listing, "extracted_date": day}
+        texts = {"title": title, "description": description}
+        return {"listing": {"id": name, "address": {"city": city}, **texts}, "extracted_date": day}
 
     ads = [
         ad("title", "Vista-MAR"),
@@ -147,7 +149,8 @@ def test_text_search_wants_whole_words_within_one_record(run):
         ad("later", "vista mar", day=FEB),
         ad(None, "vista mar"),
     ]
-    asked = [("mar  Vista mar", ""), ("vista mar", "A"), ("vista mar", "a"), ("mar x", None), ("!", "")]
+    asked = [("mar  Vista mar", ""), ("vista mar", "A"), ("vista mar", "a"), ("mar x", None)]
+    asked.append(("!", ""))
     found = run(
         "text_search",
         searches=[{"search_id": n, "q": q, "city": city} for n, (q, city) in enumerate(asked)],
@@ -169,7 +172,8 @@ def test_the_audit_counts_null_as_a_miss_and_skips_unused_criteria(run):
         return {"listing": {"address": {"city": city}, "unitSubTypes": subtypes}}
 
     results = [result("A", []), result("A", ["LOFT"]), result("a", ["X"]), result(None, None), 5]
-    search = {"search_id": 1, "city": "A", "state": "", "unit_sub_types": ["UnitSubType_NONE", "LOFT"]}
+    subtypes = ["UnitSubType_NONE", "LOFT"]
+    search = {"search_id": 1, "city": "A", "state": "", "unit_sub_types": subtypes}
     pages = [response(1, 1, 0, [result("outdated", None)]), response(1, 2, 0, results)]
     found = run("search_result_audit", searches=[search], search_pages=pages)
     assert values(found) == [(1, "city", 4, 2), (1, "unit_sub_types", 4, 2)]
@@ -183,12 +187,14 @@ def test_drift_reaches_any_depth_and_tells_types_and_spellings_apart(run):
         (FEB, '{"zipCode": "2", "zipcode": 2}'),
         (MAR, '{"d":' * 300 + "1" + "}" * 300),
     ]
-    found = run("raw_schema_inference", raw_lines=[{"extracted_date": d, "line": x} for d, x in lines])
+    rows = [{"extracted_date": day, "line": line} for day, line in lines]
+    found = run("raw_schema_inference", raw_lines=rows)
     new = [("zipCode", "string"), ("zipCode", "null"), ("a", "array"), ("a[][]", "boolean")]
     new += [("", "object"), (".x", "object")]
     expected = [(JAN, *row, 1, True, False) for row in new]
     expected += [(JAN, "a[]", kind, 1, True, True) for kind in ("number", "null", "array")]
-    expected += [(FEB, "zipCode", "string", 1, False, False), (FEB, "zipcode", "number", 1, True, False)]
+    expected += [(FEB, "zipCode", "string", 1, False, False)]
+    expected += [(FEB, "zipcode", "number", 1, True, False)]
     for depth in range(1, 301):
         kind = "object" if depth < 300 else "number"
         expected.append((MAR, ".".join("d" * depth), kind, 1, True, False))
