@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ QUERIES: dict[str, Query] = {
 
 def sql_of(query: Query) -> str | None:
     """The query's result in DuckDB's SQL, over views that are named like the tables."""
-    file = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return with_shared_views(file.read_text("utf-8")) if file.is_file() else None
 
 
