@@ -62,7 +62,7 @@ def as_variant(text: Column) -> Column:
 
 
 def typed_paths(text: Column) -> Column:
-    """The distinct ``path`` and ``json_type`` of all values in a JSON object; none for other text.
+    """The distinct ``type:path`` of all the values in a JSON object; none for other text.
 
     A path joins keys with ``.`` and adds ``[]`` for a step into an array. The values are opened a
     level at a time until none is left. Spark's parsers take text that is nested about a thousand
@@ -89,16 +89,15 @@ def typed_paths(text: Column) -> Column:
         return F.coalesce(fields, F.transform(parent.elements, element), F.array())
 
     def described(found: Column) -> Column:
-        scalar = F.schema_of_variant(found.value)
+        scalar = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
         json_type = (
             F.when(found.fields.isNotNull(), "object")
             .when(found.elements.isNotNull(), "array")
-            .when(found.value.isNull() | F.is_variant_null(found.value), "null")
-            .when(scalar == "STRING", "string")
-            .when(scalar == "BOOLEAN", "boolean")
-            .otherwise("number")
+            .when(found.value.isNull(), "null")
+            .otherwise(F.try_element_at(scalar, F.schema_of_variant(found.value)))
         )
-        return F.struct(found.path.alias("path"), json_type.alias("json_type"))
+        # One text, because Spark finds distinct texts by hashing but distinct structs pair by pair.
+        return F.concat(F.coalesce(json_type, F.lit("number")), F.lit(":"), found.path)
 
     def descend(levels: Column, _: Column) -> Column:
         deepest = F.element_at(levels, -1)

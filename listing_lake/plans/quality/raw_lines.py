@@ -54,11 +54,13 @@ def layer_reconciliation(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Every path and JSON type in each snapshot's records, and whether it is new or mixed."""
-    found = lines.select(SNAPSHOT, F.inline(typed_paths(line_payload("line"))))
+    found = lines.select(SNAPSHOT, F.explode(typed_paths(line_payload("line"))).alias("found"))
     n_types = f"count_if(json_type != 'null') OVER (PARTITION BY path, {SNAPSHOT})"
     return (
-        found.groupBy(SNAPSHOT, "path", "json_type")
-        .agg(F.count("*").alias("n_lines"))
+        found.groupBy(SNAPSHOT, "found")
+        .count()
+        .withColumn("parts", F.split("found", ":", 2))
+        .selectExpr(SNAPSHOT, "parts[1] AS path", "parts[0] AS json_type", "count AS n_lines")
         .repartition("path")
         .selectExpr(
             "*",
