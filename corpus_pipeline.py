@@ -8,7 +8,7 @@ the shared folder before the next stage reads it, so a lost executor never repea
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.batches import word_count
+from listing_lake.llm.batches import use_small_batches, word_count
 from listing_lake.llm.jaccard import JaccardJoin
 from listing_lake.llm.mixing import mix_sources, repeat_rows
 from listing_lake.llm.pieces import PieceTokenizer
@@ -23,6 +23,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     Documents without words or without an id go too. Rows with one id stay if any of them does.
     """
+    use_small_batches(spark)
     judged = select_like_labelled(docs, read_table(spark, data_dir, "labels"))
     verdicts = judged.groupBy("doc_id").agg(F.max("kept").alias("kept"))
     return _without(docs, verdicts.where("NOT kept"))
@@ -33,6 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Documents without words stay, and those without an id go. Of rows with one id, one stays.
     """
+    use_small_batches(spark)
     classes = JaccardJoin(docs, n=5, threshold=0.8).classes()
     kept = _without(docs, classes.where("doc_id != component_id"))
     # The texts are shuffled by id only if an id is repeated at all.
@@ -42,6 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Blank out credentials, and keep ``n_chars`` true. No row goes, and null texts stay null."""
+    use_small_batches(spark)
     packed = docs.select("text", "source", F.struct("*").dropFields("text").alias("row"))
     scanned = default_scanner(spark).redact(packed, path_column="source")
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -61,6 +64,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per row its id, language, source, token ``ids`` and ``n_tokens``; none for a null text."""
+    use_small_batches(spark)
     ids = PieceTokenizer().encode("text").alias("ids")
     encoded = docs.select("doc_id", "lang", "source", ids)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))

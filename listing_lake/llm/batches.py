@@ -7,17 +7,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import ColumnOrName, as_column
 
 # The arrays made from a slice take some thirty times its size.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+
+# By default Spark sends up to 64 MB at a time, which the JVM and the worker both hold twice over.
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PARTIAL_SUMS = 16
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to ``BATCH_BYTES``, as suits small executors and long texts.
+
+    The operators never change the session; the jobs that run them call this first.
+    """
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_or_empty(text: ColumnOrName) -> Column:
     """The text, with null as empty and with U+FFFD in place of bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
