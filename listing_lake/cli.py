@@ -112,18 +112,7 @@ def _backtest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the features to processed rows and publish them, by default by neighborhood."""
-    phrases: dict[str, list[str]] = {}
-    for name, phrase in options.phrase:
-        phrases.setdefault(name, []).append(phrase)
-    check_new_columns((name for name, _ in options.amenity), ())
-    usual = Curation()
-    settings = Curation(
-        dict(options.amenity) or usual.amenity_flags,
-        phrases or usual.phrase_flags,
-        options.partition_by,
-        options.unknown_distance,
-    )
-    paths = (options.source, options.destination)
+    settings, paths = _curation(options), (options.source, options.destination)
     curate(spark, *paths, _coast(spark, options), options.dates, settings)
 
 
@@ -133,19 +122,40 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         responses = spark.read.parquet(options.responses)
     else:
         responses = Lake(spark, options.lake).responses.read_finished(options.dates)
-    coast = _coast(spark, options)
-    run_snapshots(responses, options.lake, coast, options.dates, resume=options.resume)
+    run_snapshots(
+        responses,
+        options.lake,
+        _coast(spark, options),
+        options.dates,
+        resume=options.resume,
+        extra_fields=options.extra,
+        curation=_curation(options),
+    )
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the snapshots that got new raw files since the last call."""
-    follow_raw_layer(spark, options.lake, _coast(spark, options))
+    follow_raw_layer(spark, options.lake, _coast(spark, options), options.extra, _curation(options))
 
 
 def _coast(spark: SparkSession, options: argparse.Namespace) -> Landmarks:
     return Landmarks(spark.read.parquet(options.coast))
 
 
+def _curation(options: argparse.Namespace) -> Curation:
+    phrases: dict[str, list[str]] = {}
+    for name, phrase in options.phrase:
+        phrases.setdefault(name, []).append(phrase)
+    check_new_columns((name for name, _ in options.amenity), ())
+    usual = Curation()
+    return Curation(
+        dict(options.amenity) or usual.amenity_flags,
+        phrases or usual.phrase_flags,
+        options.partition_by,
+        options.unknown_distance,
+    )
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -194,25 +204,28 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     fetching.add_argument("--again", action="store_true", help="replace responses already landed")
 
     add("extract", _extract, "responses", "lake")
-    for name, run in (("process", _process), ("backfill", _backfill)):
-        processing = add(name, run, "source", "destination")
-        processing.add_argument("--quarantine", help="default: DESTINATION/_quarantine")
-        extra = repeated | {"type": _extra_field, "required": run is _backfill}
-        processing.add_argument("--extra", **extra, metavar="NAME=PATH:TYPE")
-
+    processing = add("process", _process, "source", "destination")
+    backfilling = add("backfill", _backfill, "source", "destination")
     curating = add("curate", _curate, "source", "destination", coast=True)
-    curating.add_argument("--amenity", **repeated, metavar="NAME=CODE", help="default: elevator")
-    curating.add_argument("--phrase", **repeated, metavar="NAME=PHRASE", help="default: oceanView")
-    curating.add_argument("--partition-by", default=Curation.partition_by)
-    curating.add_argument(
-        "--unknown-distance", type=_metres_or_null, default=0.0, help="metres or null; default: 0"
-    )
+    running = add("run", _run, "lake", coast=True)
+    running.add_argument("--responses", help="default: those that `fetch` landed in the lake")
+    running.add_argument("--resume", action="store_true", help="skip stages that are up to date")
+    following = add("follow", _follow, "lake", dates=False, coast=True)
+
+    for command in (processing, backfilling):
+        command.add_argument("--quarantine", help="default: DESTINATION/_quarantine")
+    for command in (processing, backfilling, running, following):
+        extra = repeated | {"type": _extra_field, "required": command is backfilling}
+        command.add_argument("--extra", **extra, metavar="NAME=PATH:TYPE")
+    for command in (curating, running, following):
+        command.add_argument("--amenity", **repeated, metavar="NAME=CODE", help="default: elevator")
+        command.add_argument("--phrase", **repeated, metavar="NAME=TEXT", help="default: oceanView")
+        command.add_argument("--partition-by", default=Curation.partition_by)
+        command.add_argument(
+            "--unknown-distance", type=_metres_or_null, default=0.0, help="metres or null"
+        )
 
     compacting = add("compact", _compact, "layer")
     compacting.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
     add("backtest", _backtest, "source", "report", coast=True)
-    running = add("run", _run, "lake", coast=True)
-    running.add_argument("--responses", help="default: those that `fetch` landed in the lake")
-    running.add_argument("--resume", action="store_true", help="skip stages that are up to date")
-    add("follow", _follow, "lake", dates=False, coast=True)
     return parser, list(commands.choices)

@@ -1,7 +1,7 @@
 """The three stages in a row, and the rerun of one snapshot."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.reshape import flatten_listings
 from listing_lake.operators.snapshots import snapshot_dates
-from listing_lake.plans.layers.curate import curate
+from listing_lake.plans.layers.curate import Curation, curate
 from listing_lake.plans.layers.extract import extract
 from listing_lake.plans.layers.process import process
-from listing_lake.schemas import SNAPSHOT
+from listing_lake.schemas import SNAPSHOT, ExtraField
 from listing_lake.sources.lake import Lake, Layer
 
 _log = logging.getLogger(__name__)
@@ -26,6 +26,8 @@ def run_snapshots(
     dates: Iterable[date] | None = None,
     *,
     resume: bool = False,
+    extra_fields: Sequence[ExtraField] = (),
+    curation: Curation = Curation(),
 ) -> None:
     """Extract, process and curate the given snapshots, or all that ``responses`` mention.
 
@@ -44,9 +46,9 @@ def run_snapshots(
     if days := due(lake.raw, lake.responses):
         extract(responses, lake.root, days)
     if days := due(lake.processed, lake.raw):
-        process(spark, lake.raw.root, lake.processed.root, days, lake.quarantine.root)
+        process(spark, lake.raw.root, lake.processed.root, days, lake.quarantine.root, extra_fields)
     if days := due(lake.curated, lake.processed):
-        curate(spark, lake.processed.root, lake.curated.root, coast, days)
+        curate(spark, lake.processed.root, lake.curated.root, coast, days, curation)
 
 
 def rerun_snapshot(layer: Layer, records: DataFrame, day: date) -> DataFrame:

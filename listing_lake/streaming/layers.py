@@ -1,5 +1,7 @@
 """Keeping the lake's layers, and totals over them, up to date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from listing_lake.functions.geo import is_valid_point
 from listing_lake.operators.flags import with_curated_flags
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.snapshots import snapshot_dates
-from listing_lake.plans.layers.curate import curate
+from listing_lake.plans.layers.curate import Curation, curate
 from listing_lake.plans.layers.process import process
-from listing_lake.schemas import SNAPSHOT
+from listing_lake.schemas import SNAPSHOT, ExtraField
 from listing_lake.sources.files import join
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.stored_table import StoredTable
@@ -19,7 +21,13 @@ from listing_lake.streaming.runner import drain, drain_reduced
 _TOTALS = ("n_rows", "n_elevator", "n_ocean_view", "n_located", "n_beachfront")
 
 
-def follow_raw_layer(spark: SparkSession, lake_root: str, coast: Landmarks) -> None:
+def follow_raw_layer(
+    spark: SparkSession,
+    lake_root: str,
+    coast: Landmarks,
+    extra_fields: Sequence[ExtraField] = (),
+    curation: Curation = Curation(),
+) -> None:
     """Rebuild the processed and curated snapshots that got new raw files since the last call.
 
     The stream only names the files. Each affected snapshot is rebuilt from all its raw files, so
@@ -29,8 +37,9 @@ def follow_raw_layer(spark: SparkSession, lake_root: str, coast: Landmarks) -> N
 
     def rebuild(files: DataFrame, _: int) -> None:
         dates = snapshot_dates(files)
-        process(spark, lake.raw.root, lake.processed.root, dates, lake.quarantine.root)
-        curate(spark, lake.processed.root, lake.curated.root, coast, dates)
+        processed = lake.processed.root
+        process(spark, lake.raw.root, processed, dates, lake.quarantine.root, extra_fields)
+        curate(spark, processed, lake.curated.root, coast, dates, curation)
 
     drain(lake.raw.stream_files(), join(lake.root, "raw_follower"), rebuild)
 

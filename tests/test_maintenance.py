@@ -106,6 +106,16 @@ def test_the_command_line_takes_extra_fields_of_any_type(spark, tmp_path):
     ]
 
 
+def test_following_the_raw_layer_keeps_extra_fields_and_curation_settings(spark, tmp_path):
+    lake, shore = Lake(spark, str(tmp_path)), str(tmp_path / "coast")
+    table(spark, "point_id bigint, lat double, lon double", [(1, 0.0, 0.0)]).write.parquet(shore)
+    land(lake, (JAN, "a", {"unitFloor": 3, "address": {"city": "A"}}))
+    settings = ["--extra", "floor=listing.unitFloor:bigint", "--partition-by", "city"]
+    cli.main(["follow", lake.root, "--coast", shore, *settings], spark)
+    assert values(spark.read.parquet(lake.processed.root), "floor") == [3]
+    assert Path(lake.curated.folder(JAN), "city=A").is_dir()
+
+
 @pytest.mark.parametrize(
     "field",
     [("Area", "listing.x", "string"), ("x", "listing.title", "string"), ("x", "y", "date")],
