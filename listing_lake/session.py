@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Otherwise all the folders of a small layer are written by a single task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Otherwise every folder of a layer is listed by a task of its own, which mostly waits to start.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A repeated key is valid JSON and its last value counts. Without this setting, a raw line that
     # has one may be taken for malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
