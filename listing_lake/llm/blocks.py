@@ -3,13 +3,18 @@
 A row per word n-gram would be several times the size of the text, and a common n-gram would be a
 hot key. So documents are dealt into blocks of a few megabytes. Each block sends its distinct
 hashes, packed, to the buckets that own them; each bucket answers with a byte per hash; and the
-block, read again from the same shuffle, puts the answers to use. A hash that a third of all
-documents share reaches its bucket once per block.
+block, read again from the same shuffle, puts the answers to use.
+
+A bucket hears from at most ``FAN_IN`` askers. Where there are more blocks than that, teams of them
+have buckets of their own, which merge equal hashes and in turn ask the buckets of a larger team
+(a nested butterfly; Zhao and Canny, 2014). However large the corpus and however common a hash, a
+bucket thus holds about as much as a block sends, and messages stay packed.
 
 Blocks and buckets are computed from the rows alone, so any task can be run again.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +26,27 @@ from listing_lake.llm.batches import as_bytes, offsets_of
 
 BLOCK_BYTES = 4 * 2**20
 
+# With blocks of that size, one tier of buckets serves 32 GB of text and two serve 256 TB.
+FAN_IN = 8_192
+
+_QUESTIONS = "asker int, node int, keys binary, values binary"
+_REPLIES = "asker int, node int, answers binary"
+
 
 class Question(NamedTuple):
     """What the blocks ask, how a bucket answers, and what a block makes of the answers.
 
     ``ask`` gives a block's distinct 64-bit hashes in rising order, with a value for each.
-    ``answer`` gets such values from all blocks, in runs of equal hashes, and the start of each run;
-    it gives a byte per value. ``use`` gets the block and the bytes for the hashes it asked about.
+    ``answer`` gets such values from many blocks, in runs of equal hashes, and the start of each
+    run; it gives a byte per value. ``use`` gets the block and the bytes for the hashes it asked
+    about. ``merge`` gets what ``answer`` gets, and gives the value that stands for each run in the
+    next tier. Of the bytes that the tiers give for a value, the greatest counts.
 
-    A bucket tells hashes apart by their low bits, as many as ``key_type`` holds.
+    The last tier tells a bucket's hashes apart by their low bits, as many as ``key_type`` holds.
     """
 
     ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray]
     answer: Callable[[np.ndarray, np.ndarray], np.ndarray]
     use: Callable[[pa.Table, np.ndarray], pa.Table]
     key_type: type
@@ -45,46 +59,95 @@ def block_count(rows: DataFrame, text_bytes: int | None, block_bytes: int) -> in
     return max(partitions, -(-(text_bytes or 0) // block_bytes))
 
 
+def team_sizes(n_blocks: int, fan_in: int) -> list[int]:
+    """Per tier, how many blocks share their buckets. The last team holds them all."""
+    if fan_in < 2:
+        raise ValueError("a bucket must hear from at least two askers")
+    tiers = 1
+    while fan_in**tiers < n_blocks:
+        tiers += 1
+    askers = next(count for count in range(1, fan_in + 1) if count**tiers >= n_blocks)
+    return [askers**tier for tier in range(1, tiers + 1)]
+
+
 def ask_corpus(
-    rows: DataFrame, spread: Column, n_blocks: int, question: Question, layout: str
+    rows: DataFrame,
+    spread: Column,
+    n_blocks: int,
+    question: Question,
+    layout: str,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """The tables that ``question.use`` makes of each block. Equal ``spread`` means equal block."""
-    blocks = rows.withColumn("block", F.pmod(spread, F.lit(n_blocks)).cast("int"))
+    blocks = rows.withColumn("node", F.pmod(spread, F.lit(n_blocks)).cast("int"))
+    return _ask_tiers(blocks, team_sizes(n_blocks, fan_in), question, layout)
 
-    def ask(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        hashes, values = question.ask(block)
-        buckets = (hashes >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)
+
+def _ask_tiers(nodes: DataFrame, teams: list[int], question: Question, layout: str) -> DataFrame:
+    """Have each ``node``, a block or a bucket, ask the buckets of its team, one per block in it."""
+    team, *larger_teams = teams
+    key_type = np.uint64 if larger_teams else question.key_type
+
+    def ask(key: tuple[pa.Scalar], held: pa.Table) -> pa.Table:
+        asker = key[0].as_py()
+        hashes, values = question.ask(held)
+        buckets = (hashes >> np.uint64(32)) * np.uint64(team) >> np.uint64(32)
         used, starts = np.unique(buckets, return_index=True)
         bounds = np.append(starts, len(hashes))
         return pa.table(
             {
-                "asker": np.full(len(used), key[0].as_py(), np.int32),
-                "bucket": used.astype(np.int32),
-                "keys": _cut(hashes.astype(question.key_type), bounds),
+                "asker": np.full(len(used), asker, np.int32),
+                "node": used.astype(np.int32) + asker // team * team,
+                "keys": _cut(hashes.astype(key_type), bounds),
                 "values": _cut(values.astype(question.value_type), bounds),
             }
         )
 
     def answer(bucket: pa.Table) -> pa.Table:
-        keys, bounds = _joined(bucket["keys"], question.key_type)
-        values, _ = _joined(bucket["values"], question.value_type)
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        answers = np.empty(len(keys), np.uint8)
-        answers[order] = question.answer(values[order], starts)
-        return bucket.select(["asker", "bucket"]).append_column("answers", _cut(answers, bounds))
-
-    def use(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return question.use(block, _joined(replies.sort_by("bucket")["answers"], np.uint8)[0])
-
-    replies = (
-        blocks.groupBy("block")
-        .applyInArrow(ask, "asker int, bucket int, keys binary, values binary")
-        .groupBy("bucket")
-        .applyInArrow(answer, "asker int, bucket int, answers binary")
-    )
-    return blocks.groupBy("block").cogroup(replies.groupBy("asker")).applyInArrow(use, layout)
+        return _replies(bucket, None, question, key_type)
+
+    def use(held: pa.Table, replies: pa.Table) -> pa.Table:
+        return question.use(held, _joined(replies.sort_by("node")["answers"], np.uint8)[0])
+
+    buckets = nodes.groupBy("node").applyInArrow(ask, _QUESTIONS)
+    if larger_teams:
+        passed_on = question._replace(
+            ask=partial(_merged, question=question),
+            use=partial(_replies, question=question, key_type=key_type),
+        )
+        replies = _ask_tiers(buckets, larger_teams, passed_on, _REPLIES)
+    else:
+        replies = buckets.groupBy("node").applyInArrow(answer, _REPLIES)
+    return nodes.groupBy("node").cogroup(replies.groupBy("asker")).applyInArrow(use, layout)
+
+
+class _Heard:
+    """A bucket's distinct ``keys``, and the ``values`` it was sent in a run for each of them."""
+
+    def __init__(self, bucket: pa.Table, key_type: type, value_type: type):
+        keys, self.bounds = _joined(bucket["keys"], key_type)
+        self.order = np.argsort(keys)
+        keys = keys[self.order]
+        self.starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        self.keys = keys[self.starts]
+        self.values = _joined(bucket["values"], value_type)[0][self.order]
+
+
+def _merged(bucket: pa.Table, question: Question) -> tuple[np.ndarray, np.ndarray]:
+    heard = _Heard(bucket, np.uint64, question.value_type)
+    return heard.keys, question.merge(heard.values, heard.starts)
+
+
+def _replies(
+    bucket: pa.Table, from_above: np.ndarray | None, question: Question, key_type: type
+) -> pa.Table:
+    heard = _Heard(bucket, key_type, question.value_type)
+    found = question.answer(heard.values, heard.starts)
+    if from_above is not None:
+        found = np.maximum(found, np.repeat(from_above, np.diff(heard.starts, append=len(found))))
+    answers = np.empty(len(found), np.uint8)
+    answers[heard.order] = found
+    return bucket.select(["asker", "node"]).append_column("answers", _cut(answers, heard.bounds))
 
 
 def _cut(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.llm.batches import Words, as_bytes, extend_hash, offsets_of, text_or_empty
-from listing_lake.llm.blocks import BLOCK_BYTES, Question, ask_corpus, block_count
+from listing_lake.llm.blocks import BLOCK_BYTES, FAN_IN, Question, ask_corpus, block_count
 from listing_lake.operators.components import with_component
 from listing_lake.operators.grouping import attach
 from listing_lake.sources.scratch import materialize
@@ -75,6 +75,7 @@ class JaccardJoin:
         id_column: str = "doc_id",
         text_column: str = "text",
         block_bytes: int = BLOCK_BYTES,
+        fan_in: int = FAN_IN,
     ):
         if n < 1 or not 0 < threshold <= 1:
             raise ValueError("n must be at least 1, and the threshold above 0 and at most 1")
@@ -95,13 +96,14 @@ class JaccardJoin:
         rows = texts.unionByName(chosen.select("id", "digest"), allowMissingColumns=True)
         question = Question(
             partial(_count_documents, n=n),
+            _total_counts,
             _frequency_classes,
             partial(_ordered_sets, n=n, threshold=self._threshold),
             key_type=np.uint32,
             value_type=np.uint32,
         )
         n_blocks = block_count(docs, size, block_bytes)
-        sets = ask_corpus(rows, F.xxhash64("id"), n_blocks, question, _SETS)
+        sets = ask_corpus(rows, F.xxhash64("id"), n_blocks, question, _SETS, fan_in)
         self._sets = materialize(sets, "sets")
 
     def membership(self) -> DataFrame:
@@ -263,12 +265,16 @@ def _count_documents(block: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(_all_of(_shingle_sets(block, n)[1]), return_counts=True)
 
 
+def _total_counts(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run, which stops at what 32 bits hold so that every tier agrees on it."""
+    return np.minimum(np.add.reduceat(counts.astype(np.int64), starts), 2**32 - 1)
+
+
 def _frequency_classes(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The number of texts with each n-gram: exact while small, then in steps of about a quarter."""
-    totals = np.add.reduceat(counts.astype(np.int64), starts)
+    totals = _total_counts(counts, starts)
     common = totals > _EXACT_CLASSES
-    steps = np.ceil(3 * np.log2(totals[common] / _EXACT_CLASSES))
-    totals[common] = np.minimum(_EXACT_CLASSES + steps, 127)
+    totals[common] = _EXACT_CLASSES + np.ceil(3 * np.log2(totals[common] / _EXACT_CLASSES))
     return np.repeat(totals, np.diff(starts, append=len(counts)))
 
 

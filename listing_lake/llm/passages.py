@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.llm.batches import as_bytes, offsets_of, text_or_empty
-from listing_lake.llm.blocks import BLOCK_BYTES, Question, ask_corpus, block_count
+from listing_lake.llm.blocks import BLOCK_BYTES, FAN_IN, Question, ask_corpus, block_count
 
 # About twelve words at the two ends of a passage lie in chunks that it shares with its
 # surroundings, so this finds passages of over 50 words all but surely.
@@ -43,6 +43,7 @@ def remove_repeated_passages(
     text_column: str = "text",
     min_words: int = MIN_WORDS,
     block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """One row per row of ``docs``: its id, and its text without what an earlier document has.
 
@@ -61,13 +62,15 @@ def remove_repeated_passages(
     size = rows.agg(F.sum(F.octet_length(text_or_empty("text")) + 16)).first()[0]
     question = Question(
         partial(_first_owners, min_words=min_words),
+        _first_of_each,
         _owned_by_another,
         partial(_without_repeats, min_words=min_words),
         key_type=np.uint64,
         value_type=np.int64,
     )
     spread = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
-    cleaned = ask_corpus(rows, spread, block_count(docs, size, block_bytes), question, _LAYOUT)
+    n_blocks = block_count(docs, size, block_bytes)
+    cleaned = ask_corpus(rows, spread, n_blocks, question, _LAYOUT, fan_in)
     return cleaned.toDF(id_column, text_column, *cleaned.columns[2:])
 
 
@@ -122,9 +125,12 @@ def _first_owners(block: pa.Table, min_words: int) -> tuple[np.ndarray, np.ndarr
     return runs.digests, runs.owners
 
 
+def _first_of_each(owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(owners, starts)
+
+
 def _owned_by_another(owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    firsts = np.minimum.reduceat(owners, starts)
-    return owners > np.repeat(firsts, np.diff(starts, append=len(owners)))
+    return owners > np.repeat(_first_of_each(owners, starts), np.diff(starts, append=len(owners)))
 
 
 def _without_repeats(block: pa.Table, elsewhere: np.ndarray, min_words: int) -> pa.Table:
