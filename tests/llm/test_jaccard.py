@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from listing_lake.llm.blocks import FAN_IN
 from listing_lake.llm.jaccard import JaccardJoin, Threshold, _similarity
 from tests.llm.corpus import components, documents, prose, with_words_changed
 from tests.support import assert_same_rows, values
@@ -44,13 +45,16 @@ def awkward_corpus() -> dict[int, str | None]:
     return dict(zip(random.Random(0).sample(range(-500, 10**6), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("n", "threshold"), [(3, "0.9"), (5, "0.8"), (2, "0.5")])
-def test_classes_and_pairs_equal_brute_force(spark, n, threshold):
+@pytest.mark.parametrize(
+    ("n", "threshold", "fan_in"),
+    [(3, "0.9", FAN_IN), (5, "0.8", FAN_IN), (2, "0.5", FAN_IN), (5, "0.8", 8)],
+)
+def test_classes_and_pairs_equal_brute_force(spark, n, threshold, fan_in):
     texts = awkward_corpus()
     sets = {number: shingles(text, n) for number, text in texts.items()}
     links = all_links(sets, threshold)
     classes = components(sets, links)
-    join = JaccardJoin(documents(spark, texts), n, float(threshold), block_bytes=4_000)
+    join = JaccardJoin(documents(spark, texts), n, float(threshold), block_bytes=4_000, fan_in=fan_in)
     found = join.classes().select("doc_id", "n_shingles", "component_id")
     assert_same_rows(found, [(number, len(sets[number]), classes[number]) for number in sets])
     chosen = set(values(join.membership(), "representative"))
@@ -81,7 +85,7 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
 def test_repeated_rows_missing_ids_and_other_columns(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "a b"), (2, "A B"), (3, "c"), (3, "d")])
-    docs = docs.withColumns(dict.fromkeys(["id", "digest", "component_id", "block"], F.lit(0)))
+    docs = docs.withColumns(dict.fromkeys(["id", "digest", "component_id", "node"], F.lit(0)))
     assert values(JaccardJoin(docs).classes(), "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
     assert JaccardJoin(docs.limit(0)).classes().collect() == []
 

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from listing_lake.llm.blocks import FAN_IN
 from listing_lake.llm.passages import _GEAR, chunk_bounds, gear_hash, remove_repeated_passages
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows
@@ -31,7 +33,8 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(edited) - set(original)) <= 3
 
 
-def test_planted_passages_go_from_all_but_the_first_and_nothing_else_does(spark):
+@pytest.mark.parametrize("fan_in", [FAN_IN, 9])
+def test_planted_passages_go_from_all_but_the_first_and_nothing_else_does(spark, fan_in):
     texts, planted = {number: prose(number, 200) for number in range(300)}, {}
     for number in range(50, 250):
         passage, words = prose(1_000 + number % 50, 55), texts[number].split()
@@ -40,7 +43,8 @@ def test_planted_passages_go_from_all_but_the_first_and_nothing_else_does(spark)
         texts[number] = " ".join([*words[:at], passage, *words[at:]])
         planted[number] = passage
     texts[299] = f"{texts[299]} {prose(1_000, 29)} {prose(5_000, 9)}"
-    rows = remove_repeated_passages(documents(spark, texts), block_bytes=5_000).collect()
+    docs = documents(spark, texts)
+    rows = remove_repeated_passages(docs, block_bytes=5_000, fan_in=fan_in).collect()
     assert {row.doc_id for row in rows if row.n_removed_words} == set(range(100, 250))
     for row in rows:
         old = kept = texts[row.doc_id]
@@ -55,7 +59,7 @@ def test_odd_rows(spark):
     long, twice = prose(1, 300_000), f"{prose(2, 80)} {prose(2, 80)}"
     rows = [(1, None), (2, ""), (3, " \n"), (4, "short"), (5, "short"), (6, long), (8, twice)]
     docs = documents(spark, [*rows, (8, twice), (7, long), (None, long)])
-    docs = docs.withColumns(dict.fromkeys(["id", "block", "n_words"], F.lit("mine")))
+    docs = docs.withColumns(dict.fromkeys(["id", "node", "n_words"], F.lit("mine")))
     cleaned = remove_repeated_passages(docs).select("doc_id", "text")
     assert_same_rows(cleaned, [*rows, (8, twice), (7, ""), (None, "")])
     assert remove_repeated_passages(docs.limit(0)).collect() == []
