@@ -90,8 +90,9 @@ class JaccardJoin:
             .withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
         )
         self._members = materialize(_with_representative(texts), "members")
+        # Copies count too: a block holds their texts, though it makes no sets of them.
+        size = self._members.agg(F.sum(F.col("bytes") + 16)).first()[0]
         chosen = self._members.where("id = representative")
-        size = chosen.agg(F.sum(F.col("bytes") + 16)).first()[0]
         # A row without text tells its block which row stands for a group of equal texts.
         rows = texts.unionByName(chosen.select("id", "digest"), allowMissingColumns=True)
         question = Question(

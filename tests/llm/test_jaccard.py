@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from listing_lake.llm import jaccard
 from listing_lake.llm.blocks import FAN_IN
 from listing_lake.llm.jaccard import JaccardJoin, Threshold, _similarity
 from tests.llm.corpus import components, documents, prose, with_words_changed
@@ -54,7 +55,8 @@ def test_classes_and_pairs_equal_brute_force(spark, n, threshold, fan_in):
     sets = {number: shingles(text, n) for number, text in texts.items()}
     links = all_links(sets, threshold)
     classes = components(sets, links)
-    join = JaccardJoin(documents(spark, texts), n, float(threshold), block_bytes=4_000, fan_in=fan_in)
+    docs = documents(spark, texts)
+    join = JaccardJoin(docs, n, float(threshold), block_bytes=4_000, fan_in=fan_in)
     found = join.classes().select("doc_id", "n_shingles", "component_id")
     assert_same_rows(found, [(number, len(sets[number]), classes[number]) for number in sets])
     chosen = set(values(join.membership(), "representative"))
@@ -83,6 +85,19 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(verified) < 20 * len(texts)
 
 
+def test_blocks_stay_small_when_nearly_all_texts_are_copies(spark, monkeypatch):
+    count_documents = jaccard._count_documents
+
+    def in_a_small_block(block, n):
+        assert block["text"].nbytes < 20_000
+        return count_documents(block, n)
+
+    monkeypatch.setattr(jaccard, "_count_documents", in_a_small_block)
+    docs = documents(spark, dict.fromkeys(range(400), prose(1, 200)))
+    members = JaccardJoin(docs, block_bytes=5_000).membership()
+    assert set(values(members, "representative")) == {0}
+
+
 def test_repeated_rows_missing_ids_and_other_columns(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "a b"), (2, "A B"), (3, "c"), (3, "d")])
     docs = docs.withColumns(dict.fromkeys(["id", "digest", "component_id", "node"], F.lit(0)))
