@@ -34,7 +34,7 @@ REDACTED = "[SECRET]"
 
 # Each pattern's group is the candidate. Where two overlap, the earlier pattern wins.
 _NAMED = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]{15,}[A-Za-z0-9+/=])",
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{14,}[A-Za-z0-9+/=])",
     r"://[^\s:/@]+:([^\s/@]{4,})@",
     r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?)"
     r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*["']?([^\s"',;]{6,})""",

@@ -84,3 +84,10 @@ def test_the_forest_follows_the_labels_it_is_given(spark):
     ]
     with pytest.raises(ValueError, match="both"):
         train_scanner(findings.where("is_secret"), [])
+
+
+def test_a_long_blank_after_a_key_header_is_passed_in_linear_time():
+    key = "bm90IGEgcmVhbA\na2V5IGF0IGFsbA=="
+    header = "-----BEGIN PRIVATE KEY-----" + " " * 1_000_000
+    assert candidate_spans(header + ".") == []
+    assert candidate_spans(header + key) == [(len(header), len(header + key))]
