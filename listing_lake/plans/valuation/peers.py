@@ -3,12 +3,14 @@
 Peers have about the same area, so every area has a peer group of its own and the groups overlap.
 Pairing flats with their peers would be quadratic. Instead, each stratum is cut by rate into slabs
 of bounded size. Running sums over areas tell how many peers lie in each slab, and so which slab
-holds a median. Within a slab, one task then ranks the offers with a few array operations.
+holds a median. Most slabs are tiny, so they are dealt into packs, and a task ranks the offers of a
+whole pack with a few array operations.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from listing_lake.operators.grouping import attach, spread_by
@@ -18,6 +20,7 @@ from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.scratch import checkpoint
 
 _CELLS_PER_BLOCK = 1 << 21
+_OFFERS_PER_PACK = 256
 _SLAB = ("_group", "slab")
 _AREA = ("_group", "area")
 
@@ -35,12 +38,12 @@ def peer_valuation(
     offers = checkpoint(_offers_in_slabs(rows, slab_size))
     counts = _peer_counts(offers, tolerance_percent)
     group = f"_group {offers.schema['_group'].dataType.simpleString()}"
+    n_packs = offers.count() // _OFFERS_PER_PACK + 1
     ranked = checkpoint(
-        spread_by(offers, *_SLAB)
-        .groupBy(*_SLAB)
-        .cogroup(spread_by(counts, *_SLAB).groupBy(*_SLAB))
+        _in_packs(offers.drop("last_slab"), n_packs)
+        .cogroup(_in_packs(counts, n_packs))
         .applyInArrow(
-            lambda slab, areas: _rank_slab(slab, areas, tolerance_percent),
+            lambda pack, areas: _rank_pack(pack, areas, tolerance_percent),
             f"{group}, area bigint, rate double, n_peers bigint, n_cheaper bigint",
         )
     )
@@ -110,20 +113,32 @@ def _peer_counts(offers: DataFrame, tolerance_percent: int) -> DataFrame:
     )
 
 
-def _rank_slab(offers: pa.Table, areas: pa.Table, tolerance_percent: int) -> pa.Table:
-    """Each offer with ``n_cheaper``; and, with that null, the middle rates found in this slab."""
+def _in_packs(rows: DataFrame, n_packs: int) -> GroupedData:
+    """The rows by pack, with a text in ``slab`` that no other stratum's slab has."""
+    named = rows.withColumn("slab", F.to_json(F.struct(*_SLAB)))
+    packed = named.withColumn("_pack", F.pmod(F.xxhash64("slab"), F.lit(n_packs)))
+    return spread_by(packed, "_pack").groupBy("_pack")
+
+
+def _rank_pack(offers: pa.Table, areas: pa.Table, tolerance_percent: int) -> pa.Table:
+    """Each offer with ``n_cheaper``; and, with that null, the middle rates found in these slabs."""
     order = np.argsort(offers["rate"].to_numpy())
     area, rate, copies = (offers[name].to_numpy()[order] for name in ("area", "rate", "copies"))
     asked, n_before, n_peers = (areas[name].to_numpy() for name in ("area", "n_before", "n_peers"))
+    names = offers["slab"].unique()
+    slab = pc.index_in(offers["slab"], names).to_numpy()[order]
+    asked_slab = pc.index_in(areas["slab"], names).to_numpy()
     first_equal = np.searchsorted(rate, rate)
     found = []
     step = max(1, _CELLS_PER_BLOCK // len(rate))
     for start in range(0, len(asked), step):
         block = np.s_[start : start + step, None]
-        peers = copies * (100 * np.abs(area - asked[block]) <= tolerance_percent * asked[block])
+        in_slab = slab == asked_slab[block]
+        close = 100 * np.abs(area - asked[block]) <= tolerance_percent * asked[block]
+        peers = copies * (in_slab & close)
         through = n_before[block] + peers.cumsum(axis=1)
         below = through - peers
-        question, offer = np.nonzero(area == asked[block])
+        question, offer = np.nonzero(in_slab & (area == asked[block]))
         found.append((start + question, offer, below[question, first_equal[offer]]))
         for middle in ((n_peers[block] - 1) // 2, n_peers[block] // 2):
             question, offer = np.nonzero((below <= middle) & (middle < through))
