@@ -5,7 +5,8 @@ and the pair with the best score, the leftmost among equals, is merged until non
 Characters that are no piece fall back to their bytes.
 
 No piece reaches across the start of a word, so only the distinct words of each slice of an Arrow
-batch are merged, and then compared with the sentencepiece library's ids. Nothing is shuffled.
+batch are merged, and then compared with the sentencepiece library's ids. A task remembers a bounded
+number of checked words for its later slices. Nothing is shuffled.
 """
 
 import os
@@ -34,8 +35,17 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SHORT_WORD = 32
 _NO_PAIR = np.iinfo(np.int64).max
 
+# Stands for a character that is no piece itself but part of one, which only the heap can merge.
+_ONLY_WITHIN = -2
+
+# A task stops adding short words to its memory once it has this many.
+_REMEMBERED_WORDS = 2**16
+
 _SPACE_SYMBOL = "▁"
 
+# The first code points that take one, two, three and four bytes.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+
 # Field numbers and enumeration values of the model file, a protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
@@ -112,7 +122,7 @@ class PieceCodec:
         self._kinds = np.array([kind for _, _, kind in entries], np.int8)
         self._unknown = int(np.argmax(self._kinds == _UNKNOWN))
         self._ranks = np.unique([-score for _, score, _ in entries], return_inverse=True)[1]
-        letters = {ord(piece): number for piece, number in self._ids.items() if len(piece) == 1}
+        letters = {ord(sign): self._ids.get(sign, _ONLY_WITHIN) for sign in set("".join(self._ids))}
         pairs = {
             self._ids[piece[:cut]] << 32 | self._ids[piece[cut:]]: number
             for piece, number in self._ids.items()
@@ -121,6 +131,8 @@ class PieceCodec:
         }
         self._letters, self._pairs = _IdTable(letters), _IdTable(pairs)
         self._library = sentencepiece.SentencePieceProcessor(model_proto=model) if check else None
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(pc.replace_substring(texts, _SPACE_SYMBOL, " "))
@@ -132,10 +144,7 @@ class PieceCodec:
         begins[bounds[:-1][filled]] = True
         starts = np.flatnonzero(begins)
         words = strings(data, np.append(starts, len(data))).dictionary_encode()
-        encoded = self._encode_words(words.dictionary)
-        if self._library is not None:
-            self._compare(words.dictionary, encoded)
-        in_order = encoded.take(words.indices)
+        in_order = self._recall_or_encode(words.dictionary).take(words.indices)
         offsets = in_order.offsets.take(np.searchsorted(starts, bounds))
         return pa.ListArray.from_arrays(offsets, in_order.values)
 
@@ -160,6 +169,22 @@ class PieceCodec:
                 raise ValueError("a decoded text differs from the sentencepiece library's")
         return pa.array(texts, pa.string())
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        """A list of ids per distinct word. Those not remembered are merged and checked."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        unseen = places < 0
+        new_words = words.filter(unseen)
+        new_ids = self._encode_words(new_words)
+        if self._library is not None:
+            self._compare(new_words, new_ids)
+        places = np.where(unseen, len(self._known_ids) + np.cumsum(unseen) - 1, places)
+        found = pa.concat_arrays([self._known_ids, new_ids]).take(places)
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            short = pc.less_equal(pc.utf8_length(new_words), _SHORT_WORD)
+            self._known_words = pa.concat_arrays([self._known_words, new_words.filter(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(short)])
+        return found
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A list of ids per word."""
         if not len(words):
@@ -170,12 +195,19 @@ class PieceCodec:
         # A gap follows each word. Gaps, swallowed symbols and characters without a piece are -1.
         points = np.frombuffer((" ".join(spelled) + " ").encode("utf-32-le"), np.uint32)
         symbols = self._letters.find(points.astype(np.int64))
-        apart = (lengths > _SHORT_WORD) | (np.minimum.reduceat(symbols, bounds[:-1]) < 0)
-        symbols[bounds[1:] - 1] = -1
-        symbols[np.repeat(apart, lengths + 1)] = -1
+        lowest = np.minimum.reduceat(symbols, bounds[:-1])
+        apart = (lengths > _SHORT_WORD) | (lowest == _ONLY_WITHIN)
+        skipped = np.repeat(apart, lengths + 1)
+        skipped[bounds[1:] - 1] = True
+        foreign = (symbols < 0) & ~skipped
+        symbols[skipped] = -1
         self._merge_together(symbols, bounds[:-1])
-        offsets = offsets_of(symbols >= 0)[bounds].astype(np.int32)
-        together = pa.ListArray.from_arrays(offsets, symbols[symbols >= 0].astype(np.int32))
+        counts = (symbols >= 0).astype(np.int64)
+        counts[foreign] = np.searchsorted(_UTF8_STEPS, points[foreign], "right")
+        ids = np.repeat(symbols, counts).astype(np.int32)
+        in_bytes = points[foreign].tobytes().decode("utf-32-le").encode()
+        ids[ids < 0] = np.take(self._byte_ids, np.frombuffer(in_bytes, np.uint8))
+        together = pa.ListArray.from_arrays(offsets_of(counts)[bounds].astype(np.int32), ids)
         alone = pa.array([self._merge_alone(word) for word in spelled[apart]], together.type)
         places = np.where(apart, len(words) + np.cumsum(apart) - 1, np.arange(len(words)))
         return pa.concat_arrays([together, alone]).take(places)
