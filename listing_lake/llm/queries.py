@@ -1,10 +1,15 @@
 """The corpus operators applied to a folder of tables, with the settings used in production."""
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm.archive import archive_pages, archived_pages
-from listing_lake.llm.batches import use_small_batches, word_count
+from listing_lake.llm.batches import as_bytes, use_small_batches, word_count
 from listing_lake.llm.embeddings import near_duplicate_vectors
 from listing_lake.llm.jaccard import JaccardJoin
 from listing_lake.llm.mixing import mix_sources
@@ -20,6 +25,8 @@ from listing_lake.sources.tables import read_table
 # Repeats over the sources in code point order.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+_DIGESTS = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
+
 
 def default_scanner(spark: SparkSession) -> SecretScanner:
     """A secret scanner trained on synthetic findings, with the tokenizer's words as dictionary."""
@@ -30,18 +37,22 @@ def default_scanner(spark: SparkSession) -> SecretScanner:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     use_small_batches(spark)
-    pieces = PieceTokenizer().encode_and_decode("text").alias("pieces")
-    ids = F.col("pieces.ids")
-    return (
-        read_table(spark, data_dir, "documents")
-        .select("doc_id", pieces)
-        .select(
-            "doc_id",
-            F.size(ids).cast("long").alias("n_tokens"),
-            F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-            F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
+    # Spark runs the two nested functions in one worker, so the ids never return to the JVM.
+    pieces = PieceTokenizer().encode_and_decode("text")
+    digests = F.arrow_udf(_digests, _DIGESTS)(pieces).alias("digests")
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", digests).select("doc_id", "digests.*")
+
+
+def _digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for pieces in batches:
+        ids = pieces.field("ids")
+        texts = pc.binary_join(ids.cast(pa.list_(pa.string())), ","), pieces.field("decoded")
+        hashed = ([sha256(text).hexdigest() for text in as_bytes(column)] for column in texts)
+        yield pa.StructArray.from_arrays(
+            [ids.value_lengths().cast(pa.int64()), *(pa.array(one, pa.string()) for one in hashed)],
+            ["n_tokens", "ids_sha256", "decoded_sha256"],
         )
-    )
 
 
 def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
