@@ -8,9 +8,8 @@ nor a probe an ocean away makes a large group.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import evaluated_once
@@ -104,18 +103,31 @@ class PointTree:
         """``n_within``: the weight no farther than ``radius``, to the centimetre, if there is any.
 
         A box that lies wholly inside the circle is counted unopened, so the work per probe grows
-        with the points along the circle's rim and not with those it holds.
+        with the points along the circle's rim and not with those it holds. Its row rides along
+        through the lower levels, so that each level is joined only once.
         """
-        is_inside = F.expr(f"_far <= _bound - {2 * _SLACK_M}D")
-        frontier = self._start(probes, by, radius)
-        parts = []
+
+        def counted_if(condition: str) -> Column:
+            return F.expr(f"coalesce(_counted, IF({condition}, _weight, NULL))")
+
+        # No box has a negative number. Unlike null, these spread over the partitions of a join.
+        next_box = F.expr("IF(_counted IS NULL, _box, ~shiftrightunsigned(_hash, 1))")
+        frontier = self._start(probes, by, radius).withColumn("_counted", F.lit(None))
         for level in range(self._depth - 1, 0, -1):
-            boxes = self._open_boxes(frontier, level)
-            parts.append(boxes.where(is_inside))
-            frontier = boxes.where(~is_inside).select(frontier.columns)
-        parts.append(self._open_points(frontier).where(f"round(distance_m, 2) <= {radius}"))
-        weights = reduce(DataFrame.union, (part.select(*by, "_weight") for part in parts))
-        return weights.groupBy(*by).agg(F.sum("_weight").alias("n_within"))
+            frontier = (
+                self._open_boxes(frontier, level, "left")
+                .withColumn("_counted", counted_if(f"_far <= _bound - {2 * _SLACK_M}D"))
+                .withColumn("_box", next_box)
+                .where("_box IS NOT NULL")
+                .select(frontier.columns)
+            )
+        return (
+            self._open_points(frontier, "left")
+            .withColumn("_counted", counted_if(f"round(distance_m, 2) <= {radius}"))
+            .groupBy(*by)
+            .agg(F.sum("_counted").alias("n_within"))
+            .where("n_within IS NOT NULL")
+        )
 
     def _start(self, probes: DataFrame, by: Sequence[str], radius: str | None) -> DataFrame:
         bound = chord_m(F.expr(radius)) + _SLACK_M if radius else F.lit(float("inf"))
@@ -125,7 +137,7 @@ class PointTree:
         # As a plain constant the key would be folded away, and the first join lose its hash table.
         return placed.withColumn("_box", evaluated_once(F.expr("0L")))
 
-    def _open_boxes(self, frontier: DataFrame, level: int) -> DataFrame:
+    def _open_boxes(self, frontier: DataFrame, level: int, how: str = "inner") -> DataFrame:
         span = self._fan_out**level
         off_centre = f"abs(4 * (_position % {span}) - {2 * span - 1})"
         summaries = ["sum(_weight) AS _weight"]
@@ -143,23 +155,25 @@ class PointTree:
         most_boxes = min(self._size, self._size // span + 1 + self._n_groups)
         measures = {"_near": F.expr(_TO_NEAR_SIDE), "_far": F.expr(_TO_FAR_CORNER)}
         return (
-            self._join(frontier, boxes, most_boxes)
+            self._join(frontier, boxes, most_boxes, how)
             .withColumns({**measures, "_box": F.col("_inner")})
-            .where("_near <= _bound")
+            .where("_weight IS NULL OR _near <= _bound")
         )
 
-    def _open_points(self, frontier: DataFrame) -> DataFrame:
+    def _open_points(self, frontier: DataFrame, how: str = "inner") -> DataFrame:
         points = self._points.withColumnsRenamed({"lat": "point_lat", "lon": "point_lon"})
         points = points.withColumn("_box", F.expr(f"_position div {self._fan_out}"))
         return (
-            self._join(frontier, points, self._size)
-            .where(f"{_TO_POINT} <= _bound")
+            self._join(frontier, points, self._size, how)
+            .where(f"_weight IS NULL OR {_TO_POINT} <= _bound")
             .withColumn("distance_m", haversine_m("lat", "lon", "point_lat", "point_lon"))
         )
 
-    def _join(self, frontier: DataFrame, contents: DataFrame, most_rows: int) -> DataFrame:
+    def _join(
+        self, frontier: DataFrame, contents: DataFrame, most_rows: int, how: str
+    ) -> DataFrame:
         contents = hint_for_size(contents, most_rows, self._broadcast_rows)
-        return frontier.join(contents, [*self._keys, "_box"])
+        return frontier.join(contents, [*self._keys, "_box"], how)
 
 
 def nearest_points(

@@ -118,6 +118,22 @@ def test_counts_within_a_radius_need_not_open_every_box(spark):
     assert_same_rows(found, [(*circle, 2 * n) for circle, n in zip(circles, counts) if n])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_counts_within_a_radius_stay_within_their_group(spark, broadcast_rows):
+    spots = [(n % 2, *spot) for n, spot in enumerate(scattered(200, seed=7))]
+    # Group 2 has no points.
+    circles = [(g, *at, r) for g in range(3) for at in scattered(6, seed=8) for r in (900.0, 3e7)]
+    points = table(spark, f"g int, {PLACES}", spots)
+    tree = PointTree(points, ["g"], fan_out=4, broadcast_rows=broadcast_rows)
+    probes = table(spark, f"g int, {PLACES}, r double", circles)
+    found = tree.count_within(probes, probes.columns, "r")
+    counts = [
+        sum(spot[0] == g and round(haversine(at, spot[1:]), 2) <= r for spot in spots)
+        for g, *at, r in circles
+    ]
+    assert_same_rows(found, [(*circle, n) for circle, n in zip(circles, counts) if n])
+
+
 @pytest.mark.parametrize("radius_m", [400, 2e6])
 def test_range_counts_equal_brute_force_in_crowded_cells(spark, radius_m):
     spots, places = scattered(300, seed=5), scattered(150, seed=6)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from listing_lake.catalog import QUERIES
 from listing_lake.operators.grouping import attach, top_rows
 from listing_lake.operators.nearest import Landmarks
+from listing_lake.operators.point_tree import PointTree
 from listing_lake.plans.layers.curate import with_features
 from listing_lake.plans.layers.extract import extract
 from listing_lake.plans.layers.process import process
@@ -51,6 +52,13 @@ def test_the_schema_is_inferred_in_the_jvm(spark, sample_dir):
     assert not re.search("Python|Arrow", plan(QUERIES["raw_schema_inference"](spark, sample_dir)))
 
 
+def test_a_radius_count_joins_each_level_of_the_tree_once(spark):
+    points = spark.range(4**4).selectExpr("id / 1e3 AS lat", "0D AS lon")
+    probes = spark.range(9).selectExpr("id / 1e2 AS lat", "0D AS lon")
+    found = plan(PointTree(points, fan_out=4).count_within(probes, probes.columns, "500"))
+    assert len(re.findall(r"Left keys .*_box", found)) == 4
+
+
 def test_features_need_no_shuffle_and_one_search(spark, sample_dir):
     shore = Landmarks(read_table(spark, sample_dir, "beach_points"))
     found = plan(with_features(read_table(spark, sample_dir, "flat_listings"), shore))
