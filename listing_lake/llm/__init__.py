@@ -1,6 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 ``quality``       keep documents that resemble a trusted sample, by importance resampling
+``targeting``     draw documents towards a separate target corpus, on n-grams hashed by prefix CRCs
+``filter_audit``  what each filter removes, in every order that the filters could run in
 ``jaccard``       near-duplicate documents, by a prefix-filtered join of word n-grams
 ``passages``      passages that repeat across documents, by content-defined chunking
 ``embeddings``    near-duplicate vectors, by an epsilon grid order join
@@ -9,6 +11,7 @@
 ``urls``          host rules and long lists of blocked URLs
 ``mixing``        copies per document that give each source its share, by entropy balancing
 ``pieces``        SentencePiece encoding and decoding
+``bpe``           byte-pair encoding and decoding, in batched merge rounds
 ``warc``          web archives as a Spark data source
 
 ``queries`` applies them to a folder of tables. The rest of the library never imports this package.

@@ -5,12 +5,14 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm.archive import archive_pages, archived_pages
 from listing_lake.llm.batches import as_bytes, use_small_batches, word_count
+from listing_lake.llm.bpe import BpeTokenizer
 from listing_lake.llm.embeddings import near_duplicate_vectors
+from listing_lake.llm.filter_audit import audit_filters, text_filters
 from listing_lake.llm.jaccard import JaccardJoin
 from listing_lake.llm.mixing import mix_sources
 from listing_lake.llm.passages import remove_repeated_passages
@@ -18,6 +20,7 @@ from listing_lake.llm.pieces import PieceTokenizer, vocabulary_words
 from listing_lake.llm.quality import select_like_labelled
 from listing_lake.llm.secret_examples import synthetic_findings
 from listing_lake.llm.secrets import SecretScanner, train_scanner
+from listing_lake.llm.targeting import Features, TargetModel, draw_towards
 from listing_lake.llm.warc import PUSHDOWN_SETTING
 from listing_lake.sources.scratch import materialize, scratch_folder
 from listing_lake.sources.tables import read_table
@@ -37,22 +40,34 @@ def default_scanner(spark: SparkSession) -> SecretScanner:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     use_small_batches(spark)
-    # Spark runs the two nested functions in one worker, so the ids never return to the JVM.
-    pieces = PieceTokenizer().encode_and_decode("text")
-    digests = F.arrow_udf(_digests, _DIGESTS)(pieces).alias("digests")
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", digests).select("doc_id", "digests.*")
+    return _digested(docs, PieceTokenizer().encode_and_decode("text"), ",")
 
 
-def _digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for pieces in batches:
-        ids = pieces.field("ids")
-        texts = pc.binary_join(ids.cast(pa.list_(pa.string())), ","), pieces.field("decoded")
-        hashed = ([sha256(text).hexdigest() for text in as_bytes(column)] for column in texts)
-        yield pa.StructArray.from_arrays(
-            [ids.value_lengths().cast(pa.int64()), *(pa.array(one, pa.string()) for one in hashed)],
-            ["n_tokens", "ids_sha256", "decoded_sha256"],
-        )
+def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the byte-pair vocabulary with word ends, whose ids are joined by spaces."""
+    use_small_batches(spark)
+    docs = read_table(spark, data_dir, "documents")
+    return _digested(docs, BpeTokenizer().encode_and_decode("text"), " ")
+
+
+def _digested(docs: DataFrame, round_trip: Column, separator: str) -> DataFrame:
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = batch.field("ids")
+            spelled = pc.binary_join(ids.cast(pa.list_(pa.string())), separator)
+            hashed = (
+                pa.array([sha256(text).hexdigest() for text in as_bytes(texts)], pa.string())
+                for texts in (spelled, batch.field("decoded"))
+            )
+            yield pa.StructArray.from_arrays(
+                [ids.value_lengths().cast(pa.int64()), *hashed],
+                ["n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    # Spark runs the two nested functions in one worker, so the ids never return to the JVM.
+    digests = F.arrow_udf(digest, _DIGESTS)(round_trip).alias("digests")
+    return docs.select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +119,22 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     use_small_batches(spark)
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return select_like_labelled(docs, labels)
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more, towards the words of ``benchmark``."""
+    use_small_batches(spark)
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    model = TargetModel.fit(docs, target, Features(shortest=1, longest=1, n_buckets=10_000))
+    return draw_towards(docs, model, share=0.1, min_words=20, seed=2024)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes at each step of each of their orders.
+
+    A is for short texts, B for repetitive ones, C for capitals, D for symbols and E for copies.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    filters = dict(zip("ABCD", text_filters("text").values()))
+    marks = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit_filters(docs, filters, copy_filter="E", labels=marks, part="lang")
