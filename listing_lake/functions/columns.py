@@ -1,11 +1,12 @@
 """Small general-purpose expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 ColumnOrName = Column | str
 
@@ -14,6 +15,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     conditions = list(conditions)
     return reduce(operator.and_, conditions) if conditions else F.lit(True)
@@ -58,3 +64,13 @@ def evaluated_once(expression: Column) -> Column:
     document or call a UDF again. It does not look through a generator. Use one per ``select``.
     """
     return F.explode(F.array(expression))
+
+
+def bound(expression: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of the expression, which is computed once however often it is used."""
+    return F.transform(F.array(expression), lambda value: use(value))[0]
+
+
+def by_position(struct: Column, layout: StructType) -> Column:
+    """The struct with its fields named ``_0``, ``_1`` and so on, which no two names can confuse."""
+    return struct.cast(StructType([StructField(f"_{n}", f.dataType) for n, f in enumerate(layout)]))

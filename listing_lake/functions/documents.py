@@ -1,20 +1,26 @@
-"""JSON text that may be cut, mistyped or not JSON at all."""
+"""JSON text that may be cut, mistyped or not JSON at all. No session setting is needed."""
+
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from listing_lake.functions.columns import ColumnOrName, as_column, evaluated_once
+from listing_lake.functions import json_values
+from listing_lake.functions.columns import ColumnOrName, any_of, as_column, bound, evaluated_once
 
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# Spark's parsers stop after the first value and would accept `{"a": 1}<html>`. So a text is parsed
-# as the first element of an array, and this mark must come out as the second.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+# Spark's parser stops after the first value and would accept `{"a": 1}<html>`. So a text is parsed
+# as the only element of an array, and this key must come out after it.
 _MARK = "end_of_document_5f0c1e7a"
 
-_NODE = "struct<path:string, value:variant, fields:map<string, variant>, elements:array<variant>>"
-
 
 def line_payload(line: ColumnOrName) -> Column:
     """A raw line without surrounding white space and the comma that older files end it with."""
@@ -26,109 +32,78 @@ def line_payload(line: ColumnOrName) -> Column:
     return F.when(trimmed.endswith(","), shortened.cast("string")).otherwise(trimmed)
 
 
-def with_document(rows: DataFrame, text: Column, layout: StructType) -> DataFrame:
+def with_document(
+    rows: DataFrame, text: Column, layout: StructType, respelled: Column | None = None
+) -> DataFrame:
     """Add ``is_json``, whether the text is exactly one JSON value, and that value as ``document``.
 
     The document has the declared layout and is null unless the value is an object. Inside it, a
-    value of the wrong type becomes null on its own. Most texts fit the layout and are read straight
-    into it. Only the others are parsed as variants, which is exact but takes three times as long.
-    That parser accepts repeated keys only with the setting that ``session.py`` gives.
+    value of the wrong type becomes null on its own, a string field takes any value as JSON text,
+    and the last of repeated keys counts. Most texts fit the layout and are read straight into it.
+    Only the others are opened field by field, by the same parser, so both spell numbers alike.
+
+    ``respelled`` tells which texts may have keys in another case than the layout. If it is given,
+    such keys match too.
     """
-    element = StructType([*layout, StructField(_MARK, StringType())]).simpleString()
-    marked = _marked(text)
-    direct = F.from_json(marked, f"pair array<{element}>, _corrupt_record string", _STRICT_JSON)
-    fits = F.expr(f"_direct._corrupt_record IS NULL AND get(_direct.pair, 1).{_MARK} IS NOT NULL")
-    tolerant = F.try_variant_get(F.try_parse_json(marked), "$.pair", f"array<{element}>")
-    pair = F.when(fits, F.col("_direct.pair")).otherwise(tolerant)
-    is_json = F.get("_pair", 1)[_MARK].isNotNull()
+
+    def field_by_field(opened: Column) -> Column:
+        value = F.get(opened["found"], 0)
+        document = json_values.read_as(value, layout, any_case=respelled is not None)
+        return F.when(_is_one_value(opened), F.array(document))
+
+    direct = _enclosed(text if respelled is None else F.when(~respelled, text), layout)
+    found = F.when(_is_one_value(F.col("_direct")), F.col("_direct.found")).otherwise(
+        bound(_enclosed(json_values.tagged(text), StringType()), field_by_field)
+    )
     return (
         rows.withColumn("_direct", evaluated_once(direct))
-        .withColumn("_pair", evaluated_once(pair))
-        .withColumn("is_json", is_json)
-        .withColumn("document", F.when(is_json, F.get("_pair", 0).dropFields(_MARK)))
-        .drop("_direct", "_pair")
+        .withColumn("_found", evaluated_once(found))
+        .withColumns({"is_json": F.isnotnull("_found"), "document": F.get("_found", 0)})
+        .drop("_direct", "_found")
     )
 
 
-def as_variant(text: Column) -> Column:
-    """The text's value of any layout, or null unless the text is exactly one JSON value."""
-    pair = F.try_variant_get(F.try_parse_json(_marked(text)), "$.pair", "array<variant>")
+def object_value(text: Column) -> Column:
+    """The text as a value for ``json_values``; null unless it is exactly one JSON object."""
+
+    def if_object(opened: Column) -> Column:
+        value = F.get(opened["found"], 0)
+        return F.when(_is_one_value(opened) & value.startswith("{"), value)
 
-    def first_if_marked(values: Column) -> Column:
-        mark = F.try_variant_get(F.get(values, 1), f"$.{_MARK}", "string")
-        return F.when(mark.isNotNull(), F.get(values, 0))
+    return bound(_enclosed(json_values.tagged(text), StringType()), if_object)
 
-    return F.transform(F.array(pair), first_if_marked)[0]
+
+def may_hold_key(text: Column, keys: Iterable[str]) -> Column:
+    """False only if the JSON text has none of the keys, neither spelled out nor in escapes."""
+    keys = sorted(set(keys))
+    if not keys or not all(re.fullmatch(r"\w+", key, re.ASCII) for key in keys):
+        return F.lit(bool(keys))
+    has_ascii_escape = text.contains("\\u00") & text.rlike(r"\\u00[3-7]")
+    return any_of(text.contains(f'"{key}"') for key in keys) | has_ascii_escape
 
 
 def typed_paths(text: Column) -> Column:
-    """The distinct ``type:path`` of all the values in a JSON object; none for other text.
+    """The distinct ``type:path`` of all the values in a JSON object; null for other text.
 
-    A path joins keys with ``.`` and adds ``[]`` for a step into an array. The values are opened a
-    level at a time until none is left. Spark's parsers take text that is nested about a thousand
-    levels deep for malformed, here as in every other job.
+    A path joins keys with ``.`` and adds ``[]`` for a step into an array.
     """
 
-    def node(path: Column, value: Column) -> Column:
-        """A value with what is inside it, if it is an object or an array."""
-        return F.struct(
-            path.alias("path"),
-            value.alias("value"),
-            F.try_variant_get(value, "$", "map<string, variant>").alias("fields"),
-            F.try_variant_get(value, "$", "array<variant>").alias("elements"),
-        )
-
-    def children(parent: Column) -> Column:
-        def field(entry: Column) -> Column:
-            return node(F.concat_ws(".", parent.path, entry.key), entry.value)
-
-        def element(value: Column) -> Column:
-            return node(F.concat(parent.path, F.lit("[]")), value)
-
-        fields = F.transform(F.map_entries(parent.fields), field)
-        return F.coalesce(fields, F.transform(parent.elements, element), F.array())
-
-    def described(found: Column) -> Column:
-        scalar = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
-        json_type = (
-            F.when(found.fields.isNotNull(), "object")
-            .when(found.elements.isNotNull(), "array")
-            .when(found.value.isNull(), "null")
-            .otherwise(F.try_element_at(scalar, F.schema_of_variant(found.value)))
-        )
-        # One text, because Spark finds distinct texts by hashing but distinct structs pair by pair.
-        return F.concat(F.coalesce(json_type, F.lit("number")), F.lit(":"), found.path)
-
-    def descend(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        deeper = F.array_append(levels, F.flatten(F.transform(deepest, children)))
-        return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
-
-    def walk(root: Column) -> Column:
-        record = node(F.lit(None).cast("string"), root)
-        top = F.array(F.flatten(F.transform(F.array(record), children)))
-        steps = F.regexp_extract_all(text, F.lit(r"[{\[]"), 0)
-        levels = F.aggregate(steps, top.cast(f"array<array<{_NODE}>>"), descend)
-        return F.array_distinct(F.transform(F.flatten(levels), described))
-
-    return F.when(text.startswith("{"), F.transform(F.array(as_variant(text)), walk)[0])
-
-
-def typed_value(value: Column, kind: str) -> Column:
-    """A variant as ``string``, ``bigint``, ``double`` or ``boolean``; null if it is another type.
-
-    An integer may be bare or quoted, and is its digits as a string.
-    """
-    found, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
-    is_integer = found.rlike(r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$") & text.rlike(r"\A-?[0-9]+\z")
-    fits = {
-        "string": (found == "STRING") | is_integer,
-        "bigint": is_integer,
-        "double": found.rlike("^(DOUBLE|DECIMAL)") | is_integer,
-        "boolean": found == "BOOLEAN",
-    }
-    return F.when(fits[kind], text.try_cast(kind))
-
-
-def _marked(text: Column) -> Column:
-    return F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    def step(path: Column, key: Column | None) -> Column:
+        return F.concat(path, F.lit("[]")) if key is None else F.concat_ws(".", path, key)
+
+    def describe(path: Column, value: Column) -> Column:
+        return F.concat(json_values.type_of(value), F.lit(":"), path)
+
+    return bound(object_value(text), lambda root: json_values.walk(root, step, describe))
+
+
+def _enclosed(text: Column, layout: StructType | StringType) -> Column:
+    marks = (StructField(name, StringType()) for name in (_MARK, "misfit"))
+    envelope = StructType([StructField("found", ArrayType(layout)), *marks])
+    marked = F.concat(F.lit('{"found":['), text, F.lit(f'],"{_MARK}":""}}'))
+    return F.from_json(marked, envelope, _STRICT_JSON)
+
+
+def _is_one_value(enclosed: Column) -> Column:
+    is_whole = enclosed["misfit"].isNull() & enclosed[_MARK].isNotNull()
+    return is_whole & F.array_size(enclosed["found"]).eqNullSafe(1)

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
 from listing_lake import schemas
-from listing_lake.functions.columns import evaluated_once
-from listing_lake.functions.documents import line_payload, typed_value, with_document
+from listing_lake.functions import json_values
+from listing_lake.functions.columns import bound, evaluated_once
+from listing_lake.functions.documents import line_payload, may_hold_key, with_document
+from listing_lake.operators.inference import InferredLayout
 
 # Faults of lines that are not a JSON object at all. The others are `no_listing` and `no_area`.
 UNREADABLE = ("blank", "malformed", "not_object")
@@ -16,46 +18,74 @@ UNREADABLE = ("blank", "malformed", "not_object")
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``n_areas`` and the ``reason`` why a line gives no row, null if it does."""
-    return _with_checked_document(lines, schemas.RECORD_AREAS).drop("document")
+    parsed = with_document(lines, line_payload("line"), schemas.RECORD_AREAS)
+    return _with_reason(parsed).drop("is_json", "document")
 
 
-def parse_lines(lines: DataFrame, extra_fields: Sequence[schemas.ExtraField] = ()) -> DataFrame:
-    """Add the record's ``link`` and ``listing``, null if it has none, and ``reason``, in one parse.
+def parse_lines(
+    lines: DataFrame,
+    extra_fields: Sequence[schemas.ExtraField] = (),
+    inferred: InferredLayout | None = None,
+) -> DataFrame:
+    """Add the record's ``link`` and ``listing``, null if it has none, and ``reason``.
 
-    Counts may be quoted and the postcode spelled either way. The values of any extra fields are in
-    the struct ``extras``, with null for one that is missing or has another type.
+    Counts may be quoted and the postcode spelled either way. With an ``inferred`` layout the lines
+    are read by that in place of the declared one, and then any key may be in any case.
+
+    The values of extra fields are in the struct ``extras``, with null for each part that is missing
+    or has another type. They are read apart, from just the lines that mention them, so declaring
+    one never changes another column.
     """
-    as_written, typed = (
-        schemas.with_extra_fields(layout, extra_fields)
-        for layout in (schemas.RECORD_AS_WRITTEN, schemas.RECORD)
-    )
-    extras = [
-        typed_value(F.col(f"record.{field.path}"), field.type).alias(field.name)
-        for field in extra_fields
-    ]
+    payload = line_payload("line")
+    if inferred is None:
+        parsed = with_document(lines, payload, schemas.RECORD_AS_WRITTEN)
+        record = F.col("document").try_cast(schemas.RECORD)
+    else:
+        parsed = inferred.parse(lines, payload)
+        record = inferred.narrowed(F.col("document"), schemas.RECORD)
     postcode = F.coalesce("listing.address.zipCode", "listing.address.otherZipCode")
     return (
-        _with_checked_document(lines, as_written)
-        .withColumn("record", evaluated_once(F.col("document").try_cast(typed)))
-        .withColumn("extras", F.struct(*extras))
-        .select(*lines.columns, "reason", "record.link", "record.listing", "extras")
+        _with_reason(parsed.withColumn("document", evaluated_once(record)))
+        .withColumn("extras", _extras(payload, extra_fields))
+        .select(*lines.columns, "reason", "document.link", "document.listing", "extras")
         .withColumn("listing", F.col("listing").withField("address.zipCode", postcode))
     )
 
 
-def _with_checked_document(lines: DataFrame, layout: StructType) -> DataFrame:
-    payload = line_payload("line")
-    reason = (
-        F.when(F.col("n_areas") > 0, None)
-        .when(F.isnotnull("document.listing"), "no_area")
-        .when(F.isnotnull("document"), "no_listing")
+def unreadable_reason() -> Column:
+    """Which of ``UNREADABLE`` applies to a ``line`` that ``with_document`` parsed, if any."""
+    return (
+        F.when(F.isnotnull("document"), None)
         .when(F.col("is_json"), "not_object")
-        .when(payload == "", "blank")
+        .when(line_payload("line") == "", "blank")
         .otherwise("malformed")
     )
-    return (
-        with_document(lines, payload, layout)
-        .withColumn("n_areas", F.array_size("document.listing.usableAreas"))
-        .withColumn("reason", reason)
-        .drop("is_json")
+
+
+def _with_reason(parsed: DataFrame) -> DataFrame:
+    n_areas = F.array_size("document.listing.usableAreas")
+    reason = (
+        F.when(n_areas > 0, None)
+        .when(F.isnotnull("document.listing"), "no_area")
+        .otherwise(F.coalesce(unreadable_reason(), F.lit("no_listing")))
     )
+    return parsed.withColumns({"n_areas": n_areas, "reason": reason})
+
+
+def _extras(payload: Column, fields: Sequence[schemas.ExtraField]) -> Column:
+    if not fields:
+        return F.struct()
+
+    def typed(found: Column) -> Column:
+        def read(name: str, kind: DataType) -> Column:
+            return json_values.read_as(found[name], kind, json_values.strict).alias(name)
+
+        return F.struct(*(read(field.name, field.as_column().dataType) for field in fields))
+
+    def picked(root: Column) -> Column:
+        paths = {field.name: field.keys for field in fields}
+        return bound(json_values.values_at(root, paths), typed)
+
+    last_keys = (field.keys[-1] for field in fields)
+    is_worth_a_look = F.isnotnull("document") & may_hold_key(payload, last_keys)
+    return evaluated_once(F.when(is_worth_a_look, bound(json_values.tagged(payload), picked)))

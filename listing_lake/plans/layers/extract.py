@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake import schemas
-from listing_lake.functions.documents import with_document
+from listing_lake.functions import json_values
+from listing_lake.functions.columns import bound
+from listing_lake.functions.documents import object_value, with_document
 from listing_lake.operators.pages import latest_pages, limit_pages, parse_responses, unnest_pages
 from listing_lake.operators.snapshots import snapshot_dates
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.scratch import broadcast_if_small
 
+_SURROGATE_PAIR = r"\\u(D[89AB]..)\\u(D[C-F]..)"
+
 
 class Extraction(NamedTuple):
     """Each landed ``record`` with its page and position, and the responses that were unusable."""
@@ -86,16 +90,30 @@ def _as_lines() -> Column:
     """The results of a parsed response as lines of JSON, with null for each that is no object."""
 
     def line(text: Column) -> Column:
-        # The quick way of copying a record escapes characters beyond U+FFFF, such as emoji.
-        unescaped = F.coalesce(F.to_json(F.try_parse_json(text)), text)
-        record = F.when(text.contains("\\uD"), unescaped).otherwise(text)
+        record = F.when(text.contains("\\uD"), _without_surrogates(text)).otherwise(text)
         return F.when(text.startswith("{"), record)
 
+    def results(root: Column) -> Column:
+        found = json_values.values_at(root, {"results": ["search", "result", "listings"]})
+        return bound(found["results"], json_values.elements)
+
     # A string that begins with a brace reads just like an object. Such a body gets a second look.
     body, lines = F.col("body"), F.transform("listings", line)
-    objects = F.try_variant_get(
-        F.try_parse_json(body), "$.search.result.listings", "array<struct<listing: variant>>"
-    )
     doubtful = body.contains('"{') | body.contains('"\\u007')
-    sifted = F.zip_with(lines, objects, lambda text, found: F.when(found.isNotNull(), text))
+    values = bound(object_value(body), results)
+    sifted = F.zip_with(lines, values, lambda text, value: F.when(value.startswith("{"), text))
     return F.coalesce(F.when(doubtful, sifted), lines)
+
+
+def _without_surrogates(json: Column) -> Column:
+    """Spell out the characters beyond U+FFFF, such as emoji, which Spark's parser escapes."""
+
+    def unescape_start(piece: Column) -> Column:
+        code_units = F.unhex(F.replace(F.substring(piece, 1, 12), F.lit("\\u")))
+        spelled = F.concat(F.decode(code_units, "UTF-16BE"), F.substr(piece, F.lit(13)))
+        return F.when(piece.rlike(rf"\A{_SURROGATE_PAIR}"), spelled).otherwise(piece)
+
+    # JSON never holds a control character, so one can stand in for escaped backslashes.
+    backslash, stand_in = F.lit("\\\\"), F.lit("\x01")
+    pieces = F.split(F.replace(json, backslash, stand_in), f"(?={_SURROGATE_PAIR})")
+    return F.replace(F.array_join(F.transform(pieces, unescape_start), ""), stand_in, backslash)

@@ -1,9 +1,10 @@
 """Declared layouts of the lake's layers. Nothing is inferred when a layer is read."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import ParseException
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -17,7 +18,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 SNAPSHOT = "extracted_date"
@@ -120,13 +120,19 @@ RAW = _dated(StructField("line", _TEXT))
 PROCESSED = _dated(*LISTING)
 
 
-def curated(flags: Iterable[str]) -> StructType:
-    """The processed columns, the given flags and the distance to the beach."""
+def processed(further: Iterable[StructField]) -> StructType:
+    """``PROCESSED`` with further columns."""
+    return _dated(*LISTING, *further)
+
+
+def curated(flags: Iterable[str], further: Iterable[StructField] = ()) -> StructType:
+    """The processed columns, usual and further, the given flags and the distance to the beach."""
     added = _struct(**dict.fromkeys(flags, IntegerType()), dist_from_beach=FloatType())
-    return _dated(*LISTING, *added)
+    return _dated(*LISTING, *further, *added)
 
 
-CURATED = curated(["elevator", "oceanView"])
+USUAL_FLAGS = ("elevator", "oceanView")
+CURATED = curated(USUAL_FLAGS)
 
 # Every try at every page of a search, numbered by `response_id`. Status and body are null after a
 # timeout, `n_records` unless the response is usable, and `outcome` on all tries but the last.
@@ -162,23 +168,51 @@ PAGES = _dated(
 QUARANTINE = _dated(*_struct(file_name=_TEXT, line=_TEXT, reason=_TEXT))
 
 _NAME = "[A-Za-z][A-Za-z0-9_]*"
-_EXTRA_TYPES = {"string": _TEXT, "bigint": _COUNT, "double": DoubleType(), "boolean": BooleanType()}
 
 
 @dataclass(frozen=True)
 class ExtraField:
-    """A further column of the processed layer, read from a dotted ``path`` in the raw record."""
+    """A further column of the processed layer, read from a dotted ``path`` in the raw record.
+
+    Its ``type`` is string, bigint, double or boolean, or arrays and structs of those, such as
+    ``array<struct<url: string>>``. Without one, it is inferred from the raw lines.
+    """
 
     name: str
     path: str
-    type: str
+    type: DataType | str | None = None
 
     def __post_init__(self) -> None:
-        if self.type not in _EXTRA_TYPES:
-            raise ValueError(f"the type of {self.name} must be one of {', '.join(_EXTRA_TYPES)}")
         if not re.fullmatch(rf"{_NAME}(\.{_NAME})*", self.path):
             raise ValueError(f"{self.path!r} is not a dotted path of plain keys")
 
+    @property
+    def keys(self) -> list[str]:
+        return self.path.split(".")
+
+    def as_column(self) -> StructField:
+        """The column, with the path in its metadata. A type that JSON lacks is a ``ValueError``."""
+        try:
+            kind = DataType.fromDDL(self.type) if isinstance(self.type, str) else self.type
+        except ParseException:
+            kind = None
+        if not _is_json_type(kind):
+            raise ValueError(f"{self.name} can't have the type {self.type}")
+        return StructField(self.name, kind, metadata={"path": self.path})
+
+    @classmethod
+    def of_column(cls, column: StructField) -> "ExtraField":
+        return cls(column.name, column.metadata["path"], column.dataType)
+
+
+def _is_json_type(kind: DataType | None) -> bool:
+    if isinstance(kind, ArrayType):
+        return _is_json_type(kind.elementType)
+    if isinstance(kind, StructType):
+        has_fields = 0 < len(kind) == len({name.lower() for name in kind.names})
+        return has_fields and all(_is_json_type(field.dataType) for field in kind)
+    return kind in (_TEXT, _COUNT, DoubleType(), BooleanType())
+
 
 def check_new_columns(names: Iterable[str], taken: Iterable[str]) -> None:
     """Refuse names that are not plain, or that clash, in any case, with a column or each other."""
@@ -187,27 +221,3 @@ def check_new_columns(names: Iterable[str], taken: Iterable[str]) -> None:
         if not re.fullmatch(_NAME, name) or name.lower() in seen:
             raise ValueError(f"{name!r} is not a plain name, or clashes with another column")
         seen.add(name.lower())
-
-
-def processed(extra_fields: Sequence[ExtraField] = ()) -> StructType:
-    """``PROCESSED`` with the extra fields' columns."""
-    check_new_columns((field.name for field in extra_fields), PROCESSED.names)
-    added = (StructField(field.name, _EXTRA_TYPES[field.type]) for field in extra_fields)
-    return _dated(*LISTING, *added)
-
-
-def with_extra_fields(layout: StructType, extra_fields: Sequence[ExtraField]) -> StructType:
-    """The layout of a raw record, with a variant at the path of each extra field."""
-
-    def extended(fields: StructType, keys: list[str], path: str) -> StructType:
-        key, *rest = keys
-        known = {field.name.lower(): field for field in fields}
-        old = known.get(key.lower(), StructField(key, StructType() if rest else VariantType()))
-        if old.name != key or not isinstance(old.dataType, StructType if rest else VariantType):
-            raise ValueError(f"{path} overlaps a field that is declared otherwise")
-        new = StructField(key, extended(old.dataType, rest, path)) if rest else old
-        return StructType(list((known | {key.lower(): new}).values()))
-
-    for field in extra_fields:
-        layout = extended(layout, field.path.split("."), field.path)
-    return layout

@@ -14,9 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Otherwise every folder of a layer is listed by a task of its own, which mostly waits to start.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # A repeated key is valid JSON and its last value counts. Without this setting, a raw line that
-    # has one may be taken for malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets the reader of web archives skip the records that a query filters out.
     "spark.sql.python.filterPushdown.enabled": "true",
     # Streams remember every response they have seen, which outgrows the executors' memory.

@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results regardless of row order."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from listing_lake import schemas
 from listing_lake.catalog import with_shared_views
 from listing_lake.operators.nearest import Landmarks
+from listing_lake.sources.lake import Lake
 
 JAN, FEB, MAR, APR = (date(2023, month, 1) for month in range(1, 5))
 
@@ -35,6 +37,20 @@ def coast(spark: SparkSession, *points: tuple[float, float], **options: int) ->
     return Landmarks(table(spark, "point_id bigint, lat double, lon double", rows), **options)
 
 
+def land_file(lake: Lake, day: date, name: str, *lines: str | dict) -> Path:
+    """Put a file of lines, given as text or as records, in a lake's raw layer on the local disk."""
+    file = Path(lake.raw.folder(day), name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    file.write_text("".join(f"{text}\n" for text in texts), "utf-8")
+    return file
+
+
+def ad(href: str, **listing) -> dict:
+    """A raw record that gives one processed row."""
+    return {"link": {"href": href}, "listing": {"usableAreas": [1], **listing}}
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as tuples, or the values of a single column, in a fixed order."""
     found = sorted(_tuples((rows.select(*columns) if columns else rows).toArrow()), key=_order)
@@ -81,6 +97,8 @@ def _layout(rows: pa.Table) -> list[tuple[str, str]]:
     def family(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):
             return f"list of {family(kind.value_type)}"
+        if pa.types.is_struct(kind):
+            return f"struct of {[(field.name, family(field.type)) for field in kind]}"
         return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
 
     return [(field.name, family(field.type)) for field in rows.schema]
