@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from listing_lake.operators.grouping import spread_by
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.files import SUCCESS_MARKER, Files, join, literal
+from listing_lake.sources.files import Files, join, literal
 from listing_lake.sources.lake import Layer
 from listing_lake.sources.scratch import hint_for_size, materialize
 from listing_lake.sources.swaps import FolderSwaps
@@ -41,7 +41,7 @@ def compact(
         raise ValueError("target_bytes must be positive")
     files, layer = Files(spark, root), Layer(spark, root, StructType())
     swaps = FolderSwaps(files, root)
-    swaps.settle()
+    layer.finish_deliveries()
     dates = layer.dates() if dates is None else dates
     snapshots = [layer.folder(day) for day in dates if layer.is_finished(day)]
     before = materialize(
@@ -56,11 +56,7 @@ def compact(
         due = before.where(f"rewritten AND pmod(xxhash64(encoded), {n_batches}) = {batch}")
         if targets := dict(due.select("encoded", "target").collect()):
             with files.own_folder(root) as staging:
-                staged = _rewrite(spark, root, targets, join(staging, "merged"))
-                for name in staged:
-                    if files.exists(join(root, name, SUCCESS_MARKER)):
-                        files.touch(join(staged[name], SUCCESS_MARKER))
-                swaps.swap(staged)
+                swaps.swap(_rewrite(spark, root, targets, join(staging, "merged")))
     after = _file_sizes(spark, snapshots).groupBy("encoded").agg(F.count("*").alias("files_after"))
     folder = F.url_decode(F.replace("encoded", F.lit("+"), F.lit("%2B"))).alias("folder")
     report = before.join(after, "encoded", "left").fillna(0, ["files_after"])

@@ -5,13 +5,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_CONCURRENT_CALLS = 16
+CONCURRENT_CALLS = 16
 
 T = TypeVar("T")
 
@@ -27,10 +27,22 @@ def literal(path: str) -> str:
 
 def for_each(action: Callable[[T], object], items: Iterable[T]) -> None:
     """Act on several files or folders at a time, since each action mostly waits for the store."""
-    with ThreadPoolExecutor(_CONCURRENT_CALLS) as threads:
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as threads:
         list(threads.map(action, items))
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+class Entry(NamedTuple):
+    name: str
+    is_folder: bool
+    size: int
+    modified_at: int
+
+
 class Files:
     """The file system that holds ``root``."""
 
@@ -43,6 +55,30 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, which for a bare path is that of Hadoop's default system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def entries(self, folder: str) -> list[Entry]:
+        """What lies directly inside a folder; nothing if the folder is missing."""
+        statuses = self._list(folder) if self.exists(folder) else []
+        return [
+            Entry(s.getPath().getName(), s.isDirectory(), s.getLen(), s.getModificationTime())
+            for s in statuses
+        ]
+
+    def files_below(self, folder: str) -> Iterator[Entry]:
+        """The files at any depth, each named by its path from the folder."""
+        for entry in self.entries(folder):
+            if entry.is_folder:
+                inner = self.files_below(join(folder, entry.name))
+                yield from (file._replace(name=join(entry.name, file.name)) for file in inner)
+            else:
+                yield entry
+
     def names(self, folder: str) -> list[str]:
         """The entries directly inside a folder; none if the folder is missing."""
         if not self.exists(folder):
@@ -55,24 +91,25 @@ class Files:
             status.getPath().getName().endswith(ending) for status in self._list(folder)
         )
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that a glob pattern matches."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
-
     def partition_column(self, folder: str) -> str | None:
         """The column that the folders directly inside this one are named after, if any."""
         found = self._system.globStatus(self._path(join(literal(folder), "*=*")))
         return found[0].getPath().getName().partition("=")[0] if found else None
 
-    def modified_at(self, path: str) -> int | None:
-        """Milliseconds since the epoch, or None if nothing is there."""
-        if not self.exists(path):
+    def completed_at(self, folder: str) -> int | None:
+        """The time of the folder's ``_SUCCESS`` marker in epoch milliseconds, if it has one.
+
+        A marker that had to be written again holds the time of the first.
+        """
+        marker = join(folder, SUCCESS_MARKER)
+        if not self.exists(marker):
             return None
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
+        status = self._system.getFileStatus(self._path(marker))
+        stated = self.read_note(marker) if status.getLen() else ""
+        return int(stated) if stated.isdecimal() else status.getModificationTime()
 
     def last_change(self, folder: str) -> int | None:
-        """The latest ``modified_at`` of the entries directly inside a folder."""
+        """The latest time of change among the entries directly inside a folder."""
         statuses = self._list(folder) if self.exists(folder) else []
         return max((status.getModificationTime() for status in statuses), default=None)
 
@@ -102,6 +139,20 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def move_into(self, source: str, target: str) -> None:
+        """Move all that ``target`` lacks from the folder ``source``. Can be resumed."""
+
+        def moves(source: str, target: str) -> Iterator[tuple[str, str]]:
+            present = set(self.names(target))
+            for name in self.names(source):
+                if name not in present:
+                    yield join(source, name), join(target, name)
+                elif self.is_folder(join(source, name)):
+                    yield from moves(join(source, name), join(target, name))
+
+        due = list(moves(source, target)) if self.exists(target) else [(source, target)]
+        for_each(lambda move: self.rename(*move), due)
+
     @contextmanager
     def own_folder(self, parent: str, label: str = "_incoming") -> Iterator[str]:
         """A new folder for the length of the block. Readers of ``parent`` skip it by default."""

@@ -1,23 +1,52 @@
 """The lake: layers that hold one folder per snapshot, ``<layer>/extracted_date=YYYY-MM-DD``."""
 
+import json
+import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listing_lake import schemas
+from listing_lake.functions.columns import named
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.files import SUCCESS_MARKER, Files, for_each, join, literal
+from listing_lake.sources.files import (
+    SUCCESS_MARKER,
+    Entry,
+    Files,
+    for_each,
+    is_hidden,
+    join,
+    literal,
+)
+from listing_lake.sources.further_columns import FurtherColumns
 from listing_lake.sources.swaps import FolderSwaps
 from listing_lake.sources.tables import ANY_FILE_AGE, empty_table
 
 # A delivery waits in the first folder until its files are moved, and leaves a receipt in the other.
-_ACCEPTED, _DELIVERED = "_accepted", "_delivered"
+_WAITING, _DELIVERED = "_waiting", "_delivered"
+
+# In a snapshot's folder, this one holds a note from each write that its rows came from.
+_NOTES = "_notes"
+
+# The folder level that parts the rows of a write from those it sets aside.
+REJECTED = "_rejected"
+
+
+@dataclass(frozen=True)
+class Change:
+    """The snapshots that a write replaces or ``adds`` to, and notes that land with their rows."""
+
+    dates: Sequence[date]
+    adds: bool = False
+    notes: Mapping[date, str] = field(default_factory=dict)
 
 
 class SnapshotNotReady(RuntimeError):
@@ -53,12 +82,12 @@ class Layer:
 
     def dates(self) -> list[date]:
         """The snapshots that have a folder, complete or not."""
-        names = [*self._files.names(self.root), *self._swaps.displaced()]
+        names = [*self._files.names(self.root), *self._swaps.unsettled()]
         return sorted({day for day in map(_date_of_folder, names) if day})
 
     def completed_at(self, day: date) -> int | None:
         """When the snapshot's last write finished, in epoch milliseconds; None if none did."""
-        return self._files.modified_at(join(self.folder(day), SUCCESS_MARKER))
+        return self._files.completed_at(self.folder(day))
 
     def changed_at(self, day: date) -> int | None:
         """When anything last arrived in the snapshot's folder, a late file included."""
@@ -68,6 +97,16 @@ class Layer:
         """Whether a data file lies directly in the snapshot's folder."""
         return self._files.holds_file(self.folder(day), self.file_ending)
 
+    def data_files(self, day: date) -> list[Entry]:
+        """The data files that lie directly in the snapshot's folder."""
+        entries = self._files.entries(self.folder(day))
+        return [file for file in entries if not file.is_folder and self._is_data(file.name)]
+
+    def notes(self, day: date) -> list[str]:
+        """What the writes of the snapshot's present rows have noted."""
+        folder = join(self.folder(day), _NOTES)
+        return [self._files.read_note(join(folder, name)) for name in self._files.names(folder)]
+
     def is_finished(self, day: date) -> bool:
         return self.completed_at(day) is not None
 
@@ -77,90 +116,118 @@ class Layer:
         A snapshot that lacks a column of the schema has nulls there.
         """
         wanted = set(self.dates() if dates is None else dates)
-        places = [(self.root, name) for name in self._files.names(self.root)]
-        places += [(self._swaps.holding, name) for name in self._swaps.displaced()]
+        unsettled = self._swaps.unsettled()
         # One scan can't mix folder levels, which differ while a layer is being repartitioned.
         scans = defaultdict(list)
-        for base, name in sorted(places):
-            if _date_of_folder(name.split("/")[0]) in wanted:
-                folder = join(base, name)
+        for name in sorted({*self._files.names(self.root), *unsettled}):
+            if _date_of_folder(name) not in wanted:
+                continue
+            if name in unsettled:
+                for base, path in unsettled[name]:
+                    if self._is_data(path):
+                        inner = path.split("/")[1].partition("=")[0] if self.partition_by else None
+                        scans[base, inner].append(literal(join(base, path)))
+            else:
+                folder = join(self.root, name)
                 inner = self._files.partition_column(folder) if self.partition_by else None
-                scans[base, inner].append(literal(folder) + (f"/{inner}=*" if inner else ""))
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        reader = reader.option("pathGlobFilter", f"*{self.file_ending}")
+                scans[self.root, inner].append(literal(folder) + (f"/{inner}=*" if inner else ""))
         parts = [
-            reader.option("basePath", base).load(paths).select(self.schema.names)
+            self.reader(base).schema(self.schema).load(paths).select(self._columns())
             for (base, _), paths in scans.items()
         ]
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.schema)
 
-    def read_finished(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """Like ``read``, but an error unless the last write of each snapshot has finished."""
-        dates = self.dates() if dates is None else list(dates)
-        if unready := [str(day) for day in dates if not self.is_finished(day)]:
+    def reader(self, base: str | None = None) -> DataFrameReader:
+        """A reader for the layer's folders or single files, with no schema set."""
+        reader = self.spark.read.format(self.file_format)
+        return reader.options(pathGlobFilter=f"*{self.file_ending}", basePath=base or self.root)
+
+    def finished(self, dates: Iterable[date] | None = None) -> list[date]:
+        """The given snapshots, or all; an error unless the last write of each has finished."""
+        dates, stopped = self.dates() if dates is None else list(dates), self._swaps.stopped()
+        unready = [str(d) for d in dates if _folder_name(d) in stopped or not self.is_finished(d)]
+        if unready:
             raise SnapshotNotReady(f"missing or unfinished in {self.root}: {', '.join(unready)}")
-        return self.read(dates)
+        return dates
+
+    def read_finished(self, dates: Iterable[date] | None = None) -> DataFrame:
+        return self.read(self.finished(dates))
 
     def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the whole content of the given snapshots, and leave all others alone.
 
         A snapshot without rows becomes empty. Rows of other dates are ignored.
         """
-        if dates := sorted(set(dates)):
-            with self._files.own_folder(self.root) as staging:
-                self._save(self._of_dates(rows.select(self.schema.names), dates), staging)
-                self._swap_in(staging, dates)
+        self.write(rows, Change(sorted(set(dates))))
 
-    def replace_setting_aside(
+    def write(
         self,
         rows: DataFrame,
-        dates: Iterable[date],
-        rejected: Column,
-        handle: Callable[[DataFrame], None],
+        change: Change,
+        set_aside: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Like ``replace``, but the same pass puts the ``rejected`` rows apart, for ``handle``."""
-        if dates := sorted(set(dates)):
-            marked = rows.select(*self.schema.names, rejected.alias("rejected"))
-            with self._files.own_folder(self.root) as staging:
-                self._save(self._of_dates(marked, dates), staging, "rejected")
-                aside = join(staging, "rejected=true")
-                handle(Layer(self.spark, aside, self.schema, self.partition_by).read())
-                self._swap_in(join(staging, "rejected=false"), dates)
+        """Replace the snapshots of a change by its rows, or add the rows to them.
+
+        With ``set_aside``, the same pass puts the rows whose column ``REJECTED`` is true apart and
+        hands them to it, before the others are published.
+        """
+        if not change.dates:
+            return
+        self.finish_deliveries()
+        levels = [REJECTED] if set_aside else []
+        rows = self._of_dates(rows.select(*self._columns(), *levels), change.dates)
+        waiting = nullcontext(join(self.root, _WAITING, "files"))
+        with waiting if change.adds else self._files.own_folder(self.root) as staging:
+            self._save(rows, staging, *levels)
+            if set_aside:
+                aside, staging = (join(staging, f"{REJECTED}={v}") for v in ("true", "false"))
+                set_aside(Layer(self.spark, aside, self.schema, self.partition_by).read())
+            for_each(lambda day: self._complete(staging, day, change), change.dates)
+            if change.adds:
+                self._deliver(staging, None)
+                self.mark_finished(change.dates)
+            else:
+                names = map(_folder_name, change.dates)
+                self._swaps.swap({name: join(staging, name) for name in names}, mark=True)
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
-        """Land more files beside those already there, in a layer without further folder levels.
+        """Land more files beside those already there.
 
         Each file appears whole or not at all, and a delivery lands once however often it is tried.
         Without a name it is known by a checksum of its rows, which takes another pass over them.
         """
-        rows = rows.select(self.schema.names)
+        rows = rows.select(self._columns())
         if delivery is None:
             checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
             delivery = "rows-{}-{}".format(*rows.agg(F.count("*"), checksum).first())
-        name = quote(delivery, safe="")
+        receipt = join(_DELIVERED, quote(delivery, safe=""))
         self.finish_deliveries()
-        if not self._files.exists(join(self.root, _DELIVERED, name)):
-            with self._files.own_folder(self.root) as staging:
-                self._save(rows, staging)
-                self._files.rename(staging, join(self.root, _ACCEPTED, name))
-            self.finish_deliveries()
+        if not self._files.exists(join(self.root, receipt)):
+            self._save(rows, staging := join(self.root, _WAITING, "files"))
+            self._deliver(staging, receipt)
 
     def finish_deliveries(self) -> None:
-        """Move the files of accepted deliveries into place, also those that a stop left behind."""
+        """End what a stopped writer left: an accepted delivery lands, any other is dropped."""
         self._swaps.settle()
-
-        def move(path: str) -> None:
-            self._files.rename(path, join(self.root, *path.split("/")[-2:]))
-
-        for name in self._files.names(join(self.root, _ACCEPTED)):
-            waiting = join(self.root, _ACCEPTED, name)
-            for_each(move, self._files.matching(f"{literal(waiting)}/*/*{self.file_ending}"))
-            self._files.rename(waiting, join(self.root, _DELIVERED, name))
+        waiting = join(self.root, _WAITING)
+        if accepted := self._files.read_note(join(waiting, "accepted")):
+            staged, receipt = json.loads(accepted)
+            for name in filter(_date_of_folder, self._files.names(join(waiting, staged))):
+                self._files.move_into(join(waiting, staged, name), join(self.root, name))
+            if receipt:
+                self._files.touch(join(self.root, receipt))
+        self._swaps.retire(waiting, first="accepted")
 
     def mark_finished(self, dates: Iterable[date]) -> None:
         """Declare snapshots complete that were filled by ``append``."""
         for_each(self._files.touch, (join(self.folder(day), SUCCESS_MARKER) for day in dates))
 
+    def _columns(self) -> list[Column]:
+        return list(map(named, self.schema.names))
+
+    def _is_data(self, path: str) -> bool:
+        return path.endswith(self.file_ending) and not any(map(is_hidden, path.split("/")))
+
     def _of_dates(self, rows: DataFrame, dates: Sequence[date]) -> DataFrame:
         rows = rows.where(F.col(SNAPSHOT).isin(dates))
         # Gathers each small folder into one file and splits each large one over many tasks.
@@ -172,16 +239,21 @@ class Layer:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).mode("append")
 
-    def _swap_in(self, staging: str, dates: Sequence[date]) -> None:
-        staged = {name: join(staging, name) for name in map(_folder_name, dates)}
-
-        def complete(folder: str) -> None:
-            if not self._files.exists(folder) and not self.partition_by:
-                self._writer(empty_table(self.spark, self.schema).drop(SNAPSHOT)).save(folder)
-            self._files.touch(join(folder, SUCCESS_MARKER))
-
-        for_each(complete, staged.values())
-        self._swaps.swap(staged)
+    def _complete(self, staging: str, day: date, change: Change) -> None:
+        """Give a staged snapshot its note, and an empty file if it would otherwise have none."""
+        folder = join(staging, _folder_name(day))
+        has_files = self._files.exists(folder) or (change.adds and self.has_files(day))
+        if not has_files and not self.partition_by:
+            self._writer(empty_table(self.spark, self.schema).drop(SNAPSHOT)).save(folder)
+        if day in change.notes:
+            self._files.write_note(join(folder, _NOTES, uuid.uuid4().hex), change.notes[day])
+
+    def _deliver(self, staging: str, receipt: str | None) -> None:
+        """One small file accepts the delivery, since not every store moves a folder at once."""
+        waiting = join(self.root, _WAITING)
+        accepted = json.dumps([staging.removeprefix(f"{waiting}/"), receipt])
+        self._files.write_note(join(waiting, "accepted"), accepted)
+        self.finish_deliveries()
 
 
 class RawLayer(Layer):
@@ -223,11 +295,15 @@ class RawLayer(Layer):
 def processed_layer(
     spark: SparkSession, root: str, extra_fields: Sequence[schemas.ExtraField] = ()
 ) -> Layer:
-    return Layer(spark, root, schemas.processed(extra_fields))
+    """The layer with the columns that it remembers, and those of any other ``extra_fields``."""
+    given = [extra.as_column() for extra in extra_fields]
+    return Layer(spark, root, schemas.processed(FurtherColumns(spark, root).including(given)))
 
 
 def curated_layer(spark: SparkSession, root: str) -> Layer:
-    return Layer(spark, root, schemas.CURATED, partition_by=["neighborhood"])
+    """The layer with the usual flags, and the further columns that it remembers."""
+    layout = schemas.curated(schemas.USUAL_FLAGS, FurtherColumns(spark, root).read())
+    return Layer(spark, root, layout, partition_by=["neighborhood"])
 
 
 def quarantine_layer(spark: SparkSession, root: str) -> Layer:
@@ -244,8 +320,14 @@ class Lake:
         self.pages = Layer(spark, join(root, "pages"), schemas.PAGES)
         self.raw = RawLayer(spark, join(root, "raw"))
         self.quarantine = quarantine_layer(spark, join(root, "quarantine"))
-        self.processed = processed_layer(spark, join(root, "processed"))
-        self.curated = curated_layer(spark, join(root, "curated"))
+
+    @property
+    def processed(self) -> Layer:
+        return processed_layer(self.spark, join(self.root, "processed"))
+
+    @property
+    def curated(self) -> Layer:
+        return curated_layer(self.spark, join(self.root, "curated"))
 
 
 def _folder_name(day: date) -> str:

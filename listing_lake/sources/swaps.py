@@ -1,58 +1,149 @@
 """Putting new folders in the place of old ones, so that a stop at any moment loses no row.
 
-An old folder is first moved to ``_replacing``, whose journal names it. Readers that miss a folder
-look there, and the next writer moves it back. Once all new folders are in place, ``_replacing``
-becomes an entry of ``_superseded``, which nothing reads and an expiry rule may remove.
+An object store renames a folder file by file, copying each before it deletes it. After a stop,
+neither folder need be whole and a file may be in both. All that is relied on here is that a single
+file appears whole or not at all. So a journal names the folders, and empty files record how far
+each has got:
+
+no phase, or ``restoring``  its old files are in its place, in ``_replacing/old`` or in both
+``cleared``                 they are all in ``_replacing/old``, and its place doesn't count
+``filled``                  its new files are all in place
+
+A ``_SUCCESS`` marker leaves before the first file and comes after the last, so other programs can
+trust it. The next writer brings back every folder that was not filled. ``_replacing`` then becomes
+an entry of ``_superseded``, which nothing reads and an expiry rule may remove.
 """
 
 import json
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from listing_lake.sources.files import Files, for_each, join
+from listing_lake.sources.files import SUCCESS_MARKER, Files, for_each, join
 
 SUPERSEDED = "_superseded"
 
+_CLEARED, _RESTORING, _FILLED = _PHASES = ("cleared", "restoring", "filled")
+
+
+class _Folder(NamedTuple):
+    number: int
+    name: str
+    completed_at: int | None
+    gets_marker: bool
+    phase: str | None = None
+
 
 class FolderSwaps:
     """Folders are named by their paths below ``root``. There may be one writer at a time."""
 
     def __init__(self, files: Files, root: str):
         self._files, self._root = files, root
-        self.holding = join(root, "_replacing")
-        self._journal = join(self.holding, "_journal")
+        self._work = join(root, "_replacing")
+        self._journal, self._old, self._phases = (
+            join(self._work, name) for name in ("_journal", "old", "phases")
+        )
+
+    def swap(self, staged: Mapping[str, str], mark: bool = False) -> None:
+        """Move each staged folder, a value, to the place that its key names.
 
-    def swap(self, staged: Mapping[str, str]) -> None:
-        """Move each staged folder, a value, to the place that its key names."""
+        A missing staged folder empties its place. A place gets a ``_SUCCESS`` marker if it had
+        one, or with ``mark``.
+        """
         self.settle()
-        occupied = {name for name in staged if self._files.exists(join(self._root, name))}
-        if occupied:
-            self._files.write_note(self._journal, json.dumps(sorted(occupied)))
+        files, folders = self._files, []
+        for number, name in enumerate(staged):
+            completed_at = files.completed_at(join(self._root, name))
+            folders.append(_Folder(number, name, completed_at, mark or completed_at is not None))
+        files.write_note(self._journal, json.dumps(folders))
 
-        def put(name: str) -> None:
-            if name in occupied:
-                self._files.rename(join(self._root, name), join(self.holding, name))
-            self._files.rename(staged[name], join(self._root, name))
+        def put(folder: _Folder) -> None:
+            place = join(self._root, folder.name)
+            if folder.completed_at is not None:
+                files.rename(join(place, SUCCESS_MARKER), self._spare_name())
+            if files.exists(place):
+                files.rename(place, join(self._old, folder.name))
+            self._reach(folder, _CLEARED)
+            if files.exists(staged[folder.name]):
+                files.rename(staged[folder.name], place)
+            self._reach(folder, _FILLED)
 
         try:
-            for_each(put, staged)
+            for_each(put, folders)
         finally:
             self.settle()
 
-    def displaced(self) -> list[str]:
-        """The folders in ``holding`` that nothing has taken the place of."""
-        return [
-            name
-            for name in json.loads(self._files.read_note(self._journal) or "[]")
-            if not self._files.exists(join(self._root, name))
-            and self._files.exists(join(self.holding, name))
-        ]
+    def stopped(self) -> set[str]:
+        """The folders that a swap has begun on and not filled."""
+        return {folder.name for folder in self._disturbed()}
+
+    def unsettled(self) -> dict[str, list[tuple[str, str]]]:
+        """Per top folder with a stopped one in it, the base and path of each file that counts."""
+        disturbed, found = self._disturbed(), {}
+        half_filled = tuple(f"{one.name}/" for one in disturbed if one.phase == _CLEARED)
+        for top in {folder.name.split("/")[0] for folder in disturbed}:
+            paths = self._paths(self._root, top)
+            found[top] = {path: self._root for path in paths if not path.startswith(half_filled)}
+        for folder in disturbed:
+            moved = dict.fromkeys(self._paths(self._old, folder.name), self._old)
+            found[folder.name.split("/")[0]] |= moved
+        return {top: [(base, path) for path, base in bases.items()] for top, bases in found.items()}
 
     def settle(self) -> None:
         """End a swap, finished or stopped: every place gets its new folder or its old one."""
-        if self._files.exists(self.holding):
-            for name in self.displaced():
-                self._files.rename(join(self.holding, name), join(self._root, name))
+        for_each(self._end, self._journalled())
+        self.retire(self._work, first="_journal")
+
+    def retire(self, folder: str, first: str) -> None:
+        """Move a folder, if there is one, to ``_superseded``.
+
+        The file ``first`` gives the others their meaning, so it must go before any of them.
+        """
+        if self._files.exists(folder):
+            if self._files.exists(join(folder, first)):
+                self._files.rename(join(folder, first), join(folder, f"ended-{uuid.uuid4().hex}"))
             label = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            self._files.rename(self.holding, join(self._root, SUPERSEDED, label))
+            self._files.rename(folder, join(self._root, SUPERSEDED, label))
+
+    def _end(self, folder: _Folder) -> None:
+        files, place = self._files, join(self._root, folder.name)
+        marker, old = join(place, SUCCESS_MARKER), join(self._old, folder.name)
+        if folder.phase == _FILLED:
+            if folder.gets_marker and not files.exists(marker):
+                files.touch(marker)
+            return
+        if folder.phase == _CLEARED:
+            if files.exists(place):
+                files.rename(place, self._spare_name())
+            self._reach(folder, _RESTORING)
+        if files.exists(old):
+            files.move_into(old, place)
+        if folder.completed_at is not None and not files.exists(marker):
+            files.write_note(marker, str(folder.completed_at))
+
+    def _journalled(self) -> list[_Folder]:
+        entries = json.loads(self._files.read_note(self._journal) or "[]")
+        reached = set(self._files.names(self._phases)) if entries else set()
+
+        def phase_of(number: int) -> str | None:
+            return next((one for one in _PHASES[::-1] if f"{number}.{one}" in reached), None)
+
+        return [_Folder(*entry)._replace(phase=phase_of(entry[0])) for entry in entries]
+
+    def _disturbed(self) -> list[_Folder]:
+        return [
+            folder
+            for folder in self._journalled()
+            if folder.phase == _CLEARED
+            or (folder.phase != _FILLED and self._files.exists(join(self._old, folder.name)))
+        ]
+
+    def _paths(self, base: str, name: str) -> list[str]:
+        return [join(name, file.name) for file in self._files.files_below(join(base, name))]
+
+    def _reach(self, folder: _Folder, phase: str) -> None:
+        self._files.touch(join(self._phases, f"{folder.number}.{phase}"))
+
+    def _spare_name(self) -> str:
+        return join(self._work, f"unused-{uuid.uuid4().hex}")

@@ -1,7 +1,8 @@
 """Plain Parquet tables that lie side by side in one folder, as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from listing_lake.sources.files import join
 
@@ -40,5 +41,5 @@ def stream_table(
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
-    layout = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"
-    return spark.sql(f"SELECT inline(CAST(array() AS array<{layout}>)) LIMIT 0")
+    layout = ArrayType(schema) if isinstance(schema, StructType) else f"array<struct<{schema}>>"
+    return spark.range(0).select(F.inline(F.array().cast(layout))).limit(0)
