@@ -1,16 +1,17 @@
 """From nested listing records to flat rows, and narrower nested records."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from listing_lake import schemas
-from listing_lake.functions.columns import ColumnOrName
+from listing_lake.functions.columns import ColumnOrName, named
 
 # Where each column of the processed layer comes from, `area` apart. Prices are those of the first
 # pricing entry, whether it is a sale or a rent.
-_SOURCES = {
+SOURCES = {
     "href": "link.href",
     "title": "listing.title",
     "description": "listing.description",
@@ -41,7 +42,7 @@ def flatten_listings(
     A record without any area gives no row or, with ``keep_without_area``, one whose area is null
     and whose index is -1. Missing structs, fields and elements give null. Repeats all stay.
     """
-    leaves = [F.expr(f"{source} AS {name}") for name, source in _SOURCES.items()]
+    leaves = [F.expr(f"{source} AS {name}") for name, source in SOURCES.items()]
     flat = records.select(*keep, *leaves, F.expr("listing.usableAreas AS areas"))
     kept = flat.columns[: len(keep)]
     generator = "posexplode_outer" if keep_without_area else "posexplode"
@@ -53,17 +54,29 @@ def flatten_listings(
 def select_fields(records: DataFrame, paths: Iterable[str]) -> DataFrame:
     """Keep only the fields at the dotted ``paths``, nested as they were.
 
-    A struct that was null stays null. A path may end at an array but not lead through one.
+    A path may lead through arrays of structs, at any depth: ``listing.pricingInfos.price`` keeps
+    each entry with only its price. Null structs, arrays and elements stay null. Fields come in the
+    order of their first mention, and a path that names no field raises a ``ValueError``.
     """
-    return records.select(*_pick([path.split(".") for path in paths], ()))
+    return records.select(*_pick(named, records.schema, [path.split(".") for path in paths]))
 
 
-def _pick(paths: Sequence[Sequence[str]], parents: Sequence[str]) -> list[Column]:
+def _pick(
+    field_of: Callable[[str], Column], layout: DataType, paths: Sequence[Sequence[str]]
+) -> list[Column]:
+    fields = {f.name.lower(): f for f in layout} if isinstance(layout, StructType) else {}
     picked = []
-    for name in dict.fromkeys(path[0] for path in paths):
-        field = F.col(".".join([*parents, name]))
-        rests = [path[1:] for path in paths if path[0] == name]
-        if all(rests):
-            field = F.when(field.isNotNull(), F.struct(*_pick(rests, [*parents, name])))
-        picked.append(field.alias(name))
+    for name in dict.fromkeys(path[0].lower() for path in paths):
+        if (field := fields.get(name)) is None:
+            raise ValueError(f"there is no field {name} in {layout.simpleString()}")
+        rests = [path[1:] for path in paths if path[0].lower() == name]
+        value = field_of(field.name)
+        narrowed = _narrowed(value, field.dataType, rests) if all(rests) else value
+        picked.append(narrowed.alias(field.name))
     return picked
+
+
+def _narrowed(value: Column, layout: DataType, paths: Sequence[Sequence[str]]) -> Column:
+    if isinstance(layout, ArrayType):
+        return F.transform(value, lambda element: _narrowed(element, layout.elementType, paths))
+    return F.when(value.isNotNull(), F.struct(*_pick(value.getField, layout, paths)))

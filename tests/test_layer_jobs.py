@@ -238,6 +238,21 @@ def test_selected_fields_keep_their_nesting_values_and_nulls(spark, awkward_dir)
     assert values(requested, *kept) == values(records, *kept)
 
 
+def test_selected_fields_may_lie_in_arrays_whose_nulls_stay(spark):
+    layout = "n int, a array<struct<x: int, y: int, deep: array<array<struct<p: int, q: int>>>>>"
+    full = {"x": 1, "y": 2, "deep": [[{"p": 3, "q": 4}, None], None, []]}
+    rows = table(spark, layout, enumerate([[full, None, {}], [], None]))
+    assert values(select_fields(rows, ["n", "A.deep.q", "a.x"])) == [
+        (0, [{"deep": [[{"q": 4}, None], None, []], "x": 1}, None, {"deep": None, "x": None}]),
+        (1, []),
+        (2, None),
+    ]
+    assert_same_rows(select_fields(rows, ["n", "a.x", "a"]), rows)
+    for path in ("a.z", "a.x.y"):
+        with pytest.raises(ValueError, match="no field"):
+            select_fields(rows, [path])
+
+
 def test_every_record_is_either_clean_or_quarantined(spark, sample_dir, tmp_path):
     records = read_table(spark, sample_dir, "raw_listings")
     clean, quarantined = (values(part, "record_id") for part in validate(records, str(tmp_path)))
