@@ -1,6 +1,7 @@
 """The nearest landmark of every row, such as the nearest point of the coast."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,11 @@ class Landmarks:
         self.first: Row = head[0]
         self._search = _in_task_search(head) if len(head) <= max_in_task else None
 
+    @cached_property
+    def checksum(self) -> int:
+        """A number that changes when a point moves, comes or goes."""
+        return int(self._points.agg(F.expr("sum(xxhash64(lat, lon)::decimal(38, 0))")).first()[0])
+
     def with_nearest(self, rows: DataFrame) -> DataFrame:
         """Add ``point_id`` and the unrounded ``distance_m``; ties go to the lowest id.
 

@@ -4,19 +4,21 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from listing_lake import schemas
-from listing_lake.functions.columns import empty_to_null
+from listing_lake.functions.columns import empty_to_null, named
 from listing_lake.functions.geo import haversine_m, is_finite_point, stored_distance
 from listing_lake.operators import flags
 from listing_lake.operators.flags import with_curated_flags
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.reshape import flatten_listings
 from listing_lake.operators.snapshots import snapshot_dates
-from listing_lake.sources.lake import Layer, SnapshotNotReady, processed_layer
+from listing_lake.sources.further_columns import FurtherColumns
+from listing_lake.sources.increments import due_work
+from listing_lake.sources.lake import Change, Layer, SnapshotNotReady, processed_layer
 
 _RESERVED = (*schemas.PROCESSED.names, "dist_from_beach", "point_id", "distance_m")
 
@@ -48,7 +50,10 @@ class Curation:
         return schemas.curated([*self.amenity_flags, *self.phrase_flags])
 
     def layer(self, spark: SparkSession, root: str) -> Layer:
-        return Layer(spark, root, self.schema, [self.partition_by])
+        """The layer at ``root``, with the further columns that it remembers."""
+        further = FurtherColumns(spark, root).read()
+        layout = schemas.curated([*self.amenity_flags, *self.phrase_flags], further)
+        return Layer(spark, root, layout, [self.partition_by])
 
 
 def with_features(
@@ -71,13 +76,13 @@ def publish_curated(
     dates: Iterable[date] | None = None,
     settings: Curation = Curation(),
 ) -> None:
-    """Replace the given curated snapshots, or all that ``listings`` mention."""
-    dates = snapshot_dates(listings) if dates is None else dates
-    rows, column = with_features(listings, coast, settings), settings.partition_by
-    if settings.schema[column].dataType == StringType():
-        # Null and empty names share a folder, so they should reach the same task.
-        rows = rows.withColumn(column, empty_to_null(column))
-    settings.layer(listings.sparkSession, destination).replace(rows, dates)
+    """Replace the given curated snapshots, or all that ``listings`` mention.
+
+    All columns of ``listings`` are kept, and the layer remembers those beyond the usual ones. One
+    that is named like a feature, or has another type than is stored, raises a ``ValueError``.
+    """
+    dates = snapshot_dates(listings) if dates is None else sorted(set(dates))
+    _write_curated(listings, destination, coast, settings, Change(dates))
 
 
 def curate(
@@ -87,16 +92,67 @@ def curate(
     coast: Landmarks,
     dates: Iterable[date] | None = None,
     settings: Curation = Curation(),
+    *,
+    incremental: bool = False,
 ) -> None:
     """Rebuild the given curated snapshots, or all, from the processed layer at ``source``.
 
-    Nothing is touched unless each of them has Parquet files there from a finished write.
+    Nothing is touched unless each of them has Parquet files there from a finished write. Every
+    column of those files is carried on, whoever wrote it. With ``incremental``, only the files that
+    a snapshot lacks are added to it, unless it was made from others or with other settings.
     """
     processed = processed_layer(spark, source)
     dates = processed.dates() if dates is None else list(dates)
     if missing := [str(day) for day in dates if not processed.has_files(day)]:
         raise SnapshotNotReady(f"no Parquet files under {source} for {', '.join(missing)}")
-    publish_curated(processed.read_finished(dates), destination, coast, dates, settings)
+    _remember_further(spark, destination, processed.schema, settings)
+    curated, recipe = settings.layer(spark, destination), f"{settings} {coast.checksum}"
+    for paths, change in due_work(processed, curated, dates, recipe, incremental):
+        stored = processed.reader().option("mergeSchema", True).load(paths)
+        listings = _with_at_least(stored, processed.schema)
+        _write_curated(listings, destination, coast, settings, change)
+
+
+def _with_at_least(rows: DataFrame, layout: StructType) -> DataFrame:
+    """The layout's columns, null where the rows lack them, and then the rows' other columns."""
+    present = {name.lower(): named(name) for name in rows.columns}
+    declared = [
+        present.pop(column.name.lower(), F.lit(None)).cast(column.dataType).alias(column.name)
+        for column in layout
+    ]
+    return rows.select(*declared, *present.values())
+
+
+def _remember_further(
+    spark: SparkSession, destination: str, layout: StructType, settings: Curation
+) -> StructType:
+    """Add the layout's unusual columns to those of the curated layer, and return them all."""
+    remembered, usual = FurtherColumns(spark, destination), schemas.PROCESSED.names
+    further = remembered.including(
+        StructField(column.name, column.dataType) for column in layout if column.name not in usual
+    )
+    taken = {name.lower() for name in settings.schema.names}
+    if clashes := [name for name in further.names if name.lower() in taken]:
+        raise ValueError(f"features would hide the processed columns {', '.join(clashes)}")
+    remembered.extend(further)
+    return further
+
+
+def _write_curated(
+    listings: DataFrame, destination: str, coast: Landmarks, settings: Curation, change: Change
+) -> None:
+    usual, spark = schemas.PROCESSED.names, listings.sparkSession
+    further = _remember_further(spark, destination, listings.schema, settings)
+    # Packed away, the further columns can't be mistaken for the working columns of the features.
+    packed = _with_at_least(listings, further).select(
+        *usual, F.struct(*map(named, further.names)).alias("_further")
+    )
+    rows, column = with_features(packed, coast, settings), settings.partition_by
+    if settings.schema[column].dataType == StringType():
+        # Null and empty names share a folder, so they should reach the same task.
+        rows = rows.withColumn(column, empty_to_null(column))
+    rows = rows.select(*settings.schema.names, "_further.*")
+    settings.layer(spark, destination).write(rows, change)
 
 
 def with_beach_distances(listings: DataFrame, coast: Landmarks) -> DataFrame:

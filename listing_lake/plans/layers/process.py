@@ -1,26 +1,28 @@
 """Transformation job: from raw JSON lines to the flat processed layer."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listing_lake.functions.amounts import postcode, written_decimal
 from listing_lake.functions.columns import any_of, flag
+from listing_lake.functions.documents import line_payload, may_hold_key
+from listing_lake.operators.inference import infer_layout
 from listing_lake.operators.lines import parse_lines
-from listing_lake.operators.reshape import flatten_listings
+from listing_lake.operators.reshape import SOURCES, flatten_listings
 from listing_lake.operators.snapshots import snapshot_dates
-from listing_lake.schemas import PROCESSED, SNAPSHOT, ExtraField, check_new_columns
-from listing_lake.sources.files import join
-from listing_lake.sources.lake import RawLayer, processed_layer, quarantine_layer
+from listing_lake.plans.layers.quarantine import FAULT, Quarantine, fault, with_file_name
+from listing_lake.schemas import CURATED, PROCESSED, SNAPSHOT, ExtraField, check_new_columns
+from listing_lake.sources.further_columns import FurtherColumns
+from listing_lake.sources.increments import due_work
+from listing_lake.sources.lake import RawLayer, processed_layer
 
 _WRITTEN_NUMBERS = ("price", "monthlyCondoFee", "yearlyIptu", "area")
 
-# Good and faulty lines leave in one write, which has one schema. On its way to the quarantine, a
-# faulty line therefore travels in these text columns of an otherwise unused row.
-_CARRIERS = {"file_name": "href", "reason": "title", "line": "description"}
-
 
 def process(
     spark: SparkSession,
@@ -29,36 +31,32 @@ def process(
     dates: Iterable[date] | None = None,
     quarantine: str | None = None,
     extra_fields: Sequence[ExtraField] = (),
+    *,
+    infer: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Rebuild the given processed snapshots, or all, from the raw layer at ``source``.
 
     Each line is read and parsed once, and its rows are written without a shuffle. Lines that give
     no row go into the ``quarantine`` layer with their reason, by default in
-    ``destination/_quarantine``, and are returned. ``extra_fields`` become further columns.
+    ``destination/_quarantine``, and are returned.
+
+    ``extra_fields`` become further columns. The layer remembers them, so every later run fills
+    them unasked. With ``infer`` the lines are read by a schema that a first pass infers from them,
+    not by the declared one. With ``incremental``, only the raw files that a snapshot lacks are
+    added to it, unless it was made from others or with other fields.
     """
-    raw, processed = RawLayer(spark, source), processed_layer(spark, destination, extra_fields)
-    set_aside = quarantine_layer(spark, quarantine or join(destination, "_quarantine"))
-    dates = raw.dates() if dates is None else list(dates)
-    file_name = F.substring_index(F.input_file_name(), "/", -1)
-    records = parse_lines(raw.read_finished(dates).withColumn("file_name", file_name), extra_fields)
-    fault = F.when(F.isnotnull("reason"), F.struct(*_CARRIERS)).alias("fault")
-    rows = flatten_listings(records, [SNAPSHOT, "extras", fault], keep_without_area=True)
-    is_fault = F.isnotnull("fault")
-    columns = {
-        column: F.when(is_fault, F.col("fault")[name]).otherwise(F.col(column))
-        for name, column in _CARRIERS.items()
-    }
-    rows = rows.withColumns(columns).select(
-        *(F.col(f"extras.{field.name}") for field in extra_fields),
-        *PROCESSED.names,
-        is_fault.alias("_is_fault"),
-    )
-
-    def keep_faults(faults: DataFrame) -> None:
-        named = (F.col(column).alias(name) for name, column in _CARRIERS.items())
-        set_aside.replace(faults.select(SNAPSHOT, *named).hint("rebalance", SNAPSHOT), dates)
-
-    processed.replace_setting_aside(rows, dates, F.col("_is_fault"), keep_faults)
+    raw, set_aside = RawLayer(spark, source), Quarantine(spark, quarantine, destination)
+    dates = raw.finished(dates)
+    further = _all_extra_columns(raw, destination, dates, extra_fields)
+    FurtherColumns(spark, destination).extend(further)
+    processed, fields = processed_layer(spark, destination), [*map(ExtraField.of_column, further)]
+    inferred = infer_layout(raw.read(dates), line_payload("line")) if infer else None
+    for paths, change in due_work(raw, processed, dates, f"{fields} {inferred}", incremental):
+        lines = with_file_name(raw.reader().schema(raw.schema).load(paths))
+        records = parse_lines(lines, fields, inferred)
+        rows = flatten_listings(records, [SNAPSHOT, "extras", fault()], keep_without_area=True)
+        set_aside.write_rest(processed, rows.select(*PROCESSED.names, "extras.*", FAULT), change)
     return set_aside.read(dates)
 
 
@@ -70,22 +68,42 @@ def backfill(
     dates: Iterable[date] | None = None,
     quarantine: str | None = None,
 ) -> list[date]:
-    """Rebuild those of the given snapshots, or of all, in which a row has an extra value.
+    """Add extra fields, rebuilding those of the given snapshots, or of all, that have values.
 
     Returns their dates. The files of the others stay as they are, and read back with nulls.
-    Give all extra fields of the layer, not only the newest, since a snapshot is rebuilt whole.
+    Fields that were added earlier need not be named again.
     """
-    check_new_columns((field.name for field in extra_fields), PROCESSED.names)
-    # Only lines that spell out one of the keys, or could hide it in an escape, need parsing.
-    hints = [*(f'"{field.path.rpartition(".")[2]}"' for field in extra_fields), "\\u00"]
-    lines = RawLayer(spark, source).read_finished(dates)
-    records = parse_lines(lines.where(any_of(map(F.col("line").contains, hints))), extra_fields)
-    has_extra = any_of(F.isnotnull(f"extras.{field.name}") for field in extra_fields)
+    raw = RawLayer(spark, source)
+    dates, names = raw.finished(dates), {field.name for field in extra_fields}
+    further = _all_extra_columns(raw, destination, dates, extra_fields)
+    fields = [ExtraField.of_column(column) for column in further if column.name in names]
+    records = parse_lines(_mentioning(raw.read(dates), fields), fields)
+    has_extra = any_of(F.isnotnull(f"extras.{name}") for name in names)
     due = snapshot_dates(records.where(F.isnull("reason") & has_extra))
-    process(spark, source, destination, due, quarantine, extra_fields)
+    process(spark, source, destination, due, quarantine, fields)
     return due
 
 
+def _all_extra_columns(
+    raw: RawLayer, destination: str, dates: Sequence[date], given: Sequence[ExtraField]
+) -> StructType:
+    """The layer's remembered extra columns and the given ones, with missing types inferred."""
+    check_new_columns((field.name for field in given), CURATED.names)
+    if doubles := [field.path for field in given if field.path in SOURCES.values()]:
+        raise ValueError(f"the layer has a column for {', '.join(doubles)} already")
+    remembered = FurtherColumns(raw.spark, destination)
+    known = {column.name: column.dataType for column in remembered.read()}
+    fields = [replace(field, type=field.type or known.get(field.name)) for field in given]
+    if untyped := [field for field in fields if field.type is None]:
+        found = infer_layout(_mentioning(raw.read(dates), untyped), line_payload("line"))
+        fields = [replace(field, type=field.type or found.type_at(field.keys)) for field in fields]
+    return remembered.including(field.as_column() for field in fields)
+
+
+def _mentioning(lines: DataFrame, fields: Sequence[ExtraField]) -> DataFrame:
+    return lines.where(may_hold_key(F.col("line"), (field.keys[-1] for field in fields)))
+
+
 def with_typed_values(listings: DataFrame) -> DataFrame:
     """Turn the amounts and the area into decimals and the postcode into its eight digits.
 

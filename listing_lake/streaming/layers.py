@@ -28,20 +28,21 @@ def follow_raw_layer(
     extra_fields: Sequence[ExtraField] = (),
     curation: Curation = Curation(),
 ) -> None:
-    """Rebuild the processed and curated snapshots that got new raw files since the last call.
+    """Add the raw files that landed since the last call to the processed and curated layers.
 
-    The stream only names the files. Each affected snapshot is rebuilt from all its raw files, so
-    a late one adds to the earlier ones, and a batch that comes again after a stop doubles nothing.
+    The stream only tells which snapshots got files. Each of them knows the files it was made from,
+    so a late file costs just its own lines, and a batch that comes again after a stop, or that a
+    batch run has overtaken, doubles nothing. A snapshot whose raw files were replaced is rebuilt.
     """
     lake = Lake(spark, lake_root)
+    raw, processed, quarantine = lake.raw.root, lake.processed.root, lake.quarantine.root
 
-    def rebuild(files: DataFrame, _: int) -> None:
+    def catch_up(files: DataFrame, _: int) -> None:
         dates = snapshot_dates(files)
-        processed = lake.processed.root
-        process(spark, lake.raw.root, processed, dates, lake.quarantine.root, extra_fields)
-        curate(spark, processed, lake.curated.root, coast, dates, curation)
+        process(spark, raw, processed, dates, quarantine, extra_fields, incremental=True)
+        curate(spark, processed, lake.curated.root, coast, dates, curation, incremental=True)
 
-    drain(lake.raw.stream_files(), join(lake.root, "raw_follower"), rebuild)
+    drain(lake.raw.stream_files(), join(lake.root, "raw_follower"), catch_up)
 
 
 def follow_curated_totals(
