@@ -9,10 +9,11 @@ from listing_lake.operators import flags, reshape
 from listing_lake.operators.criteria import DEFAULT_SEARCH, filter_listings
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.snapshots import newest_snapshot, snapshot_dates
-from listing_lake.plans.layers import curate, extract, fetch, monthly, process
+from listing_lake.plans.layers import curate, extract, fetch, monthly, nested, process
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources import service
-from listing_lake.sources.lake import Lake, Layer, processed_layer
+from listing_lake.sources.files import join
+from listing_lake.sources.lake import Lake, Layer
 from listing_lake.sources.scratch import scratch_folder
 from listing_lake.sources.tables import read_table, read_texts
 
@@ -38,6 +39,22 @@ ENERGY_FIELDS = (
     schemas.ExtraField("energy_audited", "listing.energyRating.audited", "boolean"),
 )
 
+UNIT_FIELDS = (
+    ENERGY_FIELDS[0],
+    schemas.ExtraField("unit_floor", "listing.unitFloor", "bigint"),
+    schemas.ExtraField("unit_types", "listing.unitTypes", "array<string>"),
+)
+
+# What a price comparison site is given of each record.
+FEED_FIELDS = (
+    "link.href",
+    "listing.address.city",
+    "listing.address.point",
+    "listing.pricingInfos.businessType",
+    "listing.pricingInfos.price",
+    "medias.url",
+)
+
 CURATION_BY_CITY = curate.Curation(
     amenity_flags={"elevator": flags.ELEVATOR, "pool": "POOL"},
     phrase_flags={"oceanView": flags.SEA_VIEW_PHRASES, "financing": ["Aceita financiamento."]},
@@ -80,8 +97,33 @@ def processed_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.raw.replace(lines, snapshot_dates(lines))
     process.process(spark, lake.raw.root, lake.processed.root)
     rebuilt = process.backfill(spark, lake.raw.root, lake.processed.root, ENERGY_FIELDS)
-    rows = processed_layer(spark, lake.processed.root, ENERGY_FIELDS).read()
-    return rows.withColumn("backfilled", F.col(SNAPSHOT).isin(rebuilt))
+    return lake.processed.read().withColumn("backfilled", F.col(SNAPSHOT).isin(rebuilt))
+
+
+def inferred_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw lines as nested Parquet by an inferred schema, and profile its fields."""
+    lines = read_table(spark, data_dir, "raw_lines")
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    lake.raw.replace(lines, snapshot_dates(lines))
+    stored = nested.store_nested(spark, lake.raw.root, join(lake.root, "nested"))
+    return nested.field_profile(stored.records)
+
+
+def curated_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare extra fields for the punctual lines; a plain run with the late ones keeps them."""
+    lines = read_table(spark, data_dir, "raw_lines")
+    coast = Landmarks(read_table(spark, data_dir, "beach_points"))
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    is_punctual = F.expr(f"unix_seconds(landed_at) < 86400L * (unix_date({SNAPSHOT}) + 1)")
+    lake.raw.append(lines.where(is_punctual), "punctual")
+    process.process(spark, lake.raw.root, lake.processed.root, extra_fields=UNIT_FIELDS)
+    lake.raw.append(lines.where(~is_punctual), "late")
+    process.process(spark, lake.raw.root, lake.processed.root)
+    curate.curate(spark, lake.processed.root, lake.curated.root, coast)
+    carried = [field.name for field in UNIT_FIELDS]
+    return lake.curated.read().select(
+        "href", SNAPSHOT, "neighborhood", "area", *carried, *schemas.USUAL_FLAGS, "dist_from_beach"
+    )
 
 
 def curated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +180,12 @@ def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.select_fields(records, ["record_id", SNAPSHOT, *fetch.REQUESTED_FIELDS])
 
 
+def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record, cut down to its place and to the prices and photos inside its arrays."""
+    records = read_table(spark, data_dir, "raw_listings")
+    return reshape.select_fields(records, ["record_id", SNAPSHOT, *FEED_FIELDS])
+
+
 def flatten_all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed columns of every record, with its origin, even if it has no usable area."""
     rows = reshape.flatten_listings(
