@@ -1,19 +1,22 @@
 """Audits of many lakes at once, from the object store's listing of keys, sizes and times."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.text import unescape_folder_name
 from listing_lake.operators.grouping import fill_series
 from listing_lake.operators.snapshots import date_array
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.files import SUCCESS_MARKER
+from listing_lake.sources.files import SUCCESS_MARKER, Files, literal
+from listing_lake.sources.scratch import materialize
+from listing_lake.sources.tables import empty_table
 
 MIB = 1024 * 1024
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_PARQUET_LAYERS = ("processed", "curated")
 
 
 def monthly_schedule(first: date, last: date) -> list[date]:
@@ -22,11 +25,16 @@ def monthly_schedule(first: date, last: date) -> list[date]:
     return [date(month // 12, month % 12 + 1, 1) for month in months]
 
 
-def snapshot_readiness(objects: DataFrame, schedule: Sequence[date]) -> DataFrame:
-    """For each root and scheduled date, whether the processed snapshot has a Parquet file."""
+def snapshot_readiness(
+    objects: DataFrame, schedule: Sequence[date], roots: Iterable[str] = ()
+) -> DataFrame:
+    """For each root and scheduled date, whether the processed snapshot has a Parquet file.
+
+    The ``roots`` that are named are reported even if they have no object at all.
+    """
     is_data = "layer = 'processed' AND endswith(name, '.parquet')"
     return _per_scheduled_snapshot(
-        objects,
+        _with_roots(objects, roots),
         schedule,
         f"count_if({is_data}) AS n_files",
         f"sum(IF({is_data}, size_bytes, NULL)) AS total_bytes",
@@ -41,7 +49,9 @@ def snapshot_readiness(objects: DataFrame, schedule: Sequence[date]) -> DataFram
     )
 
 
-def resume_points(objects: DataFrame, schedule: Sequence[date]) -> DataFrame:
+def resume_points(
+    objects: DataFrame, schedule: Sequence[date], roots: Iterable[str] = ()
+) -> DataFrame:
     """For each root and scheduled date, the first stage that is missing, unfinished or stale."""
 
     def finished_at(layer: str) -> str:
@@ -55,7 +65,7 @@ def resume_points(objects: DataFrame, schedule: Sequence[date]) -> DataFrame:
              ELSE 'done' END
     """
     return _per_scheduled_snapshot(
-        objects,
+        _with_roots(objects, roots),
         schedule,
         "max(IF(layer = 'raw' AND endswith(name, '.json'), modified_at, NULL)) AS raw_at",
         finished_at("processed"),
@@ -90,6 +100,83 @@ def curated_file_audit(
     )
 
 
+def snapshot_inventory(
+    objects: DataFrame, roots: Mapping[str, str], schedule: Sequence[date] = ()
+) -> DataFrame:
+    """The files and rows of each processed and curated snapshot under ``roots``, names to URIs.
+
+    A root has a row per layer and date that is scheduled or has files in either layer, with zeros
+    where its folder is missing. Data files end in ``.parquet`` and lie in no temporary folder;
+    ``n_folders`` counts the folders that hold them, and their rows are counted from their footers.
+    A snapshot is ``ready`` if it has one, and ``finished`` if it has its marker.
+    """
+    below = F.expr("array_join(slice(parts, 4, size(parts)), '/')")
+    is_data = below.endswith(".parquet") & ~below.rlike(r"(\A|/)(\.|_[^/=]*(/|\z))")
+    in_layer = (F.size("parts") > 3) & F.get("parts", 1).isin(*_PARQUET_LAYERS)
+    snapshot = ["root", "layer", SNAPSHOT]
+    holder = F.when(is_data, F.expr("slice(parts, 1, size(parts) - 1)"))
+    found = materialize(
+        _key_parts(_with_roots(objects, roots))
+        .where(F.col("root").isin(*roots))
+        .withColumns({"layer": F.get("parts", 1), SNAPSHOT: F.when(in_layer, _folder_date())})
+        .groupBy(snapshot)
+        .agg(
+            F.count_if(is_data).alias("n_files"),
+            F.sum(F.when(is_data, F.col("size_bytes"))).alias("total_bytes"),
+            F.count_distinct(holder).alias("n_folders"),
+            F.bool_or(below == SUCCESS_MARKER).alias("finished"),
+        )
+    )
+    filled = found.where(f"{SNAPSHOT} IS NOT NULL AND n_files > 0").select("root", "layer")
+    n_rows = _row_counts(objects.sparkSession, roots, filled.distinct().collect())
+    dates = F.array_union(F.collect_set(SNAPSHOT), date_array(schedule)).alias("dates")
+    return (
+        found.groupBy("root")
+        .agg(dates)
+        .withColumn("layer", F.explode(F.lit(list(_PARQUET_LAYERS))))
+        .withColumn(SNAPSHOT, F.explode("dates"))
+        .join(found, snapshot, "left")
+        .join(n_rows, snapshot, "left")
+        .fillna(0)
+        .fillna(False)
+        .withColumn("ready", F.col("n_files") > 0)
+        .select(*snapshot, "n_files", "total_bytes", "n_folders", "n_rows", "ready", "finished")
+    )
+
+
+def _row_counts(
+    spark: SparkSession, roots: Mapping[str, str], layers: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Per snapshot of these pairs of a root's name and a layer, its rows. No column is read."""
+    if not layers:
+        return empty_table(spark, f"root string, layer string, {SNAPSHOT} date, n_rows bigint")
+    uris = {name: Files(spark, roots[name]).qualified(roots[name]) for name, _ in layers}
+    reader = spark.read.schema("_none int")
+    files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(
+        *(f"{literal(uris[name])}/{layer}/{SNAPSHOT}=*" for name, layer in layers)
+    )
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    pattern = rf"(?s)\A(.*)/({'|'.join(_PARQUET_LAYERS)})/{SNAPSHOT}=(\d{{4}}-\d\d-\d\d)/"
+    uri, layer, day = (F.regexp_extract(path, pattern, group) for group in (1, 2, 3))
+    places = {"uri": F.regexp_replace(uri, ":///", ":/"), "layer": layer}
+    return (
+        files.groupBy("_metadata.file_path")
+        .count()
+        .withColumns({**places, SNAPSHOT: day.try_cast("date")})
+        .join(spark.createDataFrame(list(uris.items()), "root string, uri string"), "uri")
+        .groupBy("root", "layer", SNAPSHOT)
+        .agg(F.sum("count").alias("n_rows"))
+    )
+
+
+def _with_roots(objects: DataFrame, roots: Iterable[str]) -> DataFrame:
+    """Add a key for each root that makes it known and belongs to no layer."""
+    if not (keys := [f"{root}/" for root in roots]):
+        return objects
+    known = objects.sparkSession.range(1).select(F.explode(F.lit(keys)).alias("object_key"))
+    return objects.unionByName(known, allowMissingColumns=True)
+
+
 def _key_parts(objects: DataFrame) -> DataFrame:
     return (
         objects.where(F.col("object_key").contains("/"))
