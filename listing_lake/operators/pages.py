@@ -13,7 +13,8 @@ def parse_responses(responses: DataFrame, result: DataType) -> DataFrame:
     """Add ``listings``, ``total_count`` and the ``reason`` it is unusable.
 
     A response is usable if its status is 200 and its body is JSON with an array of results; only
-    then is ``listings`` not null. The rest of the body, such as nearby offers, is skipped.
+    then is ``listings`` not null. The rest of the body, such as nearby offers, is skipped. So are
+    results beyond a response's ``n_records``, if it has that column, which another page holds too.
     """
     reason = """
         CASE WHEN listings IS NOT NULL THEN NULL
@@ -23,9 +24,12 @@ def parse_responses(responses: DataFrame, result: DataType) -> DataFrame:
              ELSE 'no_results' END
     """
     total = F.col("document.search.totalCount").try_cast("bigint")
+    results = F.col("document.search.result.listings")
+    if "n_records" in responses.columns:
+        results = F.coalesce(F.slice(results, 1, F.col("n_records").cast("int")), results)
     return (
         with_document(responses, F.expr("IF(status = 200, body, NULL)"), response_body(result))
-        .withColumn("listings", F.col("document.search.result.listings"))
+        .withColumn("listings", results)
         .withColumns({"total_count": total, "reason": F.expr(reason)})
         .drop("is_json", "document")
     )

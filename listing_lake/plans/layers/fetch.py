@@ -12,6 +12,7 @@ from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.scratch import materialize, scratch_folder
 from listing_lake.sources.service import Paging, Transport, crawl, crawl_progress
+from listing_lake.sources.service_ranges import crawl_in_ranges, paced
 
 # The fields of a record that the lake asks the service for.
 _LISTING_FIELDS = """
@@ -40,6 +41,8 @@ def fetch(
     connections: int = 4,
     again: bool = False,
     searches_per_task: int = 250,
+    range_size: int | None = None,
+    requests_per_s: float | None = None,
 ) -> DataFrame:
     """Run the searches of the given snapshots, or of all, and return the landed responses.
 
@@ -50,7 +53,12 @@ def fetch(
     At most ``connections`` requests are under way at a time. Responses land in batches, so a lost
     task repeats about ``searches_per_task`` searches, and a stopped run keeps the batches it ended.
     With ``again`` all searches are walked, and the old responses go once all new ones have landed.
+
+    With ``range_size``, several connections share a deep search, so many records at a time.
+    ``requests_per_s`` limits all connections together.
     """
+    if requests_per_s:
+        transport = paced(transport, requests_per_s, connections)
     spark = searches.sparkSession
     layer = Lake(spark, lake_root).responses
     dates = snapshot_dates(searches) if dates is None else list(dates)
@@ -63,7 +71,10 @@ def fetch(
     n_batches = -(-due.count() // (connections * searches_per_task))
     for batch in range(n_batches):
         part = due.where(F.pmod(F.xxhash64("search_id"), F.lit(n_batches)) == batch)
-        tries = crawl(part.repartition(connections, "search_id"), transport, paging)
+        if range_size is None:
+            tries = crawl(part.repartition(connections, "search_id"), transport, paging)
+        else:
+            tries = crawl_in_ranges(part, transport, paging, range_size, connections)
         target.append(tries, f"fetch-{uuid.uuid4().hex}")
     if again:
         layer.replace(target.read(), dates)

@@ -1,7 +1,8 @@
 """The offset-paginated search service.
 
-The pages of one search must be fetched in turn, because each offset depends on the page before.
+The pages of one search are fetched in turn, because each offset depends on the page before.
 Searches are independent, so Spark spreads them over tasks, and no response leaves its executor.
+``service_ranges`` cuts a deep search into several such walks.
 """
 
 import http.client
@@ -44,6 +45,9 @@ QUERY_PARAMETERS = {
     "q": "q",
 }
 
+# How the walk of a range ends when the search goes on in the next.
+RANGE_DONE = "range_done"
+
 _TRIES_PER_BATCH = 500
 
 
@@ -178,7 +182,8 @@ def crawl(searches: DataFrame, transport: Transport, paging: Paging = Paging())
                 (search,) = batch.slice(index, 1).to_pylist()
                 tries, outcome = walk(search, transport, paging)
                 origin = {"search_id": search["search_id"], SNAPSHOT: search.get(SNAPSHOT)}
-                rows += [origin | tried for tried in tries or [{"fetched_at": _now()}]]
+                unanswered = {"page_offset": search.get("range_start"), "fetched_at": _now()}
+                rows += [origin | tried for tried in tries or [unanswered]]
                 rows[-1]["outcome"] = outcome
                 if len(rows) >= _TRIES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, layout)
@@ -193,13 +198,20 @@ def walk(search: Search, transport: Transport, paging: Paging) -> tuple[list[dic
 
     The offset grows by the number of records received, so a short page leaves no gap. Timeouts,
     throttling and server errors are retried; any other failure ends this search alone.
+
+    A search with a ``range_start`` is walked from there, and only up to its ``range_stop``, if any.
+    Records beyond that stay in the body but don't count in ``n_records``.
     """
-    tries = []
-    offset = earlier_tries = 0
+    tries, earlier_tries = [], 0
+    offset, stop = search.get("range_start") or 0, search.get("range_stop")
     while offset <= paging.max_offset:
+        if offset == stop:
+            return tries, RANGE_DONE
         reply = transport(search, offset, earlier_tries)
         if reply is None:
             return tries, "missing"
+        if stop and reply.n_records:
+            reply = reply._replace(n_records=min(reply.n_records, stop - offset))
         number = (search.get("last_response") or 0) + len(tries) + 1
         when = {"response_id": number, "fetched_at": _now()}
         tries.append({"page_offset": offset, **when, **reply._asdict()})
