@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,29 +14,19 @@ _WORD_CHARACTERS = r"\p{L}\p{Nd}"
 # Any run of white space but a single plain one, which would be replaced by itself.
 _UNTIDY_SPACE = r"\p{IsWhite_Space}(?:\p{IsWhite_Space}+|(?<! ))"
 
-
-def _without_case_and_accents(text: ColumnOrName) -> Column:
-    # Spark SQL has no Unicode normalization, but it ships ICU for its collations.
-    text = as_column(text)
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.lower(text), F.lit(False)
-    )
-    return F.regexp_replace(F.when(text.isNotNull(), decomposed), r"\p{M}+", "")
+# Korean syllables are numbered by their lead, vowel and tail, the letters that they decompose into.
+_SYLLABLES = range(0xAC00, 0xD7A4)
+_LEADS, _VOWELS, _TAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
 
 
 def fold(text: ColumnOrName) -> Column:
-    """Lower case, no accents, single spaces, trimmed.
-
-    Catalyst pushes no filter through this expression, so filter first.
-    """
+    """Lower case, no accents, single spaces, trimmed."""
     return F.trim(F.regexp_replace(_without_case_and_accents(text), _UNTIDY_SPACE, " "))
 
 
 def fold_phrase(phrase: str) -> str:
     """What ``fold`` makes of a constant."""
-    decomposed = unicodedata.normalize("NFD", phrase.lower())
-    bare = "".join(char for char in decomposed if unicodedata.category(char)[0] != "M")
-    return " ".join(bare.split())
+    return " ".join(_bare(phrase.lower()).split())
 
 
 def word_sequence(text: ColumnOrName) -> Column:
@@ -73,3 +64,44 @@ def unescape_folder_name(name: ColumnOrName) -> Column:
         return F.when(piece.rlike(rf"\A{escape}"), unescaped).otherwise(piece)
 
     return F.array_join(F.transform(F.split(name, f"(?={escape})"), unescape_start), "")
+
+
+def _bare(text: str) -> str:
+    decomposed = unicodedata.normalize("NFD", text)
+    return "".join(char for char in decomposed if unicodedata.category(char)[0] != "M")
+
+
+@cache
+def _composed_and_bare() -> tuple[str, str]:
+    """All the characters that decompose into another and any marks, and those others."""
+    composed = (char for char in map(chr, range(0x30000)) if unicodedata.decomposition(char))
+    pairs = {char: bare for char in composed if len(bare := _bare(char)) == 1 and bare != char}
+    return "".join(pairs), "".join(pairs.values())
+
+
+def _without_case_and_accents(text: ColumnOrName) -> Column:
+    """Spark SQL has no Unicode normalization, so a table and a rule do what it would."""
+    text = as_column(text)
+    bare = F.regexp_replace(F.translate(F.lower(text), *_composed_and_bare()), r"\p{M}+", "")
+    has_syllables = text.rlike(f"[{chr(_SYLLABLES[0])}-{chr(_SYLLABLES[-1])}]")
+    return (
+        F.when(F.length(text) == F.octet_length(text), F.lower(text))
+        .when(has_syllables, F.array_join(F.transform(F.split(bare, ""), _spelled_out), ""))
+        .otherwise(bare)
+    )
+
+
+def _spelled_out(char: Column) -> Column:
+    """The letters of a Korean syllable. Any other character stays."""
+
+    def letter(letters: range, place: Column) -> Column:
+        return F.when(place >= 0, F.substring(F.lit("".join(map(chr, letters))), place + 1, 1))
+
+    number, n_endings = F.ascii(char) - _SYLLABLES[0], len(_TAILS) + 1
+    beginning = (number / n_endings).cast("int")
+    letters = (
+        letter(_LEADS, (beginning / len(_VOWELS)).cast("int")),
+        letter(_VOWELS, beginning % len(_VOWELS)),
+        letter(_TAILS, number % n_endings - 1),
+    )
+    return F.when(number.between(0, len(_SYLLABLES) - 1), F.concat_ws("", *letters)).otherwise(char)

@@ -1,4 +1,5 @@
 import math
+import unicodedata
 from decimal import Decimal
 
 import pytest
@@ -46,6 +47,17 @@ def test_folding_agrees_between_columns_and_constants(spark):
     assert {phrase: text.fold_phrase(phrase) for phrase in expected} == expected
 
 
+def test_folding_agrees_with_unicode_decomposition_for_every_character(spark):
+    def through_icu(name: str):
+        normalizer = F.lit("com.ibm.icu.text.Normalizer")
+        decomposed = F.java_method(normalizer, F.lit("decompose"), F.lower(name), F.lit(False))
+        return F.regexp_replace(decomposed, r"\p{M}+", "")
+
+    known = [c for c in map(chr, range(0x30000)) if unicodedata.category(c)[0] not in "CZ"]
+    phrases = ["-".join(known[start : start + 100]) for start in range(0, len(known), 100)]
+    assert apply(spark, text.fold, phrases) == apply(spark, through_icu, phrases)
+
+
 def test_words_are_runs_of_letters_and_digits(spark):
     expected = {"Mar, MÁR e 2º-andar!": ["mar", "e", "2º", "andar"], "?!": [], None: []}
     assert apply(spark, text.words, expected) == expected

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.catalog import QUERIES
+from listing_lake.operators.flags import with_keyword_flags
 from listing_lake.operators.grouping import attach, top_rows
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.point_tree import PointTree
@@ -43,7 +44,10 @@ def test_each_stage_parses_once_and_shuffles_no_record(spark, sample_dir, tmp_pa
     extract(read_table(spark, sample_dir, "search_pages"), lake.root)
     process(spark, lake.raw.root, lake.processed.root)
     pages, raw, processed, quarantine = written_plans
-    assert [found.count("from_json(") for found in written_plans] == [1, 0, 1, 0]
+    # The other calls of the parser are in the branch for texts that don't fit the layout.
+    into_layout = "from_json(StructField(found,ArrayType(StructType("
+    assert [found.count(into_layout) for found in written_plans] == [1, 0, 1, 0]
+    assert "from_json(" not in raw + quarantine
     assert not re.search(r"\bExchange|Python", pages + raw + processed)
     assert "Scan text" not in quarantine
 
@@ -72,6 +76,14 @@ def test_search_criteria_reach_the_scan_which_skips_other_fields(spark, sample_d
     assert "description" not in re.search("ReadSchema: .*", found)[0]
 
 
+def test_a_filter_after_the_keyword_flags_reaches_the_scan(spark, sample_dir):
+    rows = read_table(spark, sample_dir, "flat_listings")
+    flagged = with_keyword_flags(rows, {"marble": ["mármore"], "sea": ["mar"]})
+    found = plan(flagged.where("city = 'Santos'"))
+    assert "EqualTo(city,Santos)" in found
+    assert found.count("IsWhite_Space}(?:") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["nearest_landmark", "landmarks_nearby", "radius_search", "nearest_comparables"]
 )
