@@ -19,11 +19,14 @@ from listing_lake.plans.layers.curate import Curation, curate
 from listing_lake.plans.layers.extract import extract
 from listing_lake.plans.layers.fetch import REQUESTED_FIELDS, fetch
 from listing_lake.plans.layers.monthly import run_snapshots
+from listing_lake.plans.layers.nested import field_profile, store_nested
 from listing_lake.plans.layers.process import backfill, process
+from listing_lake.plans.quality.storage import snapshot_inventory
 from listing_lake.plans.valuation.backtest import backtest, error_report
 from listing_lake.schemas import SNAPSHOT, ExtraField, check_new_columns
 from listing_lake.session import build_session
 from listing_lake.sources.lake import Lake, processed_layer
+from listing_lake.sources.listing import list_objects, named_roots
 from listing_lake.sources.scratch import scratch_scope
 from listing_lake.sources.service import HttpTransport, Paging, crawl_outcomes
 from listing_lake.streaming.layers import follow_raw_layer
@@ -74,6 +77,8 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
         paging=Paging(options.max_offset, options.max_tries),
         connections=options.connections,
         again=options.again,
+        range_size=options.range_size,
+        requests_per_s=options.rate,
     )
     crawl_outcomes(tries).groupBy("outcome").count().show()
 
@@ -87,10 +92,28 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 def _process(spark: SparkSession, options: argparse.Namespace) -> None:
     """Flatten raw JSON lines into the processed layer."""
     paths = (options.source, options.destination)
-    faults = process(spark, *paths, options.dates, options.quarantine, options.extra)
+    how = {"infer": options.infer, "incremental": options.incremental}
+    faults = process(spark, *paths, options.dates, options.quarantine, options.extra, **how)
     faults.groupBy("reason").count().show()
 
 
+def _nest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store every key of raw JSON lines as nested Parquet, by a schema inferred from them all."""
+    stored = store_nested(spark, options.source, options.destination, options.quarantine)
+    stored.records.printSchema()
+    stored.faults.groupBy("reason").count().show()
+    if options.profile:
+        field_profile(stored.records).write.parquet(options.profile)
+
+
+def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List lakes into a table for the storage audits, and tell which snapshots are finished."""
+    roots = named_roots(options.roots)
+    objects = list_objects(spark, roots, options.objects)
+    report = snapshot_inventory(objects, roots, options.dates or ())
+    report.orderBy("finished", "root", SNAPSHOT, "layer").show(options.rows)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the processed snapshots whose raw lines have values for the extra fields."""
     paths = (options.source, options.destination)
@@ -113,7 +136,8 @@ def _backtest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the features to processed rows and publish them, by default by neighborhood."""
     settings, paths = _curation(options), (options.source, options.destination)
-    curate(spark, *paths, _coast(spark, options), options.dates, settings)
+    coast = _coast(spark, options)
+    curate(spark, *paths, coast, options.dates, settings, incremental=options.incremental)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,7 +158,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild the snapshots that got new raw files since the last call."""
+    """Add the raw files that landed since the last call to the processed and curated layers."""
     follow_raw_layer(spark, options.lake, _coast(spark, options), options.extra, _curation(options))
 
 
@@ -202,6 +226,8 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     fetching.add_argument("--max-offset", type=int, default=Paging.max_offset)
     fetching.add_argument("--max-tries", type=int, default=Paging.max_tries)
     fetching.add_argument("--again", action="store_true", help="replace responses already landed")
+    fetching.add_argument("--range-size", type=int, help="records per part of a deep search")
+    fetching.add_argument("--rate", type=float, help="requests a second, over all connections")
 
     add("extract", _extract, "responses", "lake")
     processing = add("process", _process, "source", "destination")
@@ -212,11 +238,16 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     running.add_argument("--resume", action="store_true", help="skip stages that are up to date")
     following = add("follow", _follow, "lake", dates=False, coast=True)
 
-    for command in (processing, backfilling):
+    nesting = add("nest", _nest, "source", "destination", dates=False)
+    nesting.add_argument("--profile", help="a new folder for each field's type and counts")
+    processing.add_argument("--infer", action="store_true", help="read by an inferred schema")
+    for command in (processing, curating):
+        command.add_argument("--incremental", action="store_true", help="read only new files")
+    for command in (processing, backfilling, nesting):
         command.add_argument("--quarantine", help="default: DESTINATION/_quarantine")
     for command in (processing, backfilling, running, following):
         extra = repeated | {"type": _extra_field, "required": command is backfilling}
-        command.add_argument("--extra", **extra, metavar="NAME=PATH:TYPE")
+        command.add_argument("--extra", **extra, metavar="NAME=PATH[:TYPE]")
     for command in (curating, running, following):
         command.add_argument("--amenity", **repeated, metavar="NAME=CODE", help="default: elevator")
         command.add_argument("--phrase", **repeated, metavar="NAME=TEXT", help="default: oceanView")
@@ -228,4 +259,7 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     compacting = add("compact", _compact, "layer")
     compacting.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
     add("backtest", _backtest, "source", "report", coast=True)
+    listing = add("inventory", _inventory, "objects")
+    listing.add_argument("roots", nargs="+")
+    listing.add_argument("--rows", type=int, default=50, help="how many rows to print")
     return parser, list(commands.choices)
