@@ -2,6 +2,7 @@
 
 A rolling hash over the last seven bytes ends a piece about once per block size, and each piece
 gives one character of a signature. An edit changes only the characters of the pieces it touches.
+A piece that comes again gives none, so a repeated line can't crowd out the rest of a text.
 A fingerprint is ``size:signature:signature``, for a block size and for twice that size, so texts
 of somewhat different lengths still have a block size in common.
 
@@ -10,6 +11,7 @@ Pieces are hashed with CRC-32, so the fingerprints can't be compared with those
 
 import string
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,18 @@ SIGNATURE_LENGTH = 64
 SMALLEST_BLOCK = 3
 WINDOW = 7
 
-# A text may have more pieces than aimed at. With this margin its end is rarely one long piece.
-_LONGEST = 2 * SIGNATURE_LENGTH
+# The block size is doubled for a long signature if that leaves enough pieces, and for the longest
+# in any case, since comparing two takes the product of their lengths.
+_FEWEST, _LONG, _LONGEST = SIGNATURE_LENGTH // 2 + 1, 2 * SIGNATURE_LENGTH, 32 * SIGNATURE_LENGTH
+_MOST_DOUBLINGS = 29
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
 
 def fingerprint(text: ColumnOrName) -> Column:
-    """The fingerprint of the whole text, however long. Null and empty both give ``3::``."""
+    """The fingerprint of the whole text, however long: no signature is ever cut short.
+
+    Null and empty both give ``3::``, and an empty table stays empty.
+    """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array(map(_fingerprint, as_bytes(texts)), pa.string())
@@ -81,26 +88,21 @@ def _fingerprint(data: bytes) -> str:
     ends = np.flatnonzero(after % np.uint32(SMALLEST_BLOCK) == 0)
     values = after[ends]
 
-    def cuts(level: int) -> list[int]:
-        return (ends[values & np.uint32(2**level - 1) == 0][:_LONGEST] + 1).tolist()
+    def signature(level: int) -> str:
+        cuts = (ends[values & np.uint32(2**level - 1) == 0] + 1).tolist()
+        pieces = (data[start:stop] for start, stop in pairwise([0, *cuts, len(data)]))
+        distinct = dict.fromkeys([zlib.crc32(piece) for piece in pieces if piece])
+        return "".join([_ALPHABET[crc % 64] for crc in distinct])
 
     level = 0
     while (SMALLEST_BLOCK << level) * SIGNATURE_LENGTH < len(data):
         level += 1
-    while len(fine := cuts(level)) < SIGNATURE_LENGTH // 2 and level:
-        level -= 1
-    signatures = (
-        _signature(data, fine, _LONGEST),
-        _signature(data, cuts(level + 1), _LONGEST // 2),
-    )
-    return f"{SMALLEST_BLOCK << level}:{signatures[0]}:{signatures[1]}"
-
-
-def _signature(data: bytes, cuts: list[int], length: int) -> str:
-    """A character per piece. The last of ``length`` pieces takes all that remains of the text."""
-    cuts = cuts[: length - 1]
-    pieces = (data[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(data)]))
-    return "".join([_ALPHABET[zlib.crc32(piece) % 64] for piece in pieces if piece])
+    fine, coarse = signature(level), signature(level + 1)
+    while len(fine) < _FEWEST and level:
+        level, fine, coarse = level - 1, signature(level - 1), fine
+    while len(fine) > (_LONGEST if len(coarse) < _FEWEST else _LONG) and level < _MOST_DOUBLINGS:
+        level, fine, coarse = level + 1, coarse, signature(level + 2)
+    return f"{SMALLEST_BLOCK << level}:{fine}:{coarse}"
 
 
 def _rolling_hash(data: bytes) -> np.ndarray:

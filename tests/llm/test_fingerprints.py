@@ -1,5 +1,10 @@
 """Piecewise fingerprints and their likeness."""
 
+import random
+import string
+import zlib
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 from listing_lake.llm.fingerprints import WINDOW, _rolling_hash, fingerprint, likeness
@@ -13,15 +18,53 @@ def likenesses(spark, pairs: list[tuple]) -> list[float]:
     return [value for _, value in values(found)]
 
 
-def test_the_hash_equals_one_that_rolls_byte_by_byte():
-    data, expected = prose(1, 30).encode(), []
-    total = weighted = shifted = 0
+def rolled(data: bytes) -> list[int]:
+    hashes, total, weighted, shifted = [], 0, 0, 0
     for at, byte in enumerate(data):
         weighted += WINDOW * byte - total
         total += byte - (data[at - WINDOW] if at >= WINDOW else 0)
         shifted = (shifted << 5 ^ byte) % 2**32
-        expected.append((total + weighted + shifted) % 2**32)
-    assert _rolling_hash(data).tolist() == expected
+        hashes.append((total + weighted + shifted) % 2**32)
+    return hashes
+
+
+def plain_fingerprint(data: bytes) -> str:
+    alphabet, hashes = string.ascii_letters.swapcase() + string.digits + "+/", rolled(data)
+
+    def signature(size: int) -> str:
+        cuts = [at + 1 for at, value in enumerate(hashes) if value % size == size - 1]
+        pieces = dict.fromkeys(data[start:stop] for start, stop in pairwise([0, *cuts, len(data)]))
+        return "".join(alphabet[zlib.crc32(piece) % 64] for piece in pieces if piece)
+
+    size = 3
+    while size * 64 < len(data):
+        size *= 2
+    while size > 3 and len(signature(size)) <= 32:
+        size //= 2
+    while len(signature(size)) > (128 if len(signature(2 * size)) > 32 else 2_048):
+        size *= 2
+    return f"{size}:{signature(size)}:{signature(2 * size)}"
+
+
+def test_the_hash_equals_one_that_rolls_byte_by_byte():
+    data = prose(1, 30).encode()
+    assert _rolling_hash(data).tolist() == rolled(data)
+
+
+def test_fingerprints_equal_those_made_byte_by_byte(spark):
+    texts = [prose(n, n * n) for n in range(40)] + [(prose(n, 6) + "\n") * 90 for n in range(20)]
+    texts += ["".join(f"{prose(n, 4)} {line}\n" for line in range(200)) for n in range(60)]
+    found = documents(spark, enumerate(texts)).select("doc_id", fingerprint("text"))
+    assert_same_rows(found, enumerate(plain_fingerprint(text.encode()) for text in texts))
+
+
+def test_a_shared_opening_of_one_repeated_line_makes_no_near_copies(spark):
+    def pair(seed: int) -> tuple[str, str]:
+        line = prose(seed, random.Random(seed).randint(2, 25)) + "\n"
+        opening = line * (4_400 // len(line))
+        return opening + prose(1_000 + seed, 3_900), opening + prose(2_000 + seed, 3_900)
+
+    assert max(likenesses(spark, list(map(pair, range(400))))) < 0.3
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark):
