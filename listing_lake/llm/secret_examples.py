@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 _HEX = "0123456789abcdef"
 _LETTERS_AND_DIGITS = string.ascii_letters + string.digits
 _BASE64 = _LETTERS_AND_DIGITS + "+/"
+_URL_SAFE = _LETTERS_AND_DIGITS + "-_"
+_KEY_BLOCK = "-----BEGIN RSA PRIVATE KEY-----\n|-----END"
 
 _PASSWORD_NAMES = "password db_password PASSWORD passwd pwd".split()
 _KEY_NAMES = "secret client_secret token authToken ACCESS_TOKEN api_key apiKey SECRET_KEY".split()
@@ -54,7 +56,7 @@ class _Maker:
             lambda: (self._service_key(), self._pick(["|", self._assigned(self._words(1))])),
             lambda: (self._random_value(), self._pick(["Authorization: Bearer |", "token is |"])),
             lambda: (self._password(), "postgres://{}:|@{}.net/".format(*self._words(2))),
-            lambda: (self._run(_BASE64, 64, 400), "-----BEGIN RSA PRIVATE KEY-----\n|\n-----END"),
+            lambda: (self._key_body(), _KEY_BLOCK),
         ]
         false_alarms: list[Callable[[], tuple[str, str]]] = [
             lambda: (self._random_value(), self._assigned(_HARMLESS_NAMES)),
@@ -65,6 +67,7 @@ class _Maker:
             lambda: (self._run(string.digits, 16, 20), self._pick(["|", "card |", "token |"])),
             lambda: ("/".join([*self._words(3), self._run(string.digits, 1, 6)]), "|"),
             lambda: (self._run(_BASE64, 64, 400), "data:image/png;base64,|"),
+            lambda: (" ".join(self._words(4)), self._pick([_KEY_BLOCK, '"key": "|"', "token='|'"])),
         ]
         is_secret = self._chance.random() < 0.5
         candidate, line = self._pick(secrets if is_secret else false_alarms)()
@@ -99,20 +102,27 @@ class _Maker:
         if self._chance.random() < 0.3:
             ending = self._run(string.digits, 2, 4) + self._run("!#", 0, 1)
             return self._words(1)[0].title() + ending
-        return self._run(self._pick([_HEX, _LETTERS_AND_DIGITS + "!#%^&*"]), 8, 24)
+        return self._run(self._pick([_HEX, _LETTERS_AND_DIGITS + "!#%^&*,;@$ "]), 8, 24)
 
     def _service_key(self) -> str:
         if self._chance.random() < 0.3:
             capitals = self._run(string.ascii_uppercase + string.digits, 16, 16)
             return self._pick(["AKIA", "ASIA"]) + capitals
         prefix = self._pick(["AIza", "eyJ", "ghp_", "glpat-", "sk_live_", "sk-", "xoxb-"])
+        if prefix == "eyJ":
+            return prefix + ".".join(self._run(_URL_SAFE, 20, 90) for _ in range(3))
         return prefix + self._run(_LETTERS_AND_DIGITS, 20, 48)
 
+    def _key_body(self) -> str:
+        lines = [self._run(_BASE64, 64, 64) for _ in range(self._chance.randint(1, 12))]
+        return "".join(f"{line}\n" for line in lines)
+
     def _placeholder(self) -> str:
         name = self._pick(_SECRET_NAMES)
         return self._pick(_PLACEHOLDERS).format(self._pick([name, name.upper()]))
 
     def _identifier(self) -> str:
         first, *rest = self._words(self._chance.randint(2, 5))
-        name = self._pick([first + "".join(map(str.title, rest)), "_".join([first, *rest])])
-        return name + self._pick(["", "", "()", "2", "_v1"])
+        joined = self._pick("__.").join([first, *rest])
+        humped = first + self._pick(["", "", "."]) + "".join(map(str.title, rest))
+        return self._pick([humped, joined]) + self._pick(["", "", "()", "2", "_v1"])

@@ -32,28 +32,45 @@ MAX_FINDINGS = 200_000
 CONTEXT_CHARACTERS = 80
 REDACTED = "[SECRET]"
 
-# Each pattern's group is the candidate. Where two overlap, the earlier pattern wins.
-_NAMED = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{14,}[A-Za-z0-9+/=])",
-    r"://[^\s:/@]+:([^\s/@]{4,})@",
-    r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?)"
-    r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*["']?([^\s"',;]{6,})""",
-)
-_TOKEN = "[A-Za-z0-9_+/-]"
+_KEY_HEADER = "-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_URL_PASSWORD = r"://[^\s:/@]*:([^\s/]{4,})@"
+_NAME = "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?)"
+_GETS = r"""(?:\\?["'])?\]?[ \t]*(?:=>|:=|[:=])[ \t]*|["'],[ \t]*(?=["'])|>"""
+_OPTION = r"--(?i:pass(?:word)?|secret|token|api-key) +"
+_NAMED = f"(?:{_NAME}(?:{_GETS})|{_OPTION})"
+_TOKEN, _PART = "[A-Za-z0-9_+/-]", "[A-Za-z0-9_-]"
 _MIXED = "(?:[0-9]|[a-z][A-Z])"
+
+# Each pattern's group is the candidate. Where two overlap, the earlier pattern wins. They take a
+# secret whole: a key up to its last line, a value up to its closing quote, a token with its dots.
 _PATTERNS = [
     re.compile(pattern, re.ASCII)
-    for pattern in (*_NAMED, f"(?<!{_TOKEN})(?={_TOKEN}*?{_MIXED})({_TOKEN}{{16,}}={{0,2}})")
+    for pattern in (
+        rf"{_KEY_HEADER}\s*+((?:[^-]|-(?!----)){{16,}}+)-----END",
+        rf"{_KEY_HEADER}\s*+((?:[\w-]{{1,20}}: [^\n\\]*+|\s*+[A-Za-z0-9+/=\\]){{16,}}+)",
+        _URL_PASSWORD,
+        rf'{_NAMED}"((?:[^"\\\n]|\\.){{6,}}+)"',
+        rf"{_NAMED}'((?:[^'\\\n]|\\.){{6,}}+)'",
+        rf'{_NAMED}\\"([^"\\\n]{{6,}}+)\\"',
+        rf"""{_NAMED}["']?((?:(?!</|[,;&](?:[\s"']|$|\w++ ?\w*+[=:]))[^\s"']){{6,}}+)""",
+        rf"(?<![\w.-])(?=[\w.-]*?\.{_PART}{{16}})(?=[\w.-]*?{_MIXED})({_PART}++(?:\.{_PART}++)++)",
+        f"(?<!{_TOKEN})(?={_TOKEN}*?{_MIXED})({_TOKEN}{{16,}}={{0,2}})",
+    )
 ]
 # Holds for every text with a candidate, and is cheap enough to try on all of them.
-_WORTH_A_LOOK = "|".join([*_NAMED, f"{_TOKEN}{{7}}{_MIXED}", f"{_MIXED}{_TOKEN}{{7}}"])
+_WORTH_A_LOOK = "|".join(
+    [
+        *(_KEY_HEADER, _URL_PASSWORD, _OPTION, rf"""{_NAME}(?:[\\"'\] \t]*[:=>]|["'],)"""),
+        *(rf"\.{_PART}{{16}}", f"{_TOKEN}{{7}}{_MIXED}", f"{_MIXED}{_TOKEN}{{7}}"),
+    ]
+)
 
 # How well-known services begin their keys.
 _KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xox")
 
 _CREDENTIAL_WORDS = frozenset(
     "password passwd passphrase pass pwd secret token key apikey credential credentials bearer "
-    "authorization private".split()
+    "authorization auth private".split()
 )
 _HARMLESS_WORDS = frozenset(
     "commit revision sha md checksum digest hash etag integrity id uuid guid order card public "
@@ -116,7 +133,8 @@ class FindingFeatures:
             _distance(earlier, _CREDENTIAL_WORDS),
             _distance(earlier, _HARMLESS_WORDS),
             _distance(later, _CREDENTIAL_WORDS),
-            before.rstrip(" \t\"'").endswith(("=", ":", ">")),
+            bool(re.search(rf"{_KEY_HEADER}\s*$", before)),
+            before.rstrip(" \t\"'\\").endswith(("=", ":", ">")),
             after.startswith("@"),
         ]
 
@@ -150,7 +168,8 @@ class SecretScanner:
 
         Adds ``n_candidates`` and ``secrets``, replacing columns so named. A secret has the forest's
         ``score`` and its range of code points in the old text; its value is not repeated. A text
-        without secrets, null and empty too, stays as it is, and every row comes back once.
+        without secrets, null and empty too, stays as it is, and every row comes back once. Time is
+        linear in a text's length, and no documents give no rows.
         """
 
         def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -1,11 +1,18 @@
 """Secret scanning. Every credential here is made up for the test and opens nothing."""
 
+import json
+import random
+import re
+import string
+import time
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from listing_lake.llm.pieces import vocabulary_words
-from listing_lake.llm.queries import default_scanner
+from listing_lake.llm.queries import default_scanner, redacted_documents
 from listing_lake.llm.secret_examples import synthetic_findings
 from listing_lake.llm.secrets import candidate_spans, train_scanner
 from tests.llm.corpus import documents, plan_of, prose
@@ -53,6 +60,81 @@ def test_secrets_go_and_false_alarms_stay(spark, scanner):
     assert "Exchange" not in plan_of(scanned)
 
 
+def written_out(seed: int) -> list[tuple[str, str]]:
+    """Texts in formats that the training findings don't have, each with the secret it holds."""
+    chance, plain = random.Random(seed), string.ascii_letters + string.digits
+
+    def run(length: int, signs: str = "") -> str:
+        return "".join(chance.choices(plain + signs, k=length))
+
+    def block(kind: str, body: str) -> str:
+        return f"-----BEGIN {kind}-----\n{body}\n-----END {kind}-----\n"
+
+    key, password = "\n".join(run(64, "+/") for _ in range(25)), f"{run(3)},{run(6)};{run(7)}"
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX[:32]}\n\n"
+    keys = [
+        json.dumps({"type": "service_account", "private_key": block("PRIVATE KEY", key)}),
+        block("RSA PRIVATE KEY", headers + key),
+        block("RSA PRIVATE KEY", headers + key).partition("-----END")[0],
+        block("PGP PRIVATE KEY BLOCK", f"Version: 2.1\nComment: a-b\n\n{key}\n={run(4)}"),
+        "ssh_key: |\n  " + block("OPENSSH PRIVATE KEY", key).replace("\n", "\r\n  "),
+    ]
+    lines = {
+        'password = "@@"': password,
+        "define('DB_PASSWORD', '@@');": password,
+        "<login><password>@@</password></login>": password,
+        '{"body": "{\\"password\\": \\"@@\\"}"}': password,
+        "settings['secret'] = '@@'": f"{run(9)} {run(9)}",
+        "Server=db;User Id=sa;Password=@@;Encrypt=true": run(14),
+        "mysqldump --user root --password @@ shop": run(14),
+        "redis://:@@@cache.example:6379/0": f"{run(6)}@{run(8)}",
+        "curl -H 'Authorization: Bearer @@'": f"eyJ{run(33)}.eyJ{run(70)}.{run(43, '-_')}",
+        "Cookie: session=@@; Path=/": f"eyJ{run(17)}.eyJ{run(40)}.{run(86, '-_')}",
+        "MAIL_API_KEY=@@": f"SG.{run(22)}.{run(43, '-_')}",
+        "Authorization: Basic @@": run(30) + "==",
+        "GET /v1/items?access_token=@@&page=2": run(32),
+        "aws_secret_access_key = @@": run(40, "+/"),
+    }
+    filled = [(line.replace("@@", value, 1), value) for line, value in lines.items()]
+    return [(text, key) for text in keys] + filled
+
+
+def test_no_part_of_a_secret_survives_in_formats_that_were_not_learned(spark, scanner):
+    cases = [case for seed in range(20) for case in written_out(seed)]
+    docs = documents(spark, ((n, f"{prose(n, 9)}\n{case[0]}\n.") for n, case in enumerate(cases)))
+    is_gone = [
+        not any(part in text for part in re.findall(r"(?=(\S{5}))", secret))
+        for (_, text), (_, secret) in zip(values(scanner.redact(docs), "doc_id", "text"), cases)
+    ]
+    recalls = np.reshape(is_gone, (20, -1)).mean(axis=0)
+    assert recalls[:6].min() == 1 and recalls.min() >= 0.8 and recalls.mean() >= 0.95
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["-----BEGIN PRIVATE KEY-----", "key='", 'key="\\', "key=a,", "a.", "://:", "key ", "a", " "],
+)
+def test_hostile_texts_are_passed_in_linear_time(unit):
+    started = time.process_time()
+    for opening in ("", "-----BEGIN PRIVATE KEY-----a", "key=,", "://a:", "key"):
+        candidate_spans(opening + unit * (200_000 // len(unit)))
+    assert time.process_time() - started < 10
+
+
+def test_the_ready_made_scan_equals_judging_each_candidate_of_each_text(spark, sample_dir, scanner):
+    expected = []
+    for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
+        old = text = doc["text"]
+        for start, stop in candidate_spans(old or "")[::-1]:
+            around = old[max(start - 80, 0) : start], old[stop : stop + 80], doc["source"] or ""
+            features = np.array([scanner.features(old[start:stop], *around)])
+            if scanner.forest.probability(features)[0] >= 0.5:
+                text = f"{text[:start]}[SECRET]{text[stop:]}"
+        expected.append((doc["doc_id"], text))
+    assert any("[SECRET]" in (text or "") for _, text in expected)
+    assert_same_rows(redacted_documents(spark, sample_dir).select("doc_id", "text"), expected)
+
+
 def test_odd_rows_come_back_once(spark, scanner):
     long = prose(1, 400_000) + ' secret="{}"'
     twice = "token={0} and token={0}"
