@@ -32,6 +32,7 @@ from listing_lake.llm.warc_records import (
     record_bytes,
     split_block,
 )
+from listing_lake.sources.files import Files
 
 COLUMNS = (
     "file offset warc_type warc_record_id warc_date warc_target_uri warc_refers_to "
@@ -76,8 +77,10 @@ def read_warc(
 
     What ``where`` asks of the header fields is pushed down, if the session has ``PUSHDOWN_SETTING``
     on. Whole files are packed into partitions of about the option ``partition_bytes``. A field that
-    a record lacks is null. An empty folder gives no rows, and a damaged file fails its task.
+    a record lacks is null. An empty folder gives no rows, and a damaged file fails its task. So
+    does a file that was committed and is gone. A bare path is on Hadoop's default file system.
     """
+    path = Files(spark, path).qualified(path)
     spark.dataSource.register(WarcSource)
     options["pushdown"] = where is not None and spark.conf.get(PUSHDOWN_SETTING)
     options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
@@ -95,6 +98,7 @@ def write_warc(records: DataFrame, path: str, **options: object) -> None:
     ``warc_type``, ``warc_record_id`` and ``warc_date`` are required. A null payload is empty, and
     other nulls are left out. The options are ``gzip_level``, 0 for plain files, and ``file_bytes``.
     """
+    path = Files(records.sparkSession, path).qualified(path)
     records.sparkSession.dataSource.register(WarcSource)
     records.write.format("warc").options(**options).mode("append").save(path)
 
@@ -231,7 +235,7 @@ def _layout(columns: Sequence[str]) -> str:
 
 def _open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path within it, also for Hadoop's spellings of URIs."""
-    if local := re.fullmatch(r"(?:file:(?://)?)?((?![a-z0-9]+://).*)", path):
+    if local := re.fullmatch(r"(?:file:(?://)?)?((?![a-z0-9]+:/).*)", path):
         return fs.LocalFileSystem(), local[1].rstrip("/")
     uri = re.sub("^s3[an]://", "s3://", path).rstrip("/")
     return fs.FileSystem.from_uri(quote(unquote(uri), safe=":/@?=&"))
@@ -245,12 +249,15 @@ def _archives(store: fs.FileSystem, root: str) -> list[fs.FileInfo]:
     for file in files:
         if file.base_name.startswith(_MANIFEST):
             with store.open_input_stream(file.path) as manifest:
-                committed.update(manifest.read().decode().split())
+                folder = file.path.removesuffix(file.base_name)
+                committed.update(folder + name for name in manifest.read().decode().split())
+    if lost := committed - {file.path for file in files}:
+        raise FileNotFoundError(f"{len(lost)} committed archives are missing, such as {min(lost)}")
     return [
         file
         for file in files
         if file.base_name.endswith((".warc", ".warc.gz"))
-        and (file.base_name in committed or not _OWN_FILE.fullmatch(file.base_name))
+        and (file.path in committed or not _OWN_FILE.fullmatch(file.base_name))
     ]
 
 

@@ -27,6 +27,7 @@ _MAX_HEADER = 2**24
 
 _ACRONYMS = {"warc", "id", "uri", "ip"}
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+_CHUNKED = re.compile(rb"(?i)(?:(\r\ntransfer-encoding:.*),|\r\ntransfer-encoding:)[ \t]*chunked *")
 
 
 def field_name(column: str) -> str:
@@ -53,12 +54,15 @@ def gzip_member(record: bytes, level: int) -> bytes:
 
 
 def split_block(content_type: str | None, block: bytes) -> tuple[str | None, bytes]:
-    """A block's HTTP headers, if it is an HTTP message, and its payload with chunks joined."""
+    """A block's HTTP headers, if it is an HTTP message, and its payload with chunks joined.
+
+    The headers then no longer announce chunks, so the two still make a valid message.
+    """
     if not (content_type or "").lower().startswith("application/http"):
         return None, block
     headers, _, body = block.partition(_BLANK_LINE)
     if re.search(rb"(?im)^transfer-encoding:.*chunked", headers):
-        body = _unchunked(body)
+        headers, body = _CHUNKED.sub(rb"\1", headers), _unchunked(body)
     return headers.decode("latin-1"), body
 
 
@@ -82,7 +86,8 @@ class RecordReader:
     """Yields each record's fields. Its block is skipped, unless ``block`` is called at once.
 
     Skipping is a seek in plain files and in members that state their length; other members are
-    inflated and dropped a piece at a time. A damaged or cut-off record raises a ``ValueError``.
+    inflated and dropped a piece at a time. A damaged or cut-off record raises a ``ValueError``, as
+    does one whose header has not ended after 16 MiB.
     """
 
     def __init__(self, file: pa.NativeFile, name: str):
@@ -119,7 +124,9 @@ class RecordReader:
         return True
 
     def _header(self) -> dict[str, str | int]:
-        while _BLANK_LINE not in self._buffer and len(self._buffer) < _MAX_HEADER:
+        while _BLANK_LINE not in self._buffer:
+            if len(self._buffer) >= _MAX_HEADER:
+                raise self._damaged("a header without end")
             self._buffer += self._more(max(_HEADER_STEP, len(self._buffer)))
         header, _, self._buffer = self._buffer.partition(_BLANK_LINE)
         version, *lines = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")

@@ -74,10 +74,18 @@ def test_foreign_headers_and_chunked_bodies():
     assert read(b"") == []
     headers = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked"
     block = f"{headers}\r\n\r\n2\r\nab\r\n3;x\r\n\r\nc\r\n0\r\n\r\n".encode()
-    assert split_block("application/http", block) == (headers, b"ab\r\nc")
+    assert split_block("application/http", block) == ("HTTP/1.1 200 OK", b"ab\r\nc")
+    zipped = block.replace(b"chunked", b"gzip, chunked\r\nAge: 1")
+    assert split_block("application/http", zipped)[0].endswith("Encoding: gzip\r\nAge: 1")
     assert split_block("text/plain", block) == (None, block)
 
 
+def test_an_oversized_header_is_refused_before_any_record_is_given():
+    records = RecordReader(pa.BufferReader(record_bytes({"WARC-Type": "x" * 2**25}, b"")), "file")
+    with pytest.raises(ValueError, match="header without end"):
+        next(iter(records))
+
+
 def test_predicates_on_headers_are_taken_and_spare_the_payloads(tmp_path, monkeypatch):
     (tmp_path / "a.warc").write_bytes(PACKINGS["plain"])
     layout = StructType().add("warc_target_uri", "string").add("payload", "binary")
@@ -105,6 +113,27 @@ def test_partitions_hold_every_committed_file_once(tmp_path):
     assert [Path(path).name for partition in partitions for path in partition.paths] == names
 
 
+def test_a_committed_file_that_is_gone_is_an_error(tmp_path):
+    (tmp_path / "_committed-1").write_text(f"task-0-{'0' * 32}.warc.gz")
+    with pytest.raises(FileNotFoundError, match="task-0"):
+        WarcReader(StructType(), {"path": str(tmp_path)}).partitions()
+
+
+def test_a_bare_path_is_on_the_default_file_system_and_never_on_a_local_disk(spark, tmp_path):
+    pages = table(spark, "page_id bigint, url string, html string", [(1, "u", "x")])
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    records = pages.selectExpr("url AS warc_type", "url AS warc_record_id", "url AS warc_date")
+    usual = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./other", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        with pytest.raises(Exception, match="viewfs:"):
+            warc.write_warc(records, str(tmp_path / "archives"))
+    finally:
+        hadoop.set("fs.defaultFS", usual)
+    assert not list(tmp_path.iterdir())
+
+
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     shared, small, long = "é" * 50, "s" * 99, "<p>\r\n\r\nWARC/1.1" * 200_000
     pages = [(5, "http://a/\r\nWARC-Type: x", shared), (3, None, shared), (3, None, shared)]
