@@ -11,7 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.functions.columns import ColumnOrName, all_of, holds
+from listing_lake.functions.columns import ColumnOrName, all_of, bound, holds
 from listing_lake.llm.batches import unused_name
 from listing_lake.sources.scratch import materialize
 
@@ -52,13 +52,45 @@ def canonical_url(url: ColumnOrName) -> Column:
 
     The scheme is optional and is dropped, as are the user, ``www.``, ports 80 and 443, the
     fragment, tracking parameters, ``index.html``, and doubled or final slashes. The host is put
-    in lower case and the parameters in order.
+    in lower case and the parameters in order. Needless percent escapes are undone, and then ``.``
+    and ``..`` in the path are resolved.
     """
     trimmed = F.btrim(url, F.lit(" \t\r\n"))
     rest = F.regexp_replace(trimmed, r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//|#.*", "")
+    return bound(_with_plain_escapes(rest), _canonical_parts)
+
+
+def _with_plain_escapes(text: Column) -> Column:
+    """Escaped letters, digits and ``-._~`` as themselves, and all other escapes in capitals."""
+    escape = "%[0-9A-Fa-f]{2}"
+
+    def respell_start(piece: Column) -> Column:
+        character = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))
+        plain = F.when(character.rlike("[A-Za-z0-9._~-]"), character)
+        start = F.coalesce(plain, F.upper(F.substring(piece, 1, 3)))
+        respelled = F.concat(start, F.substr(piece, F.lit(4)))
+        return F.when(piece.rlike(f"^{escape}"), respelled).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, f"(?={escape})"), respell_start), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        last = F.length(F.substring_index(so_far, "/", -1)) + 1
+        return (
+            F.when(segment == "..", F.left(so_far, F.length(so_far) - last))
+            .when(segment.isin("", "."), so_far)
+            .otherwise(F.concat(so_far, F.lit("/"), segment))
+        )
+
+    resolved = F.aggregate(F.split(path, "/"), F.lit(""), follow)
+    return F.when(path.contains("/."), resolved).otherwise(F.regexp_replace(path, "//+", "/"))
+
+
+def _canonical_parts(rest: Column) -> Column:
     authority = _lower(F.regexp_extract(rest, r"^[^/?]*", 0))
     host = F.regexp_replace(authority, r"^(?:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?$", "")
-    path = F.regexp_replace(F.regexp_extract(rest, r"^[^/?]*([^?]*)", 1), "//+", "/")
+    path = _without_dot_segments(F.regexp_extract(rest, r"^[^/?]*([^?]*)", 1))
     parameters = F.filter(
         F.split(F.regexp_extract(rest, r"(?s)\?(.*)", 1), "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING),

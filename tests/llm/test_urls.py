@@ -72,3 +72,11 @@ def test_empty_lists_and_tables(spark):
     assert judge_urls(urls(spark), nothing, RULES).count() == 0
     with pytest.raises(ValueError, match="deny"):
         judge_urls(urls(spark), nothing, [Rule("deny", "com")])
+
+
+def test_escapes_and_dot_segments_do_not_hide_a_page(spark):
+    same = ["bad.com/%70", "b%41d.com/x/../p", "bad.com/../a/b/%2E%2e/.././p/", "bad.com/p/q/.."]
+    expected = [(url, "bad.com/p") for url in same]
+    expected += [("a.com/%2f%2570%zz%", "a.com/%2F%2570%zz%"), ("a.com/.x/..y", "a.com/.x/..y")]
+    rows = urls(spark, *(url for url, _ in expected))
+    assert_same_rows(rows.select("url", canonical_url("url")), expected)
