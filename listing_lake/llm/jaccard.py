@@ -11,6 +11,10 @@ Three things keep this from growing with the square of a group's size:
 - Prefix entries that agree in n-gram, position and set size are filtered together.
 - For classes, each set first meets just one central set per n-gram. Sets that this connects are
   never compared again, because further links between them can't change a class.
+
+Pages from one template share even their rarest n-grams with many others. Such an n-gram's pairs are
+spread over tasks by their number, and the suffix filter's bound is first taken from small
+summaries, inside the join. So few pairs are ever shuffled, and fewer meet their sets.
 """
 
 from collections.abc import Iterator
@@ -24,10 +28,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import ColumnOrName
 from listing_lake.llm.batches import Words, as_bytes, extend_hash, offsets_of, text_or_empty
 from listing_lake.llm.blocks import BLOCK_BYTES, FAN_IN, Question, ask_corpus, block_count
 from listing_lake.operators.components import with_component
 from listing_lake.operators.grouping import attach
+from listing_lake.operators.matching import join_in_slices
 from listing_lake.sources.scratch import materialize
 
 # A token is an n-gram's place in the global order: its frequency class, then 56 bits of its hash.
@@ -35,7 +41,11 @@ _HASH_BITS = 56
 _EXACT_CLASSES = 32
 _SUFFIX_PIVOTS = 3
 
-_SETS = "id long, size long, n_unique long, prefix array<long>, tokens binary"
+# A summary parts the hashes at fixed pivots, one or two parts per n-gram, and has a bit for each:
+# whether the set has an odd number there. Inside the join it is folded to this many 64-bit words.
+_SUMMARY_WORDS = 16
+
+_SETS = "id long, size long, n_unique long, prefix array<long>, summary array<long>, tokens binary"
 _PROFILE = ["token", "position", "size", "label"]
 
 
@@ -52,10 +62,19 @@ class Threshold(NamedTuple):
     def allows(self, overlap: Column, sizes: Column) -> Column:
         return overlap * (self.part + self.whole) >= sizes * self.part
 
+    def allows_distance(self, distance: Column, sizes: Column) -> Column:
+        """Whether two sets can be linked if so many elements are in only one of them."""
+        return distance * (self.whole + self.part) <= sizes * (self.whole - self.part)
+
     def prefix_length(self, size: int) -> int:
         return size - -(-self.part * size // self.whole) + 1
 
 
+def text_digest(text: ColumnOrName) -> Column:
+    """The 128 bits by which equal texts are known."""
+    return F.unhex(F.substring(F.sha2(text_or_empty(text), 256), 1, 32))
+
+
 class JaccardJoin:
     """The join of ``docs`` with itself. Making it reads the texts; its methods read only tables.
 
@@ -64,7 +83,8 @@ class JaccardJoin:
     text has the empty set and is linked with nothing. N-grams are compared by 56-bit hashes.
 
     Ids are integers. Rows without an id are ignored, and rows with the same id are one document,
-    with one of their texts. Other columns are ignored. No documents give no rows.
+    with the text whose ``text_digest`` is least. Other columns are ignored. No documents give no
+    rows. A text is never divided, and its task needs some thirty times its size.
     """
 
     def __init__(
@@ -87,7 +107,7 @@ class JaccardJoin:
                 F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text")
             )
             .dropna(subset="id")
-            .withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
+            .withColumn("digest", text_digest("text"))
         )
         self._members = materialize(_with_representative(texts), "members")
         # Copies count too: a block holds their texts, though it makes no sets of them.
@@ -121,7 +141,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives: ``one`` < ``other``, and their ``jaccard``."""
-        return self._verified(self._candidates(self._prefixes().withColumn("label", F.col("id"))))
+        candidates = self._candidates(self._prefixes().withColumn("label", F.col("id")))
+        return self._verified(self._with_close_summaries(candidates))
 
     def link_counts(self) -> DataFrame:
         """Per document ``n_links``: the others that it is linked with directly, copies included.
@@ -140,17 +161,17 @@ class JaccardJoin:
         """``membership`` with ``component_id``, the smallest id that links lead to."""
         prefixes = self._prefixes()
         tried = materialize(self._pairs_with_centres(prefixes), "tried")
-        found = materialize(self._verified(tried), "links")
+        found = materialize(self._verified(self._with_close_summaries(tried)), "links")
         labelled = with_component(prefixes, "id", _ends(found), "label")
         rest = self._candidates(labelled).join(tried, ["one", "other"], "left_anti")
-        links = found.unionByName(materialize(self._verified(rest), "links"))
+        links = found.union(materialize(self._verified(self._with_close_summaries(rest)), "links"))
         ends = _ends(links).withColumnRenamed("id", "representative")
         return with_component(self.membership(), "representative", ends, "component_id").select(
             self._id_column, "n_shingles", "component_id", "representative"
         )
 
     def _prefixes(self) -> DataFrame:
-        return self._sets.where("prefix IS NOT NULL").drop("tokens")
+        return self._sets.where("prefix IS NOT NULL").drop("summary", "tokens")
 
     def _may_be_smaller(self) -> Column:
         """Whether an entry lies in the shorter prefix that the smaller set of a pair needs."""
@@ -180,18 +201,56 @@ class JaccardJoin:
     def _candidates(self, prefixes: DataFrame) -> DataFrame:
         """All pairs with different labels that pass the prefix, length and positional filters."""
         entries = _entries(prefixes)
-        profiles = entries.select(*_PROFILE).distinct()
+        contested = entries.groupBy("token").agg(F.expr("min(label) < max(label) AS contested"))
+        owners = attach(entries, contested.where("contested"), ["token"]).select(*_PROFILE, "id")
+        owners = materialize(owners, "entries")
+        matched = materialize(self._matching_profiles(owners), "profiles")
+        owners = owners.select(F.struct(*_PROFILE).alias("profile"), "id")
+        halves = join_in_slices(owners, matched, "profile").selectExpr("other AS profile", "id")
+        halves = materialize(halves.distinct(), "halves")
+        others = owners.toDF("profile", "other_id")
+        return _distinct_pairs(join_in_slices(halves, others, "profile"))
+
+    def _matching_profiles(self, owners: DataFrame) -> DataFrame:
+        """Pairs of a ``profile`` and an ``other``. One with a single owner brings its summary."""
+        short = self._summaries().select("id", _folded("summary", _SUMMARY_WORDS).alias("summary"))
+        profiles = (
+            owners.groupBy(*_PROFILE)
+            .agg(F.min("id").alias("id"), F.count("*").alias("n_owners"))
+            .join(short, "id")
+            .select(*_PROFILE, F.expr("IF(n_owners = 1, summary, NULL) AS summary"))
+        )
+        profiles = materialize(profiles, "profiles")
         other = ["token", "other_position", "other_size", "other_label"]
-        smaller = profiles.where(self._may_be_smaller()).toDF(*other)
-        matched = materialize(
-            attach(profiles, smaller, ["token"])
+        smaller = profiles.where(self._may_be_smaller()).toDF(*other, "other_summary")
+        differing = (f"bit_count(summary[{n}] ^ other_summary[{n}])" for n in range(_SUMMARY_WORDS))
+        distance = F.expr(f"coalesce({' + '.join(differing)}, 0L)")
+        return (
+            join_in_slices(profiles, smaller, "token")
             .where("label != other_label AND other_size <= size")
-            .where(self._may_link()),
-            "profiles",
+            .where(self._may_link())
+            .where(self._threshold.allows_distance(distance, F.expr("size + other_size")))
+            .select(
+                F.struct(*_PROFILE).alias("profile"),
+                F.struct(*(F.col(a).alias(b) for a, b in zip(other, _PROFILE))).alias("other"),
+            )
+        )
+
+    def _summaries(self) -> DataFrame:
+        return self._sets.where("summary IS NOT NULL").select("id", "summary", "size").hint("merge")
+
+    def _with_close_summaries(self, pairs: DataFrame) -> DataFrame:
+        """Where a bit of their summaries differs, one of two sets has an n-gram of its own."""
+        n_words = "least(size(ours), size(theirs))"
+        ours, theirs = _folded("ours", n_words), _folded("theirs", n_words)
+        differing = F.zip_with(ours, theirs, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        distance = F.aggregate(differing, F.lit(0).cast("long"), lambda a, b: a + b)
+        return (
+            pairs.join(self._summaries().toDF("one", "ours", "size"), "one")
+            .join(self._summaries().toDF("other", "theirs", "other_size"), "other")
+            .where(self._threshold.allows_distance(distance, F.expr("size + other_size")))
+            .select("one", "other")
         )
-        owners = entries.select(*_PROFILE, "id")
-        halves = matched.join(owners, _PROFILE).select("id", *other).distinct()
-        return _distinct_pairs(halves.join(owners.toDF(*other, "other_id"), other))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         tokens = self._sets.where("tokens IS NOT NULL").select("id", "tokens")
@@ -221,6 +280,18 @@ def _entries(prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _folded(summary: str, n_words: int | str) -> Column:
+    """The summary with fewer pivots: each of ``n_words`` words stands for several of its own."""
+    words = f"sequence(first, size({summary}) - 1, {n_words})"
+    merged = f"aggregate({words}, 0L, (bits, at) -> bits ^ {summary}[at])"
+    return F.expr(f"transform(sequence(0, {n_words} - 1), first -> {merged})")
+
+
+def _summary(tokens: np.ndarray) -> np.ndarray:
+    n_parts = max(64 * _SUMMARY_WORDS, 2 ** len(tokens).bit_length())
+    return np.packbits(np.bincount(tokens % n_parts, minlength=n_parts) & 1).view(np.int64)
+
+
 def _distinct_pairs(met: DataFrame) -> DataFrame:
     ordered = met.selectExpr("least(id, other_id) AS one", "greatest(id, other_id) AS other")
     return ordered.distinct()
@@ -288,16 +359,18 @@ def _ordered_sets(block: pa.Table, classes: np.ndarray, n: int, threshold: Thres
     bounds = offsets_of([len(shingles) for shingles in sets])
     sizes, n_unique = np.diff(bounds), np.diff(offsets_of(classes == 1)[bounds])
     lengths = np.minimum(threshold.prefix_length(sizes), sizes)
-    prefixes, packed = [None] * len(ids), [None] * len(ids)
+    prefixes, summaries, packed = ([None] * len(ids) for _ in range(3))
     for row in np.flatnonzero(n_unique < lengths):
         ordered = np.sort(tokens[bounds[row] : bounds[row + 1]])
         prefixes[row], packed[row] = ordered[n_unique[row] : lengths[row]], ordered.tobytes()
+        summaries[row] = _summary(ordered)
     return pa.table(
         {
             "id": pa.array(ids, pa.int64()),
             "size": sizes,
             "n_unique": n_unique,
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+            "summary": pa.array(summaries, pa.list_(pa.int64())),
             "tokens": pa.array(packed, pa.binary()),
         }
     )

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from listing_lake.llm import jaccard
 from listing_lake.llm.blocks import FAN_IN
 from listing_lake.llm.jaccard import JaccardJoin, Threshold, _similarity
+from listing_lake.llm.queries import near_duplicate_classes
 from tests.llm.corpus import components, documents, prose, with_words_changed
 from tests.support import assert_same_rows, values
 
@@ -27,7 +29,7 @@ def all_links(sets: dict[int, set], threshold: str) -> dict[tuple[int, int], flo
     return {
         (one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other])
         for one, other in combinations(sorted(sets), 2)
-        if sets[one]
+        if not sets[one].isdisjoint(sets[other])
         and len(sets[one] & sets[other]) >= Fraction(threshold) * len(sets[one] | sets[other])
     }
 
@@ -71,14 +73,48 @@ def test_a_pair_right_on_the_threshold_is_linked(spark):
     assert values(JaccardJoin(docs, 3, 0.9).pairs()) == [(1, 2, 0.9)]
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    original, verified, verify = prose(1, 300), [], JaccardJoin._verified
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """How many pairs meet their sets, each time that some do."""
+    counts, verify = [], JaccardJoin._verified
 
     def counting(join, candidates):
-        verified.append(candidates.count())
+        counts.append(candidates.count())
         return verify(join, candidates)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return counts
+
+
+def test_few_pairs_of_pages_from_one_template_are_verified(spark, verified):
+    chance, words, texts = random.Random(1), prose(1, 300).split(), {}
+    for number in range(600):
+        words[12::25] = [f"slot{slot}-{chance.randrange(10)}" for slot in range(12)]
+        texts[number] = " ".join(words)
+    sets = {number: set(map(hash, shingles(text, 3))) for number, text in texts.items()}
+    links = all_links(sets, "0.9")
+    classes = JaccardJoin(documents(spark, texts), 3, 0.9).classes()
+    assert dict(values(classes, "doc_id", "component_id")) == components(sets, links)
+    assert 0 < len(links) <= sum(verified) < len(texts)
+
+
+def test_summaries_of_different_lengths_are_compared(spark):
+    words = [f"w{number}" for number in range(2_160)]
+    docs = documents(spark, {size: " ".join(words[:size]) for size in (1_943, 1_944, 2_160)})
+    pairs = JaccardJoin(docs, 1, 0.9).pairs()
+    assert values(pairs, "one", "other") == [(1_943, 1_944), (1_944, 2_160)]
+
+
+def test_the_ready_made_classes_equal_brute_force(spark, sample_dir):
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    sets = {n: set(map(hash, shingles(text, 3))) for n, text in zip(docs["doc_id"], docs["text"])}
+    classes = components(sets, all_links(sets, "0.9"))
+    expected = [(number, len(sets[number]), classes[number]) for number in sets]
+    assert_same_rows(near_duplicate_classes(spark, sample_dir), expected)
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, verified):
+    original = prose(1, 300)
     texts = {number: with_words_changed(original, 1, number) for number in range(600)}
     classes = JaccardJoin(documents(spark, texts)).classes()
     assert set(values(classes, "component_id")) == {0}
