@@ -175,6 +175,8 @@ def _with_duals(
             .withColumn("dual", F.when(unsettled, following).otherwise(dual))
             .drop("gradient", "hessian")
         )
+    else:
+        raise ArithmeticError(f"the rates miss their targets after {MAX_NEWTON_STEPS} Newton steps")
     return measured.drop("low", "high", "gradient", "hessian")
 
 
