@@ -3,13 +3,16 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns they were given. Every result is written as Parquet to
 the shared folder before the next stage reads it, so a lost executor never repeats a whole stage.
+
+In every stage a text may be of any length and is worked on whole, other columns may have any names
+and are left as they are, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm.batches import use_small_batches, word_count
-from listing_lake.llm.jaccard import JaccardJoin
+from listing_lake.llm.jaccard import JaccardJoin, text_digest
 from listing_lake.llm.mixing import mix_sources, repeat_rows
 from listing_lake.llm.pieces import PieceTokenizer
 from listing_lake.llm.quality import select_like_labelled
@@ -32,14 +35,18 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are linked at 0.8 or more.
 
-    Documents without words stay, and those without an id go. Of rows with one id, one stays.
+    Documents without words stay, and those without an id go. Of rows with one id, one with the
+    text that was compared stays.
     """
     use_small_batches(spark)
     classes = JaccardJoin(docs, n=5, threshold=0.8).classes()
     kept = _without(docs, classes.where("doc_id != component_id"))
     # The texts are shuffled by id only if an id is repeated at all.
-    repeated_ids = docs.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id"])
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    rows = kept.select("doc_id", text_digest("text").alias("digest"), F.struct("*").alias("row"))
+    compared = F.min_by("row", F.struct("digest", F.xxhash64(F.to_json("row")))).alias("row")
+    return rows.groupBy("doc_id").agg(compared).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
