@@ -62,3 +62,11 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, ids):
         assert result.columns == docs.columns
         assert set(values(result, *clashing)) == {("mine",) * len(clashing)}
     assert stage(spark, docs.limit(0), corpus_dir).collect() == []
+
+
+def test_of_rows_with_one_id_the_text_that_was_compared_stays(spark, corpus_dir):
+    texts = [(n, prose(2 * n + other, 30)) for n in range(12) for other in (0, 1)]
+    texts += [(100 + number, text) for number, (_, text) in enumerate(texts)]
+    docs = table(spark, DOCUMENTS, [(n, text, "xx", "a", 0) for n, text in texts])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, corpus_dir)
+    assert values(kept, "text") == sorted({text for _, text in texts})
