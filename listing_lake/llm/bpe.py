@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding for the vocabulary files of the tokenizers library.
 
-Texts are cut at white space into chunks, and only the distinct chunks of a slice that the task does
-not remember are encoded: their words become one flat array of symbols, which ``MergeTable`` merges
-in rounds. Nothing is shuffled.
+Texts are cut into chunks where a word must end, and only the distinct chunks of a slice that the
+task does not remember are encoded: their words become one flat array of symbols, which
+``MergeTable`` merges in rounds. Nothing is shuffled.
 
 The file's normalizer and word splitter are the library's own objects, because their Unicode tables
 are of other versions than Python's. Special tokens, merging and decoding are done here.
@@ -11,6 +11,7 @@ are of other versions than Python's. Special tokens, merging and decoding are do
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -44,9 +45,15 @@ _BYTE_OF_LETTER = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
     for number, byte in enumerate(sorted(set(range(256)).difference(_VISIBLE_BYTES)))
 }
 
-# No word runs on into white space, unless it is white space. These bytes may end such a character.
-_MAY_END_SPACE = np.zeros(256, bool)
-_MAY_END_SPACE[[char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]] = True
+# Between which two bytes a word must end: before white space, unless the first byte may end more
+# white space, and between a letter and the punctuation of a sentence.
+_ENDS_WORD = np.zeros((256, 256), bool)
+_ENDS_WORD[:, list(b" \n")] = True
+_ENDS_WORD[[char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]] = False
+_ENDS_WORD[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
+
+# The Latin, Greek and Cyrillic letters, none of which combines with the letter before it.
+_LETTERS = [char for char in map(chr, range(0x530)) if char.isalpha()]
 
 # The pattern by which vocabularies with word ends find their words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -102,6 +109,10 @@ class BpeCodec:
         _refuse_other_kinds(settings)
         model, library = settings["model"], tokenizers.Tokenizer.from_str(description)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        # Most chunks are one word of letters, which can be spelled without asking the library.
+        letters = "".join(char for char in _LETTERS if len(self._words(f" {char}a{char}")) == 1)
+        self._one_word = re.compile(f" ?[{letters}]+")
+        self._spellings = {ord(char): "".join(self._words(char)) for char in f" {letters}"}
 
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -125,8 +136,7 @@ class BpeCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
-        begins = (data == ord(" ")) | (data == ord("\n"))
-        begins[1:] &= ~_MAY_END_SPACE[data[:-1]]
+        begins = _word_ends(data)
         begins[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(begins)
         chunks = strings(data, np.append(starts, len(data))).dictionary_encode()
@@ -169,9 +179,10 @@ class BpeCodec:
                     # A word of any one letter holds its place, since that never merges.
                     special[len(words)] = self._special[piece]
                     words.append("!")
+                elif self._one_word.fullmatch(piece):
+                    words.append(piece.translate(self._spellings))
                 else:
-                    piece = self._normalizer.normalize_str(piece) if self._normalizer else piece
-                    words += [word for word, _ in self._splitter.pre_tokenize_str(piece)]
+                    words += self._words(piece)
             first_words.append(len(words))
 
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -183,6 +194,16 @@ class BpeCodec:
         ids, numbers = self._merges.apply(symbols, numbers)
         return pa.ListArray.from_arrays(np.searchsorted(numbers, first_words), ids)
 
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, normalized and spelled with a letter for each byte."""
+        text = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Before which bytes a word must end."""
+    return np.append(False, _ENDS_WORD[data[:-1], data[1:]])[: len(data)]
+
 
 def _lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
@@ -205,10 +226,10 @@ def _refuse_other_kinds(settings: dict) -> None:
         "a byte-level decoder or none": decoder is None or decoder["type"] == "ByteLevel",
         "a normalizer that works word by word": _works_within_chunks(settings["normalizer"]),
         "byte-level words that end at white space": _splits_at_spaces(settings["pre_tokenizer"]),
-        "special tokens that are matched as written and hold no white space": not any(
+        "special tokens that are matched as written and are one chunk": not any(
             any(map(token.get, ("single_word", "lstrip", "rstrip")))
             or (token["normalized"] and settings["normalizer"])
-            or re.search(r"\s", token["content"])
+            or _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
             for token in settings["added_tokens"]
         ),
     }

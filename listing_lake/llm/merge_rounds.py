@@ -10,8 +10,8 @@ _NO_MERGE = np.iinfo(np.int32).max
 class MergeTable:
     """Merges as (left, right, merged) ids in order of rank; no token has over ``reach`` symbols.
 
-    A round looks up every pair of neighbours by binary search in the sorted pair keys, and merges
-    the lowest-ranked pair of each word. Words with nothing left to merge leave the array.
+    A round looks up each new pair of neighbours by binary search in the sorted pair keys, and
+    merges the lowest-ranked pair of each word. Words with nothing left to merge leave the array.
 
     A merge can only be forestalled by a token that grows from a lower-ranked pair, and no token
     reaches further than ``reach``. So a pair need only be the lowest that near, and a word of a
@@ -35,27 +35,35 @@ class MergeTable:
         """Merge to the end. ``words`` numbers each symbol's word, ascending, before and after."""
         symbols = symbols.astype(np.int64)
         finished = [(symbols[:0], words[:0])]
+        slots, changed = np.empty(len(symbols), np.int32), np.arange(len(symbols))
         while len(symbols):
-            starts = np.flatnonzero(np.diff(words, prepend=-1))
+            slots[changed] = self._slots_of_pairs(symbols, words, changed)
+            ranks, starts = self._ranks[slots], np.flatnonzero(np.diff(words, prepend=-1))
             lengths = np.diff(starts, append=len(words))
-            keys = np.append(symbols[:-1] << 32 | symbols[1:], -1)
-            keys[starts[1:] - 1] = -1
-            slots = np.searchsorted(self._keys, keys)
-            ranks = np.where(self._keys[slots] == keys, self._ranks[slots], _NO_MERGE)
-
             stays = np.repeat(np.minimum.reduceat(ranks, starts) < _NO_MERGE, lengths)
             finished.append((symbols[~stays], words[~stays]))
+
             due = _without_overlaps(ranks, self._is_lowest_nearby(ranks, starts, lengths))
             symbols[due], stays[due + 1] = self._merged[slots[due]], False
-            symbols, words = symbols[stays], words[stays]
+            slots[due] = slots[due - 1] = -1
+            symbols, words, slots = symbols[stays], words[stays], slots[stays]
+            changed = np.flatnonzero(slots < 0)
         symbols, words = map(np.concatenate, zip(*finished))
         order = np.argsort(words, kind="stable")
         return symbols[order].astype(np.int32), words[order]
 
+    def _slots_of_pairs(self, symbols: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the pairs that begin ``at`` are among the keys; the last slot is for no merge."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        keys = symbols[at] << 32 | symbols[after]
+        slots = np.searchsorted(self._keys, keys)
+        is_merge = (self._keys[slots] == keys) & (words[at] == words[after]) & (at < after)
+        return np.where(is_merge, slots, len(self._keys) - 1)
+
     def _is_lowest_nearby(
         self, ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
-        """Words are cut in stretches of ``reach``; nearby are a pair's own and the two beside it."""
+        """Words are cut in stretches of ``reach``. Nearby are a pair's own and those beside it."""
         position = np.arange(len(ranks)) - np.repeat(starts, lengths)
         stretches = np.flatnonzero(position % self._reach == 0)
         own = np.minimum.reduceat(ranks, stretches)
