@@ -88,18 +88,20 @@ def _fingerprint(data: bytes) -> str:
     ends = np.flatnonzero(after % np.uint32(SMALLEST_BLOCK) == 0)
     values = after[ends]
 
+    def cuts(level: int) -> list[int]:
+        return (ends[values & np.uint32(2**level - 1) == 0] + 1).tolist()
+
     def signature(level: int) -> str:
-        cuts = (ends[values & np.uint32(2**level - 1) == 0] + 1).tolist()
-        pieces = (data[start:stop] for start, stop in pairwise([0, *cuts, len(data)]))
+        pieces = (data[start:stop] for start, stop in pairwise([0, *cuts(level), len(data)]))
         distinct = dict.fromkeys([zlib.crc32(piece) for piece in pieces if piece])
         return "".join([_ALPHABET[crc % 64] for crc in distinct])
 
     level = 0
     while (SMALLEST_BLOCK << level) * SIGNATURE_LENGTH < len(data):
         level += 1
+    while len(cuts(level)) + 1 < _FEWEST and level:
+        level -= 1
     fine, coarse = signature(level), signature(level + 1)
-    while len(fine) < _FEWEST and level:
-        level, fine, coarse = level - 1, signature(level - 1), fine
     while len(fine) > (_LONGEST if len(coarse) < _FEWEST else _LONG) and level < _MOST_DOUBLINGS:
         level, fine, coarse = level + 1, coarse, signature(level + 2)
     return f"{SMALLEST_BLOCK << level}:{fine}:{coarse}"

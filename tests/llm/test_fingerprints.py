@@ -31,15 +31,17 @@ def rolled(data: bytes) -> list[int]:
 def plain_fingerprint(data: bytes) -> str:
     alphabet, hashes = string.ascii_letters.swapcase() + string.digits + "+/", rolled(data)
 
+    def cuts(size: int) -> list[int]:
+        return [at + 1 for at, value in enumerate(hashes) if value % size == size - 1]
+
     def signature(size: int) -> str:
-        cuts = [at + 1 for at, value in enumerate(hashes) if value % size == size - 1]
-        pieces = dict.fromkeys(data[start:stop] for start, stop in pairwise([0, *cuts, len(data)]))
+        pieces = dict.fromkeys(data[a:b] for a, b in pairwise([0, *cuts(size), len(data)]))
         return "".join(alphabet[zlib.crc32(piece) % 64] for piece in pieces if piece)
 
     size = 3
     while size * 64 < len(data):
         size *= 2
-    while size > 3 and len(signature(size)) <= 32:
+    while size > 3 and len(cuts(size)) < 32:
         size //= 2
     while len(signature(size)) > (128 if len(signature(2 * size)) > 32 else 2_048):
         size *= 2
