@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import datasource
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -127,7 +128,8 @@ def test_a_bare_path_is_on_the_default_file_system_and_never_on_a_local_disk(spa
     hadoop.set("fs.viewfs.mounttable.cluster.link./other", tmp_path.as_uri())
     hadoop.set("fs.defaultFS", "viewfs://cluster")
     try:
-        with pytest.raises(Exception, match="viewfs:"):
+        # The tasks turn to that file system, which they can't reach in a test.
+        with pytest.raises(PythonException, match="(?i)hdfs"):
             warc.write_warc(records, str(tmp_path / "archives"))
     finally:
         hadoop.set("fs.defaultFS", usual)
