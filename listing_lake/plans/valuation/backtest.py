@@ -29,6 +29,8 @@ def backtest(listings: DataFrame, coast: Landmarks) -> DataFrame:
     Only plausibly priced rows of identified ads count, and an ad's first is its cheapest, then its
     smallest, on its first date. ``baseline_price`` is its area times the median rate of the
     ``n_train`` earlier rows. Ads of the first snapshot have no earlier rows and are left out.
+
+    The features are computed and written once, and every fit reads its part of that table.
     """
     used = plausibly_priced(listings.where("href IS NOT NULL"))
     rows = materialize(model_features(used, coast, "href", SNAPSHOT, "price", "rate"), "features")
@@ -39,7 +41,7 @@ def backtest(listings: DataFrame, coast: Landmarks) -> DataFrame:
     columns = [*order, "city"]
 
     def valued_on(day: date) -> DataFrame:
-        model = RateModel.fit(rows.where(F.col(SNAPSHOT) < day), PLAUSIBLE_RATES)
+        model = RateModel.fit_stored(rows.where(F.col(SNAPSHOT) < day), PLAUSIBLE_RATES)
         return model.predict(new_ads.where(F.col(SNAPSHOT) == day)).select(*columns, "predicted")
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as threads:

@@ -125,7 +125,13 @@ class RateModel:
 
         Without any row, the model predicts the geometric middle of that range.
         """
-        rows = materialize(rows.selectExpr(*_PLACE, "building", "ln(rate) AS y", *FEATURES))
+        stored = materialize(rows.select(*_PLACE, "building", "rate", *FEATURES))
+        return cls.fit_stored(stored, rate_range)
+
+    @classmethod
+    def fit_stored(cls, rows: DataFrame, rate_range: tuple[float, float]) -> "RateModel":
+        """Like ``fit``, for rows of a stored table, which can be read several times as they are."""
+        rows = rows.selectExpr(*_PLACE, "building", "ln(rate) AS y", *FEATURES)
         spellings = checkpoint(
             rows.groupBy(*_PLACE).agg(
                 F.count("*").alias("n"),
