@@ -2,13 +2,16 @@
 
 import re
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.operators.grouping import latest, with_key_in
+from listing_lake.functions.columns import all_of
+from listing_lake.operators.grouping import attach, latest
 from listing_lake.sources.files import SUCCESS_MARKER, Files, join
+from listing_lake.sources.scratch import broadcast_if_small
 from listing_lake.sources.tables import empty_table
 
 BUCKETS = 8
@@ -31,6 +34,8 @@ class StoredTable:
     Inside a version, rows lie in a folder per hash bucket of ``bucket_by``, by default the keys.
     A merge opens only the buckets of its own keys. Choose ``buckets`` when the table is first
     written, such that one is a small delivery's fair share to read; the table then keeps it.
+    Files are sorted by key, so the scan also skips what lies outside the range of a merge's keys.
+    Unless those are too many to broadcast, no other stored row is shuffled.
     """
 
     def __init__(
@@ -70,9 +75,7 @@ class StoredTable:
             ),
         )
         if keys_of is not None:
-            touched = [row[0] for row in keys_of.select(self._bucket()).distinct().collect()]
-            given = [key for key in self.keys if key in keys_of.columns]
-            rows = with_key_in(rows.where(F.col(_BUCKET).isin(touched)), keys_of, given)
+            rows = self._with_keys_of(rows, keys_of)
         if len(versions) > 1:
             rows = latest(rows, self.keys, ["_version"])
         return rows.select(self._columns())
@@ -114,6 +117,20 @@ class StoredTable:
         stored = self.read(before=version, keys_of=changes)
         self.upsert(combine(stored.unionByName(changes)), version)
 
+    def _with_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        given = [key for key in self.keys if key in others.columns]
+        wanted = broadcast_if_small(others.select(given).distinct())
+        ends = (F.struct(F.min(key), F.max(key), F.bool_or(F.isnull(key))) for key in given)
+        touched, *ranges = wanted.agg(F.collect_set(self._bucket()), *ends).first()
+        in_range = (
+            F.col(key).between(low, high) | (F.isnull(key) & F.lit(has_null))
+            for key, (low, high, has_null) in zip(given, ranges)
+            # A local time that comes twice would not survive the way through Python.
+            if not isinstance(low, datetime)
+        )
+        near = rows.where(F.col(_BUCKET).isin(touched) & all_of(in_range))
+        return attach(near, wanted, given, "left_semi")
+
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         unused = self.next_version()
         if version is None or version >= unused:
@@ -124,6 +141,7 @@ class StoredTable:
         if not self._files.exists(join(self.root, _BUCKET_COUNT)):
             self._files.write_note(join(self.root, _BUCKET_COUNT), str(self._buckets))
         placed = rows.select(*self._columns(), self._bucket()).hint("rebalance", _BUCKET)
+        placed = placed.sortWithinPartitions(_BUCKET, *self.keys)
         writer = placed.write.option("partitionOverwriteMode", "static").partitionBy(_BUCKET)
         writer.mode("overwrite").parquet(folder)
         if not self._files.exists(join(folder, SUCCESS_MARKER)):

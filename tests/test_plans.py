@@ -17,6 +17,7 @@ from listing_lake.plans.layers.curate import with_features
 from listing_lake.plans.layers.extract import extract
 from listing_lake.plans.layers.process import process
 from listing_lake.sources.lake import Lake, Layer
+from listing_lake.sources.stored_table import StoredTable
 from listing_lake.sources.tables import read_table
 
 
@@ -91,6 +92,16 @@ def test_spatial_joins_are_equi_joins(spark, awkward_dir, name):
     assert not re.search("Cartesian|NestedLoop", plan(QUERIES[name](spark, awkward_dir)))
 
 
+def test_a_large_delivery_reads_a_part_of_the_history_and_shuffles_none(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), "key bigint, n bigint", ["key"], buckets=2)
+    stored.upsert(spark.range(400_000).selectExpr("id * 7919 % 400000 AS key", "id AS n"))
+    found = stored.read(keys_of=spark.range(250_000, 251_000).toDF("key"))
+    assert len(found.collect()) == 1_000
+    assert "hashpartitioning" not in plan(found)
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     assert re.search(r"row_number\(\), 5, Partial", plan(top_rows(rows, ["key"], ["id"], 5, "n")))
