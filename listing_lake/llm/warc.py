@@ -80,7 +80,7 @@ def read_warc(
     a record lacks is null. An empty folder gives no rows, and a damaged file fails its task. So
     does a file that was committed and is gone. A bare path is on Hadoop's default file system.
     """
-    path = Files(spark, path).qualified(path)
+    path = _with_scheme(spark, path)
     spark.dataSource.register(WarcSource)
     options["pushdown"] = where is not None and spark.conf.get(PUSHDOWN_SETTING)
     options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
@@ -98,7 +98,7 @@ def write_warc(records: DataFrame, path: str, **options: object) -> None:
     ``warc_type``, ``warc_record_id`` and ``warc_date`` are required. A null payload is empty, and
     other nulls are left out. The options are ``gzip_level``, 0 for plain files, and ``file_bytes``.
     """
-    path = Files(records.sparkSession, path).qualified(path)
+    path = _with_scheme(records.sparkSession, path)
     records.sparkSession.dataSource.register(WarcSource)
     records.write.format("warc").options(**options).mode("append").save(path)
 
@@ -233,6 +233,10 @@ def _layout(columns: Sequence[str]) -> str:
     return ", ".join(f"`{name}` {_TYPES.get(name, 'string')}" for name in columns)
 
 
+def _with_scheme(spark: SparkSession, path: str) -> str:
+    return path if re.match("[a-z0-9]+:/", path) else Files(spark, path).qualified(path)
+
+
 def _open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path within it, also for Hadoop's spellings of URIs."""
     if local := re.fullmatch(r"(?:file:(?://)?)?((?![a-z0-9]+:/).*)", path):
