@@ -102,7 +102,7 @@ def curate(
     a snapshot lacks are added to it, unless it was made from others or with other settings.
     """
     processed = processed_layer(spark, source)
-    dates = processed.dates() if dates is None else list(dates)
+    dates = processed.finished(dates)
     if missing := [str(day) for day in dates if not processed.has_files(day)]:
         raise SnapshotNotReady(f"no Parquet files under {source} for {', '.join(missing)}")
     _remember_further(spark, destination, processed.schema, settings)
