@@ -14,5 +14,8 @@
 ``bpe``           byte-pair encoding and decoding, in batched merge rounds
 ``warc``          web archives as a Spark data source
 
+For every operator an empty table gives no rows. A text is never divided or cut short, so a task
+that works in Python needs some thirty times the size of its longest one.
+
 ``queries`` applies them to a folder of tables. The rest of the library never imports this package.
 """
