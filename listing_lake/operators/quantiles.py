@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import ColumnOrName, as_column
 from listing_lake.operators.grouping import attach
-from listing_lake.sources.scratch import checkpoint, hint_for_size
+from listing_lake.sources.scratch import broadcast_if_small, checkpoint, hint_for_size
 
 # Buckets start 3% wide, and each further pass cuts them a thousand times finer.
 _BITS_PER_PASS = (5, 15, 25, 35, 45)
+_RUNNING_BITS = 10
+
+MAX_SORTED = 1_000_000
 
 
 def bucket_of(value: str, bits: int) -> Column:
@@ -30,7 +33,7 @@ def quantiles(
     wanted: Mapping[str, float],
     *,
     interpolate: bool = True,
-    max_sorted: int = 1_000_000,
+    max_sorted: int = MAX_SORTED,
 ) -> DataFrame:
     """One row per key that has non-null values: their number ``n`` and a column per quantile.
 
@@ -41,20 +44,59 @@ def quantiles(
     those are ever shuffled. While one of them has more than ``max_sorted``, another pass narrows
     them. So ``rows`` is read at least twice: store it first if it is costly to compute.
     """
-    indices = {
+    values = rows.where(f"{value} IS NOT NULL").selectExpr(
+        *keys, f"{value} AS _value", "0L AS _before", "bigint(NULL) AS n"
+    )
+    return _at_indices(values, keys, _indices(wanted, interpolate), _BITS_PER_PASS, max_sorted)
+
+
+def running_quantiles(
+    rows: DataFrame, period: str, n_periods: int, value: str, wanted: Mapping[str, float]
+) -> DataFrame:
+    """``quantiles`` for each ``period`` from 0, of its values and those of all earlier ones.
+
+    Only the counts of buckets are carried from period to period. A value is repeated just for the
+    periods whose quantiles lie within a thousandth of it.
+    """
+    indices = _indices(wanted, interpolate=True)
+    values = (
+        rows.where(f"{value} IS NOT NULL AND {period} < {n_periods}")
+        .selectExpr(f"{period} AS _since", f"{value} AS _value")
+        .withColumn("_bucket", bucket_of("_value", _RUNNING_BITS))
+    )
+    counts = values.groupBy("_since", "_bucket").agg(F.count("*").alias("n_equal"))
+    carried = counts.selectExpr("*", f"explode(sequence(_since, {n_periods - 1})) AS _group")
+    buckets = broadcast_if_small(bucket_offsets(carried).where(_holds_an_index(indices)))
+    near = values.join(buckets, "_bucket").where("_since <= _group")
+    near = near.selectExpr(f"_group AS {period}", "_value", "_before", "n")
+    return _at_indices(near, [period], indices, _BITS_PER_PASS[1:], MAX_SORTED)
+
+
+def _indices(wanted: Mapping[str, float], interpolate: bool) -> dict[str, str]:
+    return {
         name: f"({p}D * (n - 1))" if interpolate else f"greatest(ceil({p}D * n) - 1, 0)"
         for name, p in wanted.items()
     }
-    holds_an_index = " OR ".join(
+
+
+def _holds_an_index(indices: Mapping[str, str]) -> str:
+    return " OR ".join(
         f"(ceil({index}) >= _before AND floor({index}) < _before + _size)"
         for index in indices.values()
     )
-    values = rows.where(f"{value} IS NOT NULL").selectExpr(
-        *keys, f"{value} AS _value", "0L AS _before", "bigint(NULL) AS n"
-    )
-    for bits in _BITS_PER_PASS:
+
+
+def _at_indices(
+    values: DataFrame,
+    keys: Sequence[str],
+    indices: Mapping[str, str],
+    passes: Sequence[int],
+    max_sorted: int,
+) -> DataFrame:
+    """Narrow the ``values`` down to the buckets that hold an index, and sort those."""
+    for bits in passes:
         values = values.withColumn("_bucket", bucket_of("_value", bits))
-        buckets = checkpoint(_histogram(values, keys).where(holds_an_index))
+        buckets = checkpoint(_histogram(values, keys).where(_holds_an_index(indices)))
         count, largest = buckets.selectExpr("count(1)", "max(IF(_varies, _size, 0))").first()
         buckets = hint_for_size(buckets.drop("_varies", "_size"), count)
         values = attach(values.drop("_before", "n"), buckets, [*keys, "_bucket"])

@@ -1,6 +1,7 @@
 """Ordinary least squares for every group at once."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,33 @@ def least_squares(
     )
 
 
+def cross_products(rows: DataFrame, group: str, n_groups: int, terms: Sequence[str]) -> np.ndarray:
+    """For each ``group`` from 0, the matrix of the sums of the products of two non-null terms.
+
+    With many terms, a matrix product per batch is far cheaper than an aggregate for each pair.
+    Tasks pass on one matrix per group, and only the totals reach the driver.
+    """
+    cells = np.arange(len(terms) ** 2)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            groups, *columns = (column.to_numpy() for column in batch.columns)
+            matrix = np.column_stack(columns)
+            for number in np.unique(groups).tolist():
+                part = matrix[groups == number]
+                totals[number] += part.T @ part
+        for number, total in totals.items():
+            yield pa.record_batch({"cell": number * len(cells) + cells, "part": total.ravel()})
+
+    numbers = rows.selectExpr(group, *(f"double({term}) AS _{n}" for n, term in enumerate(terms)))
+    parts = numbers.mapInArrow(per_task, "cell long, part double")
+    sums = np.zeros((n_groups, len(terms), len(terms)))
+    for cell, total in parts.groupBy("cell").sum("part").collect():
+        sums.flat[cell] = total
+    return sums
+
+
 def _solve(means: list[float], covariances: list[float]) -> dict | None:
     covariance = np.reshape(covariances, (len(means), len(means)))
     scale = np.sqrt(np.diag(covariance))

@@ -1,26 +1,20 @@
 """How well new ads would have been valued, had the price model known only earlier snapshots."""
 
-from concurrent.futures import ThreadPoolExecutor
-from datetime import date
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.operators.grouping import attach
 from listing_lake.operators.nearest import Landmarks
-from listing_lake.operators.quantiles import quantiles
+from listing_lake.operators.quantiles import running_quantiles
 from listing_lake.operators.snapshots import (
     PLAUSIBLE_RATES,
     date_array,
     plausibly_priced,
     snapshot_dates,
 )
-from listing_lake.plans.valuation.rate_model import RateModel, model_features
+from listing_lake.plans.valuation.rate_model import RateModels, model_features
 from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.scratch import materialize
-
-_CONCURRENT_FITS = 4
+from listing_lake.sources.scratch import hint_for_size, materialize
 
 
 def backtest(listings: DataFrame, coast: Landmarks) -> DataFrame:
@@ -30,30 +24,27 @@ def backtest(listings: DataFrame, coast: Landmarks) -> DataFrame:
     smallest, on its first date. ``baseline_price`` is its area times the median rate of the
     ``n_train`` earlier rows. Ads of the first snapshot have no earlier rows and are left out.
 
-    The features are computed and written once, and every fit reads its part of that table.
+    The features are written once, and all models and medians come from running sums over them, so
+    the number of passes does not depend on the number of snapshots.
     """
     used = plausibly_priced(listings.where("href IS NOT NULL"))
     rows = materialize(model_features(used, coast, "href", SNAPSHOT, "price", "rate"), "features")
-    later_dates = snapshot_dates(rows)[1:]
-    order = ["href", SNAPSHOT, "price", "area"]
-    row = F.struct(*order, *(name for name in rows.columns if name not in order))
-    new_ads = materialize(rows.groupBy("href").agg(F.min(row).alias("row")).select("row.*"), "ads")
-    columns = [*order, "city"]
+    dates = snapshot_dates(rows)
+    number = F.array_position(date_array(dates), F.col(SNAPSHOT)) - 1
+    history, n_periods = rows.withColumn("period", number.cast("int")), max(len(dates) - 1, 1)
+    models = RateModels(history, n_periods, PLAUSIBLE_RATES)
+    medians = running_quantiles(history, "period", n_periods, "rate", {"median": 0.5})
 
-    def valued_on(day: date) -> DataFrame:
-        model = RateModel.fit_stored(rows.where(F.col(SNAPSHOT) < day), PLAUSIBLE_RATES)
-        return model.predict(new_ads.where(F.col(SNAPSHOT) == day)).select(*columns, "predicted")
-
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as threads:
-        parts = list(threads.map(valued_on, later_dates))
-    nothing = new_ads.selectExpr(*columns, "0D AS predicted").limit(0)
-    valued = reduce(DataFrame.union, parts, nothing)
-    known_on = F.filter(date_array(later_dates), lambda day: day > F.col(SNAPSHOT))
-    history = rows.select(F.explode(known_on).alias(SNAPSHOT), "rate")
-    medians = quantiles(history, [SNAPSHOT], "rate", {"median": 0.5})
+    order = ["href", SNAPSHOT, "price", "area"]
+    row = F.struct(*order, *(name for name in history.columns if name not in order))
+    firsts = history.groupBy("href").agg(F.min(row).alias("row")).select("row.*")
+    # An ad is valued by what was known in the period before its own.
+    new_ads = firsts.where("period > 0").withColumn("period", F.col("period") - 1)
+    valued = models.predict(materialize(new_ads, "ads"))
     return materialize(
-        attach(valued, medians, [SNAPSHOT]).selectExpr(
-            *columns,
+        attach(valued, hint_for_size(medians, n_periods), ["period"]).selectExpr(
+            *order,
+            "city",
             "n AS n_train",
             "area * median AS baseline_price",
             "predicted AS predicted_price",

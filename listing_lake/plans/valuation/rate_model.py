@@ -8,12 +8,11 @@ far they lean is learned too: prices differ much from place to place, and fees h
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from statistics import NormalDist
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +22,10 @@ from listing_lake.functions.text import fold
 from listing_lake.operators.flags import with_amenity_flags, with_curated_flags, with_literal_flags
 from listing_lake.operators.grouping import attach
 from listing_lake.operators.nearest import Landmarks
+from listing_lake.operators.regression import cross_products
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.files import join
-from listing_lake.sources.scratch import broadcast_if_small, checkpoint, materialize
+from listing_lake.sources.scratch import broadcast_if_small, materialize
 
 _COUNTS = ("bedrooms", "bathrooms", "suites", "parkingSpace")
 _AMENITIES = {
@@ -58,6 +58,10 @@ _MAX_DISTANCE_M = 20_000
 # The 90th percentile of a normal distribution, in standard deviations.
 _NINETIETH = NormalDist().inv_cdf(0.9)
 _LEAST_VARIANCE = 1e-6
+# Added to the diagonal of the features' correlations, so that dependent ones share a weight.
+_RIDGE = 5e-4
+# A feature that varies by less than this share of its squares is constant but for rounding.
+_ROUNDING = 1e-11
 
 
 def model_features(listings: DataFrame, coast: Landmarks | None, *keep: str) -> DataFrame:
@@ -125,27 +129,8 @@ class RateModel:
 
         Without any row, the model predicts the geometric middle of that range.
         """
-        stored = materialize(rows.select(*_PLACE, "building", "rate", *FEATURES))
-        return cls.fit_stored(stored, rate_range)
-
-    @classmethod
-    def fit_stored(cls, rows: DataFrame, rate_range: tuple[float, float]) -> "RateModel":
-        """Like ``fit``, for rows of a stored table, which can be read several times as they are."""
-        rows = rows.selectExpr(*_PLACE, "building", "ln(rate) AS y", *FEATURES)
-        spellings = checkpoint(
-            rows.groupBy(*_PLACE).agg(
-                F.count("*").alias("n"),
-                F.expr("greatest(approx_count_distinct(building, 0.1), 1) AS buildings"),
-                *(F.expr(f"avg({name}) AS {name}") for name in _FITTED),
-            )
-        )
-        model = _fit_within_places(rows, spellings, rate_range)
-        places = _unexplained_by_place(spellings, model)
-        # What the places differ by, less what chance alone would make them differ by.
-        beyond_chance = f"avg(own * own - {model.error_variance!r}D / buildings)"
-        variance = places.selectExpr(f"greatest({beyond_chance}, {_LEAST_VARIANCE}D)").first()[0]
-        model = replace(model, place_variance=variance)
-        return cls(model, _shrunken_levels(places, model.error_variance / variance))
+        stored = materialize(rows.selectExpr("0 AS period", *_PLACE, "building", "rate", *FEATURES))
+        return RateModels(stored, 1, rate_range).model(0)
 
     def save(self, path: str) -> None:
         self._levels.write.mode("overwrite").parquet(join(path, "levels"))
@@ -167,82 +152,171 @@ class RateModel:
         model = self.coefficients
         effects = {f"{name}_effect": F.expr(model.effect(part)) for name, part in ASPECTS.items()}
         effects["location_effect"] = F.expr("coalesce(level, city_level, 0)")
-        lowest, highest = model.rate_range
-        rate = f"least(greatest(exp({model.base!r}D + {' + '.join(effects)}), {lowest}), {highest})"
+        rate = _rate_within(f"{model.base!r}D + {' + '.join(effects)}", model.rate_range)
         doubt = f"{_NINETIETH**2 * model.place_variance!r}D * coalesce(doubt, 1)"
         under, over = (f"exp(sqrt({error**2!r}D + {doubt}))" for error in model.errors)
         return (
-            attach(rows, broadcast_if_small(self._levels_as_spelled(rows)), _PLACE)
+            _with_levels(rows, self._levels)
             .withColumns(effects)
             .withColumn("predicted", F.expr(f"area * {rate}"))
             .selectExpr("*", f"predicted / {under} AS low", f"predicted * {over} AS high")
             .drop("level", "city_level", "doubt")
         )
 
-    def _levels_as_spelled(self, rows: DataFrame) -> DataFrame:
-        """The levels under each spelling of a place in ``rows``. Each is folded only once."""
-        spellings = rows.select(*_PLACE).distinct().withColumn("spelled", F.struct(*_PLACE))
-        own_levels = self._levels.where("neighborhood IS NULL")
-        cities = own_levels.selectExpr("city", "level AS city_level")
-        placed = attach(_with_folded_place(spellings), self._levels, _PLACE, "left")
-        return attach(placed, cities, ["city"], "left").select(
-            "spelled.*", "level", "city_level", "doubt"
-        )
+
+class RateModels:
+    """A model for each ``period`` from 0, learned from its rows and those of all earlier ones.
+
+    ``rows`` are stored ``model_features`` with a ``rate`` and a ``period``. They are summed per
+    period, and each model is solved from running sums, so more periods don't mean more passes.
+    """
+
+    def __init__(self, rows: DataFrame, n_periods: int, rate_range: tuple[float, float]):
+        rows = rows.where(F.col("period") < n_periods)
+        self._rows = rows.selectExpr("period", *_PLACE, "building", "ln(rate) AS y", *FEATURES)
+        self._spellings = materialize(_running_means(self._rows, n_periods), "spellings")
+        self._optimism = _optimism(self._spellings, n_periods)
+        terms = ("1", *_FITTED)
+        of_rows = cross_products(self._rows, "period", n_periods, terms).cumsum(axis=0)
+        weighted = [f"sqrt(n) * {term}" for term in terms]
+        of_means = cross_products(self._spellings, "period", n_periods, weighted)
+        sums = zip(of_rows, of_means, self._optimism)
+        fits = [_fit_within_places(*figures, rate_range) for figures in sums]
+        places = materialize(_unexplained_by_place(self._spellings, fits), "places")
+        self._fits = _with_place_variances(fits, places)
+        self._levels = _shrunken_levels(places, self._fits)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted``, by the model of each row's ``period``."""
+        log_rate = f"{_log_rate_anywhere(self._fits)} + coalesce(level, city_level, 0)"
+        amount = F.expr(f"area * {_rate_within(log_rate, self._fits[0].rate_range)}")
+        placed = _with_levels(rows, self._levels, "period")
+        return placed.select(*rows.columns, amount.alias("predicted"))
+
+    def model(self, period: int) -> RateModel:
+        """One period's model, with the range of its errors measured in a further pass."""
+        fit = self._fits[period]
+        unexplained = f"y - ({fit.effect(FEATURES)})"
+        means = self._spellings.where(F.col("period") == period)
+        means = broadcast_if_small(means.selectExpr(*_PLACE, f"{unexplained} AS usual"))
+        known = attach(self._rows.where(F.col("period") <= period), means, _PLACE)
+        percentiles = f"percentile_approx({unexplained} - usual, array(0.1, 0.9), 1000)"
+        if errors := known.selectExpr(percentiles).first()[0]:
+            fit = replace(fit, errors=[error * self._optimism[period] for error in errors])
+        return RateModel(fit, self._levels.where(F.col("period") == period).drop("period"))
+
+
+def _rate_within(log_rate: str, rate_range: Sequence[float]) -> str:
+    return f"least(greatest(exp({log_rate}), {rate_range[0]}), {rate_range[1]})"
+
+
+def _by_period(numbers: Iterable[float]) -> str:
+    """SQL for the number that belongs to a row's ``period``."""
+    return f"get(array({', '.join(f'{number!r}D' for number in numbers)}), period)"
+
+
+def _log_rate_anywhere(fits: Sequence[Coefficients]) -> str:
+    """SQL for the log rate of a row's features in an average place, by its period's fit."""
+    at_zero = (fit.base - sum(fit.weights[n] * fit.centres[n] for n in FEATURES) for fit in fits)
+    effects = (f"{_by_period(fit.weights[name] for fit in fits)} * {name}" for name in FEATURES)
+    return " + ".join([_by_period(at_zero), *effects])
+
+
+def _running_means(rows: DataFrame, n_periods: int) -> DataFrame:
+    """Per period and spelled place: ``n``, ``buildings`` and the means of its rows until then."""
+    keys = [*_PLACE, "period"]
+    sums = rows.groupBy(*keys).agg(F.count("*").alias("n"), *(F.sum(n).alias(n) for n in _FITTED))
+    first_seen = rows.groupBy(*_PLACE, "building").agg(F.min("period").alias("period"))
+    new_buildings = first_seen.groupBy(*keys).agg(F.count("*").alias("buildings"))
+    so_far = f"OVER (PARTITION BY {', '.join(_PLACE)} ORDER BY period)"
+    running = attach(sums, new_buildings, keys, "left").selectExpr(
+        *_PLACE,
+        f"sequence(period, lead(period, 1, {n_periods}) {so_far} - 1) AS period",
+        *(f"sum({name}) {so_far} AS {name}" for name in ("n", "buildings", *_FITTED)),
+    )
+    means = {name: F.col(name) / F.col("n") for name in _FITTED}
+    return running.withColumns(means).withColumn("period", F.explode("period"))
+
+
+def _optimism(spellings: DataFrame, n_periods: int) -> list[float]:
+    """Errors on new ads are larger by this factor, the more so the fewer buildings a fit has."""
+    factor = F.expr(f"sqrt(1 + (count(1) + {len(FEATURES)}) / sum(buildings))")
+    found = dict(spellings.groupBy("period").agg(factor).collect())
+    return [found.get(period, 1.0) for period in range(n_periods)]
 
 
 def _fit_within_places(
-    rows: DataFrame, spellings: DataFrame, rate_range: tuple[float, float]
+    of_rows: np.ndarray, of_means: np.ndarray, optimism: float, rate_range: tuple[float, float]
 ) -> Coefficients:
-    overall = spellings.selectExpr(
-        f"sqrt(1 + (count(1) + {len(FEATURES)}) / sum(buildings)) AS optimism",
-        *(f"sum(n * {name}) / sum(n) AS {name}" for name in _FITTED),
-    ).first()
-    if overall.y is None:
+    """Solve from the cross products of 1, y and the features, of the rows and of their places.
+
+    The difference of the two is that of the rows' deviations from the means of their places.
+    """
+    if not (n := of_rows[0, 0]):
         zeros = dict.fromkeys(FEATURES, 0.0)
         low, high = map(math.log, rate_range)
         half = (high - low) / 2
         return Coefficients(low + half, zeros, zeros, (-half, half), rate_range)
 
-    means = spellings.selectExpr(*_PLACE, *(f"{name} AS mean_{name}" for name in _FITTED))
-    within = attach(rows, broadcast_if_small(means, 100_000), _PLACE).selectExpr(
-        *(f"{name} - mean_{name} AS {name}" for name in _FITTED)
-    )
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(within)
-    fitted = LinearRegression(labelCol="y", solver="normal", regParam=1e-4).fit(vectors)
-    weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
-    error = "y - " + " - ".join(f"({weight!r}D * {name})" for name, weight in weights.items())
-    errors = within.selectExpr(f"percentile_approx({error}, array(0.1, 0.9), 1000)").first()[0]
-    # Errors on new ads are larger than these, the more so the fewer buildings each parameter has.
-    errors = [error * overall.optimism for error in errors]
-    centres = {name: overall[name] for name in FEATURES}
-    return Coefficients(overall.y, weights, centres, errors, rate_range)
+    within = (of_rows - of_means)[1:, 1:]
+    squares = np.diag(within)[1:]
+    scale = np.where(squares > _ROUNDING * np.diag(of_rows)[2:], squares, np.inf) ** -0.5
+    correlations = within[1:, 1:] * np.outer(scale, scale) + _RIDGE * np.eye(len(FEATURES))
+    weights = scale * np.linalg.solve(correlations, scale * within[0, 1:])
+    error = np.append(1, -weights)
+    spread = _NINETIETH * optimism * math.sqrt(max(error @ within @ error / n, 0))
+    base, *centres = (of_rows[0, 1:] / n).tolist()
+    by_name = (dict(zip(FEATURES, numbers)) for numbers in (weights.tolist(), centres))
+    return Coefficients(base, *by_name, (-spread, spread), rate_range)
 
 
 def _with_folded_place(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.coalesce(fold(name), F.lit("")) for name in _PLACE})
 
 
-def _unexplained_by_place(spellings: DataFrame, model: Coefficients) -> DataFrame:
-    """Per place, however it is spelled: its ``buildings``, and its ``own`` mean error."""
-    unexplained = f"y - {model.base!r}D - ({model.effect(FEATURES)})"
-    return checkpoint(
+def _unexplained_by_place(spellings: DataFrame, fits: Sequence[Coefficients]) -> DataFrame:
+    """Per period and place, however spelled: its ``buildings``, and its ``own`` mean error."""
+    return (
         _with_folded_place(spellings)
-        .groupBy(*_PLACE)
+        .groupBy("period", *_PLACE)
         .agg(
             F.expr("max(buildings) AS buildings"),
-            F.expr(f"sum(n * ({unexplained})) / sum(n) AS own"),
+            F.expr(f"sum(n * (y - ({_log_rate_anywhere(fits)}))) / sum(n) AS own"),
         )
     )
 
 
-def _shrunken_levels(places: DataFrame, prior: float) -> DataFrame:
+def _with_place_variances(fits: Sequence[Coefficients], places: DataFrame) -> list[Coefficients]:
+    """Add what the places differ by, less what chance alone would make them differ by."""
+    by_chance = f"{_by_period(fit.error_variance for fit in fits)} / buildings"
+    found = dict(places.groupBy("period").agg(F.expr(f"avg(own * own - {by_chance})")).collect())
+    return [
+        replace(fit, place_variance=max(found.get(period, 0), _LEAST_VARIANCE))
+        for period, fit in enumerate(fits)
+    ]
+
+
+def _shrunken_levels(places: DataFrame, fits: Sequence[Coefficients]) -> DataFrame:
     """A place counts as much as its parent once it has ``prior`` buildings.
 
     ``doubt`` is the share of a level that rests on the parent.
     """
-    trust = f"buildings / (buildings + {prior!r}D)"
-    cities = places.groupBy("city").agg(F.expr(f"sum({trust} * own) / (sum({trust}) + 1) AS level"))
-    neighborhoods = attach(places, cities, ["city"]).selectExpr(
-        *_PLACE, f"level + {trust} * (own - level) AS level", f"1 - {trust} AS doubt"
+    prior = _by_period(fit.error_variance / fit.place_variance for fit in fits)
+    trust, city = f"buildings / (buildings + {prior})", ["period", "city"]
+    cities = places.groupBy(*city).agg(F.expr(f"sum({trust} * own) / (sum({trust}) + 1) AS level"))
+    neighborhoods = attach(places, cities, city).selectExpr(
+        "period", *_PLACE, f"level + {trust} * (own - level) AS level", f"1 - {trust} AS doubt"
     )
     return neighborhoods.unionByName(cities, allowMissingColumns=True)
+
+
+def _with_levels(rows: DataFrame, levels: DataFrame, *keys: str) -> DataFrame:
+    """Add ``level``, ``city_level`` and ``doubt``. Each spelling of a place is folded only once."""
+    place = [*keys, *_PLACE]
+    spellings = rows.select(*place).distinct().withColumn("spelled", F.struct(*place))
+    cities = levels.where("neighborhood IS NULL").selectExpr(*keys, "city", "level AS city_level")
+    placed = attach(_with_folded_place(spellings), levels, place, "left")
+    as_spelled = attach(placed, cities, [*keys, "city"], "left").select(
+        "spelled.*", "level", "city_level", "doubt"
+    )
+    return attach(rows, broadcast_if_small(as_spelled), place)
