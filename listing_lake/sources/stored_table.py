@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.functions.columns import all_of
+from listing_lake.functions.columns import all_of, any_of
 from listing_lake.operators.grouping import attach, latest
 from listing_lake.sources.files import SUCCESS_MARKER, Files, join
 from listing_lake.sources.scratch import broadcast_if_small
@@ -36,6 +36,9 @@ class StoredTable:
     written, such that one is a small delivery's fair share to read; the table then keeps it.
     Files are sorted by key, so the scan also skips what lies outside the range of a merge's keys.
     Unless those are too many to broadcast, no other stored row is shuffled.
+
+    A large delivery touches every bucket. Where a key has few values, such as the snapshot, name
+    it in ``partition_by``: each value gets a folder, and a merge opens only those of its own.
     """
 
     def __init__(
@@ -48,13 +51,17 @@ class StoredTable:
         *,
         bucket_by: Sequence[str] | None = None,
         buckets: int = BUCKETS,
+        partition_by: Sequence[str] = (),
     ):
+        if not set(partition_by) <= set(keys):
+            raise ValueError("a stored table can only be partitioned by its keys")
         self.spark = spark
         self.root = str(root)
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
         self._files = Files(spark, self.root)
+        self._partition_by = list(partition_by)
         self._bucket_by = list(bucket_by or keys)
         self._buckets = int(self._files.read_note(join(self.root, _BUCKET_COUNT)) or buckets)
 
@@ -129,6 +136,9 @@ class StoredTable:
             if not isinstance(low, datetime)
         )
         near = rows.where(F.col(_BUCKET).isin(touched) & all_of(in_range))
+        for key in set(self._partition_by) & set(given):
+            folders = wanted.select(key).distinct().collect()
+            near = near.where(any_of(F.col(key).eqNullSafe(value) for (value,) in folders))
         return attach(near, wanted, given, "left_semi")
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
@@ -140,9 +150,10 @@ class StoredTable:
         folder = self._folder(kind, version)
         if not self._files.exists(join(self.root, _BUCKET_COUNT)):
             self._files.write_note(join(self.root, _BUCKET_COUNT), str(self._buckets))
-        placed = rows.select(*self._columns(), self._bucket()).hint("rebalance", _BUCKET)
-        placed = placed.sortWithinPartitions(_BUCKET, *self.keys)
-        writer = placed.write.option("partitionOverwriteMode", "static").partitionBy(_BUCKET)
+        levels = [*self._partition_by, _BUCKET]
+        placed = rows.select(*self._columns(), self._bucket()).hint("rebalance", *levels)
+        placed = placed.sortWithinPartitions(*levels, *self.keys)
+        writer = placed.write.option("partitionOverwriteMode", "static").partitionBy(*levels)
         writer.mode("overwrite").parquet(folder)
         if not self._files.exists(join(folder, SUCCESS_MARKER)):
             self._files.touch(join(folder, SUCCESS_MARKER))

@@ -13,7 +13,7 @@ from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.files import join
 from listing_lake.sources.lake import Layer
 from listing_lake.sources.scratch import cached
-from listing_lake.sources.stored_table import StoredTable
+from listing_lake.sources.stored_table import BUCKETS, StoredTable
 from listing_lake.streaming.runner import drain_reduced
 
 _CRITERIA = ("city", "neighborhood", "business")
@@ -22,7 +22,7 @@ _FIRST_RECORD = (
 )
 
 
-def follow_price_changes(records: DataFrame, root: str) -> DataFrame:
+def follow_price_changes(records: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
     """Keep the changes in each ad's sale price; return the table.
 
     An ad's changes are stored as one array and replaced together, which withdraws those that a
@@ -33,7 +33,8 @@ def follow_price_changes(records: DataFrame, root: str) -> DataFrame:
         changes array<struct<{SNAPSHOT}: date, previous_date: date, old_price: bigint,
                              new_price: bigint, ratio: double, is_new_low: boolean>>
     """
-    table = StoredTable(records.sparkSession, join(root, "table"), schema, ["listing_id"])
+    spark = records.sparkSession
+    table = StoredTable(spark, join(root, "table"), schema, ["listing_id"], buckets=buckets)
     changes = f"""
         filter(
             transform(priced, (now, i) -> named_struct(
@@ -57,7 +58,9 @@ def follow_price_changes(records: DataFrame, root: str) -> DataFrame:
     return table.read().select("listing_id", F.inline("changes"))
 
 
-def follow_search_alerts(records: DataFrame, searches: DataFrame, root: str) -> DataFrame:
+def follow_search_alerts(
+    records: DataFrame, searches: DataFrame, root: str, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep, per search and later snapshot, the number of new ads that match; return the table.
 
     An ad is judged by its first record. When an older one lands, the snapshot that loses the ad
@@ -65,7 +68,7 @@ def follow_search_alerts(records: DataFrame, searches: DataFrame, root: str) ->
     """
     spark = records.sparkSession
     schema = f"listing_id string, first struct<{_FIRST_RECORD}>"
-    firsts = StoredTable(spark, join(root, "first_records"), schema, ["listing_id"])
+    firsts = StoredTable(spark, join(root, "first_records"), schema, ["listing_id"], buckets=buckets)
     by_date = f"{_FIRST_RECORD}, listing_id string"
     new_ads = Layer(spark, join(root, "new_ads"), StructType.fromDDL(by_date))
     layout = f"search_id bigint, {SNAPSHOT} date, n_new bigint, first_listing_id string"

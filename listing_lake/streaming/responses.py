@@ -3,6 +3,8 @@
 Bodies are parsed and dropped before anything is shuffled or kept as state.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from listing_lake.operators.pages import parse_responses, unnest_pages
 from listing_lake.schemas import COUNT_ONLY, IDS_ONLY, SNAPSHOT
 from listing_lake.sources.files import join
 from listing_lake.sources.scratch import checkpoint
-from listing_lake.sources.stored_table import StoredTable
+from listing_lake.sources.stored_table import BUCKETS, StoredTable
 from listing_lake.streaming.runner import drain_aggregate, drain_reduced
 
 _RESPONSE = ["search_id", "response_id"]
@@ -37,19 +39,20 @@ _SESSION = {
 }
 
 
-def follow_first_sightings(responses: DataFrame, root: str) -> DataFrame:
+def follow_first_sightings(responses: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
     """Keep each ad's first sighting per snapshot, and its numbers of sightings and searches.
 
     Spark's state holds just the ids of the responses. Which searches have found an ad is kept in
-    a table of its own, of which a batch opens only its own buckets.
+    a table of its own. Of both tables, a batch opens only its own snapshots and ``buckets``.
     """
     spark, keys = responses.sparkSession, [SNAPSHOT, "listing_id"]
     ad = f"{SNAPSHOT} date, listing_id string"
     first = "struct<fetched_at: timestamp, response_id: bigint, position: int, href: string>"
     schema = f"{ad}, first {first}, n_sightings bigint, n_searches bigint"
-    table = StoredTable(spark, join(root, "table"), schema, keys)
+    dated = partial(StoredTable, spark, buckets=buckets, partition_by=[SNAPSHOT])
+    table = dated(join(root, "table"), schema, keys)
     finding = [*keys, "search_id"]
-    finders = StoredTable(spark, join(root, "finders"), f"{ad}, search_id bigint", finding)
+    finders = dated(join(root, "finders"), f"{ad}, search_id bigint", finding)
     figures = [F.min("first").alias("first"), F.sum("n_sightings").alias("n_sightings")]
 
     def per_search(batch: DataFrame) -> DataFrame:
@@ -100,7 +103,9 @@ def follow_fetch_health(
     return table.read()
 
 
-def follow_crawl_sessions(responses: DataFrame, root: str, gap_seconds: int = 300) -> DataFrame:
+def follow_crawl_sessions(
+    responses: DataFrame, root: str, gap_seconds: int = 300, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep each search's bursts of responses. Only a pause of more than the gap ends one.
 
     Responses in one slot of the gap's length always share a session, so they are merged first. A
@@ -112,7 +117,8 @@ def follow_crawl_sessions(responses: DataFrame, root: str, gap_seconds: int = 30
         sessions array<struct<started_at: timestamp, ended_at: timestamp, n_responses: bigint,
                               n_errors: bigint, min_offset: bigint, max_offset: bigint>>
     """
-    table = StoredTable(responses.sparkSession, join(root, "table"), schema, ["search_id"])
+    spark = responses.sparkSession
+    table = StoredTable(spark, join(root, "table"), schema, ["search_id"], buckets=buckets)
 
     def update(slots: DataFrame, batch_id: int) -> None:
         stored = table.read(before=batch_id, keys_of=slots)

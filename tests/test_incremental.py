@@ -60,6 +60,26 @@ def test_a_small_delivery_reads_and_writes_only_its_own_buckets(spark, sample_di
     assert_same_rows(table.read(), expected)
 
 
+def test_a_large_delivery_opens_only_its_own_partitions(spark, tmp_path):
+    keys, layout = ["day", "key"], "day date, key bigint, n bigint"
+    table = StoredTable(spark, str(tmp_path), layout, keys, buckets=2, partition_by=["day"])
+    day = "nullif(date_from_unix_date(int(id % 20)), date'1970-01-10') AS day"
+    rows = spark.range(210_000).selectExpr(day, "id div 20 AS key", "1L AS n")
+    table.upsert(rows)
+    own = ("day=1970-01-01", "day=1970-01-20", "day=__HIVE_DEFAULT_PARTITION__")
+    others = {f: f.read_bytes() for f in tmp_path.rglob("*.parquet") if f.parts[-3] not in own}
+    assert len({file.parts[-3] for file in others}) == 17
+
+    # The other days are garbled on purpose, so that reading any of them would fail.
+    for file in others:
+        file.write_bytes(b"garbled")
+    scattered = rows.where("key % 20 = 0 AND coalesce(dayofmonth(day) IN (1, 20), true)")
+    table.merge(scattered, lambda both: both.groupBy(*keys).count().toDF(*keys, "n"))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert values(table.read().groupBy("n").count()) == [(1, 208_425), (2, 1_575)]
+
+
 @pytest.mark.parametrize(
     ("name", "source"),
     [
