@@ -1,9 +1,12 @@
 """Plain Parquet tables that lie side by side in one folder, as ``<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from listing_lake.operators.reshape import select_fields
 from listing_lake.sources.files import join
 
 # Bounds the work that a failed micro-batch has to repeat.
@@ -17,6 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(data_dir, f"{name}.parquet"))
 
 
+def read_fields(spark: SparkSession, data_dir: str, name: str, paths: Iterable[str]) -> DataFrame:
+    """``select_fields`` of a table, done by the scan, which then opens no other Parquet column.
+
+    The optimizer alone would read the whole of every array that a path leads through.
+    """
+    layout = select_fields(read_table(spark, data_dir, name), paths).schema
+    return spark.read.schema(layout).parquet(join(data_dir, f"{name}.parquet"))
+
+
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, for long texts, which compress well and take long to work through.
 

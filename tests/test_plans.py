@@ -13,12 +13,14 @@ from listing_lake.operators.flags import with_keyword_flags
 from listing_lake.operators.grouping import attach, top_rows
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.point_tree import PointTree
+from listing_lake.operators.reshape import select_fields
 from listing_lake.plans.layers.curate import with_features
 from listing_lake.plans.layers.extract import extract
 from listing_lake.plans.layers.process import process
 from listing_lake.sources.lake import Lake, Layer
 from listing_lake.sources.stored_table import StoredTable
-from listing_lake.sources.tables import read_table
+from listing_lake.sources.tables import read_fields, read_table
+from tests.support import assert_same_rows
 
 
 def plan(rows: DataFrame) -> str:
@@ -77,6 +79,15 @@ def test_search_criteria_reach_the_scan_which_skips_other_fields(spark, sample_d
     assert "description" not in re.search("ReadSchema: .*", found)[0]
 
 
+def test_a_scan_of_some_fields_skips_the_others_inside_arrays_too(spark, data_dir):
+    paths = ["record_id", "listing.pricingInfos.price", "MEDIAS.url", "listing.address.point.lat"]
+    narrow = read_fields(spark, data_dir, "raw_listings", paths)
+    scanned = re.search("ReadSchema: .*", plan(narrow))[0]
+    assert "pricingInfos:array<struct<price:string>>" in scanned
+    assert "medias:array<struct<url:string>>" in scanned
+    assert_same_rows(narrow, select_fields(read_table(spark, data_dir, "raw_listings"), paths))
+
+
 def test_a_filter_after_the_keyword_flags_reaches_the_scan(spark, sample_dir):
     rows = read_table(spark, sample_dir, "flat_listings")
     flagged = with_keyword_flags(rows, {"marble": ["mármore"], "sea": ["mar"]})
