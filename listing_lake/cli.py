@@ -16,6 +16,7 @@ from listing_lake.catalog import QUERIES
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.plans.layers.compact import TARGET_BYTES, compact
 from listing_lake.plans.layers.curate import Curation, curate
+from listing_lake.plans.layers.erasure import erase_accounts
 from listing_lake.plans.layers.extract import extract
 from listing_lake.plans.layers.fetch import REQUESTED_FIELDS, fetch
 from listing_lake.plans.layers.monthly import run_snapshots
@@ -162,6 +163,16 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     follow_raw_layer(spark, options.lake, _coast(spark, options), options.extra, _curation(options))
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take advertisers' records out of every layer, and name the folders left to destroy."""
+    coast = _coast(spark, options)
+    erased = erase_accounts(spark, options.lake, options.accounts, coast, _curation(options))
+    print(f"Erased {sum(erased.lines.values())} raw lines from {len(erased.lines)} snapshots.")
+    if erased.to_destroy:
+        print("Replaced files remain. The erasure is not complete until you delete:")
+        print(*erased.to_destroy, sep="\n")
+
+
 def _coast(spark: SparkSession, options: argparse.Namespace) -> Landmarks:
     return Landmarks(spark.read.parquet(options.coast))
 
@@ -237,6 +248,8 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     running.add_argument("--responses", help="default: those that `fetch` landed in the lake")
     running.add_argument("--resume", action="store_true", help="skip stages that are up to date")
     following = add("follow", _follow, "lake", dates=False, coast=True)
+    erasing = add("erase", _erase, "lake", dates=False, coast=True)
+    erasing.add_argument("accounts", nargs="+", help="the advertisers' account ids")
 
     nesting = add("nest", _nest, "source", "destination", dates=False)
     nesting.add_argument("--profile", help="a new folder for each field's type and counts")
@@ -248,7 +261,7 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     for command in (processing, backfilling, running, following):
         extra = repeated | {"type": _extra_field, "required": command is backfilling}
         command.add_argument("--extra", **extra, metavar="NAME=PATH[:TYPE]")
-    for command in (curating, running, following):
+    for command in (curating, running, following, erasing):
         command.add_argument("--amenity", **repeated, metavar="NAME=CODE", help="default: elevator")
         command.add_argument("--phrase", **repeated, metavar="NAME=TEXT", help="default: oceanView")
         command.add_argument("--partition-by", default=Curation.partition_by)

@@ -39,9 +39,7 @@ def extract(
     """
     lake = Lake(responses.sparkSession, lake_root)
     dates = snapshot_dates(responses) if dates is None else list(dates)
-    parsed = parse_responses(responses, schemas.WHOLE_RECORD).withColumns(
-        {"listings": _as_lines(), "row_id": F.monotonically_increasing_id()}
-    )
+    parsed = pages_of_lines(responses).withColumn("row_id", F.monotonically_increasing_id())
     lake.pages.replace(parsed, dates)
 
     pages = lake.pages.read(dates)
@@ -59,6 +57,11 @@ def extract(
     return Extraction(identified, unusable.distinct())
 
 
+def pages_of_lines(responses: DataFrame) -> DataFrame:
+    """``parse_responses`` with each result as the line that it lands as, or null if it doesn't."""
+    return parse_responses(responses, schemas.WHOLE_RECORD).withColumn("listings", _as_lines())
+
+
 def leading_results(responses: DataFrame, max_offset: int = 100) -> DataFrame:
     """Which ads stand where on the pages that start at ``max_offset`` or before.
 

@@ -27,10 +27,10 @@ class Quarantine:
     """The layer of faulty lines at ``root``, by default inside the layer that lacks them."""
 
     def __init__(self, spark: SparkSession, root: str | None, destination: str):
-        self._layer = quarantine_layer(spark, root or join(destination, "_quarantine"))
+        self.layer = quarantine_layer(spark, root or join(destination, "_quarantine"))
 
     def read(self, dates: Iterable[date]) -> DataFrame:
-        return self._layer.read(dates)
+        return self.layer.read(dates)
 
     def write_rest(self, layer: Layer, rows: DataFrame, change: Change) -> None:
         """Keep the rows that have a ``fault``, and write the others to ``layer``.
@@ -55,7 +55,7 @@ class Quarantine:
         )
         if change.adds:
             # A run that stopped before its rows were published may have kept these already.
-            self._layer.finish_deliveries()
+            self.layer.finish_deliveries()
             kept = self.read(change.dates).select(SNAPSHOT, "file_name").distinct()
             faults = faults.join(kept, [SNAPSHOT, "file_name"], "left_anti")
-        self._layer.write(faults.hint("rebalance", SNAPSHOT), Change(change.dates, change.adds))
+        self.layer.write(faults.hint("rebalance", SNAPSHOT), Change(change.dates, change.adds))

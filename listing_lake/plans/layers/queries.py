@@ -9,13 +9,13 @@ from listing_lake.operators import flags, reshape
 from listing_lake.operators.criteria import DEFAULT_SEARCH, filter_listings
 from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.snapshots import newest_snapshot, snapshot_dates
-from listing_lake.plans.layers import curate, extract, fetch, monthly, nested, process
+from listing_lake.plans.layers import curate, erasure, extract, fetch, monthly, nested, process
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources import service
 from listing_lake.sources.files import join
 from listing_lake.sources.lake import Lake, Layer
 from listing_lake.sources.scratch import scratch_folder
-from listing_lake.sources.tables import read_table, read_texts
+from listing_lake.sources.tables import read_fields, read_table, read_texts
 
 AMENITY_CODES = {
     "elevator": flags.ELEVATOR,
@@ -55,6 +55,8 @@ FEED_FIELDS = (
     "medias.url",
 )
 
+ERASED_ACCOUNTS = ("acc-1",)
+
 CURATION_BY_CITY = curate.Curation(
     amenity_flags={"elevator": flags.ELEVATOR, "pool": "POOL"},
     phrase_flags={"oceanView": flags.SEA_VIEW_PHRASES, "financing": ["Aceita financiamento."]},
@@ -163,6 +165,18 @@ def snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.folder_sizes(layer.read())
 
 
+def advertiser_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layers, erase one advertiser from them, and count what each snapshot has left."""
+    lines = read_table(spark, data_dir, "raw_lines")
+    coast = Landmarks(read_table(spark, data_dir, "beach_points"))
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    lake.raw.replace(lines, snapshot_dates(lines))
+    process.process(spark, lake.raw.root, lake.processed.root, quarantine=lake.quarantine.root)
+    curate.curate(spark, lake.processed.root, lake.curated.root, coast)
+    erased = erasure.erase_accounts(spark, lake.root, ERASED_ACCOUNTS, coast)
+    return erasure.erasure_report(lake, erased)
+
+
 def search_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of used residential apartments for sale in Santos."""
     return filter_listings(read_table(spark, data_dir, "raw_listings"), DEFAULT_SEARCH).selectExpr(
@@ -176,14 +190,13 @@ def search_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, cut down to the fields that the lake asks the service for."""
-    records = read_table(spark, data_dir, "raw_listings")
-    return reshape.select_fields(records, ["record_id", SNAPSHOT, *fetch.REQUESTED_FIELDS])
+    paths = ["record_id", SNAPSHOT, *fetch.REQUESTED_FIELDS]
+    return read_fields(spark, data_dir, "raw_listings", paths)
 
 
 def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, cut down to its place and to the prices and photos inside its arrays."""
-    records = read_table(spark, data_dir, "raw_listings")
-    return reshape.select_fields(records, ["record_id", SNAPSHOT, *FEED_FIELDS])
+    return read_fields(spark, data_dir, "raw_listings", ["record_id", SNAPSHOT, *FEED_FIELDS])
 
 
 def flatten_all_listings(spark: SparkSession, data_dir: str) -> DataFrame:

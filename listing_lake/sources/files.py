@@ -10,6 +10,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+INCOMING = "_incoming"
 
 CONCURRENT_CALLS = 16
 
@@ -154,7 +155,7 @@ class Files:
         for_each(lambda move: self.rename(*move), due)
 
     @contextmanager
-    def own_folder(self, parent: str, label: str = "_incoming") -> Iterator[str]:
+    def own_folder(self, parent: str, label: str = INCOMING) -> Iterator[str]:
         """A new folder for the length of the block. Readers of ``parent`` skip it by default."""
         folder = join(parent, f"{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path(folder))

@@ -18,6 +18,7 @@ from listing_lake import schemas
 from listing_lake.functions.columns import named
 from listing_lake.schemas import SNAPSHOT
 from listing_lake.sources.files import (
+    INCOMING,
     SUCCESS_MARKER,
     Entry,
     Files,
@@ -27,7 +28,7 @@ from listing_lake.sources.files import (
     literal,
 )
 from listing_lake.sources.further_columns import FurtherColumns
-from listing_lake.sources.swaps import FolderSwaps
+from listing_lake.sources.swaps import SUPERSEDED, FolderSwaps
 from listing_lake.sources.tables import ANY_FILE_AGE, empty_table
 
 # A delivery waits in the first folder until its files are moved, and leaves a receipt in the other.
@@ -110,6 +111,11 @@ class Layer:
     def is_finished(self, day: date) -> bool:
         return self.completed_at(day) is not None
 
+    def unread_folders(self) -> list[str]:
+        """Where replaced files lie, and those of killed writers. Ask while no writer is at work."""
+        names = sorted(self._files.names(self.root))
+        return [join(self.root, name) for name in names if name.startswith((SUPERSEDED, INCOMING))]
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The given snapshots, or all. The folders of other snapshots are not even listed.
 
