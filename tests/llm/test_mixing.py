@@ -14,6 +14,41 @@ from tests.support import assert_same_rows, table, values
 SIZES = "doc_id bigint, source string, size bigint"
 
 
+def plain_targets(sizes: dict[str, int], weights: dict[str, int], total: float) -> dict[str, float]:
+    """Share by weight; hold a source that gets over twice its size there, and share again."""
+    targets = {name: total * weights[name] / sum(map(weights.get, sizes)) for name in sizes}
+    for name, size in sizes.items():
+        if targets[name] > 2 * size:
+            others = {other: sizes[other] for other in sizes if other != name}
+            return {name: 2.0 * size} | plain_targets(others, weights, total - 2 * size)
+    return targets
+
+
+def plain_rates(sizes: list[int], target: float) -> list[float]:
+    """The tilted rates that supply the target, by halving an interval of duals."""
+    low, high = -50.0, 1.0
+    for _ in range(100):
+        dual = (low + high) / 2
+        rates = [math.exp(min(dual * size, math.log(2))) for size in sizes]
+        supplied = sum(rate * size for rate, size in zip(rates, sizes))
+        low, high = (dual, high) if supplied < target else (low, dual)
+    return rates
+
+
+def test_targets_and_rates_equal_those_of_a_plain_solver(spark):
+    chance, weights = random.Random(2), dict(zip("abcde", [5, 2, 1, 5, 2]))
+    rows = [(n, chance.choice("aaaabbbcccdee"), chance.randint(1, 400)) for n in range(500)]
+    members = {name: {n: size for n, source, size in rows if source == name} for name in weights}
+    sizes = {name: sum(docs.values()) for name, docs in members.items()}
+    targets, rates = plain_targets(sizes, weights, 1.5 * sum(sizes.values())), {}
+    for name, docs in members.items():
+        rates |= zip(docs, plain_rates(list(docs.values()), targets[name]))
+    mixed = mix_sources(table(spark, SIZES, rows), [5, 2, 1])
+    assert dict(values(mixed, "source", "target")) == pytest.approx(targets)
+    assert dict(values(mixed, "doc_id", "rate")) == pytest.approx(rates, abs=2e-3)
+    assert min(rates.values()) < 1 and max(rates.values()) == 2
+
+
 def test_targets_follow_the_weights_and_share_the_excess_again(spark):
     # In code point order the weights are 5, 2, 1, 5. Of 2,400 words B takes its cap of 200, then
     # null its cap of 1,000, and the remaining 1,200 go two to one.

@@ -1,14 +1,16 @@
 """Removing repeated passages."""
 
 import random
+from collections.abc import Iterator
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from listing_lake.llm.blocks import FAN_IN
 from listing_lake.llm.passages import _GEAR, chunk_bounds, gear_hash, remove_repeated_passages
 from tests.llm.corpus import documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, values
 
 
 def chunks(text: str) -> list[bytes]:
@@ -63,3 +65,40 @@ def test_odd_rows(spark):
     cleaned = remove_repeated_passages(docs).select("doc_id", "text")
     assert_same_rows(cleaned, [*rows, (8, twice), (7, ""), (None, "")])
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def plain_runs(words: list[str], min_words: int) -> Iterator[range]:
+    """From each chunk, the shortest run of chunks with enough words. Hashes a byte at a time."""
+    heights, rolling = [], 0
+    for word in words:
+        for byte in f"{word} ".encode():
+            rolling = (2 * rolling + (xxhash.xxh3_64_intdigest(bytes([byte])) >> 48)) % 2**16
+        heights.append(rolling)
+    cuts = [0]
+    for at, height in enumerate(heights):
+        before, after = heights[max(at - 2, 0) : at], heights[at + 1 : at + 3]
+        if not after or max(before, default=-1) < height >= max(after):
+            cuts.append(at + 1)
+    for start in cuts:
+        if stops := [stop for stop in cuts if stop - start >= min_words]:
+            yield range(start, stops[0])
+
+
+def test_the_words_that_stay_equal_those_of_a_plain_pass_in_id_order(spark):
+    chance = random.Random(3)
+    shared = [prose(1_000 + n, 20 + 9 * n) for n in range(10)]
+    texts = {
+        n: " ".join([chance.choice(shared), prose(n, n % 40), *chance.choices(shared, k=n % 3)])
+        for n in range(80)
+    }
+    seen, expected = set(), []
+    for n, text in texts.items():
+        words = text.split()
+        runs = {run: tuple(words[at] for at in run) for run in plain_runs(words, 30)}
+        gone = {at for run, wording in runs.items() if wording in seen for at in run}
+        seen.update(runs.values())
+        expected.append((n, [word for at, word in enumerate(words) if at not in gone], len(gone)))
+    cleaned = remove_repeated_passages(documents(spark, texts), block_bytes=8_000)
+    found = values(cleaned, "doc_id", "text", "n_removed_words")
+    assert [(n, text.split(), removed) for n, text, removed in found] == expected
+    assert 30 < sum(removed > 0 for *_, removed in found) < 80

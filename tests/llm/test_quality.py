@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from listing_lake.llm.quality import ImportanceModel, _hashed_ngrams, resample, select_like_labelled
+from listing_lake.llm.batches import uniform
+from listing_lake.llm.quality import ImportanceModel, resample, select_like_labelled
 from listing_lake.sources.tables import read_table
 from tests.llm.corpus import documents, prose
 from tests.support import table, values
@@ -15,6 +16,28 @@ from tests.support import table, values
 LABELS = "doc_id bigint, quality int"
 
 
+def plain_counts(text: str) -> np.ndarray:
+    """The text's words, shapes and pairs of each, counted one at a time into 256 buckets."""
+
+    def kind(byte: int) -> int:
+        spans = (b"az", b"AZ", b"09", b"\x80\xff")
+        return next((first for first, last in spans if first <= byte <= last), byte)
+
+    def paired(first: int, second: int) -> int:
+        mixed = first * 0x9E3779B97F4A7C15 % 2**64
+        return (mixed ^ mixed >> 32) + second
+
+    counts, last_word, last_shape = np.zeros(256, int), 1, 1
+    for written in text.encode().split():
+        word = xxhash.xxh3_64_intdigest(written.decode().lower().encode())
+        first, middle, last = (kind(written[at]) for at in (0, len(written) // 2, -1))
+        shape = first << 17 | middle << 9 | last << 1 | (word == last_word)
+        for ngram in (word, paired(last_word, word), shape, paired(last_shape, shape)):
+            counts[ngram * 0xD6E8FEB86659FD93 % 2**64 >> 56] += 1
+        last_word, last_shape = word, shape
+    return counts
+
+
 def test_documents_whose_labels_were_held_out_are_judged_well(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     seen = F.col("doc_id") % 3 > 0
@@ -24,11 +47,8 @@ def test_documents_whose_labels_were_held_out_are_judged_well(spark, sample_dir)
 
 
 def test_a_weight_is_the_ratio_of_two_models_counted_text_by_text(spark):
-    texts = {n: prose(n, 5 + 9 * n) + " BUY!! now now" * (n % 3) for n in range(30)}
-    counts = {
-        n: np.bincount(_hashed_ngrams(pa.array([text]), 8)[0].ravel(), minlength=256)
-        for n, text in texts.items()
-    }
+    texts = {n: prose(n, 5 + 9 * n) + " BUY!! now\tNow 24/7 Été" * (n % 3) for n in range(30)}
+    counts = {n: plain_counts(text) for n, text in texts.items()}
     raw, target = sum(counts.values()) + 1, sum(counts[n] for n in range(0, 30, 3))
     in_raw = raw / raw.sum()
     log_ratios = np.log((target + 256 * in_raw) / (target.sum() + 256) / in_raw)
@@ -38,6 +58,18 @@ def test_a_weight_is_the_ratio_of_two_models_counted_text_by_text(spark):
     assert found == pytest.approx([counts[n] @ log_ratios for n in texts])
 
 
+def test_ranks_equal_a_plain_sort_of_the_perturbed_weights(spark):
+    texts = {n: prose(n, 1 + n % 7) for n in range(200)}
+    docs, log_ratios = documents(spark, texts), np.random.default_rng(0).normal(0, 0.3, 256)
+    keys = {
+        n: plain_counts(texts[n]) @ log_ratios - math.log(-math.log(draw))
+        for n, draw in values(docs.select("doc_id", uniform("doc_id", F.lit(0))))
+    }
+    order = enumerate(sorted(keys, key=keys.get, reverse=True), 1)
+    found = resample(docs, ImportanceModel(log_ratios), 0.3)
+    assert values(found, "rank", "doc_id", "kept") == [(rank, n, rank <= 60) for rank, n in order]
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     # Every word has four n-grams, so a text of two words weighs three times one of a single word.
     model = ImportanceModel(np.full(16, math.log(3) / 4))
