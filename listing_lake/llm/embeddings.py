@@ -6,14 +6,14 @@ over the leading principal dimensions, and the sequence is joined with itself re
 intervals whose boxes are over epsilon apart are skipped, and others are split.
 
 The upper levels of that recursion are joins on the intervals' boxes. It ends in pairs of blocks,
-which a task splits further and multiplies out. Tasks pass on a count and a spanning forest, never
-the pairs. Equal vectors are joined once. How much is skipped depends on the data: vectors that
-spread evenly over many dimensions are nearly all compared, block by block.
+which a task splits further and multiplies out. Neighbouring pairs form a square, to which each of
+their blocks is sent once. Tasks pass on a count and a spanning forest, never the pairs. Equal
+vectors are joined once. How much is skipped depends on the data: vectors that spread evenly over
+many dimensions are nearly all compared, block by block.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.llm.batches import ranges, sum_over_batches
+from listing_lake.llm.batches import offsets_of, ranges, sum_over_batches
 from listing_lake.operators.components import with_component
-from listing_lake.operators.grouping import attach
+from listing_lake.operators.grouping import attach, spread_by
 from listing_lake.operators.numbering import numbered
-from listing_lake.sources.scratch import checkpoint, materialize
+from listing_lake.sources.scratch import broadcast_if_small, checkpoint, materialize
 
 N_AXES = 12
 
@@ -35,6 +35,9 @@ _BLOCK_VECTORS = 2_048
 _TILE_VECTORS = 256
 _FAN_OUT = 8
 
+# The side of a square, in blocks. A task holds at most twice as many blocks at a time.
+_SQUARE_BLOCKS = 8
+
 # Principal axes are sought among this many components, which bounds the covariance matrix.
 _MAX_WIDTH = 512
 
@@ -75,15 +78,12 @@ def near_duplicate_vectors(
     reach = math.sqrt(2 - 2 * threshold + _SLACK)
     blocks, n_blocks = _sorted_blocks(points, axes, reach, block_size)
 
-    contents = blocks.select("block", "group", "members")
-    block_pairs = (
-        _close_blocks(blocks, n_blocks, axes.shape[1], reach)
-        .join(contents.toDF("one", "group", "ours").hint("merge"), "one")
-        .join(contents.toDF("other", "group", "theirs").hint("merge"), ["other", "group"])
-        .select(F.expr("one = other AS same"), "ours", "theirs")
-    )
-    join_blocks = partial(_join_blocks, threshold=threshold, reach=reach)
-    found = materialize(block_pairs.mapInArrow(join_blocks, "id long, n long, link long"), "links")
+    def join_square(square: pa.Table) -> pa.Table:
+        return _join_square(square, threshold, reach)
+
+    squares = _squares(blocks, _close_blocks(blocks, n_blocks, axes.shape[1], reach))
+    grouped = spread_by(squares, "square", "group").groupBy("square", "group")
+    found = materialize(grouped.applyInArrow(join_square, "id long, n long, link long"), "links")
 
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     judged = with_component(points.select("digest", "id", "weight"), "id", found, "component")
@@ -207,6 +207,19 @@ def _close_blocks(blocks: DataFrame, n_blocks: int, n_axes: int, reach: float) -
     return pairs
 
 
+def _squares(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each block once per ``square`` that needs it, with its equal or later ``partners`` there."""
+    needed = (
+        pairs.selectExpr(
+            f"array(one div {_SQUARE_BLOCKS}, other div {_SQUARE_BLOCKS}) AS square",
+            "stack(2, one, other, other, NULL) AS (block, partner)",
+        )
+        .groupBy("square", "block")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    return blocks.select("block", "group", "members").join(broadcast_if_small(needed), "block")
+
+
 class _Block(NamedTuple):
     ids: np.ndarray
     weights: np.ndarray
@@ -221,28 +234,30 @@ class _Block(NamedTuple):
         return cls(ids, weights, _unit_rows(vectors, len(vectors[0])), points)
 
 
-def _join_blocks(
-    batches: Iterator[pa.RecordBatch], threshold: float, reach: float
-) -> Iterator[pa.RecordBatch]:
-    """Per linked vector of a pair of blocks, its number of links and one that they lead to."""
-    for batch in batches:
-        for same, ours, theirs in zip(*batch.columns):
-            parts = [ours.values] if same.as_py() else [ours.values, theirs.values]
-            block = _Block.of(pa.concat_arrays(parts))
-            size = len(block.ids)
-            counts, roots = np.zeros(size, np.int64), np.arange(size)
-            first, second = slice(0, len(parts[0])), slice(size - len(parts[-1]), size)
-            for one, other in _close_tiles(block.points, first, second, reach):
-                linked = block.units[one] @ block.units[other].T >= threshold
-                if linked.any():
-                    linked = np.triu(linked, 1) if one == other else linked
-                    counts[one] += linked @ block.weights[other]
-                    counts[other] += block.weights[one] @ linked
-                    rows, columns = np.nonzero(linked)
-                    roots = _united(roots, rows + one.start, columns + other.start)
-            found = counts > 0
-            columns = [block.ids[found], counts[found], block.ids[roots[found]]]
-            yield pa.record_batch(columns, ["id", "n", "link"])
+def _join_square(square: pa.Table, threshold: float, reach: float) -> pa.Table:
+    """Per linked vector of one group in a square, its number of links and one that they lead to."""
+    square = square.sort_by("block")
+    members = square["members"].combine_chunks()
+    bounds, numbers = offsets_of(members.value_lengths()).tolist(), square["block"].to_pylist()
+    places = dict(zip(numbers, map(slice, bounds, bounds[1:])))
+    block = _Block.of(members.flatten())
+    tiles = (
+        tile
+        for number, partners in zip(numbers, square["partners"].to_pylist())
+        for partner in places.keys() & partners
+        for tile in _close_tiles(block.points, places[number], places[partner], reach)
+    )
+    counts, roots = np.zeros(bounds[-1], np.int64), np.arange(bounds[-1])
+    for one, other in tiles:
+        linked = block.units[one] @ block.units[other].T >= threshold
+        linked = np.triu(linked, 1) if one == other else linked
+        if linked.any():
+            counts[one] += linked @ block.weights[other]
+            counts[other] += block.weights[one] @ linked
+            rows, columns = np.nonzero(linked)
+            roots = _united(roots, rows + one.start, columns + other.start)
+    found = counts > 0
+    return pa.table({"id": block.ids[found], "n": counts[found], "link": block.ids[roots[found]]})
 
 
 def _close_tiles(

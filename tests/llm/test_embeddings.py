@@ -45,6 +45,22 @@ def test_distant_blocks_are_skipped(spark, monkeypatch):
     assert compared[0].count() < 100 * 101 / 2 / 5
 
 
+def test_a_block_is_sent_once_per_square_and_no_pair_is_lost(spark):
+    pairs = [(one, other) for one in range(32) for other in range(one, 32)]
+    blocks = spark.range(32).selectExpr("id AS block", "0 AS group", "array(id) AS members")
+    sent = embeddings._squares(blocks, table(spark, "one long, other long", pairs))
+    assert sent.count() == 32 * 4
+    assert values(sent.select("block", F.explode("partners"))) == pairs
+
+
+def test_a_pair_exactly_on_the_threshold_is_linked(spark):
+    # Their cosine is one half, with no rounding on the way.
+    pair = table(spark, VECTORS, [(1, [3.0, 0.0, 0.0, 0.0], 0), (2, [5.0, 5.0, 5.0, 5.0], 0)])
+    for threshold, n_links in ((0.5, 1), (math.nextafter(0.5, 1), 0)):
+        found = near_duplicate_vectors(pair, threshold, block_numbers=4)
+        assert values(found, "n_links") == [n_links] * 2
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(odd * 2)]
