@@ -26,6 +26,7 @@ from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.snapshots import snapshot_dates
 from listing_lake.plans.layers.curate import Curation, curate
 from listing_lake.plans.layers.extract import pages_of_lines
+from listing_lake.plans.layers.monthly import is_stale
 from listing_lake.plans.layers.process import process
 from listing_lake.plans.layers.quarantine import Quarantine
 from listing_lake.schemas import SNAPSHOT
@@ -60,6 +61,7 @@ def erase_accounts(
     Other lines stay as they are, repeats included, and a snapshot that holds nothing of the
     accounts keeps its files. Affected curated snapshots are rebuilt by ``coast`` and ``curation``.
     The next call finishes one that was stopped, and repeating a finished one changes nothing.
+    If an unfinished fetch holds their records, ``SnapshotNotReady`` is raised before any is erased.
     Tables kept elsewhere, such as the nested layer or the advertiser directory, must be rebuilt.
     """
     accounts, lake = Accounts(account_ids), Lake(spark, lake_root)
@@ -68,6 +70,8 @@ def erase_accounts(
     layers = [lake.responses, lake.pages, lake.raw, lake.processed, lake.curated, *quarantines]
     for layer in layers:
         layer.finish_deliveries()
+    fetched = filter(lake.responses.is_finished, lake.responses.dates())
+    unextracted = {day for day in fetched if is_stale(lake.raw, lake.responses, day)}
     _rewrite(lake.responses, _cleared_responses(lake.responses.read(), accounts))
     _rewrite(lake.pages, _cleared_pages(lake.pages.read(), accounts))
 
@@ -85,6 +89,8 @@ def erase_accounts(
         curate(spark, lake.processed.root, lake.curated.root, coast, curated, curation)
     for layer in quarantines:
         layer.replace(layer.read().where(~is_erased), snapshot_dates(layer.read().where(is_erased)))
+    # A rewritten raw snapshot looks up to date, which must not hide responses that it still lacks.
+    lake.responses.mark_finished(unextracted & set(lines))
     rebuilds.finish()
     return Erasure(lines, [folder for layer in layers for folder in layer.unread_folders()])
 
@@ -162,7 +168,7 @@ def _cleared_responses(responses: DataFrame, accounts: Accounts) -> DataFrame:
 
 def _rewrite(layer: Layer, cleared: DataFrame) -> None:
     if layer.dates():
-        layer.replace(cleared, snapshot_dates(cleared.where(_AFFECTED)))
+        layer.replace(cleared, layer.finished(snapshot_dates(cleared.where(_AFFECTED))))
 
 
 class _Rebuilds:

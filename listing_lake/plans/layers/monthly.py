@@ -39,7 +39,7 @@ def run_snapshots(
     dates = snapshot_dates(responses) if dates is None else list(dates)
 
     def due(layer: Layer, source: Layer) -> list[date]:
-        days = [day for day in dates if not resume or _is_stale(layer, source, day)]
+        days = [day for day in dates if not resume or is_stale(layer, source, day)]
         _log.info("%s: building %d of %d snapshots", layer.root, len(days), len(dates))
         return days
 
@@ -64,6 +64,7 @@ def folder_sizes(listings: DataFrame) -> DataFrame:
     )
 
 
-def _is_stale(layer: Layer, source: Layer, day: date) -> bool:
+def is_stale(layer: Layer, source: Layer, day: date) -> bool:
+    """Whether the layer's snapshot is unfinished, or older than the last change to its source."""
     completed_at = layer.completed_at(day)
     return completed_at is None or completed_at < (source.changed_at(day) or 0)

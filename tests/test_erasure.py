@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from listing_lake import cli, schemas
 from listing_lake.plans.layers import erasure
@@ -12,7 +13,7 @@ from listing_lake.plans.layers.curate import curate
 from listing_lake.plans.layers.erasure import erase_accounts, erasure_report
 from listing_lake.plans.layers.monthly import run_snapshots
 from listing_lake.plans.layers.process import process
-from listing_lake.sources.lake import Lake
+from listing_lake.sources.lake import Lake, SnapshotNotReady
 from tests.support import FEB, JAN, MAR, ad, coast, land_file, table, values
 
 PHONE = "5550100"
@@ -23,6 +24,16 @@ def owned(href: str, account) -> dict:
     return ad(href, title=PHONE) | {"account": {"id": account}}
 
 
+def body(*results: dict, **more) -> str:
+    return json.dumps({"search": {"result": {"listings": results}, "totalCount": 9}, **more})
+
+
+def responses(lake: Lake, *bodies: str | None) -> DataFrame:
+    common = {"extracted_date": JAN, "page_offset": 0, "status": 200}
+    log = ({"search_id": n, "response_id": n, "body": b, **common} for n, b in enumerate(bodies))
+    return table(lake.spark, schemas.RESPONSES, log)
+
+
 def publish(lake: Lake, quarantine: str | None = None) -> None:
     process(lake.spark, lake.raw.root, lake.processed.root, quarantine=quarantine)
     curate(lake.spark, lake.processed.root, lake.curated.root, coast(lake.spark, (0, 0)))
@@ -101,9 +112,6 @@ def test_a_stopped_erasure_is_finished_by_the_next(spark, tmp_path, monkeypatch,
 
 
 def test_a_new_extraction_does_not_bring_erased_records_back(spark, tmp_path, capsys):
-    def body(*results: dict, **more) -> str:
-        return json.dumps({"search": {"result": {"listings": results}, "totalCount": 9}, **more})
-
     theirs = owned("goes", "a-1")
     bodies = [
         body(theirs, ad("second", title="🌊")),
@@ -112,10 +120,8 @@ def test_a_new_extraction_does_not_bring_erased_records_back(spark, tmp_path, ca
         body(ad("untouched"), page={"size": 20}),
         None,
     ]
-    common = {"extracted_date": JAN, "page_offset": 0, "status": 200}
-    log = ({"search_id": n, "response_id": n, "body": b, **common} for n, b in enumerate(bodies))
     lake, points = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "coast")
-    lake.responses.replace(table(spark, schemas.RESPONSES, log), [JAN])
+    lake.responses.replace(responses(lake, *bodies), [JAN])
     run_snapshots(lake.responses.read(), lake.root, coast(spark, (0, 0)))
     spark.sql("SELECT 0L AS point_id, 0D AS lat, 0D AS lon").write.parquet(points)
 
@@ -133,6 +139,18 @@ def test_a_new_extraction_does_not_bring_erased_records_back(spark, tmp_path, ca
     assert (first_page.total_count, first_page.listings[0]) == (9, None)
 
 
+def test_an_erasure_makes_no_open_work_look_done(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    land_file(lake, JAN, "a.json", owned("goes", "a-1"))
+    lake.responses.append(responses(lake, body(owned("goes", "a-1"), ad("not extracted yet"))))
+    with pytest.raises(SnapshotNotReady):
+        erase(lake, "a-1")
+    lake.responses.mark_finished([JAN])
+    assert erase(lake, "a-1").lines == {JAN: 1}
+    run_snapshots(lake.responses.read(), lake.root, coast(spark, (0, 0)), resume=True)
+    assert values(lake.curated.read(), "href") == ["not extracted yet"]
+
+
 @pytest.mark.parametrize("accounts", ["a-1", ["a-1", ""]])
 def test_ids_that_would_erase_too_much_are_refused(accounts):
     with pytest.raises(ValueError, match="list of non-empty ids"):
