@@ -77,8 +77,9 @@ def erase_accounts(
 
     is_erased = accounts.own(line_payload("line"))
     lines = dict(lake.raw.read().where(is_erased).groupBy(SNAPSHOT).count().collect())
-    rebuilds = _Rebuilds(spark, lake_root)
+    rebuilds, reminders = (_DueDates(spark, lake_root, step) for step in ("rebuild", "extract"))
     rebuilds.announce(lines)
+    reminders.announce(unextracted & set(lines))
     lake.raw.replace(lake.raw.read(lines).where(~is_erased), lines)
 
     curated = rebuilds.dates() & set(lake.curated.dates())
@@ -90,7 +91,8 @@ def erase_accounts(
     for layer in quarantines:
         layer.replace(layer.read().where(~is_erased), snapshot_dates(layer.read().where(is_erased)))
     # A rewritten raw snapshot looks up to date, which must not hide responses that it still lacks.
-    lake.responses.mark_finished(unextracted & set(lines))
+    lake.responses.mark_finished(reminders.dates())
+    reminders.finish()
     rebuilds.finish()
     return Erasure(lines, [folder for layer in layers for folder in layer.unread_folders()])
 
@@ -171,14 +173,14 @@ def _rewrite(layer: Layer, cleared: DataFrame) -> None:
         layer.replace(cleared, layer.finished(snapshot_dates(cleared.where(_AFFECTED))))
 
 
-class _Rebuilds:
-    """The snapshots that erasures have yet to rebuild, noted in ``<root>/_erasures``.
+class _DueDates:
+    """The snapshots for which a step of an erasure is still due, noted in ``<root>/_erasures``.
 
     Once a raw line is gone, nothing else tells that its rows remain. The notes name no account.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._files, self._folder = Files(spark, root), join(root, "_erasures")
+    def __init__(self, spark: SparkSession, root: str, step: str):
+        self._files, self._folder = Files(spark, root), join(root, "_erasures", step)
 
     def announce(self, dates: Iterable[date]) -> None:
         if days := [day.isoformat() for day in dates]:

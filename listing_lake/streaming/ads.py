@@ -68,7 +68,8 @@ def follow_search_alerts(
     """
     spark = records.sparkSession
     schema = f"listing_id string, first struct<{_FIRST_RECORD}>"
-    firsts = StoredTable(spark, join(root, "first_records"), schema, ["listing_id"], buckets=buckets)
+    folder = join(root, "first_records")
+    firsts = StoredTable(spark, folder, schema, ["listing_id"], buckets=buckets)
     by_date = f"{_FIRST_RECORD}, listing_id string"
     new_ads = Layer(spark, join(root, "new_ads"), StructType.fromDDL(by_date))
     layout = f"search_id bigint, {SNAPSHOT} date, n_new bigint, first_listing_id string"

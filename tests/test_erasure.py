@@ -43,6 +43,10 @@ def erase(lake: Lake, *accounts: str) -> erasure.Erasure:
     return erase_accounts(lake.spark, lake.root, accounts, coast(lake.spark, (0, 0)))
 
 
+def stop(*_) -> None:
+    raise InterruptedError
+
+
 def times(lake: Lake) -> dict[str, int]:
     return {str(f): f.stat().st_mtime_ns for f in Path(lake.root).rglob("*") if f.is_file()}
 
@@ -97,9 +101,6 @@ def test_only_the_accounts_lines_go_and_other_snapshots_keep_their_files(spark,
 
 @pytest.mark.parametrize("stage", ["process", "curate"])
 def test_a_stopped_erasure_is_finished_by_the_next(spark, tmp_path, monkeypatch, stage):
-    def stop(*_) -> None:
-        raise InterruptedError
-
     lake = Lake(spark, str(tmp_path))
     land_file(lake, JAN, "a.json", owned("goes", "a-1"), f'"a-1" {PHONE}', ad("stays"), "cut")
     publish(lake, lake.quarantine.root)
@@ -139,14 +140,19 @@ def test_a_new_extraction_does_not_bring_erased_records_back(spark, tmp_path, ca
     assert (first_page.total_count, first_page.listings[0]) == (9, None)
 
 
-def test_an_erasure_makes_no_open_work_look_done(spark, tmp_path):
+def test_an_erasure_makes_no_open_work_look_done(spark, tmp_path, monkeypatch):
     lake = Lake(spark, str(tmp_path))
     land_file(lake, JAN, "a.json", owned("goes", "a-1"))
     lake.responses.append(responses(lake, body(owned("goes", "a-1"), ad("not extracted yet"))))
     with pytest.raises(SnapshotNotReady):
         erase(lake, "a-1")
     lake.responses.mark_finished([JAN])
-    assert erase(lake, "a-1").lines == {JAN: 1}
+    publish(lake)
+    with monkeypatch.context() as patches, pytest.raises(InterruptedError):
+        patches.setattr(erasure, "process", stop)
+        erase(lake, "a-1")
+    erase(lake, "a-1")
+    assert lake.curated.read_finished().count() == 0
     run_snapshots(lake.responses.read(), lake.root, coast(spark, (0, 0)), resume=True)
     assert values(lake.curated.read(), "href") == ["not extracted yet"]
 
