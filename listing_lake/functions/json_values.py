@@ -28,6 +28,15 @@ from listing_lake.functions.columns import bound, by_position
 # Reads a value that is wanted as a string, bigint, double or boolean.
 ScalarReader = Callable[[Column, DataType], Column]
 
+_JSON_TYPES = {
+    StructType: "object",
+    ArrayType: "array",
+    StringType: "string",
+    LongType: "number",
+    DoubleType: "number",
+    BooleanType: "boolean",
+}
+
 _TAG = " "
 _TAGGED_STRING = r'" ((?:[^"\\]++|\\.)*+")'
 
@@ -134,6 +143,41 @@ def read_as(
     return F.when(value.startswith("{"), whole)
 
 
+def misfits(value: Column, kind: DataType, path: str = "") -> Column:
+    """The parts of a value that ``read_as`` has to convert, or can only read as null.
+
+    Each has its ``path``, the ``declared_type``, its own ``json_type``, and whether it ``is_lost``.
+    Nulls and undeclared keys are no misfits, and what lies inside a misfit isn't looked at.
+    """
+
+    def of_members(row: Column) -> Column:
+        paths = (f"{path}.{name}" if path else name for name in kind.names)
+        inner = (misfits(row[f"_{n}"], kind[n].dataType, one) for n, one in enumerate(paths))
+        return F.concat(*inner)
+
+    is_nested = isinstance(kind, StructType | ArrayType)
+    is_other = type_of(value) != _JSON_TYPES[type(kind)]
+    is_lost = is_other if is_nested else lenient(value, kind).isNull()
+    itself = F.struct(
+        F.lit(path).alias("path"),
+        F.lit(kind.typeName() if is_nested else kind.simpleString()).alias("declared_type"),
+        type_of(value).alias("json_type"),
+        is_lost.alias("is_lost"),
+    )
+    if isinstance(kind, StructType):
+        inside = bound(_fields(value, kind.names), of_members)
+    elif isinstance(kind, ArrayType):
+        each = F.transform(elements(value), lambda one: misfits(one, kind.elementType, f"{path}[]"))
+        inside = F.flatten(each)
+    else:
+        inside = F.array()
+    return (
+        F.when(value.isNull(), F.array())
+        .when(is_other | is_lost, F.array(itself))
+        .otherwise(inside)
+    )
+
+
 def values_at(value: Column, paths: Mapping[str, Sequence[str]]) -> Column:
     """A map from each name to the value at its path of keys. Each object on the way opens once."""
     keys = list(dict.fromkeys(path[0] for path in paths.values() if path))

@@ -29,6 +29,11 @@ def raw_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_lines.schema_drift(read_texts(spark, data_dir, "raw_lines"))
 
 
+def mistyped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw values that the transformation converts or turns into null, per snapshot and path."""
+    return raw_lines.mistyped_values(read_texts(spark, data_dir, "raw_lines"))
+
+
 def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the records into clean and quarantined; one row per record and broken rule."""
     parsed = read_table(spark, data_dir, "raw_listings")

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from listing_lake.functions.documents import line_payload, typed_paths
+from listing_lake.functions.columns import bound
+from listing_lake.functions.documents import line_payload, object_value, typed_paths
+from listing_lake.functions.json_values import misfits
 from listing_lake.operators.grouping import attach
 from listing_lake.operators.lines import UNREADABLE, check_lines
 from listing_lake.operators.snapshots import snapshot_dates
-from listing_lake.schemas import SNAPSHOT
+from listing_lake.schemas import RECORD_AS_PROMISED, SNAPSHOT
 from listing_lake.sources.lake import Layer
 
 _FILE = (SNAPSHOT, "file_name")
@@ -52,6 +55,26 @@ def layer_reconciliation(lines: DataFrame) -> DataFrame:
     )
 
 
+def mistyped_values(lines: DataFrame, layout: StructType = RECORD_AS_PROMISED) -> DataFrame:
+    """What the tolerant parse converts or drops without a word, per snapshot, path and JSON type.
+
+    A record keeps its row whatever its fields hold, so the quarantine never shows these values.
+    ``n_converted`` counts those that are read anyway, such as a quoted count or a bare price, and
+    ``n_lost`` those that become null. ``line_id`` is the first line to look at, one with a lost
+    value if there is any. Every element of an array counts, and of repeated keys the last.
+    """
+    found = bound(object_value(line_payload("line")), lambda record: misfits(record, layout))
+    return (
+        lines.select(SNAPSHOT, "line_id", F.inline(found))
+        .groupBy(SNAPSHOT, "path", "declared_type", "json_type")
+        .agg(
+            F.expr("count_if(NOT is_lost) AS n_converted"),
+            F.expr("count_if(is_lost) AS n_lost"),
+            F.expr("coalesce(min(line_id) FILTER (WHERE is_lost), min(line_id)) AS line_id"),
+        )
+    )
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Every path and JSON type in each snapshot's records, and whether it is new or mixed."""
     found = lines.select(SNAPSHOT, F.explode(typed_paths(line_payload("line"))).alias("found"))

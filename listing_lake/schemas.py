@@ -66,6 +66,9 @@ def _record(count: DataType, second_postcode: str) -> StructType:
 RECORD_AS_WRITTEN = _record(_TEXT, "zipcode")
 RECORD = _record(_COUNT, "otherZipCode")
 
+# The same part, with the keys and the types that the service is meant to send.
+RECORD_AS_PROMISED = _record(_COUNT, "zipcode")
+
 # Enough of a raw record to tell how many processed rows it gives.
 RECORD_AREAS = _struct(listing=_struct(usableAreas=_TEXTS))
 
@@ -167,6 +170,9 @@ PAGES = _dated(
 # Raw lines that give no processed row.
 QUARANTINE = _dated(*_struct(file_name=_TEXT, line=_TEXT, reason=_TEXT))
 
+# Each pair of a type and a path that is `found` in raw lines, and how many of them have it.
+PATH_COUNTS = _dated(*_struct(found=_TEXT, count=_COUNT))
+
 _NAME = "[A-Za-z][A-Za-z0-9_]*"
 
 
