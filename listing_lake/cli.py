@@ -100,7 +100,8 @@ def _process(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _nest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store every key of raw JSON lines as nested Parquet, by a schema inferred from them all."""
-    stored = store_nested(spark, options.source, options.destination, options.quarantine)
+    paths = (options.source, options.destination, options.quarantine)
+    stored = store_nested(spark, *paths, incremental=options.incremental)
     stored.records.printSchema()
     stored.faults.groupBy("reason").count().show()
     if options.profile:
@@ -177,18 +178,16 @@ def _coast(spark: SparkSession, options: argparse.Namespace) -> Landmarks:
     return Landmarks(spark.read.parquet(options.coast))
 
 
-def _curation(options: argparse.Namespace) -> Curation:
+def _curation(options: argparse.Namespace) -> Curation | None:
+    """The settings that the options ask for, or None if each snapshot is to keep its own."""
     phrases: dict[str, list[str]] = {}
     for name, phrase in options.phrase:
         phrases.setdefault(name, []).append(phrase)
     check_new_columns((name for name, _ in options.amenity), ())
-    usual = Curation()
-    return Curation(
-        dict(options.amenity) or usual.amenity_flags,
-        phrases or usual.phrase_flags,
-        options.partition_by,
-        options.unknown_distance,
-    )
+    flags = {"amenity_flags": dict(options.amenity), "phrase_flags": phrases}
+    given = {name: choice for name, choice in flags.items() if choice}
+    given |= {n: getattr(options, n) for n in ("partition_by", "unknown_distance") if n in options}
+    return None if options.keep_settings and not given else Curation(**given)
 
 
 def _name_and_value(text: str) -> tuple[str, str]:
@@ -253,8 +252,12 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
 
     nesting = add("nest", _nest, "source", "destination", dates=False)
     nesting.add_argument("--profile", help="a new folder for each field's type and counts")
-    processing.add_argument("--infer", action="store_true", help="read by an inferred schema")
-    for command in (processing, curating):
+    processing.add_argument(
+        "--infer",
+        action=argparse.BooleanOptionalAction,
+        help="read by an inferred schema; default: as each snapshot was read before",
+    )
+    for command in (processing, curating, nesting):
         command.add_argument("--incremental", action="store_true", help="read only new files")
     for command in (processing, backfilling, nesting):
         command.add_argument("--quarantine", help="default: DESTINATION/_quarantine")
@@ -264,10 +267,17 @@ def _parser() -> tuple[argparse.ArgumentParser, Sequence[str]]:
     for command in (curating, running, following, erasing):
         command.add_argument("--amenity", **repeated, metavar="NAME=CODE", help="default: elevator")
         command.add_argument("--phrase", **repeated, metavar="NAME=TEXT", help="default: oceanView")
-        command.add_argument("--partition-by", default=Curation.partition_by)
+        unset = {"default": argparse.SUPPRESS}
+        command.add_argument("--partition-by", **unset, help=f"default: {Curation.partition_by}")
+        command.add_argument(
+            "--unknown-distance", **unset, type=_metres_or_null, help="metres or null; default: 0"
+        )
+    for command in (curating, running):
         command.add_argument(
-            "--unknown-distance", type=_metres_or_null, default=0.0, help="metres or null"
+            "--keep-settings", action="store_true", help="if none are given, keep each snapshot's"
         )
+    for command in (following, erasing):
+        command.set_defaults(keep_settings=True)
 
     compacting = add("compact", _compact, "layer")
     compacting.add_argument("--target-bytes", type=int, default=TARGET_BYTES)

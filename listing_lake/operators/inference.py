@@ -80,11 +80,22 @@ def infer_layout(
     numbers, a boolean or an array if all are, and a struct if all are objects and one has a key.
     Any other field is a string, which holds what is no string as its JSON text.
     """
+    return merged_layout(count_paths(rows, text), max_paths, max_depth)
+
+
+def count_paths(rows: DataFrame, text: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, each type and path that is ``found``, and the ``count`` of objects with it."""
     found = bound(object_value(text), lambda root: json_values.walk(root, _step, _typed, True))
+    return rows.select(*by, F.explode(found).alias("found")).groupBy(*by, "found").count()
+
+
+def merged_layout(
+    counted: DataFrame, max_paths: int = MAX_PATHS, max_depth: int = MAX_DEPTH
+) -> InferredLayout:
+    """One layout for the texts behind any results of ``count_paths``, without reading them."""
     counts = (
-        rows.select(F.explode(found).alias("found"))
-        .groupBy("found")
-        .count()
+        counted.groupBy("found")
+        .agg(F.sum("count").alias("count"))
         .select(F.split("found", "/").alias("steps"), "count")
         .where(F.size("steps") <= max_depth + 1)
         .select("steps", F.transform("steps", F.lower), "count")
@@ -102,6 +113,21 @@ def infer_layout(
     return InferredLayout(root.as_struct(), tuple(sorted(set(root.other_spellings()))))
 
 
+def only_adds_fields(new: DataType, old: DataType) -> bool:
+    """Whether the new type is the old one with no change but further fields, at any depth."""
+    if isinstance(new, StructType) and isinstance(old, StructType):
+        by_name = {member.name: member for member in new}
+        return all(
+            (kept := by_name.get(member.name))
+            and kept.metadata == member.metadata
+            and only_adds_fields(kept.dataType, member.dataType)
+            for member in old
+        )
+    if isinstance(new, ArrayType) and isinstance(old, ArrayType):
+        return only_adds_fields(new.elementType, old.elementType)
+    return new == old
+
+
 @dataclass
 class _Field:
     """What was seen at one path: types, the key's spellings, and the fields one step further."""

@@ -1,5 +1,6 @@
 """Curation job: add the elevator, sea-view and beach-distance features to processed rows."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -17,8 +18,14 @@ from listing_lake.operators.nearest import Landmarks
 from listing_lake.operators.reshape import flatten_listings
 from listing_lake.operators.snapshots import snapshot_dates
 from listing_lake.sources.further_columns import FurtherColumns
-from listing_lake.sources.increments import due_work
-from listing_lake.sources.lake import Change, Layer, SnapshotNotReady, processed_layer
+from listing_lake.sources.increments import Recipe, SourceFiles, by_own_settings
+from listing_lake.sources.lake import (
+    Change,
+    Layer,
+    SnapshotNotReady,
+    curated_layer,
+    processed_layer,
+)
 
 _RESERVED = (*schemas.PROCESSED.names, "dist_from_beach", "point_id", "distance_m")
 
@@ -49,6 +56,16 @@ class Curation:
     def schema(self) -> StructType:
         return schemas.curated([*self.amenity_flags, *self.phrase_flags])
 
+    def as_json(self) -> str:
+        amenities = dict(self.amenity_flags)
+        phrases = {name: list(choice) for name, choice in self.phrase_flags.items()}
+        return json.dumps([amenities, phrases, self.partition_by, self.unknown_distance])
+
+    @classmethod
+    def of_json(cls, text: str | None) -> "Curation":
+        """What ``as_json`` wrote, or for None the usual settings."""
+        return cls(*json.loads(text or "[]"))
+
     def layer(self, spark: SparkSession, root: str) -> Layer:
         """The layer at ``root``, with the further columns that it remembers."""
         further = FurtherColumns(spark, root).read()
@@ -82,7 +99,8 @@ def publish_curated(
     that is named like a feature, or has another type than is stored, raises a ``ValueError``.
     """
     dates = snapshot_dates(listings) if dates is None else sorted(set(dates))
-    _write_curated(listings, destination, coast, settings, Change(dates))
+    notes = dict.fromkeys(dates, Recipe(settings=settings.as_json()).note())
+    _write_curated(listings, destination, coast, settings, Change(dates, notes=notes))
 
 
 def curate(
@@ -91,7 +109,7 @@ def curate(
     destination: str,
     coast: Landmarks,
     dates: Iterable[date] | None = None,
-    settings: Curation = Curation(),
+    settings: Curation | None = Curation(),
     *,
     incremental: bool = False,
 ) -> None:
@@ -100,14 +118,23 @@ def curate(
     Nothing is touched unless each of them has Parquet files there from a finished write. Every
     column of those files is carried on, whoever wrote it. With ``incremental``, only the files that
     a snapshot lacks are added to it, unless it was made from others or with other settings.
+
+    Each snapshot remembers its ``settings``. With None it keeps them, and a new one takes those of
+    its predecessor.
     """
     processed = processed_layer(spark, source)
     dates = processed.finished(dates)
     if missing := [str(day) for day in dates if not processed.has_files(day)]:
         raise SnapshotNotReady(f"no Parquet files under {source} for {', '.join(missing)}")
+    if settings is None:
+        for own, days in by_own_settings(curated_layer(spark, destination), dates).items():
+            kept = Curation.of_json(own)
+            curate(spark, source, destination, coast, days, kept, incremental=incremental)
+        return
     _remember_further(spark, destination, processed.schema, settings)
-    curated, recipe = settings.layer(spark, destination), f"{settings} {coast.checksum}"
-    for paths, change in due_work(processed, curated, dates, recipe, incremental):
+    curated = settings.layer(spark, destination)
+    recipe = Recipe(f"{settings.as_json()} {coast.checksum}", settings.as_json())
+    for paths, change in SourceFiles(processed, dates).due_work(curated, recipe, incremental):
         stored = processed.reader().option("mergeSchema", True).load(paths)
         listings = _with_at_least(stored, processed.schema)
         _write_curated(listings, destination, coast, settings, change)

@@ -54,12 +54,14 @@ def erase_accounts(
     lake_root: str,
     account_ids: Iterable[str],
     coast: Landmarks,
-    curation: Curation = Curation(),
+    curation: Curation | None = None,
 ) -> Erasure:
     """Remove the accounts' records from all that can be read of the lake's standard layers.
 
     Other lines stay as they are, repeats included, and a snapshot that holds nothing of the
-    accounts keeps its files. Affected curated snapshots are rebuilt by ``coast`` and ``curation``.
+    accounts keeps its files. Affected snapshots are rebuilt by ``coast`` and with the settings that
+    each was made with, unless another ``curation`` is given.
+
     The next call finishes one that was stopped, and repeating a finished one changes nothing.
     If an unfinished fetch holds their records, ``SnapshotNotReady`` is raised before any is erased.
     Tables kept elsewhere, such as the nested layer or the advertiser directory, must be rebuilt.

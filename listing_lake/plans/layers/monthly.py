@@ -27,7 +27,7 @@ def run_snapshots(
     *,
     resume: bool = False,
     extra_fields: Sequence[ExtraField] = (),
-    curation: Curation = Curation(),
+    curation: Curation | None = Curation(),
 ) -> None:
     """Extract, process and curate the given snapshots, or all that ``responses`` mention.
 

@@ -1,6 +1,8 @@
 """Typing job: store every key of the raw lines as nested Parquet, with nothing declared."""
 
+import json
 from collections.abc import Iterator
+from datetime import date
 from itertools import count
 from typing import NamedTuple
 
@@ -11,11 +13,18 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 
 from listing_lake.functions.columns import bound, by_position, named
 from listing_lake.functions.documents import line_payload
-from listing_lake.operators.inference import infer_layout
+from listing_lake.operators.inference import (
+    InferredLayout,
+    count_paths,
+    merged_layout,
+    only_adds_fields,
+)
 from listing_lake.operators.lines import unreadable_reason
 from listing_lake.plans.layers.quarantine import FAULT, Quarantine, fault, with_file_name
-from listing_lake.schemas import SNAPSHOT
-from listing_lake.sources.lake import REJECTED, Change, Layer, RawLayer
+from listing_lake.schemas import PATH_COUNTS, SNAPSHOT
+from listing_lake.sources.files import join
+from listing_lake.sources.increments import Recipe, SourceFiles, noted_settings
+from listing_lake.sources.lake import REJECTED, Layer, RawLayer
 
 _OWN_COLUMNS = {"file_name", SNAPSHOT, FAULT, REJECTED}
 
@@ -24,14 +33,23 @@ _DIGEST_LENGTH = 64
 
 
 class NestedTable(NamedTuple):
-    """The ``records`` as read back, and the lines that were set aside as ``faults``."""
+    """The ``records`` as read back, and the lines that were set aside as ``faults``.
+
+    ``actions`` tells whether each snapshot is ``new``, ``rebuilt``, ``extended`` or ``untouched``.
+    """
 
     records: DataFrame
     faults: DataFrame
+    actions: dict[date, str]
 
 
 def store_nested(
-    spark: SparkSession, source: str, destination: str, quarantine: str | None = None
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    quarantine: str | None = None,
+    *,
+    incremental: bool = False,
 ) -> NestedTable:
     """Write each object of the raw layer at ``source`` as a row, in a folder per snapshot.
 
@@ -40,21 +58,41 @@ def store_nested(
     key. A key that is named like a column of the table's own gets underscores appended; each
     column's metadata has its ``key``. Lines that are no JSON object go to the ``quarantine``, by
     default ``destination/_quarantine``.
+
+    With ``incremental`` the result is the same, but only new raw files are read: what the earlier
+    ones held is kept, as counts of paths and types, in ``destination/_paths``. New keys read as
+    null from older files, so a snapshot is rebuilt only if one of its stored fields changes its
+    type or spelling, or if its raw files were replaced. The next call finishes one that stopped.
     """
     raw, set_aside = RawLayer(spark, source), Quarantine(spark, quarantine, destination)
-    dates = raw.finished()
-    lines, text = with_file_name(raw.read(dates)), line_payload("line")
-    layout = infer_layout(lines, text)
-    document = by_position(F.col("document"), layout.schema)
-    keys = (
-        document[f"_{place}"].alias(_column_name(key, layout.schema), metadata={"key": key})
-        for place, key in enumerate(layout.schema.names)
-    )
-    parsed = layout.parse(lines, text).withColumn("reason", unreadable_reason())
-    rows = parsed.select("file_name", *keys, SNAPSHOT, fault())
-    table = Layer(spark, destination, rows.drop(FAULT).schema)
-    set_aside.write_rest(table, rows, Change(dates))
-    return NestedTable(table.read(dates), set_aside.read(dates))
+    files, counts = SourceFiles(raw), Layer(spark, join(destination, "_paths"), PATH_COUNTS)
+
+    def lines_of(paths: list[str]) -> DataFrame:
+        return raw.reader().schema(raw.schema).load(paths)
+
+    for paths, change in files.due_work(counts, Recipe(), incremental):
+        counts.write(count_paths(lines_of(paths), line_payload("line"), [SNAPSHOT]), change)
+    layout = merged_layout(counts.read(files.dates))
+    table = Layer(spark, destination, _records(raw.read(()), layout).drop(FAULT).schema)
+
+    table.finish_deliveries()
+    stored, actions = set(table.dates()), dict.fromkeys(files.dates, "untouched")
+    outgrown = {day for day in stored if incremental and not _is_readable(table, day)}
+    recipe = Recipe(settings=table.schema.json())
+    for paths, change in files.due_work(table, recipe, incremental, outgrown):
+        set_aside.write_rest(table, _records(lines_of(paths), layout), change)
+        action = "extended" if change.adds else "rebuilt"
+        actions |= {day: action if day in stored else "new" for day in change.dates}
+    return NestedTable(table.read(files.dates), set_aside.read(files.dates), actions)
+
+
+def update_report(table: NestedTable) -> DataFrame:
+    """Per snapshot: the ``action`` that a run took, and the records and faults that it now has."""
+    spark = table.records.sparkSession
+    report = spark.createDataFrame([*table.actions.items()], f"{SNAPSHOT} date, action string")
+    for rows, name in ((table.records, "n_records"), (table.faults, "n_faults")):
+        report = report.join(rows.groupBy(SNAPSHOT).agg(F.count("*").alias(name)), SNAPSHOT, "left")
+    return report.fillna(0)
 
 
 def field_profile(records: DataFrame) -> DataFrame:
@@ -89,6 +127,25 @@ def field_profile(records: DataFrame) -> DataFrame:
     return fields.join(counted, "number", "left").drop("number").fillna(0)
 
 
+def _records(lines: DataFrame, layout: InferredLayout) -> DataFrame:
+    document = by_position(F.col("document"), layout.schema)
+    keys = (
+        document[f"_{place}"].alias(_column_name(key, layout.schema), metadata={"key": key})
+        for place, key in enumerate(layout.schema.names)
+    )
+    return (
+        layout.parse(with_file_name(lines), line_payload("line"))
+        .withColumn("reason", unreadable_reason())
+        .select("file_name", *keys, SNAPSHOT, fault())
+    )
+
+
+def _is_readable(table: Layer, day: date) -> bool:
+    """Whether the table's schema reads all the files that a snapshot has."""
+    written = (StructType.fromJson(json.loads(noted)) for noted in noted_settings(table, day))
+    return all(only_adds_fields(table.schema, schema) for schema in written)
+
+
 def _column_name(key: str, layout: StructType) -> str:
     name, keys = key, {other.lower() for other in layout.names if other != key}
     while name.lower() in _OWN_COLUMNS | keys:

@@ -18,9 +18,12 @@ from listing_lake.operators.snapshots import snapshot_dates
 from listing_lake.plans.layers.quarantine import FAULT, Quarantine, fault, with_file_name
 from listing_lake.schemas import CURATED, PROCESSED, SNAPSHOT, ExtraField, check_new_columns
 from listing_lake.sources.further_columns import FurtherColumns
-from listing_lake.sources.increments import due_work
+from listing_lake.sources.increments import Recipe, SourceFiles, by_own_settings
 from listing_lake.sources.lake import RawLayer, processed_layer
 
+# How a snapshot's lines were read, as its notes say.
+_DECLARED, _INFERRED = "declared", "inferred"
+
 _WRITTEN_NUMBERS = ("price", "monthlyCondoFee", "yearlyIptu", "area")
 
 
@@ -32,7 +35,7 @@ def process(
     quarantine: str | None = None,
     extra_fields: Sequence[ExtraField] = (),
     *,
-    infer: bool = False,
+    infer: bool | None = None,
     incremental: bool = False,
 ) -> DataFrame:
     """Rebuild the given processed snapshots, or all, from the raw layer at ``source``.
@@ -43,20 +46,26 @@ def process(
 
     ``extra_fields`` become further columns. The layer remembers them, so every later run fills
     them unasked. With ``infer`` the lines are read by a schema that a first pass infers from them,
-    not by the declared one. With ``incremental``, only the raw files that a snapshot lacks are
-    added to it, unless it was made from others or with other fields.
+    not by the declared one. By default each snapshot is read as it was before, and a new one like
+    its predecessor. With ``incremental``, only the raw files that a snapshot lacks are added to it,
+    unless it was made from others or with other fields.
     """
     raw, set_aside = RawLayer(spark, source), Quarantine(spark, quarantine, destination)
     dates = raw.finished(dates)
     further = _all_extra_columns(raw, destination, dates, extra_fields)
     FurtherColumns(spark, destination).extend(further)
     processed, fields = processed_layer(spark, destination), [*map(ExtraField.of_column, further)]
-    inferred = infer_layout(raw.read(dates), line_payload("line")) if infer else None
-    for paths, change in due_work(raw, processed, dates, f"{fields} {inferred}", incremental):
-        lines = with_file_name(raw.reader().schema(raw.schema).load(paths))
-        records = parse_lines(lines, fields, inferred)
-        rows = flatten_listings(records, [SNAPSHOT, "extras", fault()], keep_without_area=True)
-        set_aside.write_rest(processed, rows.select(*PROCESSED.names, "extras.*", FAULT), change)
+    asked = {_INFERRED if infer else _DECLARED: dates}
+    for way, days in (by_own_settings(processed, dates) if infer is None else asked).items():
+        files = SourceFiles(raw, days)
+        inferred = infer_layout(raw.read(days), line_payload("line")) if way == _INFERRED else None
+        recipe = Recipe(f"{fields} {inferred}", way or _DECLARED)
+        for paths, change in files.due_work(processed, recipe, incremental):
+            lines = with_file_name(raw.reader().schema(raw.schema).load(paths))
+            records = parse_lines(lines, fields, inferred)
+            rows = flatten_listings(records, [SNAPSHOT, "extras", fault()], keep_without_area=True)
+            rows = rows.select(*PROCESSED.names, "extras.*", FAULT)
+            set_aside.write_rest(processed, rows, change)
     return set_aside.read(dates)
 
 

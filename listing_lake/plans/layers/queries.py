@@ -57,6 +57,9 @@ FEED_FIELDS = (
 
 ERASED_ACCOUNTS = ("acc-1",)
 
+# A raw line is punctual if it landed by the end of its snapshot's day, in UTC.
+IS_PUNCTUAL = f"unix_seconds(landed_at) < 86400L * (unix_date({SNAPSHOT}) + 1)"
+
 CURATION_BY_CITY = curate.Curation(
     amenity_flags={"elevator": flags.ELEVATOR, "pool": "POOL"},
     phrase_flags={"oceanView": flags.SEA_VIEW_PHRASES, "financing": ["Aceita financiamento."]},
@@ -111,15 +114,25 @@ def inferred_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.field_profile(stored.records)
 
 
+def nested_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the punctual raw lines nested, add the late ones, and tell what each snapshot took."""
+    lines = read_table(spark, data_dir, "raw_lines")
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    paths = lake.raw.root, join(lake.root, "nested")
+    lake.raw.append(lines.where(IS_PUNCTUAL), "punctual")
+    nested.store_nested(spark, *paths)
+    lake.raw.append(lines.where(~F.expr(IS_PUNCTUAL)), "late")
+    return nested.update_report(nested.store_nested(spark, *paths, incremental=True))
+
+
 def curated_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare extra fields for the punctual lines; a plain run with the late ones keeps them."""
     lines = read_table(spark, data_dir, "raw_lines")
     coast = Landmarks(read_table(spark, data_dir, "beach_points"))
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    is_punctual = F.expr(f"unix_seconds(landed_at) < 86400L * (unix_date({SNAPSHOT}) + 1)")
-    lake.raw.append(lines.where(is_punctual), "punctual")
+    lake.raw.append(lines.where(IS_PUNCTUAL), "punctual")
     process.process(spark, lake.raw.root, lake.processed.root, extra_fields=UNIT_FIELDS)
-    lake.raw.append(lines.where(~is_punctual), "late")
+    lake.raw.append(lines.where(~F.expr(IS_PUNCTUAL)), "late")
     process.process(spark, lake.raw.root, lake.processed.root)
     curate.curate(spark, lake.processed.root, lake.curated.root, coast)
     carried = [field.name for field in UNIT_FIELDS]

@@ -6,51 +6,104 @@ together with the rows, so it holds after any stop, and whichever job wrote last
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from listing_lake.sources.files import Entry, join, literal
 from listing_lake.sources.lake import Change, Layer
 
 
-def due_work(
-    source: Layer, target: Layer, dates: Iterable[date], recipe: str, incremental: bool
-) -> Iterator[tuple[list[str], Change]]:
-    """Paths for the source's reader, each list with the change to the target that it is for.
+class Recipe(NamedTuple):
+    """What must stay the ``same`` for rows to be added, and ``settings`` for later runs to read."""
 
-    Snapshots are rebuilt whole, except with ``incremental``. Then one that was made by the same
-    ``recipe``, from files that are all still there unchanged, only gains the other files. Just the
-    names, sizes and times of files pass through the driver.
+    same: str = ""
+    settings: str = ""
+
+    @property
+    def digest(self) -> str:
+        return hashlib.sha256(self.same.encode()).hexdigest()
+
+    def note(self, files: Iterable[Entry] = ()) -> str:
+        return json.dumps(_Note(self.digest, sorted(files), self.settings))
+
+
+class _Note(NamedTuple):
+    digest: str
+    files: Sequence[Entry]
+    settings: str = ""
+
+
+class SourceFiles:
+    """The data files of finished snapshots, listed once, so that every pass reads the same ones.
+
+    Just their names, sizes and times pass through the driver.
     """
-    dates = sorted(set(source.finished(dates)))
-    recipe = hashlib.sha256(recipe.encode()).hexdigest()
-    if incremental:
-        target.finish_deliveries()
-    stored, whole, added = set(target.dates()), {}, {}
+
+    def __init__(self, source: Layer, dates: Iterable[date] | None = None):
+        self.dates = sorted(set(source.finished(dates)))
+        self._source = source
+        self._files = {day: set(source.data_files(day)) for day in self.dates}
+
+    def due_work(
+        self, target: Layer, recipe: Recipe, incremental: bool, outdated: Container[date] = ()
+    ) -> Iterator[tuple[list[str], Change]]:
+        """Paths for the source's reader, each list with the change to the target that it is for.
+
+        Snapshots are rebuilt whole, except with ``incremental``. Then one that was made by the same
+        ``recipe``, from files that are all still there unchanged, only gains the other files,
+        unless it is ``outdated``.
+        """
+        if incremental:
+            target.finish_deliveries()
+        stored, whole, added = set(target.dates()), {}, {}
+        for day, files in self._files.items():
+            used = _used_files(target, day, recipe) if incremental and day in stored else set()
+            if not incremental or day in outdated or used is None or not used <= files:
+                whole[day] = files
+            elif files - used:
+                added[day] = files - used
+            elif not target.is_finished(day):
+                target.mark_finished([day])
+        for due, adds in ((whole, False), (added, True)):
+            if due:
+                paths = [path for day, files in due.items() for path in self._patterns(day, files)]
+                notes = {day: recipe.note(files) for day, files in due.items()}
+                yield paths, Change(list(due), adds, notes)
+
+    def _patterns(self, day: date, files: Iterable[Entry]) -> list[str]:
+        """The files by name, so that one which lands meanwhile is neither read nor noted."""
+        return [literal(join(self._source.folder(day), file.name)) for file in sorted(files)]
+
+
+def noted_settings(layer: Layer, day: date) -> set[str]:
+    """The settings of the writes that a snapshot's rows came from."""
+    return {note.settings for note in _notes(layer, day)} - {""}
+
+
+def by_own_settings(layer: Layer, dates: Iterable[date]) -> dict[str | None, list[date]]:
+    """The dates, grouped by the settings that their snapshots were made with.
+
+    One that has none takes those of the nearest that has, looking back first. None stands for a
+    layer without any. This is for writers, since it first ends what a stopped one left.
+    """
+    layer.finish_deliveries()
+    noted = {day: min(own) for day in layer.dates() if (own := noted_settings(layer, day))}
+    groups = defaultdict(list)
     for day in dates:
-        files = set(source.data_files(day))
-        used = _used_files(target, day, recipe) if incremental and day in stored else set()
-        if not incremental or used is None or not used <= files:
-            whole[day] = files
-        elif files - used:
-            added[day] = files - used
-        elif not target.is_finished(day):
-            target.mark_finished([day])
-    for due, adds in ((whole, False), (added, True)):
-        if due:
-            paths = [path for day in due for path in _patterns(source.folder(day), due[day])]
-            notes = {day: json.dumps([recipe, sorted(files)]) for day, files in due.items()}
-            yield paths, Change(list(due), adds, notes)
-
-
-def _used_files(target: Layer, day: date, recipe: str) -> set[Entry] | None:
-    """The source files whose rows a snapshot holds; None if it wasn't all made by this recipe."""
-    notes = [json.loads(note) for note in target.notes(day)]
-    if not notes or any(noted != recipe for noted, _ in notes):
-        return None
-    return {Entry(*file) for _, files in notes for file in files}
+        nearest = min(noted, key=lambda other: (other > day, abs(other - day)), default=None)
+        groups[noted.get(nearest)].append(day)
+    return groups
+
+
+def _notes(layer: Layer, day: date) -> list[_Note]:
+    return [_Note(*json.loads(note)) for note in layer.notes(day)]
 
 
-def _patterns(folder: str, files: Iterable[Entry]) -> list[str]:
-    """The files by name, so that one which lands meanwhile is neither read nor noted."""
-    return [literal(join(folder, file.name)) for file in sorted(files)]
+def _used_files(target: Layer, day: date, recipe: Recipe) -> set[Entry] | None:
+    """The source files whose rows a snapshot holds; None if it wasn't all made by this recipe."""
+    notes = _notes(target, day)
+    if {note.digest for note in notes} != {recipe.digest}:
+        return None
+    return {Entry(*file) for note in notes for file in note.files}

@@ -26,13 +26,14 @@ def follow_raw_layer(
     lake_root: str,
     coast: Landmarks,
     extra_fields: Sequence[ExtraField] = (),
-    curation: Curation = Curation(),
+    curation: Curation | None = None,
 ) -> None:
     """Add the raw files that landed since the last call to the processed and curated layers.
 
     The stream only tells which snapshots got files. Each of them knows the files it was made from,
     so a late file costs just its own lines, and a batch that comes again after a stop, or that a
     batch run has overtaken, doubles nothing. A snapshot whose raw files were replaced is rebuilt.
+    Without a ``curation`` each keeps its settings, and a new one takes those of its predecessor.
     """
     lake = Lake(spark, lake_root)
     raw, processed, quarantine = lake.raw.root, lake.processed.root, lake.quarantine.root
