@@ -66,11 +66,14 @@ class BpeTokenizer:
     ``ValueError``. Texts are never truncated or padded and get no added ids, but a special token
     that a text spells out becomes its id. A task needs some thirty times its longest text's size,
     and several times that for a text without spaces. An empty table stays empty.
+
+    With ``special_as_text`` a special token's spelling is encoded like any other text, so that a
+    crawled page can't put an end of document in the middle of itself.
     """
 
-    def __init__(self, vocabulary_file: str | None = None):
+    def __init__(self, vocabulary_file: str | None = None, special_as_text: bool = False):
         file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        self._codec = BpeCodec(Path(file).read_text("utf-8"))
+        self._codec = BpeCodec(Path(file).read_text("utf-8"), special_as_text)
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of the whole text. Null and empty give none."""
@@ -104,7 +107,7 @@ class BpeTokenizer:
 class BpeCodec:
     """The work inside a task: Arrow arrays of texts to lists of ids, and back."""
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, special_as_text: bool = False):
         settings = json.loads(description)
         _refuse_other_kinds(settings)
         model, library = settings["model"], tokenizers.Tokenizer.from_str(description)
@@ -123,12 +126,17 @@ class BpeCodec:
             self._inner_ids[ord(letter)] = ids[letter]
             self._last_ids[ord(letter)] = ids[letter + suffix]
 
-        self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._special = {
+            token["content"]: token["id"]
+            for token in settings["added_tokens"]
+            if not (special_as_text and token["special"])
+        }
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
         self._to_bytes = settings["decoder"] is not None
-        tokens = {number: token for token, number in (ids | self._special).items()}
+        tokens = {number: token for token, number in (ids | added).items()}
         spell = _bytes_of_token if self._to_bytes else str.encode
         surfaces = [spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 1)]
         self._surfaces = pa.array(surfaces, pa.binary())

@@ -80,6 +80,16 @@ def test_mixed_texts_get_the_ids_of_the_library_remembered_or_not(file, monkeypa
     assert found == library_round_trips(file, texts)
 
 
+def test_spelled_out_special_tokens_can_be_kept_as_text(spark, file):
+    chance, library = random.Random(2), Tokenizer.from_file(str(file))
+    library.encode_special_tokens = True
+    texts = ["<|endoftext|>".join(chance.choices(PARTS, k=3)) for _ in range(500)]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert not any(library.token_to_id("<|endoftext|>") in ids for ids in expected)
+    ids = BpeTokenizer(str(file), special_as_text=True).encode("text")
+    assert_same_rows(documents(spark, enumerate(texts)).select("doc_id", ids), enumerate(expected))
+
+
 def test_odd_rows_are_encoded_whole_and_without_a_shuffle(spark, file):
     letters = "".join(random.Random(2).choices("etaoinshrdlu", k=200_000))
     texts = [None, "", " ", "a", "a", "a" * 100_001, letters, "<|endoftext|>", prose(1, 300_000)]

@@ -73,6 +73,14 @@ def test_the_draw_equals_the_plain_one_on_odd_rows(spark, features):
     assert_same_rows(found, plain_draw(docs, target, features, 29, 5, 7))
 
 
+def test_gains_hold_for_counts_whose_products_exceed_64_bits(spark, monkeypatch):
+    count, times = Features.count, 10**13
+    monkeypatch.setattr(Features, "count", lambda *arguments: count(*arguments) * times)
+    docs, target = (documents(spark, [(1, text)]) for text in ("a b b b", "a a a b"))
+    gains = TargetModel.fit(docs, target, Features(1, 1)).gains
+    assert [gains[zlib.crc32(word) % 10_000] for word in (b"a", b"b")] == [1098, -1099]
+
+
 def test_equal_scores_at_the_cut_go_to_the_smaller_id(spark):
     docs, features = [(n, "same") for n in range(20_000)], Features(1, 1)
     expected = plain_draw(docs, [], features, 50, 0, 0)
