@@ -91,7 +91,7 @@ def test_unknown_keys_and_both_postcodes_reach_parquet(spark, tmp_path):
         '{"at":{"zipCode":{"old":1},"zip\\u0063ode":"03"},"price":{"from":1}}',
         *('{"cut":[1', " ", '[{"array":1}]', '{"tail":1}<html>'),
     ]
-    _, faults = stored(spark, tmp_path, list(zip(texts, [JAN, FEB] * 4)))
+    faults = stored(spark, tmp_path, list(zip(texts, [JAN, FEB] * 4))).faults
     found = spark.read.parquet(str(tmp_path / "nested"))
     assert found.schema.simpleString() == (
         "struct<file_name:string,at:struct<zipCode:string>,new:array<struct<ok:boolean>>,"
@@ -108,7 +108,7 @@ def test_unknown_keys_and_both_postcodes_reach_parquet(spark, tmp_path):
 
 @pytest.mark.parametrize("texts", [[], ["{}", "{}", "7"]])
 def test_lines_without_keys_give_no_fields(spark, tmp_path, texts):
-    records, _ = stored(spark, tmp_path, [(text, JAN) for text in texts])
+    records = stored(spark, tmp_path, [(text, JAN) for text in texts]).records
     assert records.count() == texts.count("{}")
     assert field_profile(records).count() == 0
 
